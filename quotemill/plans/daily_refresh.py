@@ -1,0 +1,43 @@
+"""The evening job: fetch what is new and fold it into the silver price table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.operators.coverage import latest_price_dates
+from quotemill.plans.ingest_prices import PriceRun, ingest_prices
+from quotemill.plans.silver import SilverPrices
+from quotemill.session import materialize
+from quotemill.sources.landing import PRICES, LandingZone
+from quotemill.sources.providers import Providers
+
+OUTCOMES = ("inserted", "restated", "unchanged")
+
+
+def daily_refresh(
+    zone: LandingZone,
+    silver: SilverPrices,
+    providers: Providers,
+    tickers: DataFrame,
+    provider: str,
+    clock: datetime,
+) -> DataFrame:
+    """Land an incremental pull, merge just that pull, and count per ticker what changed.
+
+    The run plans from the silver table. If an evening's job dies between landing and merging,
+    the next one therefore fetches those days again and nothing is lost.
+    """
+    run = PriceRun(provider, clock, "incremental")
+    marks = materialize(latest_price_dates(silver.read()))
+    ingest_prices(zone, providers, tickers, run, marks)
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
+    return (
+        silver.merge(zone.read_pull(PRICES, run.pull))
+        .groupBy("ticker")
+        .agg(*counts, F.max("date").alias("last_fetched"))
+        .join(marks, "ticker", "left")
+        .select("ticker", *OUTCOMES, F.greatest("last_fetched", "last_date").alias("last_date"))
+    )
