@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DAY_SECONDS = 86_400
@@ -15,10 +17,17 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
-def session_date(instant: Column | str, zone: Column) -> Column:
-    """The calendar date of an instant at an exchange. An unknown zone counts as UTC."""
-    probe = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone)
-    return utc_date(F.from_utc_timestamp(instant, F.when(probe.isNotNull(), zone).otherwise("UTC")))
+@cache
+def _known_zones() -> tuple[str, ...]:
+    """The zone names that the JVM can convert. Spark fails a query on any other."""
+    names = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds().toString()
+    return tuple(sorted(names.strip("[]").split(", ")))
+
+
+def session_date(instant: str, zone: str) -> Column:
+    """The calendar date of an instant in the zone that a column names; if unknown, in UTC."""
+    is_known = F.expr(f"`{zone}` IN {_known_zones()}")
+    return utc_date(F.from_utc_timestamp(instant, F.when(is_known, F.col(zone)).otherwise("UTC")))
 
 
 def pull_id(instant: Column | str) -> Column:

@@ -44,12 +44,12 @@ def broadcast_dates(dates: DataFrame) -> DataFrame:
 
 def on_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows whose ``date`` is a session."""
-    return rows.join(broadcast_dates(sessions), "date", "left_semi").select(rows.columns)
+    return rows.join(broadcast_dates(sessions), "date", "left_semi")
 
 
 def usable_bars(prices: DataFrame, sessions: DataFrame) -> DataFrame:
     """The bars that returns can be built on: dated on a session, with both closes above 0."""
-    return on_sessions(prices.where((F.col("close") > 0) & (F.col("adj_close") > 0)), sessions)
+    return on_sessions(prices.where("close > 0 AND adj_close > 0"), sessions)
 
 
 def align_calendar(prices: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -59,18 +59,18 @@ def align_calendar(prices: DataFrame, sessions: DataFrame) -> DataFrame:
     ``is_filled``, so an offset of n rows is always n sessions. Each bar generates the days up to
     the next one; no ticker-by-session grid is built, and the result stays partitioned by ticker.
     """
-    bar_date, is_filled = F.col("bar_date"), F.col("date") != F.col("bar_date")
     eve_of_next = F.date_sub(F.lead("date").over(ticker_history()), 1)
     days = (
         usable_bars(prices, sessions)
-        .withColumns({"bar_date": F.col("date"), "until": F.coalesce(eve_of_next, "date")})
-        .withColumn("date", F.explode(F.sequence(bar_date, "until")))
+        .withColumn("until", F.coalesce(eve_of_next, "date"))
+        .withColumnRenamed("date", "bar_date")
+        .withColumn("date", F.explode(F.sequence("bar_date", "until")))
     )
-    return on_sessions(days, sessions).select(
+    return on_sessions(days, sessions).selectExpr(
         "ticker",
         "date",
         "close",
         "adj_close",
-        F.when(~is_filled & (F.col("volume") > 0), F.col("volume")).otherwise(0).alias("volume"),
-        is_filled.alias("is_filled"),
+        "if(date = bar_date AND volume > 0, volume, 0) AS volume",
+        "date != bar_date AS is_filled",
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.schemas import PULL_KEY, union_all
+from quotemill.schemas import PULL_KEY
 
 # 2**14 registers give a standard error below 1%, in at most 16 KB per sketch.
 SKETCH_BITS = 14
@@ -23,14 +23,32 @@ def latest_price_dates(prices: DataFrame) -> DataFrame:
     return prices.groupBy("ticker").agg(F.max("date").alias("last_date"))
 
 
+def _rows_and_days(prices: DataFrame) -> DataFrame:
+    """``stored_rows``, exact distinct ``trading_days`` and the date range per ticker.
+
+    Days are gathered in 64-bit masks, so the shuffle carries a row per 64 days, not one per day.
+    """
+    return (
+        prices.groupBy("ticker", F.shiftright(F.unix_date("date"), 6))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr("bit_or(shiftleft(1L, pmod(unix_date(date), 64)))").alias("days"),
+            *date_range(),
+        )
+        .groupBy("ticker")
+        .agg(
+            F.sum("rows").alias("stored_rows"),
+            F.sum(F.bit_count("days")).alias("trading_days"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
 def history_coverage(prices: DataFrame) -> DataFrame:
     """Per ticker: stored rows, distinct days, the date range and the number of pulls."""
-    return prices.groupBy("ticker").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("date").alias("trading_days"),
-        *date_range(),
-        F.count_distinct("pull_id").alias("pulls"),
-    )
+    pulls = prices.groupBy("ticker").agg(F.count_distinct("pull_id").alias("pulls"))
+    return _rows_and_days(prices).join(pulls, "ticker")
 
 
 def top_history(prices: DataFrame, count: int = 20) -> DataFrame:
@@ -63,17 +81,15 @@ def sector_coverage(prices: DataFrame, constituents: DataFrame) -> DataFrame:
 
     Both sides are counted per ticker and the counts multiplied, so the pairs are never formed.
     """
-    held = prices.groupBy("ticker").agg(
-        F.count("*").alias("rows"), F.count_distinct("date").alias("days")
-    )
     listed = constituents.groupBy("ticker", "gics_sector").agg(F.count("*").alias("listings"))
     return (
-        held.join(listed, "ticker")
+        _rows_and_days(prices)
+        .join(listed, "ticker")
         .groupBy("gics_sector")
         .agg(
             F.count("*").alias("tickers_with_data"),
-            F.sum(F.col("rows") * F.col("listings")).alias("row_pairs"),
-            F.sum("days").alias("bars"),
+            F.sum(F.col("stored_rows") * F.col("listings")).alias("row_pairs"),
+            F.sum("trading_days").alias("bars"),
         )
     )
 
@@ -91,17 +107,19 @@ def bars_per_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def period_end_close(prices: DataFrame, units: Sequence[str] = ("month", "year")) -> DataFrame:
     """Each ticker's last bar in every calendar period, for any units that ``trunc`` accepts."""
-    closing_bars = [
-        prices.groupBy(
-            "ticker", F.lit(unit).alias("unit"), F.trunc("date", unit).alias("period_start")
-        ).agg(
+    periods = [
+        F.struct(F.lit(unit).alias("unit"), F.trunc("date", unit).alias("period_start"))
+        for unit in units
+    ]
+    return (
+        prices.select("*", F.inline(F.array(*periods)))
+        .groupBy("ticker", "unit", "period_start")
+        .agg(
             F.max("date").alias("last_date"),
             F.max_by("close", "date").alias("close"),
             F.max_by("adj_close", "date").alias("adj_close"),
         )
-        for unit in units
-    ]
-    return union_all(closing_bars)
+    )
 
 
 def first_periods(prices: DataFrame, months: int = 24) -> DataFrame:

@@ -1,8 +1,9 @@
 """Signals, features and labels on calendar-aligned prices.
 
-All of them use the window that the alignment has already partitioned by, so any number of them
-costs no further shuffle. Prices are ``adj_close`` throughout, offsets count sessions, and a value
-is null until its whole look-back exists.
+Each function returns named expressions for ``withColumns``. Added in one call, any number of them
+share two passes over the window that the alignment has already partitioned by, and no shuffle.
+Prices are ``adj_close`` throughout, offsets count sessions, and a value is null until its whole
+look-back exists.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ def _price(sessions_ago: int = 0) -> Column:
     return F.lag(price, sessions_ago).over(ticker_history()) if sessions_ago else price
 
 
-def _rolling(aggregate: Column, sessions: int, earlier_rows: int) -> Column:
-    """An aggregate of the last ``sessions`` rows, once ``earlier_rows`` precede this one."""
-    history = ticker_history()
-    value = aggregate.over(history.rowsBetween(1 - sessions, Window.currentRow))
-    return F.when(F.row_number().over(history) > earlier_rows, value)
+def _rolling(aggregate: Column, sessions: int) -> Column:
+    return aggregate.over(ticker_history().rowsBetween(1 - sessions, Window.currentRow))
+
+
+def _from_row(first_row: int, value: Column) -> Column:
+    return F.when(F.row_number().over(ticker_history()) >= first_row, value)
 
 
 @dataclass(frozen=True)
@@ -79,79 +81,64 @@ def horizon_of(signals: Iterable[Signal]) -> Column:
     return F.create_map(*pairs)[F.col("signal")]
 
 
-def with_signals(aligned: DataFrame, signals: Iterable[Signal] = SIGNALS) -> DataFrame:
-    """Add one column per signal, under its name."""
-    return aligned.withColumns({signal.name: signal.value() for signal in signals})
-
+def trailing_returns(horizons: Iterable[int] = RETURN_HORIZONS) -> dict[str, Column]:
+    """``ret_<h>``, the return over the past h sessions."""
+    return {f"ret_{h}": _price() / _price(h) - 1 for h in horizons}
 
-def with_trailing_returns(
-    aligned: DataFrame, horizons: Iterable[int] = RETURN_HORIZONS
-) -> DataFrame:
-    """Add ``ret_<h>``, the return over the past h sessions."""
-    return aligned.withColumns({f"ret_{h}": _price() / _price(h) - 1 for h in horizons})
 
+def volatility(
+    sessions: int = ROLLING_SESSIONS, per_year: int = SESSIONS_PER_YEAR
+) -> dict[str, Column]:
+    """``volatility``, the annualised sample deviation of the latest daily returns."""
+    deviation = _rolling(F.stddev_samp(_price() / _price(1) - 1), sessions)
+    return {"volatility": _from_row(sessions + 1, deviation * math.sqrt(per_year))}
 
-def with_volatility(
-    aligned: DataFrame, sessions: int = ROLLING_SESSIONS, per_year: int = SESSIONS_PER_YEAR
-) -> DataFrame:
-    """Add ``volatility``, the annualised sample deviation of the latest daily returns."""
-    deviation = _rolling(F.stddev_samp("_daily_return"), sessions, earlier_rows=sessions)
-    return (
-        aligned.withColumn("_daily_return", _price() / _price(1) - 1)
-        .withColumn("volatility", deviation * math.sqrt(per_year))
-        .drop("_daily_return")
-    )
 
+def volume_features(sessions: int = ROLLING_SESSIONS) -> dict[str, Column]:
+    """``avg_volume`` up to this row, and ``abnormal_volume`` against the average before it."""
+    average = _rolling(F.avg("volume"), sessions)
+    usual = F.lag(average).over(ticker_history())
+    return {
+        "avg_volume": _from_row(sessions, average),
+        "abnormal_volume": _from_row(sessions + 1, F.try_divide("volume", usual)),
+    }
 
-def with_volume_features(aligned: DataFrame, sessions: int = ROLLING_SESSIONS) -> DataFrame:
-    """Add ``avg_volume`` up to this row, and ``abnormal_volume`` against the average before it."""
-    usual = F.lag("avg_volume").over(ticker_history())
-    return aligned.withColumn(
-        "avg_volume", _rolling(F.avg("volume"), sessions, earlier_rows=sessions - 1)
-    ).withColumn("abnormal_volume", F.try_divide("volume", usual))
 
-
-def with_distance_from_high(aligned: DataFrame, sessions: int = SESSIONS_PER_YEAR) -> DataFrame:
-    """Add ``high_<sessions>``, the highest recent price, and ``distance_from_high`` below it.
+def distance_from_high(sessions: int = SESSIONS_PER_YEAR) -> dict[str, Column]:
+    """``high_<sessions>``, the highest recent price, and ``distance_from_high`` below it.
 
     Spark recomputes a sliding frame for every row. Covering the long frame with short ones
     brings that from n steps down to about 2 * sqrt(n).
     """
     history, block = ticker_history(), math.isqrt(sessions)
-    offsets = [*range(0, sessions - block, block), sessions - block]
-    highest = F.greatest("_block_high", *(F.lag("_block_high", n).over(history) for n in offsets))
-    high = f"high_{sessions}"
-    return (
-        aligned.withColumn("_block_high", _rolling(F.max(_price()), block, earlier_rows=0))
-        .withColumn(high, F.when(F.row_number().over(history) >= sessions, highest))
-        .withColumn("distance_from_high", _price() / F.col(high) - 1)
-        .drop("_block_high")
-    )
-
-
-def with_drawdown(aligned: DataFrame) -> DataFrame:
-    """Add the running ``peak``, the ``drawdown`` from it, and the worst so far."""
+    block_high = _rolling(F.max(_price()), block)
+    offsets = [*range(1, sessions - block, block), sessions - block]
+    highest = F.greatest(_price(), *(F.lag(block_high, n).over(history) for n in offsets))
+    high = _from_row(sessions, highest)
+    return {f"high_{sessions}": high, "distance_from_high": _price() / high - 1}
+
+
+def drawdown() -> dict[str, Column]:
+    """The running ``peak``, the ``drawdown`` from it, and the worst so far, ``max_drawdown``."""
     so_far = ticker_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        aligned.withColumn("peak", F.max(_price()).over(so_far))
-        .withColumn("drawdown", _price() / F.col("peak") - 1)
-        .withColumn("max_drawdown", F.min("drawdown").over(so_far))
-    )
+    peak = F.max(_price()).over(so_far)
+    fall = _price() / peak - 1
+    return {"peak": peak, "drawdown": fall, "max_drawdown": F.min(fall).over(so_far)}
 
 
-def with_forward_returns(aligned: DataFrame, horizons: Iterable[int] = LABEL_HORIZONS) -> DataFrame:
-    """Add the labels ``fwd_<h>``, the return over the next h sessions, and their ``end_<h>``."""
+def forward_returns(horizons: Iterable[int] = LABEL_HORIZONS) -> dict[str, Column]:
+    """The labels ``fwd_<h>``, the return over the next h sessions, and their dates ``end_<h>``."""
     history, labels = ticker_history(), {}
     for h in horizons:
-        labels[f"fwd_{h}"] = F.lead(_price(), h).over(history) / _price() - 1
+        labels[f"fwd_{h}"] = F.lead("adj_close", h).over(history) / _price() - 1
         labels[f"end_{h}"] = F.lead("date", h).over(history)
-    return aligned.withColumns(labels)
+    return labels
 
 
-def with_signals_and_labels(aligned: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """Add each signal and the label that it is tested on."""
-    horizons = sorted({signal.horizon for signal in signals})
-    return with_forward_returns(with_signals(aligned, signals), horizons)
+def signals_and_labels(signals: Sequence[Signal] = SIGNALS) -> dict[str, Column]:
+    """Each signal under its name, and the labels that they are tested on."""
+    values = {signal.name: signal.value() for signal in signals}
+    return values | forward_returns(sorted({signal.horizon for signal in signals}))
 
 
 def holdout_gate(rows: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,8 @@ from quotemill.operators.features import Signal
 
 MIN_TRAINING_ROWS = 100
 RIDGE_PENALTY = 0.1
+# Labels much larger than this are squeezed, so that a few spikes cannot steer the fit.
+LABEL_SCALE = 0.1
 
 # The continuous inputs of the scoring model, each with its typical value and typical deviation.
 FEATURE_SCALES = {
@@ -70,8 +71,8 @@ def monthly_weights(
 
 def _sums_per_month(panel: DataFrame, first: Signal, second: Signal) -> DataFrame:
     """Sums of inputs a, b and target y by the months in which a label was formed and known."""
-    a, b, y = (F.col(n) for n in (f"{first.name}_pct_rank", f"{second.name}_pct_rank", second.label))
-    n = F.count("*")
+    a, b = F.col(f"{first.name}_pct_rank"), F.col(f"{second.name}_pct_rank")
+    y, n = F.col(second.label), F.count("*")
     products = {"a": a, "b": b, "aa": a * a, "ab": a * b, "bb": b * b}
     per_date = (
         panel.where(a.isNotNull() & b.isNotNull() & y.isNotNull())
@@ -125,25 +126,36 @@ def model_inputs() -> dict[str, Column]:
     return {name: F.coalesce(nan_to_null(value), F.lit(0.0)) for name, value in inputs.items()}
 
 
+def within_date_covariance(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
+    """The row count, and the covariance matrix of columns around their own date's mean.
+
+    Spark reduces the rows in one pass; only the entries of the matrix are collected.
+    """
+    pairs = [(columns[i], columns[j]) for i, j in zip(*np.triu_indices(len(columns)))]
+    centred = [f"sum({u} * {v}) - sum({u}) * sum({v}) / count(*) AS {u}_x_{v}" for u, v in pairs]
+    per_date = rows.groupBy("date").agg(F.count("*").alias("n"), *map(F.expr, centred))
+    count, *sums = per_date.drop("date").groupBy().sum().fillna(0).first()
+    upper = np.zeros((len(columns), len(columns)))
+    upper[np.triu_indices(len(columns))] = sums
+    return count, (upper + np.triu(upper, 1).T) / max(count, 1)
+
+
 def fit_score_weights(features: DataFrame, target: Signal, known_before: date) -> dict[str, float]:
     """A ridge regression of ``model_inputs`` on the labels that ended before a given date.
 
-    Only the order within a date matters, so labels are squeezed and their date's mean removed.
+    Only the order within a date matters, so labels are squeezed and each date is centred.
     Weights are rounded, which makes them the same however the sums were partitioned. With too
     few labels to learn from, the model is the target signal's own decile.
     """
     inputs = model_inputs()
-    examples = features.where(F.col(target.label_end) < F.lit(known_before)).select(
-        "date",
-        array_to_vector(F.array(*inputs.values())).alias("features"),
-        F.tanh(10 * F.col(target.label)).alias("squeezed"),
-    )
-    if examples.count() < MIN_TRAINING_ROWS:
+    columns = inputs | {target.label: F.tanh(F.col(target.label) / LABEL_SCALE)}
+    examples = features.where(F.col(target.label_end) < F.lit(known_before)).withColumns(columns)
+    count, covariance = within_date_covariance(examples, list(columns))
+    if count < MIN_TRAINING_ROWS:
         return {f"{target.name}_decile": 1.0}
-    market = examples.groupBy("date").agg(F.avg("squeezed").alias("market"))
-    relative = examples.join(market, "date").withColumn("label", F.expr("squeezed - market"))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(relative)
-    return {name: round(float(weight), 7) for name, weight in zip(inputs, model.coefficients)}
+    penalised = covariance[:-1, :-1] + RIDGE_PENALTY * np.eye(len(inputs))
+    weights = np.linalg.solve(penalised, covariance[:-1, -1])
+    return dict(zip(inputs, weights.round(7).tolist()))
 
 
 def score(weights: Mapping[str, float]) -> Column:

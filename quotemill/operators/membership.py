@@ -7,12 +7,12 @@ bound is unknown or open. Where the log has a gap, the interval's ``note`` says
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import normalize_ticker
-from quotemill.operators.calendar import ticker_history
 from quotemill.operators.skew import repeat_rows
+from quotemill.schemas import union_all
 
 # The notes on uncertain intervals, by kind. Kinds 'closed', 'open' and 'unlogged' have none.
 NOTES = {
@@ -27,6 +27,16 @@ NOTES = {
     ),
 }
 
+# For each kind of interval: its start, its end, and how many a row of ``_event_days`` gives.
+_INTERVAL_RULES = {
+    "closed": ("was_member_since", "date", "leaves"),
+    "before_log": ("NULL", "date", "removes - int(leaves)"),
+    "open": ("member_since", "NULL", "is_last AND is_member AND is_listed"),
+    "renamed": ("member_since", "NULL", "is_last AND is_member AND NOT is_listed"),
+    "readded": ("NULL", "NULL", "is_last AND NOT is_member AND removes > 0 AND is_listed"),
+    "unlogged": ("NULL", "NULL", "is_last AND date IS NULL"),
+}
+
 
 def current_tickers(constituents: DataFrame) -> DataFrame:
     """The distinct tickers of one member list."""
@@ -61,32 +71,30 @@ def _event_days(events: DataFrame) -> DataFrame:
 
     Removes take effect before adds, so a ticker ends a day as a member exactly if the day has an
     add. That turns the replay into look-ups of the previous day, and lets any number of repeated
-    events be counted before the window.
+    events be counted before the window. An undated event of kind ``listed`` marks a ticker as
+    being on today's list.
     """
-    history, added = ticker_history(), F.col("adds") > 0
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = "OVER (PARTITION BY ticker ORDER BY date)"
     return (
         events.groupBy("ticker", "date")
         .agg(
-            F.count_if(F.col("kind") == "add").alias("adds"),
-            F.count_if(F.col("kind") == "remove").alias("removes"),
+            F.expr("count_if(kind = 'add') AS adds"),
+            F.expr("count_if(kind = 'remove') AS removes"),
         )
-        .withColumn("was_member", F.lag(added, 1, False).over(history))
-        .withColumn("is_last", F.lead("date").over(history).isNull())
-        .withColumn("joins", added & ((F.col("removes") > 0) | ~F.col("was_member")))
-        .withColumn("member_since", F.max(F.when(F.col("joins"), F.col("date"))).over(so_far))
-        .withColumn("previous_since", F.lag("member_since").over(history))
-    )
-
-
-def _interval(kind: str, start: str | None, end: str | None, copies: Column) -> Column:
-    unbounded = F.lit(None).cast("date")
-    return F.struct(
-        (F.col(start) if start else unbounded).alias("start_date"),
-        (F.col(end) if end else unbounded).alias("end_date"),
-        F.lit(kind).alias("kind"),
-        F.lit(NOTES.get(kind)).cast("string").alias("note"),
-        copies.cast("long").alias("copies"),
+        .selectExpr(
+            "*",
+            "adds > 0 AS is_member",
+            f"lag(adds > 0, 1, false) {history} AS was_member",
+            f"lead(date) {history} IS NULL AS is_last",
+            f"bool_or(date IS NULL) {history} AS is_listed",
+        )
+        .selectExpr(
+            "*",
+            "was_member AND removes > 0 AS leaves",
+            "is_member AND (removes > 0 OR NOT was_member) AS joins",
+        )
+        .selectExpr("*", f"max(if(joins, date, NULL)) {history} AS member_since")
+        .selectExpr("*", f"lag(member_since) {history} AS was_member_since")
     )
 
 
@@ -96,21 +104,21 @@ def distinct_intervals(constituents: DataFrame, events: DataFrame) -> DataFrame:
     This is the form to join with: a ticker has at most a few rows per day with events.
     Intervals of one ticker can overlap where their start is unknown.
     """
-    listed = current_tickers(constituents).withColumn("listed", F.lit(True))
-    is_current = F.col("listed").isNotNull()
-    leaves = F.col("was_member") & (F.col("removes") > 0)
-    ends_inside = F.col("is_last") & (F.col("adds") > 0)
-    ends_outside = F.col("is_last") & (F.col("adds") == 0)
-    candidates = F.array(
-        _interval("closed", "previous_since", "date", leaves),
-        _interval("before_log", None, "date", F.col("removes") - leaves.cast("int")),
-        _interval("open", "member_since", None, ends_inside & is_current),
-        _interval("renamed", "member_since", None, ends_inside & ~is_current),
-        _interval("readded", None, None, ends_outside & is_current),
-        _interval("unlogged", None, None, F.col("adds").isNull()),
+    listed = constituents.where("ticker IS NOT NULL").selectExpr("ticker", "'listed' AS kind")
+    rules = ", ".join(
+        f"date({start}), date({end}), '{kind}', bigint({copies})"
+        for kind, (start, end, copies) in _INTERVAL_RULES.items()
+    )
+    notes = F.create_map(*(F.lit(text) for entry in NOTES.items() for text in entry))
+    return (
+        _event_days(union_all([events, listed]))
+        .selectExpr(
+            "ticker",
+            f"stack({len(_INTERVAL_RULES)}, {rules}) AS (start_date, end_date, kind, copies)",
+        )
+        .where("copies > 0")
+        .withColumn("note", notes[F.col("kind")])
     )
-    days = _event_days(events).join(listed, "ticker", "full")
-    return days.select("ticker", F.inline(candidates)).where(F.col("copies") > 0)
 
 
 def membership_intervals(constituents: DataFrame, events: DataFrame) -> DataFrame:
@@ -127,14 +135,15 @@ def membership_intervals(constituents: DataFrame, events: DataFrame) -> DataFram
 
 def standing_membership(tickers: DataFrame) -> DataFrame:
     """The membership of a fixed list: every ticker belongs on every date."""
-    always = _interval("unlogged", None, None, F.lit(1))
-    return current_tickers(tickers).select("ticker", F.inline(F.array(always)))
+    return current_tickers(tickers).selectExpr(
+        "ticker", "date(NULL) AS start_date", "date(NULL) AS end_date", "string(NULL) AS note"
+    )
 
 
 def redundant_adds(events: DataFrame) -> DataFrame:
     """Adds that were ignored because the ticker was a member already: a sign of ticker re-use."""
-    ignored = (F.col("adds") - F.col("joins").cast("int")).alias("copies")
-    days = _event_days(events).select("ticker", "date", "member_since", ignored)
+    ignored = "adds - int(joins) AS copies"
+    days = _event_days(events).selectExpr("ticker", "date", "member_since", ignored)
     return repeat_rows(days).drop("copy_no")
 
 

@@ -55,7 +55,7 @@ def full_requests(
 
 
 def with_batch_numbers(requests: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``, from 1, cutting each date range's tickers in order into runs of ``size``."""
+    """Add ``batch_no``, from 1, cutting each date range's sorted tickers into runs of ``size``."""
     requests = materialize(requests)
     date_range = ["fetch_start", "fetch_end"]
     others = [name for name in requests.columns if name not in ("ticker", *date_range)]

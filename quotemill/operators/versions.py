@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import finite_or_null, nan_to_null
-from quotemill.schemas import ACTION_KEY, BAR_KEY, PRICE_FIELDS
+from quotemill.functions.numbers import any_of, finite_or_null, nan_to_null
+from quotemill.schemas import ACTION_KEY, BAR_KEY, BAR_VALUES, LINEAGE, PRICE_FIELDS
 
 ACTION_TYPES = ("dividend", "split")
 
@@ -21,25 +21,35 @@ def latest_pull(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("pull_id") == rows.select(F.max("pull_id")).scalar())
 
 
-def newest_versions(rows: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
+def newest_versions(
+    rows: DataFrame, key: Sequence[str] = BAR_KEY, tie_break: Sequence[Column] = ()
+) -> DataFrame:
     """One row per key: greatest ``pull_id``, then latest ``pulled_at``, then smallest provider.
 
     Spark keeps the best row per key in each input task before the shuffle, so a key with very
     many versions or copies reaches its reducer only once per task.
     """
     best_first = Window.partitionBy(*key).orderBy(
-        F.desc("pull_id"), F.desc("pulled_at"), F.asc("provider")
+        F.desc("pull_id"), F.desc("pulled_at"), F.asc("provider"), *tie_break
     )
     return rows.withColumn("_no", F.row_number().over(best_first)).where("_no = 1").drop("_no")
 
 
-def supersedes(new: Column, old: Column) -> Column:
-    """Whether one struct with lineage fields beats another by the rule of ``newest_versions``."""
-    return (
-        F.when(new["pull_id"] != old["pull_id"], new["pull_id"] > old["pull_id"])
-        .when(new["pulled_at"] != old["pulled_at"], new["pulled_at"] > old["pulled_at"])
-        .otherwise(new["provider"] < old["provider"])
+def merge_outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What each arriving bar does to the stored ones: ``inserted``, ``restated`` or ``unchanged``.
+
+    A bar is restated only if the arrival wins by the rule of ``newest_versions`` and differs.
+    """
+    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES, *LINEAGE.names).alias("old"))
+    # Swapping the providers makes the smaller one win, while the later pull and time do.
+    wins = F.expr("(pull_id, pulled_at, old.provider) > (old.pull_id, old.pulled_at, provider)")
+    differs = any_of(~F.equal_null(name, f"old.{name}") for name in BAR_VALUES)
+    outcome = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(wins & differs, "restated")
+        .otherwise("unchanged")
     )
+    return arrivals.join(old, BAR_KEY, "left").select(*BAR_KEY, outcome.alias("outcome"))
 
 
 def current_prices(raw_prices: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators.cross_section import decile_spread, signal_deciles, signal_rows
-from quotemill.operators.features import Signal, with_signals_and_labels
+from quotemill.operators.features import Signal, signals_and_labels
 from quotemill.operators.statistics import spread_significance
 from quotemill.operators.universe import while_member
 from quotemill.plans.study import Study
@@ -36,7 +36,8 @@ class HoldoutLedger:
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         path = warehouse.path("research", "holdout_ledger")
-        self._claims, self._entries = (Folder(self.spark, f"{path}/{n}") for n in ("claims", "entries"))
+        self._claims = Folder(self.spark, f"{path}/claims")
+        self._entries = Folder(self.spark, f"{path}/entries")
 
     def is_used(self, signal: Signal) -> bool:
         """Whether the hypothesis has had its look."""
@@ -90,7 +91,7 @@ def evaluate_holdout(
 
 def _holdout_result(study: Study, signal: Signal) -> DataFrame:
     """Exactly one row, even if the holdout period has no spread."""
-    labelled = with_signals_and_labels(study.aligned, [signal])
+    labelled = study.aligned.withColumns(signals_and_labels([signal]))
     held_out = labelled.where(F.col("date") >= F.lit(study.holdout_start))
     rows = signal_rows(while_member(held_out, study.intervals), [signal])
     spreads = decile_spread(signal_deciles(rows, study.universe_size))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from quotemill.operators.coverage import date_range, pull_inventory
 from quotemill.operators.skew import repeat_rows
 from quotemill.operators.versions import newest_versions
 from quotemill.schemas import BAR_KEY, PULL_KEY, union_all
-from quotemill.session import materialize
+from quotemill.session import materialize, side_by_side
 from quotemill.sources.landing import COMPRESSION, DATASETS, Dataset, LandingZone, RawSource
 
 
@@ -21,8 +22,7 @@ class MirrorDivergedError(RuntimeError):
 
 def import_pulls(source: RawSource, zone: LandingZone, datasets: Iterable[Dataset]) -> None:
     """Land whole datasets from elsewhere, each row under its own provider and pull."""
-    for dataset in datasets:
-        zone.land(dataset, source.read(dataset))
+    side_by_side(zone.spark, *(partial(zone.land, d, source.read(d)) for d in datasets))
 
 
 def inventory(zone: LandingZone, datasets: Iterable[Dataset] = DATASETS) -> DataFrame:
@@ -69,6 +69,16 @@ def mirror(
     return plan.join(_pull_sizes(target, dataset, "rows_after"), PULL_KEY, "left").fillna(0)
 
 
+def mirror_zone(source: LandingZone, target: LandingZone, *, dry_run: bool = False) -> DataFrame:
+    """``mirror`` every dataset. The log goes last, so there too it proves a pull complete."""
+    return union_all(
+        mirror(source, target, dataset, dry_run=dry_run).select(
+            F.lit(dataset.name).alias("dataset"), "*"
+        )
+        for dataset in (*source.page_archives(), *DATASETS)
+    )
+
+
 def _missing_rows(original: DataFrame, copy: DataFrame) -> DataFrame:
     """The rows that ``copy`` lacks, each as often as it is missing."""
     signed = [original.withColumn("copies", F.lit(1)), copy.withColumn("copies", F.lit(-1))]

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import align_calendar, observed_sessions
 from quotemill.operators.cross_section import decile_spread, signal_deciles, signal_rows
-from quotemill.operators.features import SESSIONS_PER_YEAR, SIGNALS, Signal, with_volatility
+from quotemill.operators.features import SESSIONS_PER_YEAR, SIGNALS, Signal, volatility
 from quotemill.operators.statistics import spread_significance
 from quotemill.operators.universe import active_since
 from quotemill.operators.versions import current_prices
 from quotemill.plans.ingest_prices import PriceRun, ingest_prices
 from quotemill.plans.study import Study
 from quotemill.schemas import union_all
-from quotemill.session import materialize
+from quotemill.session import materialize, side_by_side
 from quotemill.sources.landing import PRICES, LandingZone
 from quotemill.sources.providers import Providers
 from quotemill.sources.tables import Warehouse
@@ -63,18 +64,24 @@ def ingest_markets(
     mode: str = "full",
 ) -> None:
     """One price run per provider. A ticker that is in several markets is fetched once."""
-    for name in dict.fromkeys(market.provider for market in markets):
+
+    def ingest(name: str) -> None:
         tickers = union_all(active_since(m.membership) for m in markets if m.provider == name)
         ingest_prices(zone, providers, tickers, PriceRun(name, clock, mode))
 
+    names = sorted({market.provider for market in markets})
+    side_by_side(zone.spark, *(partial(ingest, name) for name in names))
+
 
 def research_market(zone: LandingZone, warehouse: Warehouse, market: Market) -> DataFrame:
     """Store a market's gated features, and return its profile and test statistics per signal."""
     asset_class = market.asset_class
     landed = zone.read(PRICES).where(F.col("provider") == market.provider)
-    prices = materialize(current_prices(landed).join(market.membership, "ticker", "left_semi"))
+    own = current_prices(landed).join(market.membership, "ticker", "left_semi")
+    prices = materialize(own.select("ticker", "date", "close", "adj_close", "volume"))
     sessions = observed_sessions(prices) if market.sessions is None else market.sessions
-    aligned = with_volatility(align_calendar(prices, sessions), per_year=asset_class.sessions_per_year)
+    risk = volatility(per_year=asset_class.sessions_per_year)
+    aligned = align_calendar(prices, sessions).withColumns(risk)
     study = Study(aligned, market.membership, sessions, asset_class.signals)
     panel = warehouse.table("markets", f"{market.name}/features").replace(study.panel())
 
@@ -100,5 +107,6 @@ def research_markets(
     A market needs ten members with a signal on some date to have deciles, and so a row.
     """
     ingest_markets(zone, providers, markets, clock)
-    results = union_all(research_market(zone, warehouse, market) for market in markets)
+    studies = [partial(research_market, zone, warehouse, market) for market in markets]
+    results = union_all(side_by_side(zone.spark, *studies))
     return warehouse.table("research", "market_comparison").replace(results.hint("rebalance"))

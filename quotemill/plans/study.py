@@ -43,7 +43,7 @@ class Study:
 
     def panel(self) -> DataFrame:
         """One row per member and session before the holdout, with all signals and labels."""
-        labelled = features.with_signals_and_labels(self.aligned, self.signals)
+        labelled = self.aligned.withColumns(features.signals_and_labels(self.signals))
         return while_member(features.holdout_gate(labelled, self.holdout_start), self.intervals)
 
     def signal_rows(self) -> DataFrame:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quotemill.operators import features
 from quotemill.queries.inputs import Inputs
 from quotemill.queries.prices import ALIGN_CALENDAR_SQL
 
 
-def _added_by(step: Callable[[DataFrame], DataFrame], inputs: Inputs) -> DataFrame:
-    """Ticker, date and the columns that ``step`` adds to the aligned prices."""
-    return step(inputs.aligned).drop("close", "adj_close", "volume", "is_filled")
+def _per_session(inputs: Inputs, columns: dict[str, Column]) -> DataFrame:
+    return inputs.aligned.withColumns(columns).select("ticker", "date", *columns)
 
 
 def _series_sql(columns: str) -> str:
@@ -22,7 +19,8 @@ def _series_sql(columns: str) -> str:
     SELECT ticker, date, {columns}
     FROM (
         SELECT ticker, date, volume, adj_close AS p, row_number() OVER history AS n,
-            adj_close / lag(adj_close) OVER history - 1 AS daily, max(adj_close) OVER history AS peak
+            adj_close / lag(adj_close) OVER history - 1 AS daily,
+            max(adj_close) OVER history AS peak
         FROM ({ALIGN_CALENDAR_SQL}) WINDOW history AS (PARTITION BY ticker ORDER BY date))
     WINDOW w AS (PARTITION BY ticker ORDER BY date)
     """
@@ -30,7 +28,7 @@ def _series_sql(columns: str) -> str:
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns over the past 1, 5, 20, 60 and 252 sessions."""
-    return _added_by(features.with_trailing_returns, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.trailing_returns())
 
 
 TRAILING_RETURNS_SQL = _series_sql(
@@ -40,17 +38,15 @@ TRAILING_RETURNS_SQL = _series_sql(
 
 def momentum_12_1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return over the past twelve months without the latest month."""
-    momentum = features.with_signals(Inputs(spark, data_dir).aligned, [features.MOMENTUM])
-    return momentum.select("ticker", "date", "momentum")
+    return _per_session(Inputs(spark, data_dir), {"momentum": features.MOMENTUM.value()})
 
 
-MOMENTUM_SQL = _series_sql("lag(p, 21) OVER w / lag(p, 252) OVER w - 1 AS momentum")
+MOMENTUM_12_1_SQL = _series_sql("lag(p, 21) OVER w / lag(p, 252) OVER w - 1 AS momentum")
 
 
 def short_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past week's return with its sign changed, so highest for the losers."""
-    reversal = features.with_signals(Inputs(spark, data_dir).aligned, [features.REVERSAL])
-    return reversal.select("ticker", "date", "reversal")
+    return _per_session(Inputs(spark, data_dir), {"reversal": features.REVERSAL.value()})
 
 
 SHORT_REVERSAL_SQL = _series_sql("1 - p / lag(p, 5) OVER w AS reversal")
@@ -58,7 +54,7 @@ SHORT_REVERSAL_SQL = _series_sql("1 - p / lag(p, 5) OVER w AS reversal")
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility over the last 20 sessions."""
-    return _added_by(features.with_volatility, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.volatility())
 
 
 ROLLING_VOLATILITY_SQL = _series_sql(
@@ -68,7 +64,7 @@ ROLLING_VOLATILITY_SQL = _series_sql(
 
 def abnormal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average volume over 20 sessions, and each day's volume against the 20 before it."""
-    return _added_by(features.with_volume_features, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.volume_features())
 
 
 ABNORMAL_VOLUME_SQL = _series_sql("""
@@ -81,7 +77,7 @@ ABNORMAL_VOLUME_SQL = _series_sql("""
 
 def distance_from_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each price lies below its 52-week high."""
-    return _added_by(features.with_distance_from_high, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.distance_from_high())
 
 
 DISTANCE_FROM_HIGH_SQL = _series_sql("""
@@ -92,7 +88,7 @@ DISTANCE_FROM_HIGH_SQL = _series_sql("""
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's fall from its running peak, and the worst fall so far."""
-    return _added_by(features.with_drawdown, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.drawdown())
 
 
 DRAWDOWN_SQL = _series_sql(
@@ -102,7 +98,7 @@ DRAWDOWN_SQL = _series_sql(
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns over the next 5 and 21 sessions, with the dates on which they end."""
-    return _added_by(features.with_forward_returns, Inputs(spark, data_dir))
+    return _per_session(Inputs(spark, data_dir), features.forward_returns())
 
 
 FORWARD_RETURNS_SQL = _series_sql("""

@@ -30,7 +30,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_REQUESTS_SQL = f"""
 WITH parsed AS (
-    SELECT * REPLACE (coalesce(run_mode, 'full') AS run_mode, coalesce(provider, 'feed_a') AS provider),
+    SELECT * REPLACE (
+            coalesce(run_mode, 'full') AS run_mode, coalesce(provider, 'feed_a') AS provider),
         if(start_text IS NULL, DATE '2004-01-01', {_iso_date_sql("start_text")}) AS start_date,
         {_iso_date_sql("end_text")} AS end_date
     FROM run_requests)
@@ -222,7 +223,8 @@ quotes AS (
     SELECT download_id, source_symbol, date,
         max(cell) FILTER (field = 'Open') AS open, max(cell) FILTER (field = 'High') AS high,
         max(cell) FILTER (field = 'Low') AS low, max(cell) FILTER (field = 'Close') AS close,
-        if(bool_or(field = 'Adj Close'), max(cell) FILTER (field = 'Adj Close'), close) AS adj_close,
+        if(bool_or(field = 'Adj Close'), max(cell) FILTER (field = 'Adj Close'), close)
+            AS adj_close,
         max(cell) FILTER (field = 'Volume') AS volume,
         max(cell) FILTER (field = 'Dividends' AND cell > 0) AS dividend,
         max(cell) FILTER (field = 'Stock Splits' AND cell <> 0) AS split

@@ -128,7 +128,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_REFRESH_SQL = f"""
 WITH fetched AS (
     SELECT DISTINCT ticker, date, volume,
-        [if(isfinite(price), price, NULL) FOR price IN [open, high, low, close, adj_close]] AS prices
+        [if(isfinite(p), p, NULL) FOR p IN [open, high, low, close, adj_close]] AS prices
     FROM ({_REFRESH_FETCH_SQL}) WHERE date IS NOT NULL),
 compared AS (
     SELECT ticker, date,

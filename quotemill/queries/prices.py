@@ -116,7 +116,8 @@ ALIGN_CALENDAR_SQL = f"""
 WITH usable AS (
     SELECT * FROM ({SILVER_PRICES_SQL})
     WHERE close > 0 AND adj_close > 0 AND date IN ({SESSIONS_SQL})),
-spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM usable GROUP BY ticker),
+spans AS (
+    SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM usable GROUP BY ticker),
 grid AS (
     SELECT ticker, date FROM spans JOIN ({SESSIONS_SQL}) ON date BETWEEN first_date AND last_date)
 SELECT g.ticker, g.date, u.close, u.adj_close,

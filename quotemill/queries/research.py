@@ -25,7 +25,7 @@ SCORING_START = date(2022, 7, 1)
 
 _SIGNAL_VALUES_SQL = f"""
 SELECT signal, date, ticker, signal_value
-FROM (FROM ({features.MOMENTUM_SQL}) JOIN ({features.SHORT_REVERSAL_SQL}) USING (ticker, date))
+FROM (FROM ({features.MOMENTUM_12_1_SQL}) JOIN ({features.SHORT_REVERSAL_SQL}) USING (ticker, date))
 UNPIVOT (signal_value FOR signal IN (momentum, reversal))
 """
 _MEMBER_SIGNALS_SQL = while_member_sql(_SIGNAL_VALUES_SQL)
@@ -66,7 +66,8 @@ def _statistics_sql(spreads: str) -> str:
         GROUP BY a.signal)
     SELECT signal, horizon, count(*) AS n_dates, avg(spread) AS mean_spread,
         median(spread) AS median_spread, avg((spread > 0)::INT) AS hit_rate,
-        if(min(spread) < max(spread), mean_spread / sqrt(var_pop(spread) / n_dates), NULL) AS naive_t,
+        if(min(spread) < max(spread), mean_spread / sqrt(var_pop(spread) / n_dates), NULL)
+            AS naive_t,
         if(min(spread) < max(spread), mean_spread * n_dates / sqrt(total), NULL) AS newey_west_t
     FROM series JOIN weighted USING (signal) GROUP BY signal, horizon, total
     """
@@ -118,7 +119,7 @@ SELECT ticker, date, ret_1, ret_5, ret_20, ret_60, ret_252, momentum, reversal,
     momentum_decile, reversal_decile
 FROM ({while_member_sql(HOLDOUT_GATE_SQL)})
 JOIN ({features.TRAILING_RETURNS_SQL}) USING (ticker, date)
-JOIN ({features.MOMENTUM_SQL}) USING (ticker, date)
+JOIN ({features.MOMENTUM_12_1_SQL}) USING (ticker, date)
 JOIN ({features.SHORT_REVERSAL_SQL}) USING (ticker, date)
 JOIN ({features.ROLLING_VOLATILITY_SQL}) USING (ticker, date)
 JOIN ({features.ABNORMAL_VOLUME_SQL}) USING (ticker, date)
@@ -174,7 +175,8 @@ def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WALK_FORWARD_SQL = f"""
 WITH series AS (
-    SELECT *, row_number() OVER (PARTITION BY signal ORDER BY date) AS i FROM ({DECILE_SPREAD_SQL})),
+    SELECT *, row_number() OVER (PARTITION BY signal ORDER BY date) AS i
+    FROM ({DECILE_SPREAD_SQL})),
 folds AS (SELECT signal, i::INT AS fold, 63 * (i - 1) AS skipped FROM series),
 trained AS (
     SELECT signal, fold, min(date) AS train_start, max(date) AS train_end, avg(spread) AS train_mean

@@ -37,7 +37,8 @@ def compact_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the price pulls, write one deduplicated copy, and report what that saves."""
     inputs = Inputs(spark, data_dir)
     maintenance.import_pulls(inputs, inputs.zone, [PRICES])
-    return maintenance.compact_pulls(inputs.zone, PRICES, inputs.warehouse.path("compact", "prices"))
+    target = inputs.warehouse.path("compact", "prices")
+    return maintenance.compact_pulls(inputs.zone, PRICES, target)
 
 
 COMPACT_PULLS_SQL = f"""
@@ -74,7 +75,8 @@ def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SYNC_DRY_RUN_SQL = f"""
 SELECT count(*) AS to_upload, (SELECT count(*) FROM local_files) - count(*) AS skipped,
-    coalesce(sum(size_bytes), 0)::BIGINT AS pending_bytes, count(DISTINCT target_dir) AS directories,
+    coalesce(sum(size_bytes), 0)::BIGINT AS pending_bytes,
+    count(DISTINCT target_dir) AS directories,
     coalesce(list(target_path ORDER BY string_split(target_path, '/'))[:10], []) AS preview
 FROM ({SYNC_PLAN_SQL})
 """

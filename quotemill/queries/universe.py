@@ -90,8 +90,8 @@ intervals AS (
     FROM replayed WHERE is_last AND kind = 'remove' AND is_current
     UNION ALL SELECT ticker, NULL, NULL, 'unlogged' FROM listed ANTI JOIN replayed USING (ticker))
 SELECT ticker,
-    row_number() OVER (
-        PARTITION BY ticker ORDER BY start_date NULLS FIRST, end_date NULLS LAST)::INT AS interval_no,
+    row_number() OVER (PARTITION BY ticker ORDER BY start_date NULLS FIRST, end_date NULLS LAST)
+        ::INT AS interval_no,
     start_date, end_date, kind,
     CASE kind WHEN 'before_log' THEN '{membership.NOTES["before_log"]}'
         WHEN 'renamed' THEN '{membership.NOTES["renamed"]}'
@@ -231,7 +231,8 @@ WITH snapshots AS (
 listed AS (
     SELECT pull_id, ticker, min(gics_sector) AS sector
     FROM index_constituents WHERE ticker IS NOT NULL GROUP BY ALL),
-earlier AS (SELECT s.pull_id, ticker, sector FROM snapshots s JOIN listed l ON l.pull_id = old_pull),
+earlier AS (
+    SELECT s.pull_id, ticker, sector FROM snapshots s JOIN listed l ON l.pull_id = old_pull),
 later AS (SELECT pull_id, ticker, sector FROM snapshots JOIN listed USING (pull_id)),
 differences AS (
     SELECT pull_id, ticker, earlier.sector AS old_sector, later.sector AS new_sector,

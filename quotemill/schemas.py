@@ -115,6 +115,7 @@ PAGE_REJECTS = combine(
     LINEAGE,
 )
 PAGES = fields(page_id=LONG, page_name=STRING, url=STRING, fetched_at=TIMESTAMP, html=STRING)
+ARCHIVED_PAGES = combine(PAGES, LINEAGE)
 QUOTES = combine(fields(symbol=STRING, bar_time=TIMESTAMP, time_zone=STRING), QUOTE_VALUES)
 WIDE_DOWNLOADS = fields(
     download_id=LONG,

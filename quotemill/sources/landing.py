@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Protocol
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +73,11 @@ DATASETS = (
 )
 
 
+def page_archive(page_name: str) -> Dataset:
+    """The dataset that keeps the source pages of one name."""
+    return Dataset(f"reference/{quote(page_name, safe='')}_page", schemas.ARCHIVED_PAGES)
+
+
 @dataclass(frozen=True)
 class Pull:
     """One run against one provider, named after the moment it started."""
@@ -135,6 +140,11 @@ class LandingZone:
         found = Folder(self.spark, self.path(dataset)).find("provider=*/pull_id=*")
         return [(_folder_value(provider), _folder_value(pull)) for provider, pull in found]
 
+    def page_archives(self) -> list[Dataset]:
+        """The archives of source pages that the zone holds."""
+        found = Folder(self.spark, self.raw).find("reference/*_page")
+        return [Dataset("/".join(segments), schemas.ARCHIVED_PAGES) for segments in found]
+
     def listing(self) -> DataFrame:
         """All landed files, with paths relative to ``raw/``."""
         return Folder(self.spark, self.raw).listing()

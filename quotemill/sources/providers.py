@@ -129,8 +129,9 @@ class TableProvider(Provider):
 
     def __init__(self, name: str, bars: DataFrame) -> None:
         super().__init__(name)
-        absent = {kind: F.lit(None).cast("double") for kind in ACTION_TYPES if kind not in bars.columns}
-        self.bars = bars.withColumns(absent).select("source_symbol", *_BAR_COLUMNS)
+        absent = [kind for kind in ACTION_TYPES if kind not in bars.columns]
+        complete = bars.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+        self.bars = complete.select("source_symbol", *_BAR_COLUMNS)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         if "request_id" in requests.columns:

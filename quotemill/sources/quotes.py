@@ -18,10 +18,12 @@ def has_price() -> Column:
 def daily_quotes(quotes: DataFrame) -> DataFrame:
     """The last quote with a price per ``source_symbol`` and day at its exchange."""
     latest_first = Window.partitionBy("source_symbol", "date").orderBy(F.desc("bar_time"))
+    # As a generator, the costly conversion is not copied into every pushed-down date filter.
+    local_day = F.explode(F.array(session_date("bar_time", "time_zone")))
     return (
         quotes.where(has_price())
         .withColumnRenamed("symbol", "source_symbol")
-        .withColumn("date", session_date("bar_time", F.col("time_zone")))
+        .withColumn("date", local_day)
         .withColumn("quote_no", F.row_number().over(latest_first))
         .where(F.col("quote_no") == 1)
         .select("source_symbol", "date", *QUOTE_VALUES.names)

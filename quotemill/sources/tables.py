@@ -8,7 +8,7 @@ a table can be rewritten from its own rows. A table has one writer at a time. No
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,7 +78,7 @@ class StoredTable:
 
 
 class PartitionedTable(StoredTable):
-    """A keyed table cut into parts, so that an upsert rewrites only the parts that it touches.
+    """A keyed table cut into parts, so that a merge rewrites only the parts that it touches.
 
     ``part`` is an integer expression over the ``key`` columns with a modest number of values.
     It must stay the same for the life of the table.
@@ -95,24 +95,29 @@ class PartitionedTable(StoredTable):
         """The current rows."""
         return self._scan(list(self._current_folders().values()), self.schema)
 
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those parts that ``rows`` fall into."""
-        return self._read_parts(self._parts_of(rows) if self.exists() else ())
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        self._commit_parts(self._clustered(rows), _WHOLE)
+        parted = schemas.conform(rows, self.schema).withColumn("part", self.part)
+        self._commit_parts(parted.hint("rebalance", "part"), _WHOLE)
         return self.read()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same key.
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """Rewrite the parts that ``rows`` fall into, and return what those parts held before.
 
-        ``rows`` must hold each key once, and should be materialized: it is read three times.
+        ``resolve`` gets the stored and the new rows together with the columns to group them by,
+        and returns one row per group. One range shuffle serves both that grouping and the file
+        layout. It cannot split a key, so ``rows`` should hold each key once.
         """
-        if parts := self._parts_of(rows):
-            kept = self._read_parts(parts).join(rows.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(rows.select(kept.columns))
-            self._commit_parts(self._clustered(merged), _PARTS)
+        rows, current = schemas.conform(rows, self.schema), self._current_folders()
+        # One number per folder.
+        touched = rows.select(self.part).distinct().collect() if current else []
+        stored = self._scan([current[part] for (part,) in touched if part in current], self.schema)
+        grouping = ["part", *self.key]
+        both = stored.unionByName(rows).withColumn("part", self.part).repartitionByRange(*grouping)
+        self._commit_parts(resolve(both, grouping), _PARTS)
+        return stored
 
     def superseded(self) -> list[str]:
         """Folders of parts that have been written anew since, which no new reader will open."""
@@ -129,18 +134,6 @@ class PartitionedTable(StoredTable):
             if version in live
         }
 
-    def _parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts that ``rows`` fall into: one number per folder."""
-        return {part for (part,) in rows.select(self.part).distinct().collect()}
-
-    def _read_parts(self, parts: Collection[int]) -> DataFrame:
-        wanted = [folder for part, folder in self._current_folders().items() if part in parts]
-        return self._scan(wanted, self.schema)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        rows = schemas.conform(rows, self.schema)
-        return rows.withColumn("part", self.part).hint("rebalance", "part")
-
     def _commit_parts(self, rows: DataFrame, marker: str) -> None:
         self._commit(rows.sortWithinPartitions("part", *self.key), marker, "part")
 

@@ -31,7 +31,11 @@ _HEALTH = fields(
 
 
 def forward_new_pulls(
-    source: RawSource, target: LandingZone, dataset: Dataset, progress: str, every: str | None = None
+    source: RawSource,
+    target: LandingZone,
+    dataset: Dataset,
+    progress: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Move each newly landed file to ``target`` exactly once, in the same folder layout.
 

@@ -111,7 +111,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert got.schema == wanted.schema, f"{got.schema}\nis not\n{wanted.schema}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for name in got.column_names:
-        np.testing.assert_array_equal(got[name].is_null(), wanted[name].is_null(), f"nulls in {name}")
+        np.testing.assert_array_equal(got[name].is_null(), wanted[name].is_null(), f"null {name}")
         a, b = got[name].drop_null(), wanted[name].drop_null()
         if pa.types.is_floating(a.type):
             np.testing.assert_allclose(a, b, rtol=1e-9, atol=1e-12, err_msg=name)
