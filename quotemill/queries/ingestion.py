@@ -27,7 +27,7 @@ from quotemill.sources.providers import NO_DATA, Providers
 _LOG_COLUMNS = [*OUTCOME.names, *PULL_KEY]
 
 
-def _log_sql(answers: str) -> str:
+def log_sql(answers: str) -> str:
     """SQL for the log of a fetch whose answers have a ``phase``."""
     return f"""
     WITH answers AS ({answers})
@@ -58,7 +58,7 @@ def ingest_prices_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_PRICES_FULL_SQL = f"""
-SELECT * EXCLUDE (phase) FROM ({_log_sql(f"SELECT *, 'full' AS phase FROM ({FULL_FETCH_SQL})")})
+SELECT * EXCLUDE (phase) FROM ({log_sql(f"SELECT *, 'full' AS phase FROM ({FULL_FETCH_SQL})")})
 """
 
 
@@ -73,7 +73,7 @@ _REFRESH_FETCH_SQL = answers_sql(f"""
 SELECT 'window' AS phase, ticker, fetch_start FROM ({DUE_TICKERS_SQL})
 UNION ALL SELECT 'resplit', ticker, DATE '2004-01-01' FROM ({SPLIT_REPULL_SET_SQL})
 """)
-INGEST_PRICES_INCREMENTAL_SQL = _log_sql(_REFRESH_FETCH_SQL)
+INGEST_PRICES_INCREMENTAL_SQL = log_sql(_REFRESH_FETCH_SQL)
 
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:

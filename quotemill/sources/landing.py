@@ -205,7 +205,9 @@ class LandingZone:
         Rebalancing splits a large first load over many tasks and leaves a small pull one file.
         """
         stored = _stored_columns(dataset, rows).hint("rebalance", *PULL_KEY)
-        stored.write.parquet(
+        # A success marker would be the one file in the zone that gets written over.
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(
             self.path(dataset), mode="append", partitionBy=PULL_KEY, compression=COMPRESSION
         )
 

@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -117,3 +118,34 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(a, b, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
             np.testing.assert_array_equal(a, b, name)
+
+
+def bar(ticker: str, on: str, pull_id: str = "p1", close: float | None = 10.0, **other) -> dict:
+    """A raw price row, with plausible values wherever the caller gives none."""
+    return {
+        **dict.fromkeys(schemas.PRICE_FIELDS, close),
+        "ticker": ticker,
+        "source_symbol": ticker,
+        "date": on,
+        "volume": 100,
+        "pulled_at": "2024-02-01 00:00",
+        "provider": "feed",
+        "pull_id": pull_id,
+    } | other
+
+
+def bars(spark: SparkSession, *rows: dict) -> DataFrame:
+    """A table of raw price rows."""
+    return table(spark, schemas.PRICES, rows)
+
+
+def files_under(folder: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time of every file, to show that something was left untouched."""
+    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in found}
+
+
+def failing_when_read(rows: DataFrame, column: str) -> DataFrame:
+    """The same table, except that computing ``column`` fails the job."""
+    broken = F.when(F.col(column).isNotNull(), F.raise_error("broken on purpose"))
+    return rows.withColumn(column, broken.otherwise(F.col(column)))
