@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +18,17 @@ from quotemill.operators.backtest import cost_sensitivity
 from quotemill.operators.calendar import open_sessions
 from quotemill.operators.features import SIGNALS
 from quotemill.operators.refresh import MODES
+from quotemill.operators.sync import sync_summary
 from quotemill.operators.universe import HISTORY_START
 from quotemill.plans import maintenance
 from quotemill.plans.backtest import run_backtest
-from quotemill.plans.daily_refresh import OUTCOMES, daily_refresh
 from quotemill.plans.holdout import HoldoutLedger, evaluate_holdout
 from quotemill.plans.ingest_prices import PriceRun, ingest_all, ingest_prices, landed_universe
 from quotemill.plans.ingest_requests import ingest_requests
 from quotemill.plans.ingest_universe import LIST_PROVIDER, ingest_universe
 from quotemill.plans.silver import SilverPrices
 from quotemill.plans.study import Study, run_hypothesis_tests
+from quotemill.plans.upkeep import OUTCOMES, daily_refresh, damaged_tickers, repair_history
 from quotemill.plans.workflow import LAYERS, Workflow, stored_study
 from quotemill.session import build_session
 from quotemill.sources.clients import RecordedProvider
@@ -65,11 +67,13 @@ COMMANDS = {
     "ingest_all": f"{_RUN} --pages",
     "ingest_requests": f"--zone --queue {_SOURCE}",
     "refresh": f"--zone --warehouse {_SOURCE} --tickers",
+    "repair": f"--zone --warehouse {_SOURCE}",
     "build": "--zone --warehouse --calendar --build --through",
     "research": "--warehouse --calendar",
     "backtest": "--warehouse --calendar --benchmark",
     "holdout": "--warehouse --calendar --signal --unlock",
     "mirror": "--zone --target --dry-run",
+    "upload_plan": "--zone --target",
     "compact": "--zone --target",
     "sql": "--zone statement",
 }
@@ -113,10 +117,17 @@ class Commands:
     def refresh(self) -> DataFrame:
         """Fetch what is new and merge it into the silver prices."""
         providers, silver = self._providers(), SilverPrices(self._warehouse)
-        name = self.options.provider or providers.names[0]
+        name = self._provider_name(providers)
         report = daily_refresh(self._zone, silver, providers, self._tickers(), name, self.clock)
         return report.agg(F.count("*").alias("tickers"), *_sums(*OUTCOMES))
 
+    def repair(self) -> DataFrame:
+        """Fetch and merge again the tickers with a stale split or lost files."""
+        providers, silver = self._providers(), SilverPrices(self._warehouse)
+        damaged, name = damaged_tickers(self._zone, silver.read()), self._provider_name(providers)
+        report = repair_history(self._zone, silver, providers, damaged, name, self.clock)
+        return report.agg(F.count("*").alias("tickers"), *_sums(*OUTCOMES))
+
     def build(self) -> DataFrame:
         """Build bronze, silver and gold, or resume a build that stopped."""
         name = self.options.build or f"{self.clock:%Y%m%d}"
@@ -145,6 +156,11 @@ class Commands:
         report = maintenance.mirror_zone(self._zone, target, dry_run=self.options.dry_run)
         return report.groupBy("dataset", "action").agg(F.count("*").alias("pulls"))
 
+    def upload_plan(self) -> DataFrame:
+        """Show what a file-by-file copy of the landing zone still lacks."""
+        plan = maintenance.upload_plan(self._zone, self.options.target)
+        return sync_summary(plan, self._zone.listing())
+
     def compact(self) -> DataFrame:
         """Write one deduplicated copy of the price pulls."""
         report = maintenance.compact_pulls(self._zone, PRICES, self.options.target)
@@ -180,9 +196,11 @@ class Commands:
         quotes = self._table("quotes", schemas.QUOTES)
         return Providers(RecordedProvider(self.options.provider or "recorded", quotes))
 
+    def _provider_name(self, providers: Providers) -> str:
+        return self.options.provider or providers.names[0]
+
     def _run(self, providers: Providers) -> PriceRun:
-        options = self.options
-        name = options.provider or providers.names[0]
+        name, options = self._provider_name(providers), self.options
         return PriceRun(name, self.clock, options.mode, options.start, options.end)
 
     def _tickers(self) -> DataFrame:
@@ -192,8 +210,8 @@ class Commands:
         return self.spark.range(1).select(F.explode(listed).alias("ticker"))
 
 
-def _sums(*columns: str) -> list:
-    return [F.sum(name).alias(name) for name in columns]
+def _sums(*columns: str) -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in columns]
 
 
 def _log_summary(log: DataFrame) -> DataFrame:
@@ -220,5 +238,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report."""
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("quotemill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     getattr(Commands(spark, options), options.method)().show(options.show, truncate=False)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import add, or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,13 +22,3 @@ def round_volume(volume: Column) -> Column:
     """A share count rounded half to even; null if it is NaN or does not fit 64 bits."""
     whole = F.rint(volume)
     return F.when((whole >= -_LONG_LIMIT) & (whole < _LONG_LIMIT), whole.cast("long"))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR."""
-    return reduce(or_, conditions)
-
-
-def sum_of(terms: Iterable[Column]) -> Column:
-    """The terms of one row added up, in the order given."""
-    return reduce(add, terms)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
@@ -63,35 +63,63 @@ def failing_tickers(log: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("landed_rows", "logged_rows", "log_entries")]
+
+
+def _landed_and_logged(raw_prices: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``_totals`` per pull and ticker, and the ``first_date`` that the log claims."""
+    key = [*PULL_KEY, "ticker"]
+    landed = raw_prices.select(*key, F.lit(1).alias("landed_rows"))
+    logged = _price_outcomes(log).select(
+        *key,
+        _rows_if_ok().alias("logged_rows"),
+        F.lit(1).alias("log_entries"),
+        F.when(F.col("status") == "ok", F.col("first_date")).alias("first_date"),
+    )
+    entries = union_all([landed, logged]).fillna(0)
+    return entries.groupBy(*key).agg(*_totals(), F.min("first_date").alias("first_date"))
+
+
 def pull_audit(raw_prices: DataFrame, log: DataFrame) -> DataFrame:
     """Reconcile each pull's bars with its log.
 
     The log is written last, so an ``unlogged`` pull crashed; a ``mismatch`` points to lost or
     doubled files.
     """
-    key, sums = [*PULL_KEY, "ticker"], ("landed_rows", "logged_rows", "log_entries")
-    totals = [F.sum(name).alias(name) for name in sums]
-    landed = raw_prices.select(*key, F.lit(1).alias("landed_rows"))
-    logged = _price_outcomes(log).select(
-        *key, _rows_if_ok().alias("logged_rows"), F.lit(1).alias("log_entries")
-    )
     differs = F.col("landed_rows") != F.col("logged_rows")
+    mismatched = F.count_if(differs & F.col("ticker").isNotNull())
     state = (
         F.when(F.col("log_entries") == 0, "unlogged")
         .when(differs | (F.col("mismatched_tickers") > 0), "mismatch")
         .otherwise("complete")
     )
     return (
-        union_all([landed, logged])
-        .fillna(0)
-        .groupBy(*key)
-        .agg(*totals)
+        _landed_and_logged(raw_prices, log)
         .groupBy(*PULL_KEY)
-        .agg(*totals, F.count_if(differs & F.col("ticker").isNotNull()).alias("mismatched_tickers"))
+        .agg(*_totals(), mismatched.alias("mismatched_tickers"))
         .select(*PULL_KEY, "landed_rows", "logged_rows", "mismatched_tickers", state.alias("state"))
     )
 
 
+def tickers_with_lost_bars(raw_prices: DataFrame, log: DataFrame) -> DataFrame:
+    """The tickers for which some pull holds fewer bars than it logged.
+
+    A loss no longer counts once a later, intact pull has reached back at least as far.
+    """
+    is_short = F.col("landed_rows") < F.col("logged_rows")
+    later_pulls = Window.partitionBy("ticker").orderBy(F.desc("pull_id"), is_short.desc())
+    covered_from = F.min(F.when(~is_short, F.col("first_date"))).over(later_pulls)
+    return (
+        _landed_and_logged(raw_prices, log)
+        .where(F.col("ticker").isNotNull())
+        .withColumn("mended", F.coalesce(covered_from <= F.col("first_date"), F.lit(False)))
+        .where(is_short & ~F.col("mended"))
+        .select("ticker")
+        .distinct()
+    )
+
+
 def provider_comparison(raw_prices: DataFrame, baseline: str, candidate: str) -> DataFrame:
     """Per ticker, how far two providers' closes lie apart on the days that both delivered."""
 

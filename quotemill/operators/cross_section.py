@@ -18,7 +18,7 @@ from quotemill.operators.ranking import percent_rank, quantile_group, with_rank
 DECILES = 10
 
 
-def signal_rows(panel: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+def signal_rows(panel: DataFrame, signals: Sequence[Signal], *keep: str) -> DataFrame:
     """A panel in long form: ``signal``, ``signal_value`` and ``label`` wherever a value exists."""
     entries = [
         F.struct(
@@ -29,9 +29,9 @@ def signal_rows(panel: DataFrame, signals: Sequence[Signal]) -> DataFrame:
         for signal in signals
     ]
     return (
-        panel.select("date", "ticker", F.inline(F.array(*entries)))
+        panel.select("date", "ticker", *keep, F.inline(F.array(*entries)))
         .where(F.col("signal_value").isNotNull())
-        .select("signal", "date", "ticker", "signal_value", "label")
+        .select("signal", "date", "ticker", "signal_value", "label", *keep)
     )
 
 
@@ -80,23 +80,59 @@ def decile_spread(deciles: DataFrame) -> DataFrame:
     return _spread(deciles, ["signal", "date"], F.lit(DECILES))
 
 
-def sector_spread(
-    rows: DataFrame, sectors: DataFrame, universe_size: int | None = None
-) -> DataFrame:
-    """``decile_spread`` with the deciles of ``signal_rows`` formed inside each sector.
+def decile_returns(deciles: DataFrame) -> DataFrame:
+    """Each decile's mean label, with every date weighing the same.
 
-    A sector with fewer than ten tickers compares its best with its worst.
+    A real effect rises through the deciles. One that shows only at the ends may be a few outliers.
     """
-    by = ["signal", "date", "gics_sector"]
-    classified = rows.join(sectors.dropna(subset="gics_sector"), "ticker")
+    return (
+        deciles.where(F.col("label").isNotNull())
+        .groupBy("signal", "decile", "date")
+        .agg(F.count("*").alias("labels"), F.avg("label").alias("mean_label"))
+        .groupBy("signal", "decile")
+        .agg(*_mean_over_dates())
+    )
+
+
+def _mean_over_dates() -> list[Column]:
+    return [
+        F.count("*").alias("n_dates"),
+        F.sum("labels").alias("n_labels"),
+        F.avg("mean_label").alias("mean_return"),
+    ]
+
+
+def horizon_spreads(deciles: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """``decile_spread`` per ``horizon``, from deciles that carry a ``fwd_<h>`` for each."""
+    labels = [F.expr(f"struct({h} AS horizon, fwd_{h} AS label)") for h in horizons]
+    extremes = deciles.where(F.col("decile").isin(1, DECILES))
+    rows = extremes.select("signal", "date", "decile", F.inline(F.array(*labels)))
+    return _spread(rows, ["signal", "horizon", "date"], F.lit(DECILES))
+
+
+def extremes_spread(rows: DataFrame, *within: str, universe_size: int | None = None) -> DataFrame:
+    """``decile_spread`` of ``signal_rows`` for groups that may be small.
+
+    Deciles are formed ``within`` the given columns. A group of two to nine tickers compares its
+    best with its worst.
+    """
+    by = ["signal", "date", *within]
     deciles = (
-        with_rank(classified, by, "signal_value", universe_size)
+        with_rank(rows, by, "signal_value", universe_size)
         .where(F.col("rank.size") >= 2)
         .withColumn("decile", quantile_group(DECILES))
     )
     return _spread(deciles, by, F.least("rank.size", F.lit(DECILES)))
 
 
+def sector_spread(
+    rows: DataFrame, sectors: DataFrame, universe_size: int | None = None
+) -> DataFrame:
+    """``extremes_spread`` inside each sector. Tickers without a sector are left out."""
+    classified = rows.join(sectors.dropna(subset="gics_sector"), "ticker")
+    return extremes_spread(classified, "gics_sector", universe_size=universe_size)
+
+
 def combined_signal(
     panel: DataFrame, signals: Sequence[Signal], universe_size: int | None = None
 ) -> DataFrame:
@@ -141,11 +177,7 @@ def conditional_returns(
         .groupBy("date", outer, quantile_group(groups).alias(inner))
         .agg(F.count("*").alias("labels"), F.avg(tested.label).alias("mean_label"))
         .groupBy(outer, inner)
-        .agg(
-            F.count("*").alias("n_dates"),
-            F.sum("labels").alias("n_labels"),
-            F.avg("mean_label").alias("mean_return"),
-        )
+        .agg(*_mean_over_dates())
     )
 
 

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import nan_to_null, sum_of
+from quotemill.functions.expressions import sum_of
+from quotemill.functions.numbers import nan_to_null
 from quotemill.operators.features import Signal
 
 MIN_TRAINING_ROWS = 100

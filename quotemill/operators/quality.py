@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import any_of
+from quotemill.functions.expressions import any_of
 from quotemill.operators.calendar import broadcast_dates, ticker_history
 from quotemill.schemas import PRICE_FIELDS, union_all
 

@@ -79,7 +79,7 @@ def _in_slices(rows: DataFrame, by: Sequence[str], value: str, order: list[Colum
     sliced = sliced.withColumn("_group", F.struct(*by))
     group = Window.partitionBy("_group")
     rows_before = F.sum("rows").over(group.orderBy("_slice")) - F.col("rows")
-    offsets = (
+    offsets = materialize(
         sliced.groupBy("_group", "_slice")
         .agg(F.count(value).alias("rows"), F.min("_id").alias("first_id"))
         .select(
@@ -92,7 +92,7 @@ def _in_slices(rows: DataFrame, by: Sequence[str], value: str, order: list[Colum
     placed = sliced.join(broadcast_if_small(offsets), ["_group", "_slice"]).withColumn(
         "_position", F.col("_id") + F.col("_offset")
     )
-    shared_values = (
+    shared_values = materialize(
         placed.groupBy("_group", value)
         .agg(F.min("_position").alias("_below"), F.count(value).alias("_sharing"))
         .where(F.col("_sharing") > 1)

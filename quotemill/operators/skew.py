@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import within
-from quotemill.session import materialize, task_count
+from quotemill.session import task_count
 
 COPIES_PER_CHUNK = 100_000
 RANGES_PER_LANE = 64
@@ -17,8 +17,7 @@ BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is small; else joins shuffle it."""
-    rows = materialize(rows)
+    """Count a narrow, materialized table: broadcast it if small, else let joins shuffle it."""
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
@@ -37,22 +36,14 @@ def repeat_rows(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     )
 
 
-def join_date_ranges(
-    ranges: DataFrame, bars: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
+def join_date_ranges(ranges: DataFrame, bars: DataFrame, keys: list[str]) -> DataFrame:
     """Give each range the bars with its ``keys`` dated in ``[fetch_start, fetch_end)``."""
-    hidden = {key: f"_bar_{key}" for key in keys}
-    match = [F.col(key) == F.col(other) for key, other in hidden.items()]
-    match.append(within(F.col("date"), F.col("fetch_start"), F.col("fetch_end")))
-    return ranges.join(bars.withColumnsRenamed(hidden), match, how).drop(*hidden.values())
+    in_range = within(F.col("date"), F.col("fetch_start"), F.col("fetch_end"))
+    return ranges.join(bars, keys).where(in_range)
 
 
 def join_many_date_ranges(
-    ranges: DataFrame,
-    bars: DataFrame,
-    key: str,
-    how: str = "inner",
-    per_lane: int = RANGES_PER_LANE,
+    ranges: DataFrame, bars: DataFrame, key: str, per_lane: int = RANGES_PER_LANE
 ) -> DataFrame:
     """``join_date_ranges`` for keys that any number of ranges may ask for.
 
@@ -71,4 +62,4 @@ def join_many_date_ranges(
     asked, offered = (
         side.drop("_lanes").repartition(tasks, key, "_lane") for side in (asked, offered)
     )
-    return join_date_ranges(asked, offered.hint("merge"), [key, "_lane"], how).drop("_lane")
+    return join_date_ranges(asked, offered.hint("merge"), [key, "_lane"]).drop("_lane")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import sum_of
+from quotemill.functions.expressions import sum_of
 from quotemill.operators.features import SESSIONS_PER_YEAR, Signal, horizon_of
 
 SESSIONS_PER_QUARTER = 63
@@ -41,18 +41,25 @@ def yearly_stability(spreads: DataFrame) -> DataFrame:
 
 
 def spread_significance(spreads: DataFrame, signals: Sequence[Signal]) -> DataFrame:
-    """``spread_summary`` with t statistics for the mean; they are null for a constant series.
+    """``horizon_significance`` for spreads that each signal earned over its own horizon."""
+    longest = max(signal.horizon for signal in signals)
+    return horizon_significance(spreads.withColumn("horizon", horizon_of(signals)), longest)
+
+
+def horizon_significance(spreads: DataFrame, longest_horizon: int) -> DataFrame:
+    """``spread_summary`` per ``horizon`` with t statistics, which are null for a constant series.
 
     Labels of nearby dates overlap, which inflates ``naive_t``. ``newey_west_t`` allows for that
     with Bartlett weights over ``horizon - 1`` lags (Newey and West, 1987).
     """
-    series = Window.partitionBy("signal")
+    series = Window.partitionBy("signal", "horizon")
     deviation = F.col("deviation")
     echoes = [
-        2
-        * F.greatest(1 - lag / F.col("horizon"), F.lit(0.0))
-        * F.lag(deviation, lag, 0.0).over(series.orderBy("date"))
-        for lag in range(1, max(signal.horizon for signal in signals))
+        F.expr(
+            f"2 * greatest(1 - {lag} / horizon, 0)"
+            f" * lag(deviation, {lag}, 0) OVER (PARTITION BY signal, horizon ORDER BY date)"
+        )
+        for lag in range(1, longest_horizon)
     ]
 
     def t_statistic(variance_term: Column) -> Column:
@@ -60,8 +67,7 @@ def spread_significance(spreads: DataFrame, signals: Sequence[Signal]) -> DataFr
         return F.when(F.min("spread") < F.max("spread"), F.try_divide(F.avg("spread"), error))
 
     return (
-        spreads.withColumn("horizon", horizon_of(signals))
-        .withColumn("deviation", F.col("spread") - F.avg("spread").over(series))
+        spreads.withColumn("deviation", F.col("spread") - F.avg("spread").over(series))
         .withColumn("with_echoes", sum_of([deviation, *echoes]))
         .groupBy("signal", "horizon")
         .agg(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import any_of, finite_or_null, nan_to_null
+from quotemill.functions.expressions import any_of
+from quotemill.functions.numbers import finite_or_null, nan_to_null
 from quotemill.schemas import ACTION_KEY, BAR_KEY, BAR_VALUES, LINEAGE, PRICE_FIELDS
 
 ACTION_TYPES = ("dividend", "split")

@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.paths import target_path
 from quotemill.operators.coverage import date_range, pull_inventory
 from quotemill.operators.skew import repeat_rows
+from quotemill.operators.sync import sync_plan
 from quotemill.operators.versions import newest_versions
 from quotemill.schemas import BAR_KEY, PULL_KEY, union_all
 from quotemill.session import materialize, side_by_side
@@ -33,6 +35,13 @@ def inventory(zone: LandingZone, datasets: Iterable[Dataset] = DATASETS) -> Data
     )
 
 
+def upload_plan(zone: LandingZone, volume_root: str) -> DataFrame:
+    """The ``sync_plan`` for a file-by-file copy of the zone under ``volume_root``."""
+    copies = LandingZone(zone.spark, volume_root).listing()
+    remote = copies.withColumn("file_path", target_path(volume_root, "file_path"))
+    return sync_plan(zone.listing(), remote, volume_root)
+
+
 def _pull_sizes(zone: LandingZone, dataset: Dataset, name: str) -> DataFrame:
     """Rows per pull. Spark takes these counts from the file footers."""
     return zone.read(dataset).groupBy(*PULL_KEY).agg(F.count("*").alias(name))

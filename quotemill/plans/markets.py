@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import align_calendar, observed_sessions
-from quotemill.operators.cross_section import decile_spread, signal_deciles, signal_rows
+from quotemill.operators.cross_section import extremes_spread, signal_rows
 from quotemill.operators.features import SESSIONS_PER_YEAR, SIGNALS, Signal, volatility
 from quotemill.operators.statistics import spread_significance
 from quotemill.operators.universe import active_since
@@ -85,8 +85,8 @@ def research_market(zone: LandingZone, warehouse: Warehouse, market: Market) ->
     study = Study(aligned, market.membership, sessions, asset_class.signals)
     panel = warehouse.table("markets", f"{market.name}/features").replace(study.panel())
 
-    deciles = signal_deciles(signal_rows(panel, study.signals), study.universe_size)
-    return spread_significance(decile_spread(deciles), study.signals).select(
+    spreads = extremes_spread(signal_rows(panel, study.signals), universe_size=study.universe_size)
+    return spread_significance(spreads, study.signals).select(
         F.lit(market.name).alias("market"),
         F.lit(asset_class.name).alias("asset_class"),
         panel.select(F.count_distinct("ticker")).scalar().alias("tickers"),
@@ -104,7 +104,7 @@ def research_markets(
 ) -> DataFrame:
     """Ingest all markets and test each on its own calendar; store and return the comparison.
 
-    A market needs ten members with a signal on some date to have deciles, and so a row.
+    A market too small for deciles compares its best member with its worst.
     """
     ingest_markets(zone, providers, markets, clock)
     studies = [partial(research_market, zone, warehouse, market) for market in markets]

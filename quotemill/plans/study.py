@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators import cross_section, features
 from quotemill.operators.features import HOLDOUT_START, SIGNALS, Signal
-from quotemill.operators.statistics import spread_significance
+from quotemill.operators.statistics import horizon_significance, spread_significance
 from quotemill.operators.universe import while_member
 from quotemill.session import materialize
 from quotemill.sources.tables import Warehouse
 
+DECAY_HORIZONS = (1, 5, 10, 21, 63)
+
 
 @dataclass(frozen=True)
 class Study:
@@ -58,6 +60,14 @@ class Study:
         """Per signal and date, the top decile's mean label minus the bottom decile's."""
         return cross_section.decile_spread(self.deciles())
 
+    def decay(self, horizons: Sequence[int] = DECAY_HORIZONS) -> DataFrame:
+        """Each signal's statistics at several horizons, from a single ranking."""
+        longer = replace(self, aligned=self.aligned.withColumns(features.forward_returns(horizons)))
+        labels = [f"fwd_{h}" for h in horizons]
+        rows = cross_section.signal_rows(longer.panel(), self.signals, *labels)
+        deciles = cross_section.signal_deciles(rows, longer.universe_size)
+        return horizon_significance(cross_section.horizon_spreads(deciles, horizons), max(horizons))
+
 
 def run_hypothesis_tests(study: Study, warehouse: Warehouse) -> DataFrame:
     """Store each signal's spread series and its statistics, and return the statistics."""

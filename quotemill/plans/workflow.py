@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices, build_actions, check_quality
 from quotemill.plans.study import Study
 from quotemill.schemas import union_all
+from quotemill.session import side_by_side
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import ACTIONS, CHANGES, CONSTITUENTS, PRICES, RawSource
 from quotemill.sources.tables import StoredTable, Warehouse
@@ -55,10 +57,15 @@ class Workflow:
         layers = LAYERS[: LAYERS.index(through) + 1]
         finished, run = self.finished(), len(self._progress.find("run=*")) + 1
         self._progress.mark(f"run={run}/started")
-        for (layer, name), build in self._steps(clock).items():
+
+        def build_and_mark(layer: str, name: str, build: Callable[[], object]) -> None:
             if layer in layers and (layer, name) not in finished:
                 build()
                 self._progress.mark(f"run={run}/{layer}.{name}")
+
+        for layer, builds in self._stages(clock):
+            steps = (partial(build_and_mark, layer, *build) for build in builds.items())
+            side_by_side(self.warehouse.spark, *steps)
         return run
 
     def finished(self) -> dict[tuple[str, ...], int]:
@@ -94,24 +101,32 @@ class Workflow:
             if (layer, name) in finished
         )
 
-    def _steps(self, clock: datetime) -> dict[tuple[str, str], Callable[[], object]]:
-        """How to build each table, in order. A step reads only tables stored before it."""
-        return {
-            ("bronze", "prices"): lambda: self.bronze_prices.load(self.source, clock),
-            ("bronze", "actions"): lambda: self.bronze_actions.load(self.source, clock),
-            ("silver", "prices"): lambda: self.prices.rebuild(self.bronze_prices.read()),
-            ("silver", "actions"): self._build_actions,
-            ("silver", "aligned"): self._build_aligned,
-            ("silver", "factors"): self._build_factors,
-            ("silver", "membership"): self._build_membership,
-            ("silver", "dq_results"): self._check_quality,
-            ("gold", "features"): self._build_features,
-            ("gold", "deciles"): self.gold.build_deciles,
+    def _stages(self, clock: datetime) -> list[tuple[str, dict[str, Callable[[], object]]]]:
+        """How to build each table. A table reads only what earlier stages have stored."""
+        loads = {
+            "prices": partial(self.bronze_prices.load, self.source, clock),
+            "actions": partial(self.bronze_actions.load, self.source, clock),
         }
+        cleaned = {
+            "prices": self._build_prices,
+            "actions": self._build_actions,
+            "membership": self._build_membership,
+        }
+        return [
+            ("bronze", loads),
+            ("silver", cleaned),
+            ("silver", {"aligned": self._build_aligned, "factors": self._build_factors}),
+            ("silver", {"dq_results": self._check_quality}),
+            ("gold", {"features": self._build_features}),
+            ("gold", {"deciles": self.gold.build_deciles}),
+        ]
 
     def _silver(self, name: str) -> StoredTable:
         return self.warehouse.table("silver", name)
 
+    def _build_prices(self) -> None:
+        self.prices.rebuild(self.bronze_prices.read())
+
     def _build_actions(self) -> None:
         build_actions(self.warehouse, self.bronze_actions.read())
 

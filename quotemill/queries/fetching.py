@@ -147,9 +147,12 @@ def _full_fetch(inputs: Inputs) -> Fetch:
 def fetch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole universe's history from the price source, as canonical bars.
 
-    The same fetch reports the tickers without bars: see ``missing_tickers``.
+    Each ticker without bars goes to quarantine as a failure, with its reason.
     """
-    return _full_fetch(Inputs(spark, data_dir)).bars().select(BAR.names)
+    inputs = Inputs(spark, data_dir)
+    fetch = _full_fetch(inputs).settled()
+    inputs.warehouse.table("quarantine", "fetches").replace(fetch.failures())
+    return fetch.bars().select(BAR.names)
 
 
 FETCH_DAILY_SQL = f"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans import daily_refresh as refresh_job
 from quotemill.plans import ingest_prices as price_job
 from quotemill.plans import ingest_universe as universe_job
+from quotemill.plans import upkeep
 from quotemill.plans.ingest_prices import PriceRun
 from quotemill.plans.ingest_requests import ingest_requests
 from quotemill.plans.silver import SilverPrices
@@ -19,7 +19,7 @@ from quotemill.queries.fetching import (
     answers_sql,
 )
 from quotemill.queries.inputs import CLOCK, MAIN_PROVIDER, Inputs
-from quotemill.queries.prices import SILVER_PRICES_SQL
+from quotemill.queries.prices import SILVER_PRICES_SQL, STALE_SPLIT_HISTORY_SQL
 from quotemill.schemas import OUTCOME, PULL_KEY
 from quotemill.sources.landing import Pull
 from quotemill.sources.providers import NO_DATA, Providers
@@ -120,26 +120,65 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     silver = SilverPrices(inputs.warehouse)
     silver.rebuild(inputs.raw_prices)
-    return refresh_job.daily_refresh(
+    return upkeep.daily_refresh(
         inputs.zone, silver, inputs.providers, inputs.universe, MAIN_PROVIDER, CLOCK
     )
 
 
+def _merge_counts_sql(answers: str) -> str:
+    """SQL for what a fetch does to the silver prices, per ticker."""
+    return f"""
+    WITH fetched AS (
+        SELECT DISTINCT ticker, date, volume,
+            [if(isfinite(p), p, NULL) FOR p IN [open, high, low, close, adj_close]] AS prices
+        FROM ({answers}) WHERE date IS NOT NULL),
+    compared AS (
+        SELECT ticker, date,
+            CASE WHEN s.pull_id IS NULL THEN 'inserted'
+                WHEN s.pull_id < '20230331T223000Z' AND (f.volume IS DISTINCT FROM s.volume
+                    OR prices IS DISTINCT FROM [open, high, low, close, adj_close]) THEN 'restated'
+                ELSE 'unchanged' END AS outcome
+        FROM fetched f LEFT JOIN ({SILVER_PRICES_SQL}) s USING (ticker, date))
+    SELECT ticker, count(*) FILTER (outcome = 'inserted') AS inserted,
+        count(*) FILTER (outcome = 'restated') AS restated,
+        count(*) FILTER (outcome = 'unchanged') AS unchanged, max(date) AS last_fetched
+    FROM compared GROUP BY ticker
+    """
+
+
 DAILY_REFRESH_SQL = f"""
-WITH fetched AS (
-    SELECT DISTINCT ticker, date, volume,
-        [if(isfinite(p), p, NULL) FOR p IN [open, high, low, close, adj_close]] AS prices
-    FROM ({_REFRESH_FETCH_SQL}) WHERE date IS NOT NULL),
-compared AS (
-    SELECT ticker, date,
-        CASE WHEN s.pull_id IS NULL THEN 'inserted'
-            WHEN s.pull_id < '20230331T223000Z' AND (f.volume IS DISTINCT FROM s.volume
-                OR prices IS DISTINCT FROM [open, high, low, close, adj_close]) THEN 'restated'
-            ELSE 'unchanged' END AS outcome
-    FROM fetched f LEFT JOIN ({SILVER_PRICES_SQL}) s USING (ticker, date))
-SELECT ticker, count(*) FILTER (outcome = 'inserted') AS inserted,
-    count(*) FILTER (outcome = 'restated') AS restated,
-    count(*) FILTER (outcome = 'unchanged') AS unchanged,
-    max(greatest(date, held.last_date)) AS last_date
-FROM compared LEFT JOIN ({LATEST_PRICE_DATES_SQL}) held USING (ticker) GROUP BY ticker
+SELECT ticker, inserted, restated, unchanged, greatest(last_fetched, last_date) AS last_date
+FROM ({_merge_counts_sql(_REFRESH_FETCH_SQL)}) LEFT JOIN ({LATEST_PRICE_DATES_SQL}) USING (ticker)
+"""
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch again the tickers with a stale split or lost files, and report what that mended."""
+    inputs = Inputs(spark, data_dir)
+    silver = SilverPrices(inputs.warehouse)
+    damaged = upkeep.damaged_tickers(inputs, silver.rebuild(inputs.raw_prices))
+    return upkeep.repair_history(
+        inputs.zone, silver, inputs.providers, damaged, MAIN_PROVIDER, CLOCK
+    )
+
+
+REPAIR_HISTORY_SQL = f"""
+WITH landed AS (SELECT provider, pull_id, ticker, count(*) AS n FROM raw_prices GROUP BY ALL),
+fetches AS (
+    SELECT pull_id, ticker, min(first_date) AS first_date, sum(rows) > coalesce(n, 0) AS is_short
+    FROM pull_log LEFT JOIN landed USING (provider, pull_id, ticker)
+    WHERE dataset = 'prices' AND status = 'ok' AND ticker IS NOT NULL
+    GROUP BY provider, pull_id, ticker, n),
+lost AS (
+    SELECT ticker FROM fetches f
+    WHERE is_short AND NOT EXISTS (
+        FROM fetches later
+        WHERE later.ticker = f.ticker AND later.pull_id > f.pull_id
+            AND NOT later.is_short AND later.first_date <= f.first_date)),
+stale AS (SELECT ticker FROM ({STALE_SPLIT_HISTORY_SQL})),
+damaged AS (SELECT ticker, DATE '2004-01-01' AS fetch_start FROM (FROM stale UNION FROM lost))
+SELECT ticker, ticker IN (FROM stale) AS stale_split, ticker IN (FROM lost) AS lost_bars,
+    coalesce(inserted, 0) AS inserted, coalesce(restated, 0) AS restated,
+    coalesce(unchanged, 0) AS unchanged
+FROM damaged LEFT JOIN ({_merge_counts_sql(answers_sql("FROM damaged"))}) USING (ticker)
 """

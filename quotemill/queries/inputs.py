@@ -18,8 +18,7 @@ from quotemill.session import work_folder
 from quotemill.sources.clients import RecordedProvider
 from quotemill.sources.exports import ExportFolder
 from quotemill.sources.landing import LandingZone
-from quotemill.sources.providers import Providers, TableProvider
-from quotemill.sources.quotes import as_bars, daily_quotes
+from quotemill.sources.providers import Providers, QuoteProvider
 from quotemill.sources.tables import Warehouse
 
 # The queries run as of this moment, so that their results can be repeated.
@@ -102,9 +101,9 @@ class Inputs(ExportFolder):
         return Study(self.aligned, self.membership, self.sessions)
 
     @property
-    def joined_source(self) -> TableProvider:
+    def joined_source(self) -> QuoteProvider:
         """The main provider's quotes, served to all requests by one join."""
-        return TableProvider(MAIN_PROVIDER, as_bars(daily_quotes(self.table("provider_quotes"))))
+        return QuoteProvider(MAIN_PROVIDER, self.table("provider_quotes"))
 
     @property
     def providers(self) -> Providers:

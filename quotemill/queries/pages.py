@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.plans.ingest_universe import archive_pages
+from quotemill.plans.ingest_universe import ParsedPages, archive_pages, parse_pages
 from quotemill.queries.inputs import Inputs
 from quotemill.sources import html_tables, index_pages
+from quotemill.sources.index_pages import CHANGES, CONSTITUENTS
 
 
 def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,23 +36,21 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_tables.table_cells(Inputs(spark, data_dir).table("index_pages"))
 
 
-def _lists(spark: SparkSession, data_dir: str, page_name: str) -> DataFrame:
-    pages = Inputs(spark, data_dir).table("index_pages")
-    return index_pages.find_lists(pages.where(F.col("page_name") == page_name))
+def _parsed(inputs: Inputs, *page_names: str) -> ParsedPages:
+    pages = inputs.table("index_pages").where(F.col("page_name").isin(*page_names))
+    return parse_pages(pages, inputs.warehouse.table("quarantine", "pages").replace)
 
 
 def parse_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member list of every readable constituents page."""
-    return index_pages.constituent_rows(_lists(spark, data_dir, index_pages.CONSTITUENTS))
+    """The member list of every readable constituents page; the others go to quarantine."""
+    return index_pages.constituent_rows(_parsed(Inputs(spark, data_dir), CONSTITUENTS).lists)
 
 
 def parse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The additions and removals of every readable changes page."""
-    return index_pages.change_rows(_lists(spark, data_dir, index_pages.CHANGES))
+    """The additions and removals of every changes page; bad pages and dates go to quarantine."""
+    return index_pages.change_rows(_parsed(Inputs(spark, data_dir), CHANGES).lists)
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pages and change rows that cannot be read, and return them with reasons."""
-    inputs = Inputs(spark, data_dir)
-    rejects = index_pages.rejects(index_pages.find_lists(inputs.table("index_pages")))
-    return inputs.warehouse.table("quarantine", "pages").replace(rejects.hint("rebalance"))
+    return _parsed(Inputs(spark, data_dir), CONSTITUENTS, CHANGES).rejects

@@ -18,6 +18,7 @@ from quotemill.plans.study import run_hypothesis_tests
 from quotemill.queries import features
 from quotemill.queries.features import FORWARD_RETURNS_SQL, HOLDOUT_GATE_SQL
 from quotemill.queries.inputs import CLOCK, Inputs
+from quotemill.queries.prices import ALIGN_CALENDAR_SQL
 from quotemill.queries.universe import CURRENT_SECTORS_SQL, CURRENT_TICKERS_SQL, while_member_sql
 from quotemill.schemas import union_all
 
@@ -53,23 +54,23 @@ def _spread_sql(deciles: str, labels: str = HOLDOUT_GATE_SQL) -> str:
     """
 
 
-def _statistics_sql(spreads: str) -> str:
+def _statistics_sql(spreads: str, horizon: str = _HORIZON_SQL) -> str:
     return f"""
     WITH series AS (
-        SELECT signal, {_HORIZON_SQL} AS horizon, spread,
-            row_number() OVER (PARTITION BY signal ORDER BY date) AS i,
-            spread - avg(spread) OVER (PARTITION BY signal) AS deviation
-        FROM ({spreads})),
+        SELECT *, row_number() OVER (PARTITION BY signal, horizon ORDER BY date) AS i,
+            spread - avg(spread) OVER (PARTITION BY signal, horizon) AS deviation
+        FROM (SELECT signal, {horizon} AS horizon, date, spread FROM ({spreads}))),
     weighted AS (
-        SELECT a.signal, sum((1 - abs(a.i - b.i) / a.horizon) * a.deviation * b.deviation) AS total
-        FROM series a JOIN series b ON a.signal = b.signal AND abs(a.i - b.i) < a.horizon
-        GROUP BY a.signal)
+        SELECT signal, horizon,
+            sum((1 - abs(a.i - b.i) / horizon) * a.deviation * b.deviation) AS total
+        FROM series a JOIN series b USING (signal, horizon) WHERE abs(a.i - b.i) < horizon
+        GROUP BY signal, horizon)
     SELECT signal, horizon, count(*) AS n_dates, avg(spread) AS mean_spread,
         median(spread) AS median_spread, avg((spread > 0)::INT) AS hit_rate,
         if(min(spread) < max(spread), mean_spread / sqrt(var_pop(spread) / n_dates), NULL)
             AS naive_t,
         if(min(spread) < max(spread), mean_spread * n_dates / sqrt(total), NULL) AS newey_west_t
-    FROM series JOIN weighted USING (signal) GROUP BY signal, horizon, total
+    FROM series JOIN weighted USING (signal, horizon) GROUP BY signal, horizon, total
     """
 
 
@@ -149,6 +150,39 @@ def hypothesis_test(spark: SparkSession, data_dir: str) -> DataFrame:
 HYPOTHESIS_TEST_SQL = _statistics_sql(DECILE_SPREAD_SQL)
 
 
+def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean forward return of all ten deciles, to see whether it rises with the signal."""
+    return cross_section.decile_returns(Inputs(spark, data_dir).study.deciles())
+
+
+DECILE_RETURNS_SQL = f"""
+WITH daily AS (
+    SELECT signal, decile, date, count(*) AS labels, avg({LABEL_SQL}) AS mean_label
+    FROM ({SIGNAL_DECILES_SQL}) JOIN ({HOLDOUT_GATE_SQL}) USING (ticker, date)
+    WHERE {LABEL_SQL} IS NOT NULL GROUP BY ALL)
+SELECT signal, decile, count(*) AS n_dates, sum(labels)::BIGINT AS n_labels,
+    avg(mean_label) AS mean_return
+FROM daily GROUP BY ALL
+"""
+
+
+def signal_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal's statistics from one session to a quarter ahead: how long its effect lasts."""
+    return Inputs(spark, data_dir).study.decay()
+
+
+_HORIZON_SPREADS_SQL = f"""
+WITH labels AS (
+    SELECT ticker, date, h, lead(adj_close, h) OVER history / adj_close - 1 AS label
+    FROM (SELECT *, unnest([1, 5, 10, 21, 63]) AS h FROM ({ALIGN_CALENDAR_SQL}))
+    WHERE date < '2023-01-01' WINDOW history AS (PARTITION BY ticker, h ORDER BY date))
+SELECT signal, h, date, avg(label) FILTER (decile = 10) - avg(label) FILTER (decile = 1) AS spread
+FROM ({SIGNAL_DECILES_SQL}) JOIN labels USING (ticker, date)
+GROUP BY signal, h, date HAVING spread IS NOT NULL
+"""
+SIGNAL_DECAY_SQL = _statistics_sql(_HORIZON_SPREADS_SQL, "h")
+
+
 def yearly_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each signal's spread holds up from year to year."""
     return statistics.yearly_stability(Inputs(spark, data_dir).study.spreads())

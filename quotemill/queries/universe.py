@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.operators import list_history, membership, universe
 from quotemill.operators.calendar import month_ends
 from quotemill.operators.coverage import bars_per_sector
+from quotemill.plans import ingest_universe
 from quotemill.queries.inputs import Inputs
 from quotemill.queries.prices import SESSIONS_SQL, SILVER_PRICES_SQL
 from quotemill.schemas import BAR
@@ -131,6 +132,25 @@ FROM ({MEMBERSHIP_INTERVALS_SQL}) GROUP BY kind
 """
 
 
+def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the newest member list, change log and membership, as a run would log it."""
+    inputs = Inputs(spark, data_dir)
+    intervals = membership.membership_intervals(inputs.constituents, inputs.events)
+    return ingest_universe.universe_summary(inputs.constituents, inputs.changes, intervals)
+
+
+UNIVERSE_SUMMARY_SQL = f"""
+SELECT 'reference/constituents' AS dataset, NULL::TEXT AS ticker, 'ok' AS status, count(*) AS rows,
+    NULL AS first_date, NULL AS last_date, NULL AS message
+FROM ({NEWEST_CONSTITUENTS_SQL})
+UNION ALL SELECT 'reference/changes', NULL, 'ok', count(*), min(date), max(date), NULL
+FROM ({NEWEST_CHANGES_SQL})
+UNION ALL SELECT 'reference/membership', NULL, 'ok', count(*), NULL, NULL,
+    count(DISTINCT ticker) || ' tickers, ' || count(note) || ' uncertain intervals'
+FROM ({MEMBERSHIP_INTERVALS_SQL})
+"""
+
+
 def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker that has been a member since 2004; raises if there is no membership."""
     return universe.universe_tickers(Inputs(spark, data_dir).membership)

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -37,13 +36,16 @@ def combine(*schemas: StructType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return rows.selectExpr([_cast(f"`{field.name}`", field) for field in schema])
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).selectExpr([_cast("NULL", field) for field in schema]).limit(0)
+
+
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -90,8 +90,8 @@ def playback(recorded: pa.Table) -> Client:
 class RecordedProvider(BatchedProvider):
     """A table of recorded quotes, called like the live source that it stands in for.
 
-    Spark routes to each batch just its own quotes, so the table is scanned once however many
-    calls there are. ``connect`` makes a batch's client from those quotes.
+    Spark routes to each batch just its own symbols and days, so the table is scanned once however
+    many calls there are. ``connect`` makes a batch's client from those quotes.
     """
 
     def __init__(
@@ -107,8 +107,8 @@ class RecordedProvider(BatchedProvider):
 
     def _serve(self, batched: DataFrame, schema: StructType) -> DataFrame:
         connect, policy = self.connect, self.policy
-        symbols = batched.select("source_symbol", *_BATCH).distinct()
-        routed = join_date_ranges(symbols, daily_quotes(self.quotes), ["source_symbol"])
+        asked = batched.select("source_symbol", *_BATCH).distinct()
+        routed = join_date_ranges(asked, daily_quotes(self.quotes, batched), ["source_symbol"])
         calls = self._by_batch(batched).cogroup(self._by_batch(routed))
         return calls.applyInArrow(
             lambda requests, recorded: serve_batch(requests, connect(recorded), policy), schema

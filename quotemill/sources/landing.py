@@ -7,6 +7,7 @@ only, where they prune scans and cannot contradict the files.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from quotemill import schemas
 from quotemill.schemas import PULL_KEY
 from quotemill.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 COMPRESSION = "zstd"
 
 
@@ -188,6 +191,7 @@ class LandingZone:
         self.require_new(pull, dataset)
         stored = _stored_columns(dataset, pull.stamp(rows)).drop(*PULL_KEY)
         stored.write.parquet(self.path(dataset, pull), compression=COMPRESSION)
+        logger.info("landed %s", self.path(dataset, pull))
         return self.read_pull(dataset, pull)
 
     def land(self, dataset: Dataset, rows: DataFrame) -> None:

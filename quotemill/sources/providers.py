@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.text import dashed_symbol
 from quotemill.operators.coverage import date_range
-from quotemill.operators.skew import join_date_ranges, join_many_date_ranges
+from quotemill.operators.skew import broadcast_if_small, join_date_ranges, join_many_date_ranges
 from quotemill.operators.versions import ACTION_TYPES
-from quotemill.schemas import BAR_VALUES
+from quotemill.schemas import BAR_VALUES, union_all
 from quotemill.session import materialize
+from quotemill.sources.quotes import as_bars, daily_quotes
 
 # What the log says about a ticker without bars.
 NO_DATA = "no data returned (delisted or unknown symbol)"
@@ -30,7 +31,7 @@ class Fetch:
     """A provider's answers to a table of requests.
 
     ``answers`` has a row per request and bar, with the bar's ``dividend`` and ``split``. Every
-    request appears: at least in a row without a date, which holds its ``failure``, if any.
+    request also has one row without a date, so even one that brought nothing is accounted for.
     """
 
     answers: DataFrame
@@ -120,25 +121,44 @@ class Provider(ABC):
         return Fetch(self.answer(spelled), self.no_data_reason)
 
 
-class TableProvider(Provider):
-    """A source that Spark can read as a table, such as a vendor's bulk delivery.
+class JoinedProvider(Provider):
+    """A source that Spark can read as a table. One join serves all requests."""
 
-    ``bars`` has one row per ``source_symbol`` and ``date``; ``dividend`` and ``split`` are
-    optional. All requests are served by one join.
-    """
-
-    def __init__(self, name: str, bars: DataFrame) -> None:
-        super().__init__(name)
-        absent = [kind for kind in ACTION_TYPES if kind not in bars.columns]
-        complete = bars.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
-        self.bars = complete.select("source_symbol", *_BAR_COLUMNS)
+    @abstractmethod
+    def bars_for(self, requests: DataFrame) -> DataFrame:
+        """At least the requested bars: one per ``source_symbol`` and ``date``, with its actions."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        requests = materialize(requests)
+        bars = self.bars_for(requests).select("source_symbol", *_BAR_COLUMNS)
         if "request_id" in requests.columns:
-            found = join_many_date_ranges(requests, self.bars, "source_symbol", "left")
+            found = join_many_date_ranges(requests, bars, "source_symbol")
         else:
-            found = join_date_ranges(requests, self.bars, ["source_symbol"], "left")
-        return found.withColumn("failure", F.lit(None).cast("string"))
+            found = join_date_ranges(broadcast_if_small(requests), bars, ["source_symbol"])
+        return union_all([found, requests]).withColumn("failure", F.lit(None).cast("string"))
+
+
+class TableProvider(JoinedProvider):
+    """A table of daily bars, such as a bulk delivery. ``dividend`` and ``split`` are optional."""
+
+    def __init__(self, name: str, bars: DataFrame) -> None:
+        super().__init__(name)
+        self.bars = bars
+
+    def bars_for(self, requests: DataFrame) -> DataFrame:
+        absent = [kind for kind in ACTION_TYPES if kind not in self.bars.columns]
+        return self.bars.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+
+
+class QuoteProvider(JoinedProvider):
+    """A table of timestamped quotes, of which each day's last one is the bar."""
+
+    def __init__(self, name: str, quotes: DataFrame) -> None:
+        super().__init__(name)
+        self.quotes = quotes
+
+    def bars_for(self, requests: DataFrame) -> DataFrame:
+        return as_bars(daily_quotes(self.quotes, requests))
 
 
 class Providers:

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import session_date
+from quotemill.functions.dates import session_date, utc_date
+from quotemill.functions.expressions import once
 from quotemill.functions.numbers import nan_to_null, round_volume
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.schemas import OHLC, PRICE_FIELDS, QUOTE_VALUES
+from quotemill.session import materialize
 
 
 def has_price() -> Column:
@@ -15,15 +18,20 @@ def has_price() -> Column:
     return F.coalesce(*(nan_to_null(F.col(name)) for name in OHLC)).isNotNull()
 
 
-def daily_quotes(quotes: DataFrame) -> DataFrame:
-    """The last quote with a price per ``source_symbol`` and day at its exchange."""
+def daily_quotes(quotes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The last quote with a price per ``source_symbol`` and day at its exchange.
+
+    Only requested symbols are kept, from their earliest ``fetch_start`` on, and that comes
+    first: a refresh of one week shuffles one week of quotes.
+    """
+    starts = requests.groupBy("source_symbol").agg(F.min("fetch_start").alias("since"))
     latest_first = Window.partitionBy("source_symbol", "date").orderBy(F.desc("bar_time"))
-    # As a generator, the costly conversion is not copied into every pushed-down date filter.
-    local_day = F.explode(F.array(session_date("bar_time", "time_zone")))
     return (
-        quotes.where(has_price())
-        .withColumnRenamed("symbol", "source_symbol")
-        .withColumn("date", local_day)
+        quotes.withColumnRenamed("symbol", "source_symbol")
+        .join(broadcast_if_small(materialize(starts)), "source_symbol")
+        .where(has_price() & (utc_date("bar_time") >= F.date_sub("since", 1)))
+        .withColumn("date", once(session_date("bar_time", "time_zone")))
+        .where(F.col("date") >= F.col("since"))
         .withColumn("quote_no", F.row_number().over(latest_first))
         .where(F.col("quote_no") == 1)
         .select("source_symbol", "date", *QUOTE_VALUES.names)

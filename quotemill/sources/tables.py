@@ -8,6 +8,7 @@ a table can be rewritten from its own rows. A table has one writer at a time. No
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from quotemill import schemas
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import COMPRESSION
 
+logger = logging.getLogger(__name__)
+
 _WHOLE, _PARTS = "_FINISHED_WHOLE", "_FINISHED_PARTS"
 _VERSIONS = "v[0-9]*"
 _PART_FOLDERS = f"{_VERSIONS}/part=*"
@@ -66,6 +69,7 @@ class StoredTable:
             f"{self.path}/{version}", partitionBy=partition_by, compression=COMPRESSION
         )
         self._folder.mark(f"{version}/{marker}")
+        logger.info("committed %s/%s", self.path, version)
         return version
 
     def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
@@ -102,17 +106,21 @@ class PartitionedTable(StoredTable):
         return self.read()
 
     def merge(
-        self, rows: DataFrame, resolve: Callable[[DataFrame, list[str]], DataFrame]
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        resolve: Callable[[DataFrame, list[str]], DataFrame],
     ) -> DataFrame:
         """Rewrite the parts that ``rows`` fall into, and return what those parts held before.
 
-        ``resolve`` gets the stored and the new rows together with the columns to group them by,
-        and returns one row per group. One range shuffle serves both that grouping and the file
-        layout. It cannot split a key, so ``rows`` should hold each key once.
+        ``keys`` is any table with the same keys as ``rows``, preferably one that is cheap to
+        scan. ``resolve`` gets the stored and the new rows together with the columns to group them
+        by, and returns one row per group. One range shuffle serves both that grouping and the
+        file layout. It cannot split a key, so ``rows`` should hold each key once.
         """
         rows, current = schemas.conform(rows, self.schema), self._current_folders()
         # One number per folder.
-        touched = rows.select(self.part).distinct().collect() if current else []
+        touched = keys.select(self.part).distinct().collect() if current else []
         stored = self._scan([current[part] for (part,) in touched if part in current], self.schema)
         grouping = ["part", *self.key]
         both = stored.unionByName(rows).withColumn("part", self.part).repartitionByRange(*grouping)

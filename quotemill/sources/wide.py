@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import iso_date
+from quotemill.functions.expressions import once
 from quotemill.functions.numbers import nan_to_null
 from quotemill.functions.text import dashed_symbol
 from quotemill.schemas import OHLC
@@ -32,28 +33,28 @@ Spelling = Callable[[Column], Column]
 
 
 def _with_layouts(downloads: DataFrame, spelling: Spelling) -> DataFrame:
-    """Add ``layouts``: per requested ticker, the index of each value's cell, or -1."""
+    """Add ``layouts``: per requested ticker, the index of each value's cell, or null."""
     requested = F.array_distinct(F.array_compact("tickers"))
-    headers = F.transform(
-        "headers",
-        lambda header: F.struct(
-            F.coalesce(header["symbol"], "first_symbol").alias("symbol"),
-            header["field"].alias("field"),
-        ),
-    )
 
-    def layout(ticker: Column) -> Column:
+    def numbered(header: Column, index: Column) -> Column:
+        symbol = F.coalesce(header["symbol"], "first_symbol")
+        return header.withField("symbol", symbol).withField("index", index)
+
+    def own_headers(symbol: Column) -> Column:
+        return F.filter("headers", lambda header: header["symbol"] == symbol)
+
+    def layout(ticker: Column, own: Column) -> Column:
         def index(field: str) -> Column:
-            header = F.struct(spelling(ticker).alias("symbol"), F.lit(field).alias("field"))
-            return (F.array_position("headers", header) - 1).cast("int")
+            return F.array_min(F.filter(own, lambda header: header["field"] == field)["index"])
 
         indexes = [index(field).alias(name) for name, field in FIELD_HEADERS.items()]
         return F.struct(ticker.alias("ticker"), *indexes)
 
+    symbols = F.transform(requested, spelling)
     return (
-        downloads.withColumn("first_symbol", spelling(F.get(requested, 0)))
-        .withColumn("headers", headers)
-        .withColumn("layouts", F.transform(requested, layout))
+        downloads.withColumn("first_symbol", once(F.get(symbols, 0)))
+        .withColumn("headers", once(F.transform("headers", numbered)))
+        .withColumn("layouts", F.zip_with(requested, F.transform(symbols, own_headers), layout))
     )
 
 
@@ -70,8 +71,7 @@ def flatten_wide(downloads: DataFrame, spelling: Spelling = dashed_symbol) -> Da
     """
     layout, record = F.col("layout"), F.col("record")
     indexes = {name: layout[name] for name in FIELD_HEADERS}
-    adjusted = layout["adj_close"]
-    indexes["adj_close"] = F.when(adjusted >= 0, adjusted).otherwise(layout["close"])
+    indexes["adj_close"] = F.coalesce(layout["adj_close"], layout["close"])
     quotes = (
         _with_layouts(downloads, spelling)
         .select("download_id", "layouts", F.explode("records").alias("record"))

@@ -19,11 +19,12 @@ from quotemill.sources.exports import TABLES
 from quotemill.sources.wide import FIELD_HEADERS
 from tests.support import INF, NAN, moment
 
-TICKERS = ["BENCH", "A.B", "A-B", "NA", "NULL", "lower", "", *(f"{c}{c}" for c in "CDEFGHIKLPQRSTUV")]
+TICKERS = ["BENCH", "A.B", "A-B", "NA", "NULL", "lower", "", *(c * 2 for c in "CDEFGHIKLPQRSTUV")]
 DAYS = [date(2021, 6, 1) + timedelta(n) for n in range(669)]
 SESSIONS = [day for day in DAYS if day.weekday() < 5 and (day.month, day.day) != (12, 26)]
 PULL_TIMES = ["2023-01-13 22:10", "2023-02-15 00:00", "2023-02-20 23:59:59", "2023-03-24 22:10"]
-EVENT_DAYS = [date(1999, 5, 3), date(2004, 1, 1), *DAYS[30::61], date(2022, 1, 1), date(2023, 2, 15)]
+EARLY_DAYS = [date(1999, 5, 3), date(2004, 1, 1)]
+EVENT_DAYS = [*EARLY_DAYS, *DAYS[30::61], date(2022, 1, 1), date(2023, 2, 15)]
 BAD_NUMBERS = [None, NAN, INF, -INF, 0.0, -3.0]
 
 
@@ -65,7 +66,7 @@ class _AwkwardMarket(random.Random):
 
     def typed_ticker(self) -> str | None:
         ticker = self.choice([*TICKERS[:12], "GONE", "OLD"])
-        spellings = [None, f"{ticker}[1]", f" {ticker.lower()}\t", f"[a]{ticker} [b]", "[x\ny]"]
+        spellings = [None, f"{ticker}[1]", f"\u00a0{ticker.lower()}\t", f"[a]{ticker} [b]", "[x\ny]"]
         return self.spoil(ticker, spellings, 0.4)
 
     def trading_calendar(self):
@@ -123,7 +124,7 @@ class _AwkwardMarket(random.Random):
                 yield from [row] * self.spoil(1, [3], 0.15)
 
     def index_pages(self):
-        texts = [None, "", "<p>café\r\n&amp;</p>", "<table><tr><td>cut sho", "﻿\x00"]
+        texts = [None, "", "<p>café\r\n&amp;</p>", "<table><tr><td>cut sho", "\ufeff\x00"]
         for number, html in enumerate(texts * 2):
             yield {
                 "page_id": number,
@@ -153,7 +154,8 @@ class _AwkwardMarket(random.Random):
 
     def wide_downloads(self):
         symbols, fields = ["A-B", "A.B", "CC", None], [*FIELD_HEADERS.values(), "close", None]
-        times = ["2023-03-01T23:30:00-05:00", "2023-03-02", "2023-02-30T00:00", "3/1/2023", "", None]
+        times = ["2023-03-01T23:30:00-05:00", "2023-03-02"]
+        times += ["2023-02-30T00:00", "3/1/2023", "", None]
         for number in range(80):
             width = self.randrange(25)
             headers = [
@@ -189,10 +191,10 @@ class _AwkwardMarket(random.Random):
             }
 
     def _files(self, prefix: str, sizes: list):
-        names = ["a", "a.b", "a b", "A", ".x", "é", "é", "\U0001f4c8", "～"]
+        names = ["a", "a.b", "a b", "A", ".x", "é", "e\u0301", "\U0001f4c8", "\uff5e"]
         for path in [*names, *(f"{folder}/{name}" for folder in names[:3] for name in names)]:
-            when = moment("2023-03-20 00:00")
-            yield {"file_path": prefix + path, "size_bytes": self.choice(sizes), "modified_at": when}
+            size, when = self.choice(sizes), moment("2023-03-20 00:00")
+            yield {"file_path": prefix + path, "size_bytes": size, "modified_at": when}
 
     def local_files(self):
         return self._files("", [0, 5 * 2**30])

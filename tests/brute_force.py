@@ -50,7 +50,8 @@ def tables(page: str | None) -> Iterator[tuple[list[list[str]], list[list[str]]]
         grid = {}
         for y, cells in enumerate(rows):
             for _, attributes, content in cells:
-                spans = {"row": "1", "col": "1"} | dict(re.findall(r"(\w+)span=\D?(\d+)", attributes))
+                spans = {"row": "1", "col": "1"}
+                spans |= dict(re.findall(r"(\w+)span=\D?(\d+)", attributes))
                 x = min(set(range(len(grid) + 1)) - {x for row, x in grid if row == y})
                 for down in range(int(spans["row"])):
                     grid |= {(y + down, x + n): _text(content) for n in range(int(spans["col"]))}

@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "2m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -42,7 +42,8 @@ def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
     readers = {schemas.DATE: day, schemas.TIMESTAMP: moment}
 
     def typed(row: dict | tuple) -> dict:
-        values = dict(row) if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
+        given = row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
+        values = {name: given.get(name) for name in schema.names}
         for name, value in values.items():
             if isinstance(value, str) and schema[name].dataType in readers:
                 values[name] = readers[schema[name].dataType](value)

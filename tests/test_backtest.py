@@ -64,8 +64,8 @@ def test_a_loss_is_made_up_before_gains_are_taxed_again(three_years):
 @pytest.mark.parametrize(("limits", "fee"), [({}, 1), ({"min_fee": 3}, 3), ({"max_fee": 0.5}, 0.5)])
 def test_the_fee_of_an_order_stays_within_its_limits(three_years, limits, fee):
     found = backtest.after_tax_returns(*three_years, Charges(capital=1_000, **limits))
-    charged = [row[1:] for row in rows_of(found, "date", "orders", "broker_fees", "transaction_tax")]
-    assert charged == [(1, fee / 1_000, 0.001), (0, 0, 0), (0, 0, 0)]
+    charged = rows_of(found, "date", "orders", "broker_fees", "transaction_tax")
+    assert [row[1:] for row in charged] == [(1, fee / 1_000, 0.001), (0, 0, 0), (0, 0, 0)]
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])

@@ -30,6 +30,7 @@ def test_from_pages_and_quotes_to_the_holdout(spark, tmp_path, sample_data):
     assert rows_of(run(f"sql {zone} 'SELECT count(*) AS bars FROM prices'")) == [(landed,)]
     assert run(f"build {zone} {built}").where("row_count > 0").count() == 8
     assert run(f"refresh {zone} {warehouse} {source}").first().inserted > 0
+    assert run(f"repair {zone} {warehouse} {source}", "2023-03-31T23:00Z").first().tickers == 0
 
     assert rows_of(run(f"research {built}"), "signal") == [("momentum",), ("reversal",)]
     assert run(f"backtest {built} --benchmark NA").count() == 12
@@ -38,6 +39,7 @@ def test_from_pages_and_quotes_to_the_holdout(spark, tmp_path, sample_data):
 
     before, after = run(f"compact {zone} --target {tmp_path}/compact").first()
     assert before > after > landed
+    assert run(f"upload-plan {zone} --target {tmp_path}/mirror").first().skipped == 0
     copied = rows_of(run(f"mirror {zone} --target {tmp_path}/mirror"))
     assert {("prices", "copied", 2), ("reference/changes_page", "copied", 1)} < set(copied)
 

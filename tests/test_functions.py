@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,8 +44,17 @@ CASES = {
     "lenient_date": (
         dates.lenient_date,
         "string",
-        dict.fromkeys(["2021-03-05", "March 5, 2021", "mar 5, 2021", "MARCH 05, 2021"], "2021-03-05")
-        | dict.fromkeys(["February 30, 2021", "March 2021", "Marc 5, 2021", "May 6, 2011[4]", None]),
+        {
+            "2021-03-05": "2021-03-05",
+            "March 5, 2021": "2021-03-05",
+            "mar 5, 2021": "2021-03-05",
+            "MARCH 05, 2021": "2021-03-05",
+            "February 30, 2021": None,
+            "March 2021": None,
+            "Marc 5, 2021": None,
+            "May 6, 2011[4]": None,
+            None: None,
+        },
     ),
     "pull_id": (
         dates.pull_id,
@@ -62,7 +73,7 @@ CASES = {
     ),
     "nan_to_null": (numbers.nan_to_null, "double", {NAN: None, INF: INF, 0.0: 0.0}),
     "finite_or_null": (numbers.finite_or_null, "double", {NAN: None, -INF: None, -1.0: -1.0}),
-    "target_path": (lambda path: paths.target_path("/v/", path), "string", {"a/b c": "/v/raw/a/b c"}),
+    "target_path": (partial(paths.target_path, "/v/"), "string", {"a/b c": "/v/raw/a/b c"}),
     "parent_folder": (paths.parent_folder, "string", {"/v/raw/a": "/v/raw", "/v/a\nb": "/v"}),
 }
 

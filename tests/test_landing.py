@@ -78,7 +78,10 @@ def test_an_empty_log_still_marks_its_pull(spark, zone):
 
 
 def test_unbounded_intervals_and_an_all_null_column_survive(spark, zone):
-    intervals = [{"ticker": "A", "end_date": "2010-01-01"}, {"ticker": "B", "start_date": "2020-01-01"}]
+    intervals = [
+        {"ticker": "A", "end_date": "2010-01-01"},
+        {"ticker": "B", "start_date": "2020-01-01"},
+    ]
     zone.land_pull(MEMBERSHIP, table(spark, schemas.MEMBERSHIP, intervals), PULL)
     assert zone.read(MEMBERSHIP).schema == schemas.MEMBERSHIP
     assert rows_of(zone.read(MEMBERSHIP), "ticker", "start_date", "end_date", "note") == [
@@ -94,5 +97,5 @@ def test_newest_pull_and_newest_dates_and_sql_views(spark, zone):
     marks = rows_of(latest_price_dates(zone.read(PRICES)))
     assert marks == [("AAA", "2024-01-04"), ("BBB", "2024-01-02")]
     zone.register_views()
-    counts = "SELECT count(*) AS bars, (SELECT count(*) FROM reference_changes) AS other FROM prices"
+    counts = "SELECT count(*) AS n, (SELECT count(*) FROM reference_changes) AS m FROM prices"
     assert rows_of(spark.sql(counts)) == [(4, 0)]

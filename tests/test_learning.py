@@ -21,7 +21,8 @@ START = date(2022, 7, 1)
 
 
 def mean_rank_correlation(rows: pd.DataFrame, column: str) -> float:
-    by_date = [group for _, group in rows.dropna(subset="fwd_5").groupby("date") if len(group) >= 10]
+    labelled = rows.dropna(subset="fwd_5")
+    by_date = [group for _, group in labelled.groupby("date") if len(group) >= 10]
     return np.mean([group[column].rank().corr(group.fwd_5.rank()) for group in by_date])
 
 
@@ -59,7 +60,7 @@ def test_identical_signals_share_their_weight(spark):
 
 
 def test_covariance_ignores_what_a_whole_date_shares(spark):
-    values = [("2022-01-03", 1, 2), ("2022-01-03", 3, 0), ("2022-01-04", 50, 7), ("2022-01-04", 54, 7)]
+    values = zip(["2022-01-03"] * 2 + ["2022-01-04"] * 2, [1, 3, 50, 54], [2, 0, 7, 7])
     count, matrix = within_date_covariance(table(spark, "date date, x int, y int", values), "xy")
     assert (count, matrix.tolist()) == (4, [[2.5, -0.5], [-0.5, 0.5]])
 

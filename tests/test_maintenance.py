@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
-from quotemill.operators.sync import sync_plan, sync_summary
+from quotemill.operators.sync import sync_summary
 from quotemill.operators.versions import current_prices
-from quotemill.plans.maintenance import MirrorDivergedError, compact_pulls, mirror
+from quotemill.plans.maintenance import MirrorDivergedError, compact_pulls, mirror, upload_plan
 from quotemill.sources.exports import ExportFolder
 from quotemill.sources.landing import PRICES, LandingZone
 from tests.support import NAN, assert_same_table, bar, bars, files_under, rows_of
@@ -65,18 +64,19 @@ def test_an_upload_is_planned_from_the_listings_of_real_folders(spark, tmp_path)
     local.land(PRICES, bars(spark, ABSENT))
     next(Path(remote.raw).rglob("pull_id=p2/*.parquet")).write_bytes(b"cut short")
 
-    absolute = F.concat(F.lit("/volume/raw/"), "file_path")
-    plan = sync_plan(local.listing(), remote.listing().withColumn("file_path", absolute), "/volume")
+    plan = upload_plan(local, str(tmp_path / "volume"))
     assert rows_of(plan, "target_dir", "reason") == [
-        ("/volume/raw/prices/provider=feed/pull_id=p2", "size"),
-        ("/volume/raw/prices/provider=feed/pull_id=p3", "absent"),
+        (f"{tmp_path}/volume/raw/prices/provider=feed/pull_id=p2", "size"),
+        (f"{tmp_path}/volume/raw/prices/provider=feed/pull_id=p3", "absent"),
     ]
     summary = sync_summary(plan, local.listing())
     assert rows_of(summary, "to_upload", "skipped", "directories") == [(2, 1, 2)]
     assert rows_of(sync_summary(plan.where("false"), local.listing())) == [(0, 3, 0, 0, ())]
 
 
-def test_a_compact_copy_is_one_file_with_the_same_current_prices(spark, zone, tmp_path, awkward_data):
+def test_a_compact_copy_is_one_file_with_the_same_current_prices(
+    spark, zone, tmp_path, awkward_data
+):
     zone.land(PRICES, ExportFolder(spark, awkward_data).read(PRICES))
     before, path = files_under(zone.raw), str(tmp_path / "compact")
     compact_pulls(zone, PRICES, path)

@@ -17,27 +17,35 @@ def source(name: str, prices) -> TableProvider:
 
 
 def momentum_spreads(prices, year: int, month: int) -> pd.Series:
-    """Top three minus bottom three of thirty, on a wide pandas table cut off at the holdout."""
-    wide = prices.where("date < '2023-01-01'").toPandas().pivot(index="date", columns="ticker").close
+    """Top tenth minus bottom tenth, on a wide pandas table cut off at the holdout."""
+    known = prices.where("date < '2023-01-01'").toPandas()
+    wide = known.pivot(index="date", columns="ticker").close
+    count, seats = len(wide.columns), max(1, len(wide.columns) // 10)
     rank = (wide.shift(month) / wide.shift(year)).rank(axis=1)
     label = wide.shift(-month) / wide - 1
-    return (label[rank > 27].mean(axis=1) - label[rank <= 3].mean(axis=1)).dropna()
+    return (label[rank > count - seats].mean(axis=1) - label[rank <= seats].mean(axis=1)).dropna()
 
 
 def test_each_market_is_tested_on_its_own_calendar_and_spans(spark, zone, warehouse):
     shares, coins = planted_prices(spark), planted_prices(spark, every_day=True)
+    few = shares.where("ticker > 'T5'")
     markets = [
         Market("abroad", "exchange", standing_membership(shares)),
         Market("coins", "coin_feed", standing_membership(coins), CRYPTO),
-        Market("too_small", "exchange", standing_membership(shares.where("ticker > 'T5'"))),
+        Market("small", "exchange", standing_membership(few)),
     ]
     providers = Providers(source("exchange", shares), source("coin_feed", coins))
     results = research_markets(zone, warehouse, providers, markets, moment("2023-04-01 00:00"))
     found = {row.market: row for row in results.where("signal = 'momentum'").collect()}
 
-    assert set(found) == {"abroad", "coins"}
-    for name, prices, year, month in [("abroad", shares, 252, 21), ("coins", coins, 365, 30)]:
+    cases = {
+        "abroad": (shares, 30, 252, 21),
+        "coins": (coins, 30, 365, 30),
+        "small": (few, 4, 252, 21),
+    }
+    assert set(found) == set(cases)
+    for name, (prices, tickers, year, month) in cases.items():
         expected, row = momentum_spreads(prices, year, month), found[name]
-        assert (row.tickers, row.horizon, row.n_dates) == (30, month, len(expected))
+        assert (row.tickers, row.horizon, row.n_dates) == (tickers, month, len(expected))
         assert row.mean_spread == pytest.approx(expected.mean())
         assert row.mean_volatility == pytest.approx(0.01 * year**0.5, rel=0.05)

@@ -34,7 +34,8 @@ def test_cell_text_is_what_a_reader_sees(spark):
 def test_spans_fill_every_position_that_they_cover(spark):
     html = """<table></table><table>
         <tr><th rowspan=2>a</th><th colspan="2">b</th></tr><tr><th>c</th><th>d</th></tr>
-        <tr><th>1</th><td colspan="x">2</td><td rowspan="9">3</td></tr><tr><td>4</td></tr></table>"""
+        <tr><th>1</th><td colspan="x">2</td><td rowspan="9">3</td></tr>
+        <tr><td>4</td></tr></table>"""
     assert cells(spark, html) == [
         (2, 1, 1, ("a", "a"), "1"),
         (2, 1, 2, ("b", "c"), "2"),
@@ -56,13 +57,15 @@ def test_lists_are_found_by_their_headers_and_bad_pages_are_set_aside(spark):
     doubled = MEMBER_HEAD.replace("</tr>", "<th>SYMBOL</th></tr>")
     member = ["na[1]", "Na Co", "Fuel", "", "Town", "", "0000123", "1900", "WRONG"]
     undated = CHANGE_HEAD.replace("Effective Date", "When").replace("Security", "Name", 1)
+    three_tables = decoy + html_table(doubled, member, [""]) + html_table(doubled, ["X"])
+    changes = [["soon", "A"], ["Mar 5, 2021", " b ", "B Co"], [""]]
     lists = index_pages.find_lists(
         pages(
             spark,
-            ("constituents", decoy + html_table(doubled, member, [""]) + html_table(doubled, ["X"])),
+            ("constituents", three_tables),
             ("constituents", html_table(MEMBER_HEAD.replace("CIK", "Id"), member)),
             ("constituents", html_table(MEMBER_HEAD)),
-            ("changes", html_table(CHANGE_HEAD, ["soon", "A"], ["Mar 5, 2021", " b ", "B Co"], [""])),
+            ("changes", html_table(CHANGE_HEAD, *changes)),
             ("changes", html_table(undated)),
             ("changes", decoy),
             ("changes", None),
@@ -73,7 +76,9 @@ def test_lists_are_found_by_their_headers_and_bad_pages_are_set_aside(spark):
         (1, 1, "NA", "Na Co", "Fuel", None, "Town", None, "0000123", "1900"),
         (1, 2, *[None] * 8),
     ]
-    assert rows_of(index_pages.change_rows(lists)) == [(4, 2, "2021-03-05", "B", "B Co", *[None] * 3)]
+    assert rows_of(index_pages.change_rows(lists)) == [
+        (4, 2, "2021-03-05", "B", "B Co", None, None, None)
+    ]
     assert rows_of(index_pages.rejects(lists).drop("page_name")) == [
         (2, 0, "missing_columns", "cik"),
         (4, 1, "bad_date", "soon"),
@@ -113,7 +118,7 @@ def test_a_strict_run_keeps_the_evidence_but_lands_no_list(spark, zone):
     with pytest.raises(RejectedPageError, match="page 3: empty_page"):
         ingest_universe(zone, small_index(spark), PULL, strict=True)
     assert len(zone.page_archives()) == 2
-    assert [dataset for dataset in landing.DATASETS if zone.pulls(dataset)] == [landing.PAGE_REJECTS]
+    assert list(filter(zone.pulls, landing.DATASETS)) == [landing.PAGE_REJECTS]
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +139,8 @@ def test_sample_cells_match_brute_force(spark, sample_data, sample_pages):
         for row_no, line in enumerate(body, start=1)
         for x, text in enumerate(line)
     ]
-    assert expected and same_rows(rows_of(page_queries.html_table_cells(spark, sample_data)), expected)
+    found = rows_of(page_queries.html_table_cells(spark, sample_data))
+    assert expected and same_rows(found, expected)
 
 
 def test_sample_lists_and_rejects_match_brute_force(spark, sample_data, sample_pages):

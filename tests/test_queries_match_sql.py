@@ -8,6 +8,7 @@ import pkgutil
 import pytest
 
 from quotemill import queries
+from tests.plan_checks import only_scalable_plans
 from tests.support import assert_same_table, run_sql
 
 
@@ -27,6 +28,8 @@ def _twins() -> list:
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize(("query", "sql"), _twins())
-def test_query_matches_its_sql(spark, request, query, sql, data):
+def test_query_matches_its_sql_with_plans_that_scale(spark, request, query, sql, data):
     folder = request.getfixturevalue(data)
-    assert_same_table(query(spark, folder), run_sql(sql, folder))
+    with only_scalable_plans():
+        result = query(spark, folder).toArrow()
+    assert_same_table(result, run_sql(sql, folder))

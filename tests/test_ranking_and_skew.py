@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -65,16 +66,15 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert largest_share(repeated) < 0.3
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_ticker_that_everyone_asks_for_is_served_by_many_tasks(spark, how):
+def test_a_ticker_that_everyone_asks_for_is_served_by_many_tasks(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(12)]
     tickers = ["HOT"] * 600 + ["COLD", "UNKNOWN"]
     asked = [(n, t, days[n % 7], [None, days[5]][n % 2]) for n, t in enumerate(tickers)]
     ranges = table(spark, "request_id int, ticker string, fetch_start date, fetch_end date", asked)
-    held = table(spark, "ticker string, date date", [(t, on) for t in ("HOT", "COLD") for on in days])
+    held = table(spark, "ticker string, date date", product(["HOT", "COLD"], days))
 
-    found = skew.join_many_date_ranges(ranges, held, "ticker", how, per_lane=8)
-    assert_same_table(found, skew.join_date_ranges(ranges, held, ["ticker"], how)[found.columns])
+    found = skew.join_many_date_ranges(ranges, held, "ticker", per_lane=8)
+    assert_same_table(found, skew.join_date_ranges(ranges, held, ["ticker"]))
     assert largest_share(found) < 0.3
 
 

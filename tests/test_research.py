@@ -46,8 +46,8 @@ def test_newey_west_by_hand_and_no_t_for_a_constant_series(spark):
         for n, spread in enumerate(spreads)
     ]
     signals = [Signal("short", horizon=2, lookback=1), Signal("flat", horizon=30, lookback=1)]
-    result = spread_significance(table(spark, "signal string, date date, spread double", rows), signals)
-    flat, short = rows_of(result, "signal", "naive_t", "newey_west_t")
+    given = table(spark, "signal string, date date, spread double", rows)
+    flat, short = rows_of(spread_significance(given, signals), "signal", "naive_t", "newey_west_t")
     assert flat == ("flat", None, None)
     assert short[1:] == pytest.approx((9 / 14**0.5, 9 / 13**0.5))
 
@@ -156,7 +156,8 @@ def test_estimated_coverage_is_within_five_percent(spark, request, data):
         FROM raw_prices GROUP BY ALL ORDER BY ALL""",
         folder,
     )
-    found = exploration.approx_monthly_coverage(spark, folder).orderBy("provider", "month").toArrow()
+    estimates = exploration.approx_monthly_coverage(spark, folder)
+    found = estimates.orderBy("provider", "month").toArrow()
     assert_same_table(found.select([0, 1, 2]), exact.select([0, 1, 2]))
     for name in ("tickers", "bars"):
         truth = exact[name].to_numpy()

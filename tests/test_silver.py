@@ -83,7 +83,8 @@ def test_an_unusable_action_is_quarantined_and_no_older_version_returns(spark, w
         ("ZERO", "dividend", 0.0, "p1"),
     ]
     rows = [dict(zip(["ticker", "action_type", "value", "pull_id"], row)) for row in versions]
-    assert values_of(build_actions(warehouse, table(spark, schemas.ACTIONS, rows)), "ticker") == ["GOOD"]
+    usable = build_actions(warehouse, table(spark, schemas.ACTIONS, rows))
+    assert values_of(usable, "ticker") == ["GOOD"]
     assert rows_of(warehouse.table("quarantine", "actions").read(), "ticker", "reason") == [
         ("LOST", "not_finite"),
         ("NONE", "missing_value"),

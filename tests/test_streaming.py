@@ -53,7 +53,9 @@ def test_bronze_takes_each_file_once_and_records_where_and_when(spark, zone, war
         assert f"{zone.raw}/prices/provider=feed/pull_id={pull_id}/" in file
 
 
-def test_corrections_of_any_age_apply_and_a_replay_does_no_harm(spark, zone, warehouse, monkeypatch):
+def test_corrections_of_any_age_apply_and_a_replay_does_no_harm(
+    spark, zone, warehouse, monkeypatch
+):
     zone.land(PRICES, bars(spark, *NEWER))
     with dying_after_the_table_is_written(monkeypatch):
         jobs.apply_corrections(zone, warehouse).awaitTermination()
