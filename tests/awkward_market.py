@@ -66,7 +66,7 @@ class _AwkwardMarket(random.Random):
 
     def typed_ticker(self) -> str | None:
         ticker = self.choice([*TICKERS[:12], "GONE", "OLD"])
-        spellings = [None, f"{ticker}[1]", f"\u00a0{ticker.lower()}\t", f"[a]{ticker} [b]", "[x\ny]"]
+        spellings = [None, f"{ticker}[1]", f"\xa0{ticker.lower()}\t", f"[a]{ticker} [b]", "[x\ny]"]
         return self.spoil(ticker, spellings, 0.4)
 
     def trading_calendar(self):

@@ -14,7 +14,7 @@ CASES = {
         "string",
         {
             "ABC.B[1]": "ABC.B",
-            "\t abc ": "ABC",
+            "\t\N{NO-BREAK SPACE}abc\N{EM SPACE}": "ABC",
             "[a]x[note 2] ": "X",
             "[open\nX]": "[OPEN\nX]",
             "straße": "STRASSE",
@@ -27,7 +27,7 @@ CASES = {
     "ticker_list": (
         text.ticker_list,
         "string",
-        {" a,b[1], a,": ("A", "B[1]", "A", ""), " ": ("",), "": None, None: None},
+        {" a,b[1],\xa0a,": ("A", "B[1]", "A", ""), " ": ("",), "": None, None: None},
     ),
     "dashed_symbol": (text.dashed_symbol, "string", {"A.B.C": "A-B-C", "A-B": "A-B"}),
     "snake_header": (
