@@ -22,6 +22,7 @@ from quotemill.operators.sync import sync_summary
 from quotemill.operators.universe import HISTORY_START
 from quotemill.plans import maintenance
 from quotemill.plans.backtest import run_backtest
+from quotemill.plans.gold import Gold
 from quotemill.plans.holdout import HoldoutLedger, evaluate_holdout
 from quotemill.plans.ingest_prices import PriceRun, ingest_all, ingest_prices, landed_universe
 from quotemill.plans.ingest_requests import ingest_requests
@@ -32,6 +33,7 @@ from quotemill.plans.upkeep import OUTCOMES, daily_refresh, damaged_tickers, rep
 from quotemill.plans.workflow import LAYERS, Workflow, stored_study
 from quotemill.session import build_session
 from quotemill.sources.clients import RecordedProvider
+from quotemill.sources.index_pages import read_page_files
 from quotemill.sources.landing import INGEST_LOG, PRICES, LandingZone, Pull
 from quotemill.sources.providers import Providers
 from quotemill.sources.tables import Warehouse
@@ -45,6 +47,7 @@ OPTIONS = {
     "--benchmark": {"required": True, "help": "ticker to compare with"},
     "--signal": {"required": True, "choices": [signal.name for signal in SIGNALS]},
     "--pages": {"help": "Parquet table of the index's web pages"},
+    "--page-files": {"help": "folder of constituents*.html and changes*.html, instead of --pages"},
     "--quotes": {"help": "Parquet table of recorded quotes to use as the price source"},
     "--providers": {"help": "module:function that returns the Providers for a Spark session"},
     "--provider": {"help": "name of the price source; by default the first one"},
@@ -62,9 +65,9 @@ OPTIONS = {
 _SOURCE = "--quotes --providers --provider"
 _RUN = f"--zone {_SOURCE} --tickers --mode --start --end"
 COMMANDS = {
-    "ingest_universe": "--zone --pages --strict",
+    "ingest_universe": "--zone --pages --page-files --strict",
     "ingest_prices": _RUN,
-    "ingest_all": f"{_RUN} --pages",
+    "ingest_all": f"{_RUN} --pages --page-files",
     "ingest_requests": f"--zone --queue {_SOURCE}",
     "refresh": f"--zone --warehouse {_SOURCE} --tickers",
     "repair": f"--zone --warehouse {_SOURCE}",
@@ -89,8 +92,8 @@ class Commands:
 
     def ingest_universe(self) -> DataFrame:
         """Parse the index pages and land the point-in-time membership."""
-        pull, pages = Pull(LIST_PROVIDER, self.clock), self._table("pages", schemas.PAGES)
-        ingest_universe(self._zone, pages, pull, strict=self.options.strict)
+        pull = Pull(LIST_PROVIDER, self.clock)
+        ingest_universe(self._zone, self._pages(), pull, strict=self.options.strict)
         return _log_summary(self._zone.read_pull(INGEST_LOG, pull))
 
     def ingest_prices(self) -> DataFrame:
@@ -102,10 +105,7 @@ class Commands:
     def ingest_all(self) -> DataFrame:
         """Run the universe, then prices for every past or present member."""
         providers = self._providers()
-        if self.options.tickers:
-            wanted = {"tickers": self._tickers()}
-        else:
-            wanted = {"pages": self._table("pages", schemas.PAGES)}
+        wanted = {"tickers": self._tickers()} if self.options.tickers else {"pages": self._pages()}
         return _log_summary(ingest_all(self._zone, providers, self._run(providers), **wanted))
 
     def ingest_requests(self) -> DataFrame:
@@ -137,11 +137,13 @@ class Commands:
 
     def research(self) -> DataFrame:
         """Test the signals on the built tables."""
-        return run_hypothesis_tests(self._study(), self._warehouse)
+        deciles = Gold(self._warehouse).labelled_deciles()
+        return run_hypothesis_tests(self._study(), self._warehouse, deciles)
 
     def backtest(self) -> DataFrame:
         """Backtest the signals on the built tables, at several costs."""
-        result = run_backtest(self._study(), self._warehouse, self.options.benchmark)
+        benchmark, deciles = self.options.benchmark, Gold(self._warehouse).labelled_deciles()
+        result = run_backtest(self._study(), self._warehouse, benchmark, deciles=deciles)
         return cost_sensitivity(result.returns).orderBy("signal", "cost_bps")
 
     def holdout(self) -> DataFrame:
@@ -184,6 +186,11 @@ class Commands:
             raise SystemExit(f"this command needs --{option}")
         return self.spark.read.schema(schema).parquet(path)
 
+    def _pages(self) -> DataFrame:
+        if self.options.page_files:
+            return read_page_files(self.spark, self.options.page_files, self.clock)
+        return self._table("pages", schemas.PAGES)
+
     def _sessions(self) -> DataFrame:
         return open_sessions(self._table("calendar", schemas.CALENDAR))
 

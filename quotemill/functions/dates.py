@@ -21,7 +21,7 @@ def utc_date(instant: Column | str) -> Column:
 def _known_zones() -> tuple[str, ...]:
     """The zone names that the JVM can convert. Spark fails a query on any other."""
     names = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds().toString()
-    return tuple(sorted(names.strip("[]").split(", ")))
+    return (*sorted(names.strip("[]").split(", ")), "EST", "HST", "MST")
 
 
 def session_date(instant: str, zone: str) -> Column:

@@ -18,21 +18,26 @@ from quotemill.operators.ranking import percent_rank, quantile_group, with_rank
 DECILES = 10
 
 
-def signal_rows(panel: DataFrame, signals: Sequence[Signal], *keep: str) -> DataFrame:
-    """A panel in long form: ``signal``, ``signal_value`` and ``label`` wherever a value exists."""
+def _long_form(
+    panel: DataFrame, signals: Sequence[Signal], shared: Sequence[str], suffixes: Sequence[str]
+) -> DataFrame:
     entries = [
         F.struct(
             F.lit(signal.name).alias("signal"),
+            "date",
+            "ticker",
             F.col(signal.name).alias("signal_value"),
             F.col(signal.label).alias("label"),
+            *(F.col(f"{signal.name}_{suffix}").alias(suffix) for suffix in suffixes),
         )
         for signal in signals
     ]
-    return (
-        panel.select("date", "ticker", *keep, F.inline(F.array(*entries)))
-        .where(F.col("signal_value").isNotNull())
-        .select("signal", "date", "ticker", "signal_value", "label", *keep)
-    )
+    return panel.select(F.inline(F.array(*entries)), *shared).where("signal_value IS NOT NULL")
+
+
+def signal_rows(panel: DataFrame, signals: Sequence[Signal], *keep: str) -> DataFrame:
+    """A panel in long form: ``signal``, ``signal_value`` and ``label`` wherever a value exists."""
+    return _long_form(panel, signals, shared=keep, suffixes=())
 
 
 def signal_deciles(rows: DataFrame, universe_size: int | None = None) -> DataFrame:
@@ -56,6 +61,11 @@ def with_signal_ranks(
     return panel.drop("rank")
 
 
+def ranked_rows(panel: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    """The ``signal_deciles`` of a panel that has its ranks already. Nothing is shuffled."""
+    return _long_form(panel, signals, shared=(), suffixes=("decile", "pct_rank"))
+
+
 def _spread(rows: DataFrame, by: Sequence[str], top_decile: Column) -> DataFrame:
     top = F.when(F.col("decile") == top_decile, F.col("label"))
     bottom = F.when(F.col("decile") == 1, F.col("label"))

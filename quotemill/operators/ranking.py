@@ -42,17 +42,17 @@ def with_rank(
 
 def quantile_group(groups: int) -> Column:
     """The group, from 1, that ``rank`` falls into. Sizes differ by one at most, larger first."""
-    position, size = F.col("rank.position"), F.col("rank.size")
-    small, larger_groups = F.floor(size / groups), size % groups
-    index = F.when(position < larger_groups * (small + 1), position / (small + 1)).otherwise(
-        F.try_divide(position - larger_groups, small)
-    )
-    return (F.floor(index) + 1).cast("int")
+    small, larger_groups = f"(rank.size div {groups})", f"(rank.size % {groups})"
+    return F.expr(f"""
+        int(1 + CASE WHEN rank.position < {larger_groups} * ({small} + 1)
+            THEN rank.position div ({small} + 1)
+            ELSE (rank.position - {larger_groups}) div {small} END)
+    """)
 
 
 def percent_rank() -> Column:
     """The share of the other rows that lie strictly below ``rank``; 0 in a group of one."""
-    return F.col("rank.below") / F.greatest(F.col("rank.size") - 1, F.lit(1))
+    return F.expr("rank.below / greatest(rank.size - 1, 1)")
 
 
 def _in_window(rows: DataFrame, by: Sequence[str], value: str, order: list[Column]) -> DataFrame:

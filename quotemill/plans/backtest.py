@@ -27,10 +27,17 @@ class Backtest(NamedTuple):
 
 
 def run_backtest(
-    study: Study, warehouse: Warehouse, benchmark: str, cost_bps: float = COST_BPS
+    study: Study,
+    warehouse: Warehouse,
+    benchmark: str,
+    cost_bps: float = COST_BPS,
+    deciles: DataFrame | None = None,
 ) -> Backtest:
-    """Rebalance into the top decile once per horizon up to the holdout, and store the results."""
-    top = study.deciles().where(F.col("decile") == DECILES)
+    """Rebalance into the top decile once per horizon up to the holdout, and store the results.
+
+    Pass the study's ``deciles`` if gold holds them already.
+    """
+    top = (study.deciles() if deciles is None else deciles).where(F.col("decile") == DECILES)
     picks = materialize(top.select("signal", "date", "ticker", "label"))
     schedule = materialize(
         rebalance_schedule(picks, study.sessions, study.signals, study.holdout_start)

@@ -22,6 +22,7 @@ class BronzeTable:
     def __init__(self, warehouse: Warehouse, name: str, dataset: Dataset) -> None:
         self.spark = warehouse.spark
         self.dataset = dataset
+        self.schema = schemas.combine(dataset.schema, _LOAD_COLUMNS)
         self.path = warehouse.path("bronze", name)
         self._progress = warehouse.progress_path(f"bronze_{name}")
 
@@ -38,7 +39,10 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        schema = schemas.combine(self.dataset.schema, _LOAD_COLUMNS)
         if not Folder(self.spark, self.path).exists():
-            return schemas.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+            return schemas.empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """The finished loads as a stream, for a layer that wants only what is new to it."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)

@@ -69,8 +69,14 @@ class Study:
         return horizon_significance(cross_section.horizon_spreads(deciles, horizons), max(horizons))
 
 
-def run_hypothesis_tests(study: Study, warehouse: Warehouse) -> DataFrame:
-    """Store each signal's spread series and its statistics, and return the statistics."""
-    spreads = warehouse.table("research", "spreads").replace(study.spreads().hint("rebalance"))
+def run_hypothesis_tests(
+    study: Study, warehouse: Warehouse, deciles: DataFrame | None = None
+) -> DataFrame:
+    """Store each signal's spread series and its statistics, and return the statistics.
+
+    Pass the study's ``deciles`` if gold holds them already; the job is then a single scan.
+    """
+    series = cross_section.decile_spread(study.deciles() if deciles is None else deciles)
+    spreads = warehouse.table("research", "spreads").replace(series.hint("rebalance"))
     statistics = spread_significance(spreads, study.signals)
     return warehouse.table("research", "statistics").replace(statistics)

@@ -37,7 +37,8 @@ class Workflow:
     """One ``build`` of all layers, which may take several runs.
 
     A marker is written after each table has been committed. Another run of the same build skips
-    the tables that have one; a new build name refreshes them all.
+    the tables that have one; a new build name refreshes them all. Bronze and the silver prices
+    then take only what has landed since, and the other tables are derived anew.
     """
 
     def __init__(
@@ -125,7 +126,8 @@ class Workflow:
         return self.warehouse.table("silver", name)
 
     def _build_prices(self) -> None:
-        self.prices.rebuild(self.bronze_prices.read())
+        progress = self.warehouse.progress_path("silver_prices")
+        self.prices.follow(self.bronze_prices.stream(), progress).awaitTermination()
 
     def _build_actions(self) -> None:
         build_actions(self.warehouse, self.bronze_actions.read())

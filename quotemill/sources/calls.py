@@ -13,6 +13,7 @@ import pyarrow as pa
 
 from quotemill.schemas import QUOTE_VALUES
 from quotemill.session import ship_with_tasks
+from quotemill.sources.wide import FIELD_HEADERS
 
 ship_with_tasks(__name__)
 
@@ -68,6 +69,25 @@ class CallPolicy:
         return None, self.attempts
 
 
+def wide_client(download: Callable[[Call], pd.DataFrame | None]) -> Client:
+    """Adapt a library that answers with days down the index and (symbol, field) columns.
+
+    Plain field columns, as such libraries give for a single symbol, belong to the first symbol.
+    """
+    names = {header: name for name, header in FIELD_HEADERS.items()}
+
+    def client(call: Call) -> pd.DataFrame | None:
+        answer = download(call)
+        if answer is None or answer.empty:
+            return None
+        if answer.columns.nlevels == 1:
+            answer = pd.concat({call.symbols[0]: answer}, axis="columns")
+        long = answer.stack(0, future_stack=True).rename(columns=names)
+        return long.rename_axis(["date", "source_symbol"]).reset_index()
+
+    return client
+
+
 def serve_batch(requests: pa.Table, client: Client, policy: CallPolicy) -> pa.Table:
     """Call for one batch. Gives each request a row without a date, and then one per quote."""
     first = requests.slice(0, 1).to_pylist()[0]
@@ -85,7 +105,7 @@ def serve_batch(requests: pa.Table, client: Client, policy: CallPolicy) -> pa.Ta
 
 
 def _typed_quotes(answer: pd.DataFrame | pa.Table | None) -> pa.Table:
-    """A client's answer with all quote columns. A source without ``adj_close`` gets ``close``."""
+    """The dated rows of an answer with all quote columns; ``adj_close`` defaults to ``close``."""
     if answer is None or len(answer) == 0:
         return _ANSWER.empty_table()
     given = pa.table(answer)
@@ -93,4 +113,5 @@ def _typed_quotes(answer: pd.DataFrame | pa.Table | None) -> pa.Table:
     if "close" in given.column_names:
         columns["adj_close"] = given["close"]
     columns |= dict(zip(given.column_names, given.columns))
-    return pa.table(columns).select(_ANSWER.names).cast(_ANSWER, safe=False)
+    quotes = pa.table(columns).select(_ANSWER.names).cast(_ANSWER, safe=False)
+    return quotes.filter(quotes["date"].is_valid())

@@ -15,7 +15,7 @@ from quotemill.plans.silver import SilverPrices
 from quotemill.schemas import DATE, DOUBLE, LONG, PULL_KEY, STRING, fields
 from quotemill.sources.landing import INGEST_LOG, PRICES, Dataset, LandingZone, RawSource
 from quotemill.sources.tables import StoredTable, Warehouse
-from quotemill.streaming.sinks import append_to_files, for_each_batch, keep_totals
+from quotemill.streaming.sinks import append_to_files, keep_totals
 
 _MARKS = fields(ticker=STRING, last_date=DATE, last_pull=STRING, rows_seen=LONG)
 _HEALTH = fields(
@@ -48,13 +48,8 @@ def apply_corrections(
     source: RawSource, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Merge arriving bars into the silver table, where only a newer version replaces a bar."""
-    silver = SilverPrices(warehouse)
-    return for_each_batch(
-        source.stream(PRICES),
-        lambda bars, batch_id: silver.merge(bars),
-        warehouse.progress_path("silver_prices"),
-        every,
-    )
+    progress = warehouse.progress_path("corrections")
+    return SilverPrices(warehouse).follow(source.stream(PRICES), progress, every)
 
 
 def high_water_marks(warehouse: Warehouse) -> StoredTable:

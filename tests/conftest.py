@@ -14,9 +14,9 @@ from tests.support import data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, to expose any result that depends on it."""
+    """A local session that retries tasks, in a time zone far from UTC to expose reliance on it."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",

@@ -89,6 +89,17 @@ def test_lists_are_found_by_their_headers_and_bad_pages_are_set_aside(spark):
     ]
 
 
+def test_downloaded_files_are_read_as_one_visit(spark, tmp_path):
+    # A broken encoding, made up for the test.
+    garbled = html_table(MEMBER_HEAD, ["B"]).encode() + b"\xe9"
+    (tmp_path / "constituents.html").write_bytes(html_table(MEMBER_HEAD, ["A", "Café"]).encode())
+    (tmp_path / "constituents-2.html").write_bytes(garbled)
+    (tmp_path / "constituents.txt").write_text(html_table(MEMBER_HEAD, ["IGNORED"]))
+    lists = index_pages.find_lists(index_pages.read_page_files(spark, str(tmp_path), PULL.clock))
+    found = rows_of(index_pages.constituent_rows(lists), "ticker", "security")
+    assert found == [("A", "Café"), ("B", None)]
+
+
 def test_a_universe_run_lands_pages_lists_quarantine_and_log(spark, zone):
     given = small_index(spark)
     landed = ingest_universe(zone, given, PULL)

@@ -9,7 +9,7 @@ import pytest
 from quotemill import schemas
 from quotemill.operators.refresh import fetch_batches, full_requests
 from quotemill.sources import wide
-from quotemill.sources.calls import GAVE_UP, Call, CallPolicy
+from quotemill.sources.calls import GAVE_UP, Call, CallPolicy, wide_client
 from quotemill.sources.clients import ClientProvider
 from quotemill.sources.providers import NO_DATA, Providers
 from tests.fake_sources import FakeClient, january
@@ -42,6 +42,13 @@ def test_a_malformed_answer_is_a_failed_attempt_and_a_success_ends_the_calls(wai
     assert (quotes["adj_close"].to_pylist(), attempts, waits) == ([10.0, 10.0], 2, [1.0, 0.25])
 
 
+def test_a_client_may_date_quotes_with_local_times_and_undated_ones_are_dropped(waits):
+    times = pd.to_datetime(["2024-01-02 00:00", None]).tz_localize("Asia/Tokyo")
+    answer = pd.DataFrame({"source_symbol": "AAA", "date": times, "close": 1, "note": "extra"})
+    quotes, _ = CallPolicy().call(lambda call: answer, CALL)
+    assert quotes["date"].to_pylist() == [date(2024, 1, 2)]
+
+
 def test_each_batch_is_retried_or_given_up_on_its_own(spark, tmp_path):
     quotes = [quote for symbol in "ABCDE" for quote in january(symbol, 3)]
     client = FakeClient(tmp_path, quotes, outages={"A": 2, "C": 3})
@@ -78,6 +85,22 @@ def test_answers_are_cleaned_and_shared_by_tickers_with_one_symbol(spark, tmp_pa
     assert actions == [("2024-01-01", "dividend", 0.25), ("2024-01-01", "split", 2.0)]
 
 
+def test_a_library_with_wide_answers_can_be_the_client(spark):
+    def download(call):
+        days = pd.date_range("2024-01-02", periods=2, tz="Asia/Tokyo")
+        live = pd.DataFrame({"Close": [10.0, 5.0], "Stock Splits": [0, 2]}, index=days)
+        by_symbol = {s: live * NAN if s == "DEAD" else live for s in call.symbols}
+        return live if len(call.symbols) == 1 else pd.concat(by_symbol, axis="columns")
+
+    provider = ClientProvider("feed", wide_client(download), policy=NO_WAIT, batch_size=2)
+    fetch = provider.fetch(requests(spark, "A.B", "DEAD", "SOLO")).settled()
+    assert rows_of(fetch.outcomes(), "ticker", "bars", "first_date", "last_action", "message") == [
+        ("A.B", 2, "2024-01-02", "2024-01-03", None),
+        ("DEAD", 0, None, None, NO_DATA),
+        ("SOLO", 2, "2024-01-02", "2024-01-03", None),
+    ]
+
+
 @pytest.mark.parametrize("window_rows", [1_000_000, 0], ids=["in a window", "in slices"])
 def test_batches_are_consecutive_runs_of_sorted_tickers(spark, monkeypatch, window_rows):
     monkeypatch.setattr("quotemill.operators.ranking.WINDOW_ROWS", window_rows)

@@ -55,6 +55,7 @@ def test_newey_west_by_hand_and_no_t_for_a_constant_series(spark):
 def test_prices_in_the_holdout_period_cannot_change_the_gold_view(study, warehouse):
     gold = Gold(warehouse)
     gold.build_features(study)
+    assert_same_table(gold.labelled_deciles(), study.deciles())
     before = gold.features()
     noise = F.when(F.year("date") >= 2023, 1 + F.pmod(F.hash("ticker", "date"), F.lit(9)))
     changed = study.aligned.withColumn("adj_close", F.col("adj_close") * noise.otherwise(1))
