@@ -22,18 +22,25 @@ def latest_pull(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("pull_id") == rows.select(F.max("pull_id")).scalar())
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("pull_id"), F.desc("pulled_at"), F.asc("provider")]
+
+
+def _first_per_key(rows: DataFrame, key: Sequence[str], order: list[Column]) -> DataFrame:
+    """Spark keeps one row per key in each input task, so a hot key is thin by the shuffle."""
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_no", number).where("_no = 1").drop("_no")
+
+
+def _with_finite_prices(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({name: finite_or_null(F.col(name)) for name in PRICE_FIELDS})
+
+
 def newest_versions(
     rows: DataFrame, key: Sequence[str] = BAR_KEY, tie_break: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per key: greatest ``pull_id``, then latest ``pulled_at``, then smallest provider.
-
-    Spark keeps the best row per key in each input task before the shuffle, so a key with very
-    many versions or copies reaches its reducer only once per task.
-    """
-    best_first = Window.partitionBy(*key).orderBy(
-        F.desc("pull_id"), F.desc("pulled_at"), F.asc("provider"), *tie_break
-    )
-    return rows.withColumn("_no", F.row_number().over(best_first)).where("_no = 1").drop("_no")
+    """One row per key: greatest ``pull_id``, then latest ``pulled_at``, then smallest provider."""
+    return _first_per_key(rows, key, [*_newest_first(), *tie_break])
 
 
 def merge_outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -58,8 +65,14 @@ def current_prices(raw_prices: DataFrame) -> DataFrame:
 
     Implausible values stay: the quality checks report them and the calendar step ignores them.
     """
-    finite = {name: finite_or_null(F.col(name)) for name in PRICE_FIELDS}
-    return newest_versions(raw_prices).withColumns(finite)
+    return _with_finite_prices(newest_versions(raw_prices))
+
+
+def month_end_prices(raw_prices: DataFrame) -> DataFrame:
+    """Each ticker's last ``current_prices`` row of every month. The other days are not shuffled."""
+    months = raw_prices.withColumn("_month", F.trunc("date", "month"))
+    last = _first_per_key(months, ["ticker", "_month"], [F.desc("date"), *_newest_first()])
+    return _with_finite_prices(last.drop("_month"))
 
 
 def judged_actions(raw_actions: DataFrame) -> DataFrame:

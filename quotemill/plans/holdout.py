@@ -69,8 +69,8 @@ def evaluate_holdout(
     """Test a signal on the holdout period. Returns one row with the ``outcome`` and the figures.
 
     The outcome is ``not_flagged`` or ``already_used``, without any price being read, or else
-    ``evaluated``. The result is computed first and recorded second, and only then returned: a job
-    that crashes uses nothing up, and no figure is ever seen off the record.
+    ``evaluated``. The result is computed first and recorded second, and only then returned: a
+    computation that fails uses nothing up, and no figure is ever seen off the record.
     """
 
     def answer(outcome: str, result: DataFrame | None = None) -> DataFrame:

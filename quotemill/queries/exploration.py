@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import audit, coverage
+from quotemill.operators.versions import month_end_prices
 from quotemill.queries.inputs import Inputs
 from quotemill.queries.prices import SILVER_PRICES_SQL
 
@@ -56,7 +57,7 @@ FROM raw_prices JOIN index_constituents USING (ticker) GROUP BY gics_sector
 
 def period_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's month-end and year-end closes."""
-    return coverage.period_end_close(Inputs(spark, data_dir).prices)
+    return coverage.period_end_close(month_end_prices(Inputs(spark, data_dir).raw_prices))
 
 
 PERIOD_END_CLOSE_SQL = f"""
@@ -69,7 +70,7 @@ QUALIFY date = max(date) OVER (PARTITION BY ticker, unit, date_trunc(unit, date)
 
 def first_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 24 month-end closes of each ticker's history."""
-    return coverage.first_periods(Inputs(spark, data_dir).prices)
+    return coverage.first_periods(month_end_prices(Inputs(spark, data_dir).raw_prices))
 
 
 FIRST_PERIODS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.plans.ingest_universe import ParsedPages, archive_pages, parse_pages
+from quotemill.plans.ingest_universe import ParsedPages, archive_pages, archived_pages, parse_pages
 from quotemill.queries.inputs import Inputs
 from quotemill.sources import html_tables, index_pages
 from quotemill.sources.index_pages import CHANGES, CONSTITUENTS
@@ -14,7 +14,8 @@ from quotemill.sources.index_pages import CHANGES, CONSTITUENTS
 def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every fetched page, and give the size and checksum of each as read back."""
     inputs = Inputs(spark, data_dir)
-    return archive_pages(inputs.zone, inputs.table("index_pages")).select(
+    archive_pages(inputs.zone, inputs.table("index_pages"))
+    return archived_pages(inputs.zone).select(
         "page_id",
         "dataset",
         "pull_id",

@@ -10,7 +10,7 @@ from quotemill.operators.coverage import bars_per_sector
 from quotemill.plans import ingest_universe
 from quotemill.queries.inputs import Inputs
 from quotemill.queries.prices import SESSIONS_SQL, SILVER_PRICES_SQL
-from quotemill.schemas import BAR
+from quotemill.schemas import BAR, BAR_KEY
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
@@ -209,7 +209,7 @@ SELECT * EXCLUDE (pulled_at, provider, pull_id) FROM ({while_member_sql(SILVER_P
 def member_sector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current sector, the tickers and bars held for days of index membership."""
     inputs = Inputs(spark, data_dir)
-    bars = universe.while_member(inputs.prices, inputs.membership)
+    bars = universe.while_member(inputs.raw_prices.select(BAR_KEY).distinct(), inputs.membership)
     return bars_per_sector(bars, membership.current_sectors(inputs.constituents))
 
 

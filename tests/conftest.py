@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
         },
     )

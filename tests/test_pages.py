@@ -5,9 +5,13 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill import schemas
 from quotemill.operators.membership import NOTES
-from quotemill.plans.ingest_universe import RejectedPageError, archive_pages, ingest_universe
+from quotemill.plans.ingest_universe import (
+    RejectedPageError,
+    archive_pages,
+    archived_pages,
+    ingest_universe,
+)
 from quotemill.queries import ingestion
 from quotemill.queries import pages as page_queries
 from quotemill.queries.fetching import answers_sql
@@ -50,6 +54,7 @@ def test_unclosed_and_nested_tables_are_read_leniently(spark):
     html = "</table><td>no<table><td>a<td>b<table><tr><td>inner</table><tr><td>c"
     found = [(table, row, value) for table, row, _, _, value in cells(spark, html)]
     assert found == [(1, 1, "a"), (1, 1, "b"), (1, 2, "c"), (2, 1, "inner")]
+    assert cells(spark, f"<table><td>a<td>&#{'9' * 5000};</table>") == []
 
 
 def test_lists_are_found_by_their_headers_and_bad_pages_are_set_aside(spark):
@@ -117,14 +122,21 @@ def test_a_universe_run_lands_pages_lists_quarantine_and_log(spark, zone):
     ]
     assert values_of(zone.read(landing.PAGE_REJECTS), "reason") == ["bad_date", "empty_page"]
     assert values_of(zone.read(landing.IGNORED_ADDS), "date") == ["2021-01-04"]
-    archived = schemas.union_all(map(zone.read, zone.page_archives()))
-    assert rows_of(archived, "page_id", "html") == rows_of(given, "page_id", "html")
+    assert rows_of(archived_pages(zone), "page_id", "html") == rows_of(given, "page_id", "html")
     with pytest.raises(landing.PullExistsError):
         ingest_universe(zone, given, PULL)
     with pytest.raises(landing.PullExistsError):
         archive_pages(zone, given, PULL)
 
 
+def test_the_archive_is_enough_to_repeat_a_run_offline(spark, zone):
+    first = ingest_universe(zone, small_index(spark), PULL)
+    later = landing.Pull("list_site", moment("2024-06-01 08:00"))
+    again = ingest_universe(zone, archived_pages(zone), later)
+    interval = ("ticker", "start_date", "end_date", "note")
+    assert rows_of(again, *interval) == rows_of(first, *interval)
+
+
 def test_a_strict_run_keeps_the_evidence_but_lands_no_list(spark, zone):
     with pytest.raises(RejectedPageError, match="page 3: empty_page"):
         ingest_universe(zone, small_index(spark), PULL, strict=True)
