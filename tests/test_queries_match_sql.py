@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -26,10 +29,24 @@ def _twins() -> list:
     ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple, Future]]:
+    """The selected queries, running a few at a time: one alone leaves most cores idle."""
+
+    def run(query, folder: str):
+        return query(spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with only_scalable_plans(), ThreadPoolExecutor(4) as pool:
+        yield {
+            (query, data): pool.submit(run, query, request.getfixturevalue(data))
+            for query, data in map(itemgetter("query", "data"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize(("query", "sql"), _twins())
-def test_query_matches_its_sql_with_plans_that_scale(spark, request, query, sql, data):
-    folder = request.getfixturevalue(data)
-    with only_scalable_plans():
-        result = query(spark, folder).toArrow()
-    assert_same_table(result, run_sql(sql, folder))
+def test_query_matches_its_sql_with_plans_that_scale(results, request, query, sql, data):
+    expected = run_sql(sql, request.getfixturevalue(data))
+    assert_same_table(results[query, data].result(), expected)
