@@ -115,7 +115,7 @@ def rename_chains(changes: DataFrame, raw_prices: DataFrame) -> DataFrame:
     Every hop is strictly later than the one before, so a chain ends even if it returns to its
     start. Paths double in length on each pass: n hops take about log2(n) joins.
     """
-    paths = materialize(_single_hops(renames(changes)))
+    paths = materialize(_single_hops(materialize(renames(changes))))
     while not paths.where(F.col("end.next_date").isNotNull()).isEmpty():
         paths = materialize(_double_paths(paths))
     held = raw_prices.select(F.col("ticker").alias("held")).distinct()

@@ -23,7 +23,7 @@ from quotemill.session import materialize, ship_with_tasks, task_count
 ship_with_tasks(__name__)
 
 SHUFFLES = 99
-BLOCK_ROWS = 20_000
+MIN_BLOCK_ROWS = 20_000
 
 
 def placebo_test(
@@ -31,7 +31,7 @@ def placebo_test(
     universe_size: int,
     shuffles: int = SHUFFLES,
     seed: int = 0,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Per signal and shuffle, the mean spread by chance beside the real one, and the p-value.
 
@@ -44,6 +44,8 @@ def placebo_test(
             shares = [_block_shares(block, shuffles) for block in batch.itertuples()]
             yield batch[["signal", "date", "observed"]].assign(shares=shares)
 
+    # Every block carries the sizes of all its date's blocks, so they must stay few beside it.
+    block_rows = block_rows or max(MIN_BLOCK_ROWS, 4 * math.isqrt(universe_size))
     blocks = _label_blocks(deciles, max(1, math.ceil(universe_size / block_rows)), seed)
     dealt = blocks.mapInPandas(
         deal, "signal string, date date, observed double, shares array<double>"

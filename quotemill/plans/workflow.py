@@ -13,7 +13,6 @@ from quotemill.operators.adjustments import adjustment_factors
 from quotemill.operators.calendar import align_calendar
 from quotemill.operators.coverage import date_range
 from quotemill.operators.membership import change_events, membership_intervals
-from quotemill.operators.versions import latest_pull
 from quotemill.plans.bronze import BronzeTable
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices, build_actions, check_quality
@@ -140,7 +139,7 @@ class Workflow:
         self._silver("factors").replace(factors)
 
     def _build_membership(self) -> None:
-        constituents, changes = (latest_pull(self.source.read(d)) for d in (CONSTITUENTS, CHANGES))
+        constituents, changes = map(self.source.read_latest, (CONSTITUENTS, CHANGES))
         intervals = membership_intervals(constituents, change_events(changes))
         self._silver("membership").replace(intervals.hint("rebalance"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.operators.versions import latest_pull
 from quotemill.sources import landing
 from quotemill.sources.landing import Dataset
 
@@ -47,6 +48,10 @@ class ExportFolder:
         """The export of a landed dataset."""
         return self.table(EXPORTED_DATASETS[dataset])
 
+    def read_latest(self, dataset: Dataset) -> DataFrame:
+        """The newest pull in the export of a landed dataset."""
+        return latest_pull(self.read(dataset))
+
     def stream(self, dataset: Dataset) -> DataFrame:
         """The export of a landed dataset as a stream of files."""
         # A file stream accepts a single file only if the path is a glob pattern.

@@ -118,6 +118,9 @@ class RawSource(Protocol):
     def read(self, dataset: Dataset) -> DataFrame:
         """All rows of a dataset."""
 
+    def read_latest(self, dataset: Dataset) -> DataFrame:
+        """The rows of the dataset's newest pull, from any provider."""
+
     def stream(self, dataset: Dataset) -> DataFrame:
         """The dataset's files as a stream."""
 
@@ -169,6 +172,14 @@ class LandingZone:
         chosen = F.concat_ws("/", *PULL_KEY).isin(["/".join(pull) for pull in pulls])
         return self.read(dataset, traced=True).where(chosen)
 
+    def read_latest(self, dataset: Dataset) -> DataFrame:
+        """The newest pull that has rows, from any provider, found by folder names."""
+        for pull_id in sorted({pull_id for _, pull_id in self.pulls(dataset)}, reverse=True):
+            rows = self.read(dataset).where(F.col("pull_id") == pull_id)
+            if not rows.isEmpty():
+                return rows
+        return schemas.empty(self.spark, dataset.schema)
+
     def stream(self, dataset: Dataset) -> DataFrame:
         """A dataset as a stream that delivers each landed file once."""
         Folder(self.spark, self.path(dataset)).create()

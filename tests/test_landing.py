@@ -67,7 +67,7 @@ def test_a_landed_pull_is_never_written_again(spark, zone):
 
 def test_an_absent_dataset_is_empty_but_has_its_columns(zone):
     assert zone.read(PRICES).schema == schemas.PRICES
-    assert rows_of(latest_pull(zone.read(PRICES))) == []
+    assert rows_of(latest_pull(zone.read(PRICES))) == rows_of(zone.read_latest(PRICES)) == []
     assert latest_price_dates(zone.read(PRICES)).columns == ["ticker", "last_date"]
     assert (zone.pulls(PRICES), rows_of(zone.listing())) == ([], [])
 
@@ -99,3 +99,10 @@ def test_newest_pull_and_newest_dates_and_sql_views(spark, zone):
     zone.register_views()
     counts = "SELECT count(*) AS n, (SELECT count(*) FROM reference_changes) AS m FROM prices"
     assert rows_of(spark.sql(counts)) == [(4, 0)]
+
+
+def test_the_newest_pull_spans_providers_and_passes_over_an_empty_one(spark, zone):
+    shared = [bar("AAA", "2024-01-03", "2024", provider=name) for name in ("one", "two")]
+    zone.land(PRICES, bars(spark, bar("AAA", "2024-01-02", "2023"), *shared))
+    zone.land_pull(PRICES, bars(spark), PULL)
+    assert_same_table(zone.read_latest(PRICES), bars(spark, *shared))
