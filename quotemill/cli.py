@@ -37,7 +37,13 @@ from quotemill.sources.index_pages import read_page_files
 from quotemill.sources.landing import INGEST_LOG, PRICES, LandingZone, Pull
 from quotemill.sources.providers import Providers
 from quotemill.sources.tables import Warehouse
+from quotemill.streaming import jobs
 
+STREAMS = {
+    "corrections": jobs.apply_corrections,
+    "marks": jobs.track_high_water_marks,
+    "health": jobs.watch_ingest_health,
+}
 OPTIONS = {
     "--zone": {"required": True, "help": "root of the landing zone"},
     "--warehouse": {"required": True, "help": "root of the derived tables"},
@@ -60,6 +66,10 @@ OPTIONS = {
     "--strict": {"action": "store_true", "help": "stop at an unreadable page"},
     "--dry-run": {"action": "store_true", "help": "report, but write nothing"},
     "--unlock": {"action": "store_true", "help": "use up this signal's one look at the holdout"},
+    "--every": {"help": "keep watching at this interval, such as '1 minute'"},
+    "--data": {"required": True, "help": "folder of exported tables"},
+    "stream": {"choices": STREAMS},
+    "name": {"help": "module and query, such as universe.survivorship_gap"},
     "statement": {"help": "SQL over views named after the datasets"},
 }
 _SOURCE = "--quotes --providers --provider"
@@ -78,7 +88,9 @@ COMMANDS = {
     "mirror": "--zone --target --dry-run",
     "upload_plan": "--zone --target",
     "compact": "--zone --target",
+    "follow": "stream --zone --warehouse --every",
     "sql": "--zone statement",
+    "query": "name --data",
 }
 
 
@@ -168,6 +180,18 @@ class Commands:
         report = maintenance.compact_pulls(self._zone, PRICES, self.options.target)
         return report.agg(*_sums("rows_before", "rows_after"))
 
+    def follow(self) -> DataFrame:
+        """Bring a table up to date with the landing zone through its stream."""
+        stream = STREAMS[self.options.stream](self._zone, self._warehouse, self.options.every)
+        stream.awaitTermination()
+        batches = sum(progress.numInputRows > 0 for progress in stream.recentProgress)
+        return self.spark.range(1).select(F.lit(batches).alias("new_batches"))
+
+    def query(self) -> DataFrame:
+        """Run a ready-made query on exported tables."""
+        query = pkgutil.resolve_name(f"quotemill.queries.{self.options.name}")
+        return query(self.spark, self.options.data)
+
     def sql(self) -> DataFrame:
         """Explore the landing zone with SQL."""
         self._zone.register_views()

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import normalize_ticker
+from quotemill.operators.skew import join_many_date_ranges
+from quotemill.operators.versions import current_prices
+from quotemill.schemas import BAR_VALUES
 from quotemill.session import materialize
 
 # What the reason of a change row says when the row records a rename.
@@ -127,3 +130,20 @@ def rename_chains(changes: DataFrame, raw_prices: DataFrame) -> DataFrame:
         .withColumn("final_has_prices", F.col("held").isNotNull())
         .drop("held")
     )
+
+
+def inherited_bars(chains: DataFrame, raw_prices: DataFrame) -> DataFrame:
+    """Bars for renamed tickers that have none: those of ``final_ticker`` before the last rename.
+
+    Sources file a company's whole history under its present symbol. Handing it back to the old
+    one narrows the survivorship gap.
+    """
+    unpriced = chains.join(raw_prices.select("ticker").distinct(), "ticker", "left_anti")
+    ranges = materialize(
+        unpriced.selectExpr(
+            "ticker", "final_ticker", "date(NULL) AS fetch_start", "last_renamed AS fetch_end"
+        )
+    )
+    successors = current_prices(raw_prices).withColumnRenamed("ticker", "final_ticker")
+    found = join_many_date_ranges(ranges, successors, "final_ticker")
+    return found.select("ticker", "final_ticker", "date", *BAR_VALUES)

@@ -290,3 +290,19 @@ walk AS (
 SELECT *, final_ticker IN (SELECT ticker FROM raw_prices) AS final_has_prices
 FROM walk QUALIFY hops = max(hops) OVER (PARTITION BY ticker)
 """
+
+
+def renamed_member_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars for the membership days of tickers without prices, found under their later spelling."""
+    inputs = Inputs(spark, data_dir)
+    chains = list_history.rename_chains(inputs.changes, inputs.raw_prices)
+    inherited = list_history.inherited_bars(chains, inputs.raw_prices)
+    return universe.while_member(inherited, inputs.membership)
+
+
+RENAMED_MEMBER_BARS_SQL = while_member_sql(f"""
+SELECT c.ticker, final_ticker, date, open, high, low, close, adj_close, volume
+FROM ({TICKER_RENAME_CHAINS_SQL}) c
+JOIN ({SILVER_PRICES_SQL}) p ON p.ticker = final_ticker AND date < last_renamed
+WHERE c.ticker NOT IN (SELECT ticker FROM raw_prices)
+""")

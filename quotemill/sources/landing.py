@@ -180,10 +180,12 @@ class LandingZone:
                 return rows
         return schemas.empty(self.spark, dataset.schema)
 
-    def stream(self, dataset: Dataset) -> DataFrame:
+    def stream(self, dataset: Dataset, *, traced: bool = False) -> DataFrame:
         """A dataset as a stream that delivers each landed file once."""
         Folder(self.spark, self.path(dataset)).create()
-        reader = self.spark.readStream.schema(dataset.schema)
+        # A file stream needs the columns from the path to come last.
+        schema = schemas.combine(dataset.trace, dataset.schema) if traced else dataset.schema
+        reader = self.spark.readStream.schema(schema)
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.path(dataset))
 
     def register_views(self, *datasets: Dataset) -> None:

@@ -31,7 +31,7 @@ _HEALTH = fields(
 
 
 def forward_new_pulls(
-    source: RawSource,
+    source: LandingZone,
     target: LandingZone,
     dataset: Dataset,
     progress: str,
@@ -41,7 +41,8 @@ def forward_new_pulls(
 
     The stream must be the only writer of that dataset in the target.
     """
-    return append_to_files(source.stream(dataset), target.path(dataset), progress, every, PULL_KEY)
+    arrivals = source.stream(dataset, traced=True)
+    return append_to_files(arrivals, target.path(dataset), progress, every, PULL_KEY)
 
 
 def apply_corrections(

@@ -37,6 +37,9 @@ def test_from_pages_and_quotes_to_the_holdout(spark, tmp_path, sample_data):
     assert run(f"holdout {built} --signal reversal").first().outcome == "not_flagged"
     assert run(f"holdout {built} --signal reversal --unlock").first().outcome == "evaluated"
 
+    assert [run(f"follow health {zone} {warehouse}").first()[0] for _ in range(2)] == [1, 0]
+    assert run(f"query universe.survivorship_gap --data {sample_data}").count() == 3
+
     before, after = run(f"compact {zone} --target {tmp_path}/compact").first()
     assert before > after > landed
     assert run(f"upload-plan {zone} --target {tmp_path}/mirror").first().skipped == 0

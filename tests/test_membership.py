@@ -8,7 +8,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.operators import membership, universe
-from quotemill.operators.list_history import rename_chains
+from quotemill.operators.list_history import inherited_bars, rename_chains
 from tests.brute_force import replay
 from tests.support import bar, bars, rows_of, same_rows, table, values_of
 
@@ -112,3 +112,11 @@ def test_a_long_chain_of_renames_may_circle_and_a_same_day_hop_is_not_taken(spar
         ("X", "Y", 1, "2000-01-01", False),
         ("Y", "Z", 1, "2000-01-01", False),
     ]
+
+
+def test_only_a_ticker_without_prices_inherits_and_only_from_before_its_rename(spark):
+    log = changes(spark, *(("2024-01-03", "NEW", old, "ticker change") for old in ("BARE", "OWN")))
+    held = [bar("NEW", "2024-01-02"), bar("NEW", "2024-01-02", "p2", 11.0)]
+    raw = bars(spark, *held, bar("NEW", "2024-01-03"), bar("OWN", "2020-01-02"))
+    found = inherited_bars(rename_chains(log, raw), raw)
+    assert rows_of(found, "ticker", "date", "close") == [("BARE", "2024-01-02", 11.0)]

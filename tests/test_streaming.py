@@ -35,9 +35,10 @@ def dying_after_the_table_is_written(monkeypatch) -> Iterator[None]:
 def test_each_file_is_forwarded_once_across_restarts(spark, zone, tmp_path):
     target = LandingZone(spark, tmp_path / "downstream")
     for delivery in ([], NEWER, LATE, []):
-        zone.land(PRICES, bars(spark, *delivery))
+        zone.land(PRICES, bars(spark, *delivery).selectExpr("*", "7 AS request_id"))
         jobs.forward_new_pulls(zone, target, PRICES, str(tmp_path / "progress")).awaitTermination()
     assert_same_table(target.read(PRICES), bars(spark, *NEWER, *LATE))
+    assert_same_table(target.read(PRICES, traced=True), zone.read(PRICES, traced=True))
     assert target.pulls(PRICES) == zone.pulls(PRICES)
 
 
