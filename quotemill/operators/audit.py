@@ -108,13 +108,19 @@ def tickers_with_lost_bars(raw_prices: DataFrame, log: DataFrame) -> DataFrame:
     A loss no longer counts once a later, intact pull has reached back at least as far.
     """
     is_short = F.col("landed_rows") < F.col("logged_rows")
-    later_pulls = Window.partitionBy("ticker").orderBy(F.desc("pull_id"), is_short.desc())
-    covered_from = F.min(F.when(~is_short, F.col("first_date"))).over(later_pulls)
+    reaching_back = Window.partitionBy("ticker").orderBy("first_date")
+    mended = F.max("intact_pull").over(reaching_back) > F.col("short_pull")
+    is_intact = ~is_short & F.col("first_date").isNotNull()
     return (
         _landed_and_logged(raw_prices, log)
         .where(F.col("ticker").isNotNull())
-        .withColumn("mended", F.coalesce(covered_from <= F.col("first_date"), F.lit(False)))
-        .where(is_short & ~F.col("mended"))
+        .groupBy("ticker", "first_date")
+        .agg(
+            F.max(F.when(is_short, F.col("pull_id"))).alias("short_pull"),
+            F.max(F.when(is_intact, F.col("pull_id"))).alias("intact_pull"),
+        )
+        .withColumn("mended", mended)
+        .where("short_pull IS NOT NULL AND mended IS NOT TRUE")
         .select("ticker")
         .distinct()
     )

@@ -1,4 +1,4 @@
-"""Exact ranks within groups of any size.
+"""Exact ranks and neighbours within groups of any size.
 
 A window sorts a whole group in one task. That is the quickest way for a group known to be small,
 but a day's cross-section grows with the universe. Any other group is cut into ordered slices that
@@ -33,13 +33,25 @@ def with_rank(
     on the rows of a group, if the caller has established one.
     """
     order = [F.asc_nulls_last(value), *map(F.asc, ties)]
-    fits_a_task = largest_group is not None and largest_group <= WINDOW_ROWS
-    ranked = (_in_window if fits_a_task else _in_slices)(rows, by, value, order)
+    ranked = (_in_window if _fits_a_task(largest_group) else _in_slices)(rows, by, value, order)
     parts = [F.col(f"_{name}").cast("long").alias(name) for name in ("position", "below", "size")]
     rank = F.when(F.col(value).isNotNull(), F.struct(*parts))
     return ranked.select(*(name for name in rows.columns if name != "rank"), rank.alias("rank"))
 
 
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], largest_group: int | None = None
+) -> DataFrame:
+    """Add the struct ``previous``: the row before in the group, by non-null ``order`` columns."""
+    row = F.struct(*(name for name in rows.columns if name not in by))
+    if _fits_a_task(largest_group):
+        return rows.withColumn("previous", F.lag(row).over(Window.partitionBy(*by).orderBy(*order)))
+    ranked, position = with_rank(rows, by, order[0], ties=order[1:]), F.col("rank.position")
+    own, following = (F.struct(*by, (position + step).alias("position")) for step in (0, 1))
+    offered = ranked.select(following.alias("_place"), row.alias("previous"))
+    return ranked.withColumn("_place", own).join(offered, "_place", "left").drop("_place", "rank")
+
+
 def quantile_group(groups: int) -> Column:
     """The group, from 1, that ``rank`` falls into. Sizes differ by one at most, larger first."""
     small, larger_groups = f"(rank.size div {groups})", f"(rank.size % {groups})"
@@ -55,6 +67,10 @@ def percent_rank() -> Column:
     return F.expr("rank.below / greatest(rank.size - 1, 1)")
 
 
+def _fits_a_task(largest_group: int | None) -> bool:
+    return largest_group is not None and largest_group <= WINDOW_ROWS
+
+
 def _in_window(rows: DataFrame, by: Sequence[str], value: str, order: list[Column]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.expressions import any_of
 from quotemill.functions.numbers import finite_or_null, nan_to_null
+from quotemill.operators.ranking import with_previous
 from quotemill.schemas import ACTION_KEY, BAR_KEY, BAR_VALUES, LINEAGE, PRICE_FIELDS
 
 ACTION_TYPES = ("dividend", "split")
@@ -108,15 +109,17 @@ def prices_as_of(raw_prices: DataFrame, last_pull_id: str) -> DataFrame:
 def bar_revisions(raw_prices: DataFrame) -> DataFrame:
     """Each fetch in which a provider changed a bar's close or volume, with the values before.
 
-    Copies are merged first, which leaves the window one row per fetch of a single bar.
+    Once copies are merged, a bar has at most as many versions as there have been fetches. That
+    count decides whether one task may order them.
     """
     bar, fetch = ["provider", *BAR_KEY], ["pull_id", "pulled_at"]
-    history = Window.partitionBy(*bar).orderBy(*fetch)
-    before = {f"old_{name}": F.lag(name).over(history) for name in ("pull_id", "close", "volume")}
+    versions = raw_prices.select(*bar, *fetch, nan_to_null(F.col("close")).alias("close"), "volume")
+    fetches = raw_prices.select(fetch).distinct().count()
+    before = {f"old_{name}": F.col("previous")[name] for name in ("pull_id", "close", "volume")}
     same = F.equal_null("close", "old_close") & F.equal_null("volume", "old_volume")
     return (
-        raw_prices.select(*bar, *fetch, nan_to_null(F.col("close")).alias("close"), "volume")
-        .distinct()
+        with_previous(versions.distinct(), bar, fetch, fetches)
         .withColumns(before)
         .where(F.col("old_pull_id").isNotNull() & ~same)
+        .drop("previous")
     )

@@ -63,16 +63,13 @@ def mirror(
         .fillna(0)
         .withColumn("action", F.when(before == whole, "skipped").otherwise("copied"))
     )
-    # One row per folder to copy, which is less than Spark keeps to list the dataset's files.
-    pending = [] if dry_run else plan.where(before != whole).collect()
-    if not pending:
+    pending = plan.where(before != whole)
+    if dry_run or pending.isEmpty():
         return plan.withColumn("rows_after", before)
 
-    absent = [(pull.provider, pull.pull_id) for pull in pending if pull.rows_before == 0]
-    partial = [(pull.provider, pull.pull_id) for pull in pending if pull.rows_before > 0]
-    rows = source.read_pulls(dataset, absent)
-    if partial:
-        sides = (zone.read_pulls(dataset, partial) for zone in (source, target))
+    rows, begun = source.read_pulls(dataset, pending.where(before == 0)), pending.where(before > 0)
+    if not begun.isEmpty():
+        sides = (zone.read_pulls(dataset, begun) for zone in (source, target))
         rows = rows.unionByName(_missing_rows(*sides))
     target.top_up(dataset, rows)
     return plan.join(_pull_sizes(target, dataset, "rows_after"), PULL_KEY, "left").fillna(0)

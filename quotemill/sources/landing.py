@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import Protocol
@@ -27,6 +26,7 @@ from quotemill.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
+PULLS_IN_A_FILTER = 1_000
 
 
 class PullExistsError(RuntimeError):
@@ -167,10 +167,16 @@ class LandingZone:
         """One pull with its trace columns, without listing any other pull's files."""
         return self._scan(dataset, dataset.traced_schema, self.path(dataset, pull))
 
-    def read_pulls(self, dataset: Dataset, pulls: Iterable[tuple[str, str]]) -> DataFrame:
-        """Some pulls, by provider and id, with their trace columns. No other file is opened."""
-        chosen = F.concat_ws("/", *PULL_KEY).isin(["/".join(pull) for pull in pulls])
-        return self.read(dataset, traced=True).where(chosen)
+    def read_pulls(self, dataset: Dataset, pulls: DataFrame) -> DataFrame:
+        """The pulls that a table names by provider and id, with their trace columns.
+
+        A few become a filter on the path, so that no other file is opened. Many are joined.
+        """
+        rows, name = self.read(dataset, traced=True), F.concat_ws("/", *PULL_KEY)
+        few = pulls.select(name).take(PULLS_IN_A_FILTER + 1)
+        if len(few) > PULLS_IN_A_FILTER:
+            return rows.join(pulls, PULL_KEY, "left_semi")
+        return rows.where(name.isin([chosen for (chosen,) in few]))
 
     def read_latest(self, dataset: Dataset) -> DataFrame:
         """The newest pull that has rows, from any provider, found by folder names."""

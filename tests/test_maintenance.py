@@ -28,7 +28,9 @@ def target(spark, zone, tmp_path) -> LandingZone:
     return other
 
 
-def test_a_mirror_adds_what_is_missing_and_then_has_nothing_to_do(zone, target):
+@pytest.mark.parametrize("limit", [1_000, 0], ids=["few pulls", "many pulls"])
+def test_a_mirror_adds_what_is_missing_and_then_has_nothing_to_do(zone, target, monkeypatch, limit):
+    monkeypatch.setattr("quotemill.sources.landing.PULLS_IN_A_FILTER", limit)
     source_files, old_files = files_under(zone.raw), files_under(target.raw)
     assert rows_of(mirror(zone, target, PRICES).drop("provider")) == [
         ("p1", 1, 1, "skipped", 1),

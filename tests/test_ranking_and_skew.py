@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import skew
 from quotemill.operators.ranking import percent_rank, quantile_group, with_rank
-from quotemill.queries import research
+from quotemill.queries import prices, research
 from tests.support import assert_same_table, rows_of, run_sql, table
 
 
@@ -50,13 +50,22 @@ def test_ranks_equal_those_of_window_functions(spark, many_partitions, largest_g
     )
 
 
-@pytest.mark.parametrize("name", ["signal_deciles", "combined_signal", "conditional_signal"])
-def test_research_gives_the_same_for_a_universe_too_large_for_a_window(
-    spark, many_partitions, monkeypatch, awkward_data, name
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [
+        (research, "signal_deciles"),
+        (research, "combined_signal"),
+        (research, "conditional_signal"),
+        (research, "gold_features"),
+        (prices, "bar_revisions"),
+    ],
+)
+def test_results_are_the_same_for_groups_too_large_for_a_window(
+    spark, many_partitions, monkeypatch, awkward_data, module, name
 ):
     monkeypatch.setattr("quotemill.operators.ranking.WINDOW_ROWS", 0)
-    expected = run_sql(getattr(research, f"{name.upper()}_SQL"), awkward_data)
-    assert_same_table(getattr(research, name)(spark, awkward_data), expected)
+    expected = run_sql(getattr(module, f"{name.upper()}_SQL"), awkward_data)
+    assert_same_table(getattr(module, name)(spark, awkward_data), expected)
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
