@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.paths import target_path
@@ -114,7 +114,7 @@ def compact_pulls(
     winners.write.parquet(target, compression=COMPRESSION)
     copy = zone.spark.read.schema(dataset.schema).parquet(target)
 
-    def size(when: str) -> list:
+    def size(when: str) -> list[Column]:
         pulls = F.count_distinct("pull_id").alias(f"pulls_{when}")
         return [F.count("*").alias(f"rows_{when}"), pulls]
 

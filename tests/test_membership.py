@@ -26,27 +26,27 @@ def intervals(spark, listed: list[str], *rows: tuple):
 
 @pytest.fixture
 def swapped(spark):
-    """BACK is replaced by FRESH, returns for a while and leaves again; CALM is never logged."""
-    log = [("2020-01-10", "FRESH", "BACK"), ("2021-06-01", "BACK"), ("2022-03-15", None, "BACK")]
-    return intervals(spark, ["FRESH", "CALM"], *log)
+    """OLD is replaced by NEW, returns for a while and leaves again; STAY is never logged."""
+    log = [("2020-01-10", "NEW", "OLD"), ("2021-06-01", "OLD"), ("2022-03-15", None, "OLD")]
+    return intervals(spark, ["NEW", "STAY"], *log)
 
 
 def test_intervals_of_a_swap_and_a_return(swapped):
     assert rows_of(swapped) == [
-        ("BACK", 1, None, "2020-01-10", "before_log", "member before the change log begins"),
-        ("BACK", 2, "2021-06-01", "2022-03-15", "closed", None),
-        ("CALM", 1, None, None, "unlogged", None),
-        ("FRESH", 1, "2020-01-10", None, "open", None),
+        ("NEW", 1, "2020-01-10", None, "open", None),
+        ("OLD", 1, None, "2020-01-10", "before_log", "member before the change log begins"),
+        ("OLD", 2, "2021-06-01", "2022-03-15", "closed", None),
+        ("STAY", 1, None, None, "unlogged", None),
     ]
 
 
 def test_a_ticker_is_in_on_the_day_it_is_added_and_out_on_the_day_it_is_removed(spark, swapped):
     expected = {
-        "2019-12-31": ["BACK", "CALM"],
-        "2020-01-10": ["CALM", "FRESH"],
-        "2021-12-01": ["BACK", "CALM", "FRESH"],
-        "2022-03-15": ["CALM", "FRESH"],
-        "2026-01-01": ["CALM", "FRESH"],
+        "2019-12-31": ["OLD", "STAY"],
+        "2020-01-10": ["NEW", "STAY"],
+        "2021-12-01": ["NEW", "OLD", "STAY"],
+        "2022-03-15": ["NEW", "STAY"],
+        "2026-01-01": ["NEW", "STAY"],
     }
     members = universe.members_on(swapped, table(spark, "date date", [(on,) for on in expected]))
     assert rows_of(members, "date", "ticker") == [(on, t) for on in expected for t in expected[on]]
@@ -55,7 +55,7 @@ def test_a_ticker_is_in_on_the_day_it_is_added_and_out_on_the_day_it_is_removed(
 def test_active_since_drops_those_who_had_left_by_then(swapped):
     assert len(rows_of(universe.active_since(swapped, date(2022, 3, 14)))) == 3
     still_active = universe.active_since(swapped, date(2022, 3, 15))
-    assert rows_of(still_active) == [("CALM", True), ("FRESH", True)]
+    assert rows_of(still_active) == [("NEW", True), ("STAY", True)]
 
 
 def test_an_add_that_is_neither_removed_nor_listed_looks_like_a_rename(spark):
