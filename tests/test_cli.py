@@ -7,8 +7,10 @@ import shlex
 import pytest
 
 from quotemill.cli import Commands, main, parse_arguments
+from quotemill.schemas import RUN_REQUESTS
 from quotemill.sources.providers import Providers, TableProvider
-from tests.support import bar, bars, rows_of
+from tests.sample_pages import MEMBER_HEAD, html_table
+from tests.support import bar, bars, rows_of, table
 
 
 def own_providers(spark) -> Providers:
@@ -54,6 +56,24 @@ def test_a_provider_is_plugged_in_by_module_and_name(spark, tmp_path, capsys):
     assert "|prices|ok|1|1|" in printed and "|prices|error|1|0|" in printed
 
 
+def test_downloaded_pages_then_prices_of_their_members(spark, tmp_path, capsys):
+    (tmp_path / "constituents.html").write_text(html_table(MEMBER_HEAD, ["AAA"], ["ZZZ"]))
+    zone = ["--zone", str(tmp_path / "zone")]
+    main(["ingest-universe", *zone, "--page-files", str(tmp_path), "--strict"])
+    assert "|reference/membership|ok|1|2|" in capsys.readouterr().out.replace(" ", "")
+    main(["ingest-prices", *zone, "--providers", f"{__name__}:own_providers"])
+    assert "|prices|ok|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_queue_of_requests_is_served(spark, tmp_path, capsys):
+    request = {"request_id": 1, "requested_at": "2024-01-03", "tickers": "aaa, zzz"}
+    table(spark, RUN_REQUESTS, [request]).write.parquet(str(tmp_path / "queue"))
+    paths = ["--zone", str(tmp_path / "zone"), "--queue", str(tmp_path / "queue")]
+    main(["ingest-requests", *paths, "--providers", f"{__name__}:own_providers"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|ok|1|1|" in printed and "|error|1|0|" in printed
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="--quotes"):
         main(["ingest-prices", "--zone", str(tmp_path), "--tickers", "AAA"])

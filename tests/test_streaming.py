@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from quotemill import schemas
 from quotemill.plans.bronze import BronzeTable
 from quotemill.plans.silver import SilverPrices
+from quotemill.sources.exports import ExportFolder
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import INGEST_LOG, PRICES, LandingZone
 from quotemill.streaming import jobs
@@ -54,6 +55,14 @@ def test_bronze_takes_each_file_once_and_records_where_and_when(spark, zone, war
         assert f"{zone.raw}/prices/provider=feed/pull_id={pull_id}/" in file
 
 
+def test_bronze_loads_an_export_made_of_several_files(spark, warehouse, tmp_path):
+    rows = bars(spark, *NEWER, *LATE)
+    rows.repartition(2).write.parquet(str(tmp_path / "raw_prices.parquet"))
+    bronze = BronzeTable(warehouse, "prices", PRICES)
+    bronze.load(ExportFolder(spark, tmp_path), moment("2024-03-01"))
+    assert_same_table(bronze.read().select(rows.columns), rows)
+
+
 def test_corrections_of_any_age_apply_and_a_replay_does_no_harm(
     spark, zone, warehouse, monkeypatch
 ):
