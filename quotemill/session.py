@@ -68,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` as Parquet, for rows whose readers skip columns or need to know the size."""
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that a small one does not leave the cluster idle.
 
