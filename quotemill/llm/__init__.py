@@ -9,6 +9,7 @@ Each operator takes and returns DataFrames. Documents have ``doc_id`` and ``text
   those that have the name of a column it adds.
 """
 
-from quotemill.session import ship_with_tasks
+from quotemill import session
 
-ship_with_tasks(__name__)
+session.ship_with_tasks(__name__)
+session.ship_with_tasks(session.__name__)

@@ -43,14 +43,15 @@ def extend_partitions(
     source: Column,
     added: str,
     extend: Callable[[Batches], Iterator[tuple[pa.RecordBatch, Sequence]]],
+    carried: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """Add the columns declared in ``added``, replacing any of the same name.
+    """The ``carried`` columns and those declared in ``added``, which replace any of their name.
 
     ``extend`` gets a partition's batches, with ``source`` as their first column. It yields these
     rows, cut and ordered as it likes, each batch paired with the arrays to add to it.
     """
     new = StructType.fromDDL(added)
-    fed = rows.select(source.alias(spare_name(rows, "_source")), "*").drop(*new.names)
+    fed = rows.select(source.alias(spare_name(rows, "_source")), *carried).drop(*new.names)
     # Numbered names carry columns whose own names are repeated or need quoting.
     numbered = fed.toDF(*(f"_{place}" for place in range(len(fed.columns))))
     names = numbered.columns[1:] + new.names
@@ -69,6 +70,7 @@ def annotate(
     added: str,
     compute: Callable[[pa.Array], Sequence],
     slice_size: int = SLICE_BYTES,
+    carried: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``source``, a bounded slice at a time."""
 
@@ -76,7 +78,7 @@ def annotate(
         for batch in bounded(batches, slice_size):
             yield batch, compute(batch.column(0))
 
-    return extend_partitions(rows, source, added, extend)
+    return extend_partitions(rows, source, added, extend, carried)
 
 
 def bounded(batches: Batches, slice_size: int = SLICE_BYTES) -> Batches:
