@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import decontamination, exact_dedup, page_archive, sharding
+from quotemill.llm import decontamination, exact_dedup, near_dedup, page_archive, sharding, wrappers
+from quotemill.llm.bpe import Tokenizer
 from quotemill.llm.frames import text_or_empty
+from quotemill.llm.katz import KatzModel
+from quotemill.llm.quality import QualityModel
+from quotemill.llm.toxicity import TOXIC_FROM, ToxicityModel
 from quotemill.session import work_folder
 
 SHARDS = 24
+GOOD_FROM = 0.3
 ARCHIVED_AT = datetime(2023, 3, 31, tzinfo=UTC)
 
 
@@ -25,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of several folds, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
@@ -42,6 +52,76 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and whether it is the one that stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_classes(docs).drop("digest")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = KatzModel.fit(docs.where(~held_out), work_folder(spark, "language-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the ``toxic`` labels, with a quarter of them held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4))
+    labels = labels.select("doc_id", F.col("toxic").alias("label"))
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the examples that voted."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, data_dir).score(docs).select("doc_id", "toxicity.*")
+    return scored.select(*_verdict(in_fold(2, 4), TOXIC_FROM), "evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the good labels and no bad one."""
+    held_out = in_fold(0, 5)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = QualityModel.fit(docs, trusted).score(docs, output="score")
+    return scored.select(*_verdict(held_out, GOOD_FROM))
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = wrappers.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_digests() -> list[Column]:
+    """The columns that sum up ``Tokenizer.round_trip``."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return Tokenizer.load().round_trip(docs).select("doc_id", *token_digests())
+
+
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
