@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.llm.arrays import even_slices
+from quotemill.operators.skew import broadcast_if_small
+from quotemill.session import materialize
 
 SLICE_BYTES = 4 << 20
+SUMMARY_ROWS = 100_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,6 +41,15 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow rows, one per ``key``, to a table in which one key may be very frequent.
+
+    The summary is stored first, because adaptive execution cannot split a frequent key of a join
+    that follows an aggregation directly. If it turns out small, it is broadcast instead.
+    """
+    return rows.join(broadcast_if_small(materialize(summary), SUMMARY_ROWS), key, how)
+
+
 def extend_partitions(
     rows: DataFrame,
     source: Column,
@@ -91,6 +103,18 @@ def bounded(batches: Batches, slice_size: int = SLICE_BYTES) -> Batches:
             yield batch[part]
 
 
+def gathered(batches: Batches, rows: int) -> Batches:
+    """Join small batches into ones of about ``rows`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a bounded value along with the code of its classes, which executors may lack."""
     return spark.sparkContext.broadcast(_WithCode(value))
