@@ -41,6 +41,8 @@ FURNITURE_WORDS = set(
 )
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 NUMBERED_NAME = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
+# A number far beyond Unicode, which Python may refuse even to read.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Text(NamedTuple):
@@ -78,7 +80,7 @@ class Element:
 def parse_page(html: str) -> Element:
     """The tree of a page, however ill-formed, without its furniture."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_text()
     _remove_furniture(builder.root, _size(builder.root))
