@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, file_stream
 from quotemill.sources.landing import Dataset, RawSource
 from quotemill.sources.tables import Warehouse
 from quotemill.streaming.sinks import append_to_files
@@ -45,4 +45,4 @@ class BronzeTable:
 
     def stream(self) -> DataFrame:
         """The finished loads as a stream, for a layer that wants only what is new to it."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return file_stream(self.spark, self.schema).parquet(self.path)

@@ -137,3 +137,15 @@ RUN_REQUESTS = fields(
 REQUEST_REJECTS = combine(fields(request_id=LONG, problem=STRING), LINEAGE)
 FILE_LISTING = fields(file_path=STRING, size_bytes=LONG, modified_at=TIMESTAMP)
 CALENDAR = fields(date=DATE, is_open=BOOLEAN, closed_for=STRING)
+MARKETS = fields(
+    market=STRING,
+    asset_class=STRING,
+    symbol_suffix=STRING,
+    year_sessions=LONG,
+    month_sessions=LONG,
+    open_dates=ArrayType(DATE),
+)
+MARKET_CONSTITUENTS = combine(
+    fields(market=STRING, ticker=STRING, security=STRING), _SNAPSHOT, LINEAGE
+)
+MARKET_CHANGES = combine(fields(market=STRING), CHANGES)

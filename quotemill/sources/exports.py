@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import schemas
 from quotemill.operators.versions import latest_pull
 from quotemill.sources import landing
+from quotemill.sources.files import file_stream
 from quotemill.sources.landing import Dataset
 
 TABLES = {
@@ -22,6 +23,10 @@ TABLES = {
     "local_files": schemas.FILE_LISTING,
     "volume_files": schemas.FILE_LISTING,
     "trading_calendar": schemas.CALENDAR,
+    "markets": schemas.MARKETS,
+    "market_constituents": schemas.MARKET_CONSTITUENTS,
+    "market_changes": schemas.MARKET_CHANGES,
+    "market_quotes": schemas.QUOTES,
 }
 
 EXPORTED_DATASETS = {
@@ -56,4 +61,4 @@ class ExportFolder:
         """The export of a landed dataset as a stream of files."""
         # A file stream accepts a single file only if the path is a glob pattern.
         pattern = f"{self.folder}/{{{EXPORTED_DATASETS[dataset]}.parquet}}"
-        return self.spark.readStream.schema(dataset.schema).parquet(pattern)
+        return file_stream(self.spark, dataset.schema).parquet(pattern)

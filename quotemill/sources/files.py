@@ -1,13 +1,18 @@
-"""Folder listings and marker files, on whichever file system a path names."""
+"""Folder listings, marker files and file streams, on whichever file system a path names."""
 
 from __future__ import annotations
 
-import re
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "365000d"
 
-from quotemill import schemas
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every file, however long before its arrival it was last modified."""
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
 
 
 class Folder:
@@ -30,24 +35,15 @@ class Folder:
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The paths that match a glob pattern, sorted, as their segments below this folder."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._system.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        if not matches:
+            return []
+        # One string crosses from the JVM, rather than several calls for each match.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        found = joined[1:-1].split(f",{self._system.getUri().getScheme()}:/")
+        return sorted(tuple(path.split("/")[-depth:]) for path in found)
 
     def mark(self, name: str) -> bool:
         """Create an empty marker file. False means that it was already there."""
         return self._system.createNewFile(self._hadoop_path(f"{self.path}/{name}"))
-
-    def listing(self) -> DataFrame:
-        """Relative path, size and time of the data files at any depth; no content is read.
-
-        Data files are those that Spark would read: not empty, and not hidden by ``.`` or ``_``.
-        """
-        if not self.exists():
-            return schemas.empty(self.spark, schemas.FILE_LISTING)
-        root = self._system.makeQualified(self._hadoop_path(self.path)).toString()
-        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        return found.select(
-            F.regexp_replace("path", rf"\A{re.escape(root)}/", "").alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )

@@ -14,19 +14,21 @@ from datetime import UTC, date, datetime
 from typing import Protocol
 from urllib.parse import quote, unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.schemas import PULL_KEY
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, file_stream
+from quotemill.sources.transfers import list_files
 
 logger = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
 PULLS_IN_A_FILTER = 1_000
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 class PullExistsError(RuntimeError):
@@ -152,8 +154,8 @@ class LandingZone:
         return [Dataset("/".join(segments), schemas.ARCHIVED_PAGES) for segments in found]
 
     def listing(self) -> DataFrame:
-        """All landed files, with paths relative to ``raw/``."""
-        return Folder(self.spark, self.raw).listing()
+        """All files, empty and hidden ones too, with paths relative to ``raw/``."""
+        return list_files(self.spark, self.raw)
 
     def read(self, dataset: Dataset, *, traced: bool = False) -> DataFrame:
         """All pulls of a dataset; one that never landed is empty.
@@ -179,11 +181,13 @@ class LandingZone:
         return rows.where(name.isin([chosen for (chosen,) in few]))
 
     def read_latest(self, dataset: Dataset) -> DataFrame:
-        """The newest pull that has rows, from any provider, found by folder names."""
-        for pull_id in sorted({pull_id for _, pull_id in self.pulls(dataset)}, reverse=True):
-            rows = self.read(dataset).where(F.col("pull_id") == pull_id)
+        """The newest pull that has rows, from any provider. No older one's files are listed."""
+        found = Folder(self.spark, self.path(dataset)).find("provider=*/pull_id=*")
+        reader = self.spark.read.schema(dataset.schema).option("basePath", self.path(dataset))
+        for folder in sorted({folder for _, folder in found}, key=_folder_value, reverse=True):
+            rows = reader.parquet(f"{self.path(dataset)}/provider=*/{folder}")
             if not rows.isEmpty():
-                return rows
+                return rows.select(dataset.schema.names)
         return schemas.empty(self.spark, dataset.schema)
 
     def stream(self, dataset: Dataset, *, traced: bool = False) -> DataFrame:
@@ -191,7 +195,7 @@ class LandingZone:
         Folder(self.spark, self.path(dataset)).create()
         # A file stream needs the columns from the path to come last.
         schema = schemas.combine(dataset.trace, dataset.schema) if traced else dataset.schema
-        reader = self.spark.readStream.schema(schema)
+        reader = file_stream(self.spark, schema)
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.path(dataset))
 
     def register_views(self, *datasets: Dataset) -> None:
@@ -199,10 +203,14 @@ class LandingZone:
         for dataset in datasets or DATASETS:
             self.read(dataset).createOrReplaceTempView(dataset.view_name)
 
+    def holds(self, dataset: Dataset, pull: Pull) -> bool:
+        """Whether the dataset has a folder for ``pull``."""
+        return Folder(self.spark, self.path(dataset, pull)).exists()
+
     def require_new(self, pull: Pull, *datasets: Dataset) -> None:
         """Raise if any of the datasets already holds ``pull``."""
         for dataset in datasets:
-            if Folder(self.spark, self.path(dataset, pull)).exists():
+            if self.holds(dataset, pull):
                 raise _already_landed(dataset, pull.provider, pull.id)
 
     def land_pull(self, dataset: Dataset, rows: DataFrame, pull: Pull) -> DataFrame:
@@ -215,11 +223,11 @@ class LandingZone:
 
     def land(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write rows that name their own provider and pull. All of those pulls must be new."""
-        if landed := self.pulls(dataset):
-            known = self.spark.createDataFrame(pa.table(list(zip(*landed)), names=PULL_KEY))
-            clash = rows.select(PULL_KEY).distinct().join(known, PULL_KEY, "left_semi").first()
-            if clash:
-                raise _already_landed(dataset, *clash)
+        if Folder(self.spark, self.path(dataset)).exists():
+            for pull in rows.select(PULL_KEY).distinct().toLocalIterator():
+                folders = map(_folder_name, PULL_KEY, pull)
+                if Folder(self.spark, "/".join([self.path(dataset), *folders])).exists():
+                    raise _already_landed(dataset, *pull)
         self.top_up(dataset, rows)
 
     def top_up(self, dataset: Dataset, rows: DataFrame) -> None:
@@ -246,6 +254,10 @@ def _stored_columns(dataset: Dataset, rows: DataFrame) -> DataFrame:
     return schemas.conform(rows, schemas.combine(dataset.schema, trace))
 
 
+def _folder_name(column: str, value: str) -> str:
+    return f"{column}=" + re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", value)
+
+
 def _folder_value(name: str) -> str:
     return unquote(name.partition("=")[2])
 

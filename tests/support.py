@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -18,13 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
-from quotemill.sources.exports import TABLES
 
 NAN, INF = float("nan"), float("inf")
 
 
 def data_folder(name: str) -> str:
     """One of the folders of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -84,10 +86,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of exported tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -146,6 +147,15 @@ def files_under(folder: str) -> dict[str, tuple[int, int]]:
     return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in found}
 
 
+@contextmanager
+def dated_back(folder: Path, days: int) -> Iterator[None]:
+    """Make the Parquet files that the block adds look as if they had been written long ago."""
+    before = set(Path(folder).rglob("*.parquet"))
+    yield
+    for file in set(Path(folder).rglob("*.parquet")) - before:
+        os.utime(file, (file.stat().st_mtime - days * 86_400,) * 2)
+
+
 def failing_when_read(rows: DataFrame, column: str) -> DataFrame:
     """The same table, except that computing ``column`` fails the job."""
     broken = F.when(F.col(column).isNotNull(), F.raise_error("broken on purpose"))

@@ -12,8 +12,19 @@ from quotemill.plans.silver import SilverPrices
 from quotemill.sources.exports import ExportFolder
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import INGEST_LOG, PRICES, LandingZone
+from quotemill.sources.tables import Warehouse
 from quotemill.streaming import jobs
-from tests.support import NAN, assert_same_table, bar, bars, moment, rows_of, table
+from tests.support import (
+    NAN,
+    assert_same_table,
+    bar,
+    bars,
+    dated_back,
+    moment,
+    rows_of,
+    table,
+    values_of,
+)
 
 NEWER = [bar("A", "2024-01-05", "p2", 12.0), bar("B", "2024-01-05", "p2", NAN)] * 2
 LATE = [bar("A", "2024-01-05", "p1", 11.0), bar("A", "2004-01-05", "p1", 1.0)]
@@ -55,12 +66,40 @@ def test_bronze_takes_each_file_once_and_records_where_and_when(spark, zone, war
         assert f"{zone.raw}/prices/provider=feed/pull_id={pull_id}/" in file
 
 
-def test_bronze_loads_an_export_made_of_several_files(spark, warehouse, tmp_path):
-    rows = bars(spark, *NEWER, *LATE)
-    rows.repartition(2).write.parquet(str(tmp_path / "raw_prices.parquet"))
+def test_a_pull_with_month_old_files_reaches_every_table_once(spark, zone, warehouse, tmp_path):
+    target = LandingZone(spark, tmp_path / "downstream")
+    bronze = BronzeTable(warehouse, "prices", PRICES)
+    layered = SilverPrices(Warehouse(spark, tmp_path / "layers"))
+    entry = {"dataset": "prices", "status": "ok", "rows": 1, "provider": "feed"}
+    for pull_id, age in (("p2", 0), ("p1", 30)):
+        with dated_back(tmp_path, age):
+            zone.land(PRICES, bars(spark, bar(pull_id, "2024-01-05", pull_id)))
+            logged = entry | {"pull_id": pull_id, "pulled_at": "2024-01-05"}
+            zone.land(INGEST_LOG, table(spark, schemas.INGEST_LOG, [logged]))
+        with dated_back(tmp_path, age):
+            bronze.load(zone, moment("2024-03-01"))
+        streams = [
+            jobs.forward_new_pulls(zone, target, PRICES, str(tmp_path / "progress")),
+            layered.follow(bronze.stream(), warehouse.progress_path("layered")),
+            jobs.apply_corrections(zone, warehouse),
+            jobs.track_high_water_marks(zone, warehouse),
+            jobs.watch_ingest_health(zone, warehouse),
+        ]
+        for stream in streams:
+            stream.awaitTermination()
+    tables = bronze, layered, SilverPrices(warehouse), jobs.high_water_marks(warehouse)
+    for rows in (target.read(PRICES), *(stored.read() for stored in tables)):
+        assert values_of(rows, "ticker") == ["p1", "p2"]
+    assert values_of(jobs.ingest_health(warehouse).read(), "outcomes") == [2]
+
+
+def test_bronze_loads_an_export_that_gains_an_old_file(spark, warehouse, tmp_path):
     bronze = BronzeTable(warehouse, "prices", PRICES)
-    bronze.load(ExportFolder(spark, tmp_path), moment("2024-03-01"))
-    assert_same_table(bronze.read().select(rows.columns), rows)
+    for delivery, age in ((NEWER, 0), (LATE, 30)):
+        with dated_back(tmp_path, age):
+            bars(spark, *delivery).write.parquet(str(tmp_path / "raw_prices.parquet"), "append")
+        bronze.load(ExportFolder(spark, tmp_path), moment("2024-03-01"))
+    assert_same_table(bronze.read().select(schemas.PRICES.names), bars(spark, *NEWER, *LATE))
 
 
 def test_corrections_of_any_age_apply_and_a_replay_does_no_harm(
