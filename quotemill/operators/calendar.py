@@ -20,15 +20,9 @@ def open_sessions(calendar: DataFrame) -> DataFrame:
     return calendar.where("is_open").select("date")
 
 
-def observed_sessions(bars: DataFrame, quorum: float = 0.5) -> DataFrame:
-    """Sessions for a market without a published calendar, from one bar per ticker and day.
-
-    A date counts if it has at least ``quorum`` times the bars of its month's busiest day, which
-    keeps stray weekend quotes out. A quorum of 0 accepts every date that has a bar.
-    """
-    busiest = F.max("count").over(Window.partitionBy(F.trunc("date", "month")))
-    per_day = bars.groupBy("date").count().withColumn("busiest", busiest)
-    return per_day.where(F.col("count") >= quorum * F.col("busiest")).select("date")
+def observed_sessions(bars: DataFrame) -> DataFrame:
+    """Every date that has a bar, as the sessions of a market without a published calendar."""
+    return bars.select("date").distinct()
 
 
 def month_ends(sessions: DataFrame) -> DataFrame:

@@ -145,15 +145,13 @@ def fit_score_weights(features: DataFrame, target: Signal, known_before: date) -
     """A ridge regression of ``model_inputs`` on the labels that ended before a given date.
 
     Only the order within a date matters, so labels are squeezed and each date is centred.
-    Weights are rounded, which makes them the same however the sums were partitioned. With too
-    few labels to learn from, the model is the target signal's own decile.
+    Weights are rounded, which makes them the same however the sums were partitioned. The penalty
+    makes any number of labels enough; without any, all weights are 0.
     """
     inputs = model_inputs()
     columns = inputs | {target.label: F.tanh(F.col(target.label) / LABEL_SCALE)}
     examples = features.where(F.col(target.label_end) < F.lit(known_before)).withColumns(columns)
-    count, covariance = within_date_covariance(examples, list(columns))
-    if count < MIN_TRAINING_ROWS:
-        return {f"{target.name}_decile": 1.0}
+    _, covariance = within_date_covariance(examples, list(columns))
     penalised = covariance[:-1, :-1] + RIDGE_PENALTY * np.eye(len(inputs))
     weights = np.linalg.solve(penalised, covariance[:-1, -1])
     return dict(zip(inputs, weights.round(7).tolist()))

@@ -93,5 +93,10 @@ def test_the_model_learns_a_planted_effect_without_looking_ahead(spark, warehous
     first_day = [rows_of(side.where(~is_later), "ticker", "score") for side in (original, changed)]
     assert len(first_day[0]) == 30 and first_day[0] == first_day[1]
 
-    ScoreModel(warehouse).train(gold, date(2000, 1, 1))
-    assert rows_of(ScoreModel(warehouse).table.read(), "feature") == [("reversal_decile",)]
+    def weights(valid_from: date) -> set[tuple]:
+        ScoreModel(warehouse).train(gold, valid_from)
+        return set(rows_of(ScoreModel(warehouse).table.read(), "weight"))
+
+    # Before these days no label has ended, and only the thirty of one date.
+    assert weights(date(2000, 1, 1)) == {(0.0,)}
+    assert len(weights(date(2020, 9, 16)) - {(0.0,), (1.0,)}) > 1

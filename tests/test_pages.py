@@ -49,6 +49,15 @@ def test_spans_fill_every_position_that_they_cover(spark):
     ]
 
 
+def test_a_wide_span_is_filled_and_an_absurd_one_is_reported(spark):
+    assert len(cells(spark, "<table><td colspan=1500>x</table>")) == 1500
+    absurd = pages(spark, ("changes", "<table><td colspan=9000000000>x</table>"))
+    rejected = index_pages.rejects(index_pages.find_lists(absurd))
+    assert values_of(rejected, "reason") == ["oversized_table"]
+    with pytest.raises(Exception, match="page 1 has an oversized table"):
+        table_cells(absurd).collect()
+
+
 def test_unclosed_and_nested_tables_are_read_leniently(spark):
     # Broken markup, made up for the test.
     html = "</table><td>no<table><td>a<td>b<table><tr><td>inner</table><tr><td>c"
