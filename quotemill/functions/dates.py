@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _DAY_SECONDS = 86_400
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _SPELLED_DATE = r"\A[A-Za-z]+ \d{1,2}, (?!0000)\d{4}\z"
+_OFFSET_ZONE = r"\A(UTC|GMT|UT)?[+-](\d(:[0-5]\d)?|(0\d|1[0-7])(:?[0-5]\d)?|18(:?00)?)\z"
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -25,8 +26,11 @@ def _known_zones() -> tuple[str, ...]:
 
 
 def session_date(instant: str, zone: str) -> Column:
-    """The calendar date of an instant in the zone that a column names; if unknown, in UTC."""
-    is_known = F.expr(f"`{zone}` IN {_known_zones()}")
+    """The calendar date of an instant in the zone that a column names; if unknown, in UTC.
+
+    A zone is a region such as ``Asia/Tokyo``, or an offset such as ``+09:00`` or ``UTC+9``.
+    """
+    is_known = F.expr(f"`{zone}` IN {_known_zones()}") | F.col(zone).rlike(_OFFSET_ZONE)
     return utc_date(F.from_utc_timestamp(instant, F.when(is_known, F.col(zone)).otherwise("UTC")))
 
 

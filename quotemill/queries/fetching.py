@@ -115,8 +115,9 @@ _WHOLE_VOLUME_SQL = "try_cast(if(abs(volume) < 1e15, round_even(volume, 0), volu
 _SOURCE_BARS_SQL = f"""
 WITH quotes AS (
     SELECT symbol, bar_time,
-        timezone(if(time_zone IN (SELECT name FROM pg_timezone_names()), time_zone, 'UTC'),
-            bar_time)::DATE AS date,
+        (timezone(if(time_zone IN (SELECT name FROM pg_timezone_names()), time_zone, 'UTC'),
+            bar_time) + if(time_zone SIMILAR TO '[+-](0[0-9]|1[0-7]):[0-5][0-9]',
+            try_cast(ltrim(time_zone, '+') || ':00' AS INTERVAL), INTERVAL 0 HOUR))::DATE AS date,
         {", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in QUOTE_VALUES.names)}
     FROM provider_quotes)
 SELECT symbol AS source_symbol, date, open, high, low, close, adj_close,

@@ -8,10 +8,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from quotemill.schemas import QUOTE_VALUES
+from quotemill.schemas import OHLC, QUOTE_VALUES
 from quotemill.session import ship_with_tasks
 from quotemill.sources.wide import FIELD_HEADERS
 
@@ -34,7 +35,7 @@ class Call:
     batch_no: int
 
 
-# A client answers with one row per ``source_symbol`` and ``date``, and any of the quote values.
+# A client answers with ``source_symbol``, ``date`` and any of the quote values, in time order.
 Client = Callable[[Call], pd.DataFrame | pa.Table | None]
 
 
@@ -105,7 +106,7 @@ def serve_batch(requests: pa.Table, client: Client, policy: CallPolicy) -> pa.Ta
 
 
 def _typed_quotes(answer: pd.DataFrame | pa.Table | None) -> pa.Table:
-    """The dated rows of an answer with all quote columns; ``adj_close`` defaults to ``close``."""
+    """An answer's last priced quote per symbol and day; ``adj_close`` defaults to ``close``."""
     if answer is None or len(answer) == 0:
         return _ANSWER.empty_table()
     given = pa.table(answer)
@@ -114,4 +115,8 @@ def _typed_quotes(answer: pd.DataFrame | pa.Table | None) -> pa.Table:
         columns["adj_close"] = given["close"]
     columns |= dict(zip(given.column_names, given.columns))
     quotes = pa.table(columns).select(_ANSWER.names).cast(_ANSWER, safe=False)
-    return quotes.filter(quotes["date"].is_valid())
+    priced = ~np.isnan([quotes[name].to_numpy() for name in OHLC]).all(axis=0)
+    numbered = quotes.append_column("row", pa.array(np.arange(len(quotes))))
+    usable = numbered.filter(priced & quotes["date"].is_valid().to_numpy())
+    days = usable.group_by(["source_symbol", "date"], use_threads=False)
+    return quotes.take(days.aggregate([("row", "max")])["row_max"])

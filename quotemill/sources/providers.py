@@ -16,7 +16,7 @@ from quotemill.operators.coverage import date_range
 from quotemill.operators.skew import broadcast_if_small, join_date_ranges, join_many_date_ranges
 from quotemill.operators.versions import ACTION_TYPES
 from quotemill.schemas import BAR_VALUES, union_all
-from quotemill.session import materialize
+from quotemill.session import materialize, store
 from quotemill.sources.quotes import as_bars, daily_quotes
 
 # What the log says about a ticker without bars.
@@ -44,7 +44,7 @@ class Fetch:
 
     def settled(self) -> Fetch:
         """Ask the source now and keep its answers, so that no later step asks again."""
-        return replace(self, answers=materialize(self.answers))
+        return replace(self, answers=store(self.answers, "answers"))
 
     def bars(self) -> DataFrame:
         """One row per request and day."""
@@ -151,11 +151,18 @@ class TableProvider(JoinedProvider):
 
 
 class QuoteProvider(JoinedProvider):
-    """A table of timestamped quotes, of which each day's last one is the bar."""
+    """A table of timestamped quotes, of which each day's last one is the bar.
 
-    def __init__(self, name: str, quotes: DataFrame) -> None:
+    ``suffix`` is what the source appends to the symbols of one exchange, such as ``.MI``.
+    """
+
+    def __init__(self, name: str, quotes: DataFrame, suffix: str = "") -> None:
         super().__init__(name)
         self.quotes = quotes
+        self.suffix = suffix
+
+    def source_symbol(self, ticker: Column) -> Column:
+        return F.concat(super().source_symbol(ticker), F.lit(self.suffix))
 
     def bars_for(self, requests: DataFrame) -> DataFrame:
         return as_bars(daily_quotes(self.quotes, requests))

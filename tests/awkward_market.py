@@ -29,10 +29,10 @@ BAD_NUMBERS = [None, NAN, INF, -INF, 0.0, -3.0]
 
 
 def write_awkward_market(folder: Path, seed: int = 7) -> None:
-    """Write every exported table into ``folder``."""
+    """Write every table of the home index into ``folder``."""
     market = _AwkwardMarket(seed)
-    for name, schema in TABLES.items():
-        rows = pa.Table.from_pylist(list(getattr(market, name)()), to_arrow_schema(schema))
+    for name in (name for name in TABLES if not name.startswith("market")):
+        rows = pa.Table.from_pylist(list(getattr(market, name)()), to_arrow_schema(TABLES[name]))
         pq.write_table(rows, folder / f"{name}.parquet", write_statistics=False)
 
 
@@ -136,6 +136,7 @@ class _AwkwardMarket(random.Random):
 
     def provider_quotes(self):
         zones = ["America/New_York", "Asia/Tokyo", "Pacific/Kiritimati", "Nowhere/Land", ""]
+        zones += ["+09:00", "-03:30", "+19:00"]
         volumes = [None, NAN, INF, 0.5, 1.5, 2.5, -2.5, 2.0**63, 2.0**62]
         for symbol in ["A.B", "STRAY", "GONE", "BENCH", *TICKERS[2:-2]]:
             zone = self.choice(zones)

@@ -91,3 +91,12 @@ def test_session_date_is_the_day_at_the_exchange(spark):
     quotes = table(spark, "zone string, at timestamp", zip(zones, times))
     days = quotes.select("zone", dates.session_date("at", "zone").alias("day"))
     assert rows_of(days) == list(zip(zones, ["2024-01-01", "2024-01-02", "2024-01-01"]))
+
+
+def test_an_offset_is_a_zone_and_an_impossible_one_is_not(spark):
+    east = ["Asia/Tokyo", "+09:00", "+0900", "+9", "+9:30", "UTC+9", "GMT+09:00", "+18:00"]
+    others = ["-09:00", "+08:59", "+18:01", "+24", "+09:60", "+9:0", "09:00", "+09:00\n", None]
+    rows = [(zone, "2024-01-01 15:00") for zone in east + others]
+    quotes = table(spark, "zone string, at timestamp", rows)
+    found = dict(rows_of(quotes.select("zone", dates.session_date("at", "zone").alias("day"))))
+    assert found == dict.fromkeys(east, "2024-01-02") | dict.fromkeys(others, "2024-01-01")

@@ -49,6 +49,12 @@ def test_a_client_may_date_quotes_with_local_times_and_undated_ones_are_dropped(
     assert quotes["date"].to_pylist() == [date(2024, 1, 2)]
 
 
+def test_a_clients_last_priced_quote_of_a_day_is_its_bar(spark):
+    answer = pd.DataFrame({"source_symbol": "A", "date": date(2024, 1, 2), "close": [10, 11, NAN]})
+    fetch = ClientProvider("feed", lambda call: answer).fetch(requests(spark, "A"))
+    assert rows_of(fetch.bars(), "date", "close") == [("2024-01-02", 11.0)]
+
+
 def test_each_batch_is_retried_or_given_up_on_its_own(spark, tmp_path):
     quotes = [quote for symbol in "ABCDE" for quote in january(symbol, 3)]
     client = FakeClient(tmp_path, quotes, outages={"A": 2, "C": 3})
