@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.expressions import any_of
 from quotemill.functions.numbers import finite_or_null, nan_to_null
 from quotemill.operators.ranking import with_previous
-from quotemill.schemas import ACTION_KEY, BAR_KEY, BAR_VALUES, LINEAGE, PRICE_FIELDS
+from quotemill.schemas import ACTION_KEY, BAR_KEY, BAR_VALUES, PRICE_FIELDS
 
 ACTION_TYPES = ("dividend", "split")
 
@@ -44,21 +44,20 @@ def newest_versions(
     return _first_per_key(rows, key, [*_newest_first(), *tie_break])
 
 
-def merge_outcomes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What each arriving bar does to the stored ones: ``inserted``, ``restated`` or ``unchanged``.
+def compare_with_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add to each arriving bar the stored one as ``old``, whether it ``wins``, and the ``outcome``.
 
-    A bar is restated only if the arrival wins by the rule of ``newest_versions`` and differs.
+    It wins if it is new, or by the rule of ``newest_versions``. The outcome is ``inserted``,
+    ``restated`` if it wins with other values, or else ``unchanged``.
     """
-    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES, *LINEAGE.names).alias("old"))
+    old = stored.select(*BAR_KEY, F.struct(stored.drop(*BAR_KEY).columns).alias("old"))
+    is_new = F.col("old").isNull()
     # Swapping the providers makes the smaller one win, while the later pull and time do.
     wins = F.expr("(pull_id, pulled_at, old.provider) > (old.pull_id, old.pulled_at, provider)")
     differs = any_of(~F.equal_null(name, f"old.{name}") for name in BAR_VALUES)
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(wins & differs, "restated")
-        .otherwise("unchanged")
-    )
-    return arrivals.join(old, BAR_KEY, "left").select(*BAR_KEY, outcome.alias("outcome"))
+    outcome = F.when(is_new, "inserted").when(wins & differs, "restated").otherwise("unchanged")
+    compared = arrivals.join(old, BAR_KEY, "left")
+    return compared.withColumns({"wins": is_new | wins, "outcome": outcome})
 
 
 def current_prices(raw_prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced safely.
+"""Parquet tables that can be replaced and added to safely.
 
 Every write goes to a new numbered folder and counts only once its marker file exists. Readers
 therefore never see a half-written table, a failed job leaves the previous content in place, and
@@ -9,9 +9,8 @@ a table can be rewritten from its own rows. A table has one writer at a time. No
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
@@ -20,13 +19,12 @@ from quotemill.sources.landing import COMPRESSION
 
 logger = logging.getLogger(__name__)
 
-_WHOLE, _PARTS = "_FINISHED_WHOLE", "_FINISHED_PARTS"
+_WHOLE, _ADDED = "_FINISHED_WHOLE", "_FINISHED_ADDED"
 _VERSIONS = "v[0-9]*"
-_PART_FOLDERS = f"{_VERSIONS}/part=*"
 
 
 class StoredTable:
-    """A table that is always written whole. Without ``schema`` it takes that of its rows."""
+    """The last whole write and what was added since. Without ``schema``, its rows bring one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
@@ -42,11 +40,18 @@ class StoredTable:
         """The current rows. Before the first write, a table with a declared schema is empty."""
         return self._scan(self._live_versions(), self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the oldest write that counts, and those added since."""
+        live = self._live_versions()
+        return self._scan(live[:1], self.schema), self._scan(live[1:], self.schema)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as stored."""
-        if self.schema:
-            rows = schemas.conform(rows, self.schema)
-        return self._scan([self._commit(rows, _WHOLE)], rows.schema)
+        return self._commit(rows, _WHOLE, partition_by)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without touching the stored ones, and return them as stored."""
+        return self._commit(rows, _ADDED)
 
     def next_version(self) -> int:
         """The number of the next write. Numbers of unfinished writes are not used again."""
@@ -59,18 +64,27 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in names if name < oldest_live]
 
     def _live_versions(self) -> list[str]:
-        finished = self._folder.find(f"{_VERSIONS}/_FINISHED_*")
-        last_whole = max((name for name, marker in finished if marker == _WHOLE), default="")
-        return [name for name, _ in finished if name >= last_whole]
-
-    def _commit(self, rows: DataFrame, marker: str, partition_by: str | None = None) -> str:
+        """The finished writes from the last whole one on. No older folder is opened."""
+        live = []
+        for (name,) in reversed(self._folder.find(_VERSIONS)):
+            for _, marker in self._folder.find(f"{name}/_FINISHED_*"):
+                live.insert(0, name)
+                if marker == _WHOLE:
+                    return live
+        return live
+
+    def _commit(self, rows: DataFrame, marker: str, partition_by: str | None = None) -> DataFrame:
+        rows = schemas.conform(rows, self.schema) if self.schema else rows
         version = f"v{self.next_version():09d}"
         rows.write.parquet(
             f"{self.path}/{version}", partitionBy=partition_by, compression=COMPRESSION
         )
+        if partition_by and not self._folder.find(f"{version}/{partition_by}=*"):
+            # Without any partition there would be no file to take the schema from.
+            schemas.empty(self.spark, rows.schema).write.parquet(f"{self.path}/{version}", "append")
         self._folder.mark(f"{version}/{marker}")
         logger.info("committed %s/%s", self.path, version)
-        return version
+        return self._scan([version], rows.schema)
 
     def _scan(self, folders: list[str], schema: StructType | None) -> DataFrame:
         if folders:
@@ -81,71 +95,6 @@ class StoredTable:
         return schemas.empty(self.spark, schema)
 
 
-class PartitionedTable(StoredTable):
-    """A keyed table cut into parts, so that a merge rewrites only the parts that it touches.
-
-    ``part`` is an integer expression over the ``key`` columns with a modest number of values.
-    It must stay the same for the life of the table.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: list[str], part: Column
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = key
-        self.part = part
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(list(self._current_folders().values()), self.schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as stored."""
-        parted = schemas.conform(rows, self.schema).withColumn("part", self.part)
-        self._commit_parts(parted.hint("rebalance", "part"), _WHOLE)
-        return self.read()
-
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: DataFrame,
-        resolve: Callable[[DataFrame, list[str]], DataFrame],
-    ) -> DataFrame:
-        """Rewrite the parts that ``rows`` fall into, and return what those parts held before.
-
-        ``keys`` is any table with the same keys as ``rows``, preferably one that is cheap to
-        scan. ``resolve`` gets the stored and the new rows together with the columns to group them
-        by, and returns one row per group. One range shuffle serves both that grouping and the
-        file layout. It cannot split a key, so ``rows`` should hold each key once.
-        """
-        rows, current = schemas.conform(rows, self.schema), self._current_folders()
-        # One number per folder.
-        touched = keys.select(self.part).distinct().collect() if current else []
-        stored = self._scan([current[part] for (part,) in touched if part in current], self.schema)
-        grouping = ["part", *self.key]
-        both = stored.unionByName(rows).withColumn("part", self.part).repartitionByRange(*grouping)
-        self._commit_parts(resolve(both, grouping), _PARTS)
-        return stored
-
-    def superseded(self) -> list[str]:
-        """Folders of parts that have been written anew since, which no new reader will open."""
-        current, newest = self._current_folders().values(), max(self._live_versions(), default="")
-        folders = ["/".join(found) for found in self._folder.find(_PART_FOLDERS)]
-        return [f"{self.path}/{name}" for name in folders if name < newest and name not in current]
-
-    def _current_folders(self) -> dict[int, str]:
-        """For each part, its folder in the newest finished write that has one."""
-        live = set(self._live_versions())
-        return {
-            int(folder.removeprefix("part=")): f"{version}/{folder}"
-            for version, folder in self._folder.find(_PART_FOLDERS)
-            if version in live
-        }
-
-    def _commit_parts(self, rows: DataFrame, marker: str) -> None:
-        self._commit(rows.sortWithinPartitions("part", *self.key), marker, "part")
-
-
 class Warehouse:
     """The derived tables under ``root``, one folder per layer and table."""
 

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from quotemill import schemas
@@ -9,7 +7,18 @@ from quotemill.operators.adjustments import adjustment_factors
 from quotemill.operators.calendar import align_calendar, observed_sessions
 from quotemill.operators.versions import current_prices
 from quotemill.plans.silver import SilverPrices, build_actions
-from tests.support import INF, NAN, bar, bars, failing_when_read, rows_of, table, values_of
+from tests.plan_checks import physical_plan
+from tests.support import (
+    INF,
+    NAN,
+    bar,
+    bars,
+    failing_when_read,
+    files_under,
+    rows_of,
+    table,
+    values_of,
+)
 
 DAY = "2024-01-02"
 ACTIONS = "ticker string, date date, action_type string, value double"
@@ -53,14 +62,30 @@ def test_a_merge_reports_outcomes_and_never_undoes_a_newer_bar(spark, warehouse)
     ]
 
 
-def test_a_merge_rewrites_only_the_quarters_that_it_touches(spark, warehouse):
+def test_a_split_writes_one_tickers_bars_and_a_replay_writes_nothing(spark, warehouse):
+    silver, days = SilverPrices(warehouse), ["2020-05-05", "2022-02-02", DAY]
+    silver.rebuild(bars(spark, *(bar(ticker, on, "p2") for ticker in "ABC" for on in days)))
+    base = files_under(silver.table.path)
+    split = bars(spark, *(bar("B", on, "p3", 5.0) for on in days), bar("C", DAY, "p1", 1.0))
+    silver.merge(split)
+    assert rows_of(silver.table.read_apart()[1], "ticker", "date") == [("B", on) for on in days]
+    merged = files_under(silver.table.path)
+    assert merged.items() > base.items()
+    silver.merge(split)
+    assert files_under(silver.table.path) == merged
+    expected = [("A", 10.0)] * 3 + [("B", 5.0)] * 3 + [("C", 10.0)] * 3
+    assert rows_of(silver.read(), "ticker", "close") == expected
+    assert "Exchange hash" not in physical_plan(silver.read()).partition("FileScan")[0]
+
+
+def test_compaction_folds_the_merges_and_changes_no_bar(spark, warehouse):
     silver = SilverPrices(warehouse)
-    before = set(silver.rebuild(bars(spark, bar("A", "2020-05-05"), bar("A", DAY))).inputFiles())
-    silver.merge(bars(spark, bar("A", "2024-01-03", "p2")))
-    kept = before & set(silver.read().inputFiles())
-    assert [Path(file).parent.name for file in kept] == ["part=20202"]
-    assert values_of(silver.read(), "date") == ["2020-05-05", DAY, "2024-01-03"]
-    assert silver.table.superseded() == [f"{silver.table.path}/v000000001/part=20241"]
+    for pull in ("p1", "p2", "p3"):
+        silver.merge(bars(spark, bar("A", DAY, pull), bar(pull, DAY, pull)))
+    before = rows_of(silver.read(audit=True))
+    silver.compact()
+    assert rows_of(silver.table.read()) == before and len(before) == 4
+    assert len(silver.table.superseded()) == 3
 
 
 def test_a_failed_or_empty_merge_changes_nothing_and_a_rebuild_everything(spark, warehouse):
@@ -110,10 +135,12 @@ def test_alignment_carries_prices_forward_over_unusable_and_missing_sessions(spa
     ]
 
 
-def test_an_inferred_calendar_ignores_a_stray_quote(spark):
-    prices = bars(spark, *(bar(ticker, DAY) for ticker in "ABC"), bar("A", "2024-01-06"))
-    assert values_of(observed_sessions(prices), "date") == [DAY]
-    assert values_of(observed_sessions(prices, quorum=0), "date") == [DAY, "2024-01-06"]
+def test_an_inferred_calendar_keeps_every_bar_when_the_universe_more_than_doubles(spark):
+    days = [f"2024-01-{n:02}" for n in range(1, 11)]
+    early = [bar(ticker, on) for ticker in "AB" for on in days]
+    prices = bars(spark, *early, *(bar(ticker, days[-1]) for ticker in "CDE"))
+    assert values_of(observed_sessions(prices), "date") == days
+    assert align_calendar(prices, observed_sessions(prices)).count() == 23
 
 
 def test_actions_adjust_only_the_bars_before_them(spark):
