@@ -1,4 +1,4 @@
-"""Looking after a landing zone: importing pulls, mirroring them, and compacting them."""
+"""Looking after a landing zone: importing, uploading, mirroring and compacting pulls."""
 
 from __future__ import annotations
 
@@ -15,7 +15,17 @@ from quotemill.operators.sync import sync_plan
 from quotemill.operators.versions import newest_versions
 from quotemill.schemas import BAR_KEY, PULL_KEY, union_all
 from quotemill.session import materialize, side_by_side
-from quotemill.sources.landing import COMPRESSION, DATASETS, Dataset, LandingZone, RawSource
+from quotemill.sources.landing import (
+    COMPRESSION,
+    DATASETS,
+    INGEST_LOG,
+    Dataset,
+    LandingZone,
+    RawSource,
+)
+from quotemill.sources.transfers import copy_files, list_files, with_digests, with_row_counts
+
+_PULL_FILE = r"\A(?:(.*)/)?provider=([^/]*)/pull_id=([^/]*)/[^/]*\z"
 
 
 class MirrorDivergedError(RuntimeError):
@@ -42,9 +52,49 @@ def upload_plan(zone: LandingZone, volume_root: str) -> DataFrame:
     return sync_plan(zone.listing(), remote, volume_root)
 
 
-def _pull_sizes(zone: LandingZone, dataset: Dataset, name: str) -> DataFrame:
-    """Rows per pull. Spark takes these counts from the file footers."""
-    return zone.read(dataset).groupBy(*PULL_KEY).agg(F.count("*").alias(name))
+def upload(zone: LandingZone, volume_root: str, *, dry_run: bool = False) -> DataFrame:
+    """Carry out the ``upload_plan``, and return it with the bytes ``sent`` for each file.
+
+    Files keep their relative paths, and a copy of another size is replaced. Nothing else in the
+    target is touched. The log goes last, so there too it proves a pull complete. A dry run only
+    plans, and ``sent`` is null.
+    """
+    plan, target = materialize(upload_plan(zone, volume_root)), LandingZone(zone.spark, volume_root)
+    if dry_run:
+        return plan.withColumn("sent", F.lit(None).cast("long"))
+    is_log = F.col("file_path").startswith(f"{INGEST_LOG.name}/")
+    return union_all(copy_files(plan.where(due), zone.raw, target.raw) for due in (~is_log, is_log))
+
+
+def verify_upload(zone: LandingZone, volume_root: str) -> DataFrame:
+    """Per pull: its ``files``, and whether the copy's names and bytes are ``identical``."""
+    ours, theirs = (
+        with_digests(side.listing(), side.raw).select("file_path", F.col("sha256").alias(name))
+        for side, name in ((zone, "ours"), (LandingZone(zone.spark, volume_root), "theirs"))
+    )
+    identical = F.bool_and(F.equal_null("ours", "theirs")).alias("identical")
+    pulls = in_pulls(ours.join(theirs, "file_path", "full")).groupBy("dataset", *PULL_KEY)
+    return pulls.agg(F.count("ours").alias("files"), identical).where("files > 0")
+
+
+def in_pulls(files: DataFrame) -> DataFrame:
+    """The files that lie in a pull's folder, with its ``dataset``, ``provider`` and ``pull_id``."""
+    # Spark escapes folder names like URLs, except that a plus sign stands for itself.
+    path = F.replace("file_path", F.lit("+"), F.lit("%2B"))
+    parts = {
+        name: F.url_decode(F.regexp_extract(path, _PULL_FILE, group))
+        for group, name in enumerate(["dataset", *PULL_KEY], start=1)
+    }
+    return files.where(path.rlike(_PULL_FILE)).withColumns(parts)
+
+
+def _pull_files(zone: LandingZone, dataset: Dataset, side: str) -> DataFrame:
+    """A dataset's files, with ``size_bytes``, ``is_data`` and ``rows`` in the struct ``side``."""
+    files = in_pulls(list_files(zone.spark, zone.path(dataset)))
+    files = files.withColumn("is_data", ~F.col("file_path").rlike(r"/[._][^/]*\z"))
+    counted = with_row_counts(files.where("is_data"), zone.path(dataset))
+    facts = F.struct("size_bytes", "is_data", "rows").alias(side)
+    return union_all([counted, files.where("NOT is_data")]).select(*PULL_KEY, "file_path", facts)
 
 
 def mirror(
@@ -52,27 +102,39 @@ def mirror(
 ) -> DataFrame:
     """Copy to ``target`` what it lacks of a dataset, and report on each of the source's pulls.
 
-    Pulls never change, so one with the same row count on both sides is ``skipped`` unread. An
-    absent pull is ``copied`` whole, and a half-copied one gets just its missing rows. Nothing is
-    overwritten or deleted, so a run can be repeated after any failure. A dry run only reports.
+    A pull is ``copied`` file for file, even one without rows, and a cut-short file is sent again.
+    If the target holds a pull in files of its own, as a stream writes them, row counts are compared
+    instead and just the missing rows are added; if one of those files is unreadable, the pull is
+    ``damaged`` and left for a person to look at. Complete pulls are ``skipped``, and nothing is
+    deleted, so a run can be repeated after any failure. A dry run only reports.
     """
-    before, whole = F.col("rows_before"), F.col("source_rows")
-    plan = materialize(
-        _pull_sizes(source, dataset, "source_rows")
-        .join(_pull_sizes(target, dataset, "rows_before"), PULL_KEY, "left")
-        .fillna(0)
-        .withColumn("action", F.when(before == whole, "skipped").otherwise("copied"))
+    ours, theirs = _pull_files(source, dataset, "ours"), _pull_files(target, dataset, "theirs")
+    files = materialize(ours.join(theirs, [*PULL_KEY, "file_path"], "full"))
+    unsent = F.expr("ours IS NOT NULL AND NOT ours.size_bytes <=> theirs.size_bytes")
+    action = F.expr("""CASE WHEN rewritten AND unreadable THEN 'damaged'
+        WHEN if(rewritten, rows_before != source_rows, unsent) THEN 'copied' ELSE 'skipped' END""")
+    pulls = files.groupBy(*PULL_KEY).agg(
+        F.zeroifnull(F.sum("ours.rows")).alias("source_rows"),
+        F.zeroifnull(F.sum("theirs.rows")).alias("rows_before"),
+        F.expr("count(ours) > 0 AS in_source"),
+        F.expr("count_if(ours IS NULL AND theirs.is_data) > 0 AS rewritten"),
+        F.expr("count_if(theirs.is_data AND theirs.rows IS NULL) > 0 AS unreadable"),
+        F.bool_or(unsent).alias("unsent"),
     )
-    pending = plan.where(before != whole)
+    plan = materialize(pulls.where("in_source").withColumn("action", action))
+    report = plan.select(*PULL_KEY, "source_rows", "rows_before", "action")
+    pending = plan.where(F.col("action") == "copied")
     if dry_run or pending.isEmpty():
-        return plan.withColumn("rows_after", before)
+        return report.withColumn("rows_after", F.col("rows_before"))
 
-    rows, begun = source.read_pulls(dataset, pending.where(before == 0)), pending.where(before > 0)
-    if not begun.isEmpty():
+    if not (begun := pending.where("rewritten")).isEmpty():
         sides = (zone.read_pulls(dataset, begun) for zone in (source, target))
-        rows = rows.unionByName(_missing_rows(*sides))
-    target.top_up(dataset, rows)
-    return plan.join(_pull_sizes(target, dataset, "rows_after"), PULL_KEY, "left").fillna(0)
+        target.top_up(dataset, _missing_rows(*sides))
+    due = files.where(unsent).join(pending.where("NOT rewritten"), PULL_KEY, "left_semi")
+    copy_files(due.select("file_path"), source.path(dataset), target.path(dataset))
+    after = _pull_files(target, dataset, "now").groupBy(*PULL_KEY)
+    after = after.agg(F.zeroifnull(F.sum("now.rows")).alias("rows_after"))
+    return report.join(after, PULL_KEY)
 
 
 def mirror_zone(source: LandingZone, target: LandingZone, *, dry_run: bool = False) -> DataFrame:

@@ -8,10 +8,19 @@ from pyspark.errors import AnalysisException
 
 from quotemill.operators.sync import sync_summary
 from quotemill.operators.versions import current_prices
-from quotemill.plans.maintenance import MirrorDivergedError, compact_pulls, mirror, upload_plan
+from quotemill.plans.maintenance import (
+    MirrorDivergedError,
+    compact_pulls,
+    in_pulls,
+    mirror,
+    upload,
+    upload_plan,
+    verify_upload,
+)
 from quotemill.sources.exports import ExportFolder
-from quotemill.sources.landing import PRICES, LandingZone
-from tests.support import NAN, assert_same_table, bar, bars, files_under, rows_of
+from quotemill.sources.landing import PRICES, LandingZone, Pull
+from quotemill.sources.transfers import list_files
+from tests.support import NAN, assert_same_table, bar, bars, files_under, moment, rows_of, values_of
 
 DAY = "2024-01-02"
 COMPLETE = bar("A", DAY, "p1")
@@ -59,21 +68,67 @@ def test_a_mirror_with_foreign_rows_in_a_pull_is_left_alone(spark, zone, target)
     assert files_under(target.raw) == before
 
 
-def test_an_upload_is_planned_from_the_listings_of_real_folders(spark, tmp_path):
+def cut_short(zone: LandingZone, pull_id: str) -> None:
+    file = next(Path(zone.raw).rglob(f"pull_id={pull_id}/*.parquet"))
+    file.write_bytes(file.read_bytes()[:100])
+
+
+def test_a_mirror_mends_a_cut_short_copy_and_carries_an_empty_pull(spark, zone, tmp_path):
+    copy, idle = LandingZone(spark, tmp_path / "copy"), Pull("idle", moment("2024-01-01"))
+    zone.land(PRICES, bars(spark, COMPLETE, REPEATED))
+    shutil.copytree(zone.raw, copy.raw)
+    cut_short(copy, "p2")
+    zone.land_pull(PRICES, bars(spark), idle)
+    for dry_run in (True, False):
+        assert rows_of(mirror(zone, copy, PRICES, dry_run=dry_run)) == [
+            ("feed", "p1", 1, 1, "skipped", 1),
+            ("feed", "p2", 1, 0, "copied", int(not dry_run)),
+            ("idle", idle.id, 0, 0, "copied", 0),
+        ]
+    assert copy.pulls(PRICES) == zone.pulls(PRICES)
+    assert upload_plan(zone, str(tmp_path / "copy")).isEmpty()
+
+
+def test_a_cut_short_file_that_the_source_lacks_is_reported_and_stops_nothing(zone, target):
+    cut_short(target, "p2")
+    report = rows_of(mirror(zone, target, PRICES), "pull_id", "action", "rows_after")
+    assert report == [("p1", "skipped", 1), ("p2", "damaged", 0), ("p3", "copied", 1)]
+
+
+@pytest.mark.parametrize("per_walk", [1, 100])
+def test_a_listing_has_every_file_however_the_walk_is_shared(spark, tmp_path, per_walk):
+    sizes = {".note": 1, "_done": 0, "a b/é+%20.gz": 3, "a b/_deep/er/x": 0}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    listed = list_files(spark, f"file:{tmp_path}", per_walk)
+    assert dict(rows_of(listed, "file_path", "size_bytes")) == sizes
+    assert list_files(spark, str(tmp_path / "absent")).isEmpty()
+
+
+def test_an_upload_sends_the_planned_files_and_leaves_nothing_pending(spark, tmp_path):
     local, remote = (LandingZone(spark, tmp_path / name) for name in ("my zone (é)", "volume"))
     local.land(PRICES, bars(spark, COMPLETE, REPEATED))
     shutil.copytree(local.raw, remote.raw)
     local.land(PRICES, bars(spark, ABSENT))
-    next(Path(remote.raw).rglob("pull_id=p2/*.parquet")).write_bytes(b"cut short")
-
-    plan = upload_plan(local, str(tmp_path / "volume"))
-    assert rows_of(plan, "target_dir", "reason") == [
-        (f"{tmp_path}/volume/raw/prices/provider=feed/pull_id=p2", "size"),
-        (f"{tmp_path}/volume/raw/prices/provider=feed/pull_id=p3", "absent"),
-    ]
+    cut_short(remote, "p2")
+    Path(remote.raw, "own.txt").touch()
+    volume, ours, theirs = str(tmp_path / "volume"), files_under(local.raw), files_under(remote.raw)
+
+    # Each data file has a hidden checksum file beside it.
+    plan = upload(local, volume, dry_run=True)
+    expected = [("p2", "size"), ("p3", "absent"), ("p3", "absent")]
+    assert rows_of(in_pulls(plan), "pull_id", "reason") == expected
     summary = sync_summary(plan, local.listing())
-    assert rows_of(summary, "to_upload", "skipped", "directories") == [(2, 1, 2)]
-    assert rows_of(sync_summary(plan.where("false"), local.listing())) == [(0, 3, 0, 0, ())]
+    assert rows_of(summary, "to_upload", "skipped", "directories") == [(3, 3, 2)]
+    assert values_of(verify_upload(local, volume), "identical") == [False, False, True]
+    assert files_under(remote.raw) == theirs
+
+    assert upload(local, volume).where("sent = size_bytes").count() == 3
+    assert rows_of(sync_summary(upload_plan(local, volume), local.listing())) == [(0, 6, 0, 0, ())]
+    assert values_of(verify_upload(local, volume), "identical") == [True] * 3
+    assert files_under(local.raw) == ours
+    assert len(theirs.items() - files_under(remote.raw).items()) == 1
 
 
 def test_a_compact_copy_is_one_file_with_the_same_current_prices(
