@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import align_calendar, observed_sessions
 from quotemill.operators.cross_section import extremes_spread, signal_rows
-from quotemill.operators.features import SESSIONS_PER_YEAR, SIGNALS, Signal, volatility
+from quotemill.operators.features import MOMENTUM, REVERSAL, SESSIONS_PER_YEAR, Signal, volatility
 from quotemill.operators.statistics import spread_significance
 from quotemill.operators.universe import active_since
 from quotemill.operators.versions import current_prices
@@ -24,6 +24,8 @@ from quotemill.sources.landing import PRICES, LandingZone
 from quotemill.sources.providers import Providers
 from quotemill.sources.tables import Warehouse
 
+WEEKS_PER_YEAR = 52
+
 
 @dataclass(frozen=True)
 class AssetClass:
@@ -33,21 +35,21 @@ class AssetClass:
     sessions_per_year: int
     signals: Sequence[Signal]
 
+    @classmethod
+    def of(cls, name: str, year: int, month: int) -> AssetClass:
+        """Momentum and weekly reversal where a year and a month have that many sessions."""
+        week = max(1, round(year / WEEKS_PER_YEAR))
+        momentum = replace(MOMENTUM, horizon=month, lookback=year, skip=month)
+        return cls(name, year, (momentum, replace(REVERSAL, horizon=week, lookback=week)))
+
 
-EQUITIES = AssetClass("equity", SESSIONS_PER_YEAR, SIGNALS)
-CRYPTO = AssetClass(
-    "crypto",
-    365,
-    (
-        Signal("momentum", horizon=30, lookback=365, skip=30),
-        Signal("reversal", horizon=7, lookback=7, contrarian=True),
-    ),
-)
+EQUITIES = AssetClass.of("equity", SESSIONS_PER_YEAR, 21)
+CRYPTO = AssetClass.of("crypto", 365, 30)
 
 
 @dataclass(frozen=True)
 class Market:
-    """A universe to rank within. Without ``sessions``, its calendar is inferred from its bars."""
+    """A universe to rank within. Without ``sessions``, every date with a bar is a session."""
 
     name: str
     provider: str

@@ -1,14 +1,23 @@
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
+
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.membership import standing_membership
 from quotemill.plans.markets import CRYPTO, Market, research_markets
+from quotemill.queries.fetching import FULL_FETCH_SQL
+from quotemill.queries.markets import multi_market_research
+from quotemill.queries.prices import ALIGN_CALENDAR_SQL
+from quotemill.queries.universe import while_member_sql
 from quotemill.sources.providers import Providers, TableProvider
+from tests.plan_checks import only_scalable_plans
 from tests.planted_market import planted_prices
-from tests.support import moment
+from tests.support import moment, run_sql
 
 
 def source(name: str, prices) -> TableProvider:
@@ -49,3 +58,54 @@ def test_each_market_is_tested_on_its_own_calendar_and_spans(spark, zone, wareho
         assert (row.tickers, row.horizon, row.n_dates) == (tickers, month, len(expected))
         assert row.mean_spread == pytest.approx(expected.mean())
         assert row.mean_volatility == pytest.approx(0.01 * year**0.5, rel=0.05)
+
+
+def as_home_index(market: str, source: str, folder: Path) -> tuple[int, int]:
+    """Write one market under the table names of the home index; return its year and month."""
+    folder.mkdir()
+    own = f"(FROM markets WHERE market = '{market}')"
+    tables = {
+        "index_constituents": f"""
+            SELECT *, '' AS gics_sector FROM market_constituents WHERE market = '{market}'""",
+        "index_changes": f"FROM market_changes WHERE market = '{market}'",
+        "trading_calendar": f"SELECT unnest(open_dates) AS date, true AS is_open FROM {own}",
+        "provider_quotes": f"""
+            SELECT q.* REPLACE (left(symbol, -len(symbol_suffix)) AS symbol)
+            FROM market_quotes q JOIN {own} ON ends_with(symbol, symbol_suffix)""",
+    }
+    for name, sql in tables.items():
+        pq.write_table(run_sql(sql, source), folder / f"{name}.parquet", write_statistics=False)
+    landed = f"""
+        SELECT ticker, source_symbol, date, open, high, low, close, adj_close, volume,
+            now() AS pulled_at, 'feed' AS provider, 'p' AS pull_id
+        FROM ({FULL_FETCH_SQL}) WHERE date IS NOT NULL"""
+    pq.write_table(run_sql(landed, folder), folder / "raw_prices.parquet", write_statistics=False)
+    (spans,) = run_sql(f"SELECT year_sessions, month_sessions FROM {own}", source).to_pylist()
+    return tuple(spans.values())
+
+
+def test_the_markets_of_the_sample_match_a_calculation_on_wide_tables(spark, sample_data, tmp_path):
+    with only_scalable_plans():
+        results = multi_market_research(spark, sample_data).toArrow().to_pylist()
+    found = {(row["market"], row["signal"]): row for row in results}
+    assert len(found) == 8
+    for market, week in (("south_index", 5), ("east_index", 5), ("coins", 7)):
+        year, month = as_home_index(market, sample_data, folder := tmp_path / market)
+        prices, members = (
+            run_sql(sql, folder).to_pandas().pivot(index="date", columns="ticker").adj_close
+            for sql in (ALIGN_CALENDAR_SQL, while_member_sql(ALIGN_CALENDAR_SQL))
+        )
+        prices = prices[prices.index < date(2023, 1, 1)]
+        signals = {
+            "momentum": (prices.shift(month) / prices.shift(year) - 1, month),
+            "reversal": (1 - prices / prices.shift(week), week),
+        }
+        for name, (values, horizon) in signals.items():
+            rank = values.where(members.notna()).rank(axis=1, method="first")
+            count, label = rank.count(axis=1), prices.shift(-horizon) / prices - 1
+            top = rank.gt(count - (count // 10).clip(lower=1), axis=0)
+            bottom = rank.le(-(-count // 10), axis=0)
+            spread = (label[top].mean(axis=1) - label[bottom].mean(axis=1))[count > 1].dropna()
+            row = found[market, name]
+            assert (row["horizon"], row["n_dates"]) == (horizon, len(spread)) and len(spread) > 100
+            assert row["mean_spread"] == pytest.approx(spread.mean())
