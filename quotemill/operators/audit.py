@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.operators.versions import current_prices
 from quotemill.schemas import BAR_KEY, PULL_KEY, union_all
+from quotemill.session import materialize
 
 STATUSES = ("ok", "error", "empty")
 
@@ -128,9 +130,11 @@ def tickers_with_lost_bars(raw_prices: DataFrame, log: DataFrame) -> DataFrame:
 
 def provider_comparison(raw_prices: DataFrame, baseline: str, candidate: str) -> DataFrame:
     """Per ticker, how far two providers' closes lie apart on the days that both delivered."""
+    offered = raw_prices.where(F.col("provider") == candidate).select("ticker").distinct()
+    shared = raw_prices.join(broadcast_if_small(materialize(offered)), "ticker", "left_semi")
 
     def closes(provider: str, name: str) -> DataFrame:
-        bars = current_prices(raw_prices.where(F.col("provider") == provider))
+        bars = current_prices(shared.where(F.col("provider") == provider))
         return bars.where(F.col("close") > 0).select(*BAR_KEY, F.col("close").alias(name))
 
     gap = F.abs(F.col("baseline") - F.col("candidate")) / F.col("baseline")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import normalize_ticker
-from quotemill.operators.skew import join_many_date_ranges
+from quotemill.operators.ranking import with_previous
+from quotemill.operators.skew import broadcast_if_small, join_many_date_ranges
 from quotemill.operators.versions import current_prices
 from quotemill.schemas import BAR_VALUES
 from quotemill.session import materialize
@@ -16,13 +17,11 @@ RENAME_PHRASE = "ticker change"
 
 
 def _snapshot_steps(constituents: DataFrame) -> DataFrame:
-    """Each snapshot but the first beside the one before. Only one id and date per pull meet."""
+    """Each snapshot but the first beside the one before."""
     dated = constituents.groupBy("pull_id").agg(F.max("snapshot_date").alias("day"))
-    timeline = dated.agg(F.sort_array(F.collect_list(F.struct("pull_id", "day"))).alias("pulls"))
-    steps = F.transform(
-        "pulls", lambda new, i: F.struct(F.get("pulls", i - 1).alias("old"), new.alias("new"))
-    )
-    return timeline.select(F.inline(steps)).where(F.col("old").isNotNull())
+    timeline = with_previous(dated.withColumn("list", F.lit(0)), ["list"], ["pull_id"])
+    steps = timeline.select(F.col("previous").alias("old"), F.struct("pull_id", "day").alias("new"))
+    return materialize(steps.where(F.col("old").isNotNull()))
 
 
 def snapshot_diff(constituents: DataFrame, events: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def snapshot_diff(constituents: DataFrame, events: DataFrame) -> DataFrame:
     )
     differences = (
         constituents.where(F.col("ticker").isNotNull())
-        .join(sides, "pull_id")
+        .join(broadcast_if_small(sides), "pull_id")
         .groupBy("old", "new", "ticker")
         .agg(
             F.bool_or(~is_new).alias("in_old"),
@@ -144,6 +143,8 @@ def inherited_bars(chains: DataFrame, raw_prices: DataFrame) -> DataFrame:
             "ticker", "final_ticker", "date(NULL) AS fetch_start", "last_renamed AS fetch_end"
         )
     )
-    successors = current_prices(raw_prices).withColumnRenamed("ticker", "final_ticker")
+    heirs = broadcast_if_small(ranges.select(F.col("final_ticker").alias("ticker")))
+    successors = current_prices(raw_prices.join(heirs, "ticker", "left_semi"))
+    successors = successors.withColumnRenamed("ticker", "final_ticker")
     found = join_many_date_ranges(ranges, successors, "final_ticker")
     return found.select("ticker", "final_ticker", "date", *BAR_VALUES)

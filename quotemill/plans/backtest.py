@@ -13,9 +13,9 @@ from quotemill.operators.backtest import (
     portfolio_returns,
     rebalance_schedule,
 )
-from quotemill.operators.cross_section import DECILES
+from quotemill.operators.cross_section import DECILES, signal_deciles
 from quotemill.plans.study import Study
-from quotemill.session import materialize
+from quotemill.session import materialize, store
 from quotemill.sources.tables import Warehouse
 
 
@@ -35,13 +35,19 @@ def run_backtest(
 ) -> Backtest:
     """Rebalance into the top decile once per horizon up to the holdout, and store the results.
 
-    Pass the study's ``deciles`` if gold holds them already.
+    A date has a top decile if it has ten members, so the schedule follows from counts, and only
+    its dates are ranked. Pass the study's ``deciles`` if gold holds them already.
     """
-    top = (study.deciles() if deciles is None else deciles).where(F.col("decile") == DECILES)
-    picks = materialize(top.select("signal", "date", "ticker", "label"))
+    rows = store(study.signal_rows(), "signals") if deciles is None else deciles
+    rankable = rows.groupBy("signal", "date").count().where(F.col("count") >= DECILES)
     schedule = materialize(
-        rebalance_schedule(picks, study.sessions, study.signals, study.holdout_start)
+        rebalance_schedule(rankable, study.sessions, study.signals, study.holdout_start)
     )
+    # The schedule has at most one row per signal and session.
+    due = rows.join(F.broadcast(schedule), ["signal", "date"], "left_semi")
+    ranked = signal_deciles(due, study.universe_size) if deciles is None else due
+    top = ranked.where(F.col("decile") == DECILES)
+    picks = materialize(top.select("signal", "date", "ticker", "label"))
     holdings = warehouse.table("research", "holdings").replace(
         equal_weight_holdings(picks, schedule).hint("rebalance")
     )

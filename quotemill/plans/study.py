@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators import cross_section, features
 from quotemill.operators.features import HOLDOUT_START, SIGNALS, Signal
-from quotemill.operators.statistics import horizon_significance, spread_significance
+from quotemill.operators.statistics import (
+    horizon_significance,
+    membership_bias,
+    spread_significance,
+)
 from quotemill.operators.universe import while_member
-from quotemill.session import materialize
+from quotemill.session import materialize, store
 from quotemill.sources.tables import Warehouse
 
 DECAY_HORIZONS = (1, 5, 10, 21, 63)
@@ -45,8 +49,7 @@ class Study:
 
     def panel(self) -> DataFrame:
         """One row per member and session before the holdout, with all signals and labels."""
-        labelled = self.aligned.withColumns(features.signals_and_labels(self.signals))
-        return while_member(features.holdout_gate(labelled, self.holdout_start), self.intervals)
+        return while_member(self._gated(), self.intervals)
 
     def signal_rows(self) -> DataFrame:
         """The panel with one row per signal that has a value."""
@@ -68,6 +71,19 @@ class Study:
         deciles = cross_section.signal_deciles(rows, longer.universe_size)
         return horizon_significance(cross_section.horizon_spreads(deciles, horizons), max(horizons))
 
+    def bias(self, other_membership: DataFrame) -> DataFrame:
+        """How much another membership shifts each mean spread. Signals are computed once."""
+        rows = store(cross_section.signal_rows(self._gated(), self.signals), "signals")
+        ranked = (
+            cross_section.signal_deciles(while_member(rows, study.intervals), study.universe_size)
+            for study in (self, replace(self, membership=other_membership))
+        )
+        return membership_bias(*map(cross_section.decile_spread, ranked))
+
+    def _gated(self) -> DataFrame:
+        labelled = self.aligned.withColumns(features.signals_and_labels(self.signals))
+        return features.holdout_gate(labelled, self.holdout_start)
+
 
 def run_hypothesis_tests(
     study: Study, warehouse: Warehouse, deciles: DataFrame | None = None

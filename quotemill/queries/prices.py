@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import adjustments, audit, versions
+from quotemill.operators import adjustments, audit, calendar, versions
 from quotemill.plans.silver import SilverPrices, build_actions, check_quality
 from quotemill.queries.inputs import MAIN_PROVIDER, SECOND_PROVIDER, Inputs
+from quotemill.schemas import BAR_KEY, BAR_VALUES
+from quotemill.session import store
 
 STUDY_PULL_ID = "20230215T000000Z"
 
@@ -182,9 +184,9 @@ FROM earlier GROUP BY ALL HAVING count(stale) > 0
 def dq_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eight quality checks on prices, store the counts, and return them."""
     inputs = Inputs(spark, data_dir)
-    return check_quality(
-        inputs.warehouse, inputs.raw_prices, inputs.prices, inputs.aligned, inputs.sessions
-    )
+    prices = store(inputs.prices.select(*BAR_KEY, *BAR_VALUES), "prices")
+    aligned = calendar.align_calendar(prices, inputs.sessions)
+    return check_quality(inputs.warehouse, inputs.raw_prices, prices, aligned, inputs.sessions)
 
 
 DQ_RESULTS_SQL = f"""

@@ -4,9 +4,11 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quotemill.operators.versions import latest_pull
-from quotemill.queries import features, fetching, research
+from quotemill.queries import backtests, features, fetching, prices, research, universe
 from quotemill.queries.inputs import Inputs
 from quotemill.sources.landing import PRICES
 from tests.plan_checks import only_scalable_plans, physical_plan
@@ -42,6 +44,43 @@ def test_spreads_take_three_shuffles_from_the_raw_pulls(spark, sample_data):
     assert shuffle_keys(plan) == ["ticker, date", "ticker", "signal, date"]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written."""
+    plans = []
+
+    def recorded(action):
+        def run(owner, *args, **kwargs):
+            plans.append(physical_plan(getattr(owner, "_df", owner)))
+            return action(owner, *args, **kwargs)
+
+        return run
+
+    for owner, name in ((DataFrame, "checkpoint"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, recorded(getattr(owner, name)))
+    return plans
+
+
+def test_the_backtest_ranks_only_its_rebalance_dates(spark, sample_data, stored_plans):
+    backtests.portfolio_returns(spark, sample_data)
+    (ranking,) = [plan for plan in stored_plans if re.search(r"Window .*signal_value", plan)]
+    below_the_shuffle = re.split(r"Exchange hashpartitioning\(signal#\d+, date", ranking)[1]
+    assert re.search(r"BroadcastHashJoin \[signal#\d+, date#\d+\].* LeftSemi", below_the_shuffle)
+
+
+@pytest.mark.parametrize("query", [prices.dq_results, research.membership_bias])
+def test_raw_prices_are_read_once_for_several_uses(spark, sample_data, stored_plans, query):
+    plans = "\n".join([physical_plan(query(spark, sample_data)), *stored_plans])
+    assert len(re.findall(r"FileScan parquet \[[^]]*close#[^]]*pull_id#", plans)) == 1
+
+
+@pytest.mark.parametrize("query", [prices.provider_comparison, universe.renamed_member_bars])
+def test_unwanted_tickers_are_dropped_before_versions_are_shuffled(spark, sample_data, query):
+    plan = physical_plan(query(spark, sample_data))
+    thinnings = re.findall(r"WindowGroupLimit [^\n]* Partial.*?FileScan", plan, re.DOTALL)
+    assert thinnings and all("LeftSemi" in below for below in thinnings)
+
+
 def test_a_ticker_filter_on_aligned_prices_reaches_the_scan(spark, sample_data):
     plan = physical_plan(Inputs(spark, sample_data).aligned.where("ticker = 'BENCH'"))
     assert re.search(r"PushedFilters: .*EqualTo\(ticker,BENCH\)", plan)
