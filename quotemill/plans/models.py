@@ -40,7 +40,8 @@ class ScoreModel:
 
     def train(self, gold: Gold, valid_from: date) -> None:
         """Fit on the labels that ended before ``valid_from``, and store the weights."""
-        weights = fit_score_weights(self._rows(gold), self.target, valid_from)
+        known = self._covered(gold.features(end=valid_from))
+        weights = fit_score_weights(known, self.target, valid_from)
         model = pa.table({"feature": list(weights), "weight": list(weights.values())})
         rows = self.table.spark.createDataFrame(model).withColumn("valid_from", F.lit(valid_from))
         self.table.replace(rows.hint("rebalance"))
@@ -49,8 +50,8 @@ class ScoreModel:
         """The stored model's ``score``, beside the label, for the dates that it has not seen."""
         model = self.table.read().collect()
         prediction = score({row.feature: row.weight for row in model}).alias("score")
-        unseen = self._rows(gold).where(F.col("date") >= F.lit(model[0].valid_from))
+        unseen = self._covered(gold.features(start=model[0].valid_from))
         return unseen.select("ticker", "date", prediction, self.target.label)
 
-    def _rows(self, gold: Gold) -> DataFrame:
-        return gold.features().where(F.col(self.target.name).isNotNull())
+    def _covered(self, features: DataFrame) -> DataFrame:
+        return features.where(F.col(self.target.name).isNotNull())

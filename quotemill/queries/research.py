@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,34 @@ from quotemill.operators.membership import current_sectors, standing_membership
 from quotemill.plans.gold import Gold
 from quotemill.plans.holdout import HoldoutLedger, evaluate_holdout
 from quotemill.plans.models import ScoreModel, learn_monthly_weights
+from quotemill.plans.report import report_hypotheses
+from quotemill.plans.silver import SilverPrices
 from quotemill.plans.study import run_hypothesis_tests
+from quotemill.plans.upkeep import refresh_gold
 from quotemill.queries import features
 from quotemill.queries.features import FORWARD_RETURNS_SQL, HOLDOUT_GATE_SQL
-from quotemill.queries.inputs import CLOCK, Inputs
+from quotemill.queries.inputs import BENCHMARK, CLOCK, MAIN_PROVIDER, Inputs
 from quotemill.queries.prices import ALIGN_CALENDAR_SQL
 from quotemill.queries.universe import CURRENT_SECTORS_SQL, CURRENT_TICKERS_SQL, while_member_sql
 from quotemill.schemas import union_all
 
 SCORING_START = date(2022, 7, 1)
+GOLD_COLUMNS = [
+    "ticker",
+    "date",
+    *(f"ret_{h}" for h in RETURN_HORIZONS),
+    "momentum",
+    "reversal",
+    "volatility",
+    "avg_volume",
+    "abnormal_volume",
+    "distance_from_high",
+    "drawdown",
+    "fwd_5",
+    "fwd_21",
+    "momentum_decile",
+    "reversal_decile",
+]
 
 _SIGNAL_VALUES_SQL = f"""
 SELECT signal, date, ticker, signal_value
@@ -95,23 +113,7 @@ def _built_gold(inputs: Inputs) -> Gold:
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the research table, and return its default view, which hides the holdout period."""
-    view = _built_gold(Inputs(spark, data_dir)).features()
-    return view.select(
-        "ticker",
-        "date",
-        *(f"ret_{h}" for h in RETURN_HORIZONS),
-        "momentum",
-        "reversal",
-        "volatility",
-        "avg_volume",
-        "abnormal_volume",
-        "distance_from_high",
-        "drawdown",
-        "fwd_5",
-        "fwd_21",
-        "momentum_decile",
-        "reversal_decile",
-    )
+    return _built_gold(Inputs(spark, data_dir)).features().select(GOLD_COLUMNS)
 
 
 GOLD_FEATURES_SQL = f"""
@@ -133,6 +135,16 @@ LEFT JOIN (
 """
 
 
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, take new pages and quotes through to both, and return gold."""
+    inputs = Inputs(spark, data_dir)
+    held = SilverPrices(inputs.warehouse).rebuild(inputs.raw_prices)
+    Gold(inputs.warehouse).refresh(held, inputs.membership, inputs.sessions, "first build")
+    sources = (inputs.providers, inputs.table("index_pages"), inputs.sessions)
+    view = refresh_gold(inputs.zone, inputs.warehouse, *sources, MAIN_PROVIDER, CLOCK)
+    return view.select(*GOLD_COLUMNS, "is_new")
+
+
 def decile_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal and date, the top decile's mean forward return minus the bottom decile's."""
     return Inputs(spark, data_dir).study.spreads()
@@ -150,6 +162,12 @@ def hypothesis_test(spark: SparkSession, data_dir: str) -> DataFrame:
 HYPOTHESIS_TEST_SQL = _statistics_sql(DECILE_SPREAD_SQL)
 
 
+def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal's verdict. Only one that is significant and pays its costs sees the holdout."""
+    inputs = Inputs(spark, data_dir)
+    return report_hypotheses(inputs.study, inputs.warehouse, BENCHMARK, CLOCK)
+
+
 def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean forward return of all ten deciles, to see whether it rises with the signal."""
     return cross_section.decile_returns(Inputs(spark, data_dir).study.deciles())
@@ -255,8 +273,7 @@ FROM spreads WHERE spread IS NOT NULL GROUP BY ALL
 def membership_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much using today's member list for all dates distorts the mean spread."""
     inputs = Inputs(spark, data_dir)
-    with_hindsight = replace(inputs.study, membership=standing_membership(inputs.constituents))
-    return statistics.membership_bias(inputs.study.spreads(), with_hindsight.spreads())
+    return inputs.study.bias(standing_membership(inputs.constituents))
 
 
 _CURRENT_SIGNALS_SQL = f"FROM ({_SIGNAL_VALUES_SQL}) WHERE ticker IN ({CURRENT_TICKERS_SQL})"
