@@ -1,3 +1,3 @@
 """Daily market data ingestion and signal research on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

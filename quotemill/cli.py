@@ -27,9 +27,16 @@ from quotemill.plans.holdout import HoldoutLedger, evaluate_holdout
 from quotemill.plans.ingest_prices import PriceRun, ingest_all, ingest_prices, landed_universe
 from quotemill.plans.ingest_requests import ingest_requests
 from quotemill.plans.ingest_universe import LIST_PROVIDER, ingest_universe
+from quotemill.plans.report import report_hypotheses
 from quotemill.plans.silver import SilverPrices
 from quotemill.plans.study import Study, run_hypothesis_tests
-from quotemill.plans.upkeep import OUTCOMES, daily_refresh, damaged_tickers, repair_history
+from quotemill.plans.upkeep import (
+    OUTCOMES,
+    daily_refresh,
+    damaged_tickers,
+    refresh_gold,
+    repair_history,
+)
 from quotemill.plans.workflow import LAYERS, Workflow, stored_study
 from quotemill.session import build_session
 from quotemill.sources.clients import RecordedProvider
@@ -80,14 +87,17 @@ COMMANDS = {
     "ingest_all": f"{_RUN} --pages --page-files",
     "ingest_requests": f"--zone --queue {_SOURCE}",
     "refresh": f"--zone --warehouse {_SOURCE} --tickers",
+    "refresh_gold": f"--zone --warehouse --calendar --pages --page-files {_SOURCE}",
     "repair": f"--zone --warehouse {_SOURCE}",
     "build": "--zone --warehouse --calendar --build --through",
     "research": "--warehouse --calendar",
     "backtest": "--warehouse --calendar --benchmark",
     "holdout": "--warehouse --calendar --signal --unlock",
+    "report": "--warehouse --calendar --benchmark",
     "mirror": "--zone --target --dry-run",
-    "upload_plan": "--zone --target",
+    "upload": "--zone --target --dry-run",
     "compact": "--zone --target",
+    "compact_silver": "--warehouse",
     "follow": "stream --zone --warehouse --every",
     "sql": "--zone statement",
     "query": "name --data",
@@ -133,6 +143,13 @@ class Commands:
         report = daily_refresh(self._zone, silver, providers, self._tickers(), name, self.clock)
         return report.agg(F.count("*").alias("tickers"), *_sums(*OUTCOMES))
 
+    def refresh_gold(self) -> DataFrame:
+        """Take new index pages and prices through to the silver and gold tables."""
+        providers = self._providers()
+        sources = (providers, self._pages(), self._sessions(), self._provider_name(providers))
+        view = refresh_gold(self._zone, self._warehouse, *sources, self.clock)
+        return view.agg(F.count("*").alias("rows"), F.count_if("is_new").alias("new_rows"))
+
     def repair(self) -> DataFrame:
         """Fetch and merge again the tickers with a stale split or lost files."""
         providers, silver = self._providers(), SilverPrices(self._warehouse)
@@ -164,15 +181,19 @@ class Commands:
         ledger, flagged = HoldoutLedger(self._warehouse), self.options.unlock
         return evaluate_holdout(self._study(), signal, ledger, self.clock, flagged=flagged)
 
+    def report(self) -> DataFrame:
+        """Give each signal its verdict. Those that still stand use up their look at the holdout."""
+        return report_hypotheses(self._study(), self._warehouse, self.options.benchmark, self.clock)
+
     def mirror(self) -> DataFrame:
         """Copy to a second landing zone whatever it lacks."""
         target = LandingZone(self.spark, self.options.target)
         report = maintenance.mirror_zone(self._zone, target, dry_run=self.options.dry_run)
         return report.groupBy("dataset", "action").agg(F.count("*").alias("pulls"))
 
-    def upload_plan(self) -> DataFrame:
-        """Show what a file-by-file copy of the landing zone still lacks."""
-        plan = maintenance.upload_plan(self._zone, self.options.target)
+    def upload(self) -> DataFrame:
+        """Send the files that a copy of the landing zone lacks or holds cut short."""
+        plan = maintenance.upload(self._zone, self.options.target, dry_run=self.options.dry_run)
         return sync_summary(plan, self._zone.listing())
 
     def compact(self) -> DataFrame:
@@ -180,12 +201,17 @@ class Commands:
         report = maintenance.compact_pulls(self._zone, PRICES, self.options.target)
         return report.agg(*_sums("rows_before", "rows_after"))
 
+    def compact_silver(self) -> DataFrame:
+        """Fold the merges of the silver prices into one version."""
+        return SilverPrices(self._warehouse).compact().agg(F.count("*").alias("bars"))
+
     def follow(self) -> DataFrame:
         """Bring a table up to date with the landing zone through its stream."""
         stream = STREAMS[self.options.stream](self._zone, self._warehouse, self.options.every)
         stream.awaitTermination()
-        batches = sum(progress.numInputRows > 0 for progress in stream.recentProgress)
-        return self.spark.range(1).select(F.lit(batches).alias("new_batches"))
+        last = stream.lastProgress
+        batches = last.batchId + (last.numInputRows > 0) if last else 0
+        return self.spark.range(1).select(F.lit(batches).alias("batches_so_far"))
 
     def query(self) -> DataFrame:
         """Run a ready-made query on exported tables."""

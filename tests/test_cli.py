@@ -39,14 +39,16 @@ def test_from_pages_and_quotes_to_the_holdout(spark, tmp_path, sample_data):
     assert run(f"holdout {built} --signal reversal").first().outcome == "not_flagged"
     assert run(f"holdout {built} --signal reversal --unlock").first().outcome == "evaluated"
 
-    assert [run(f"follow health {zone} {warehouse}").first()[0] for _ in range(2)] == [1, 0]
+    assert [run(f"follow health {zone} {warehouse}").first()[0] for _ in range(2)] == [1, 1]
     assert run(f"query universe.survivorship_gap --data {sample_data}").count() == 3
 
     before, after = run(f"compact {zone} --target {tmp_path}/compact").first()
     assert before > after > landed
-    assert run(f"upload-plan {zone} --target {tmp_path}/mirror").first().skipped == 0
+    assert run(f"compact-silver {warehouse}").first().bars == after
+    assert run(f"upload {zone} --target {tmp_path}/mirror --dry-run").first().skipped == 0
     copied = rows_of(run(f"mirror {zone} --target {tmp_path}/mirror"))
-    assert {("prices", "copied", 2), ("reference/changes_page", "copied", 1)} < set(copied)
+    assert {("prices", "copied", 3), ("reference/changes_page", "copied", 1)} < set(copied)
+    assert run(f"upload {zone} --target {tmp_path}/mirror").first().to_upload == 0
 
 
 def test_a_provider_is_plugged_in_by_module_and_name(spark, tmp_path, capsys):
