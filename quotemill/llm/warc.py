@@ -31,6 +31,7 @@ from quotemill.llm.warc_records import (
     gzip_member,
     http_payload,
 )
+from quotemill.sources.transfers import file_system
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
@@ -133,7 +134,7 @@ class WarcReader(source.DataSourceReader):
     """Reads the named columns of the records that pass the pushed filters."""
 
     def __init__(self, options: dict[str, str], columns: list[str]) -> None:
-        self.system, self.root = fs.FileSystem.from_uri(options["path"])
+        self.system, self.root = file_system(options["path"])
         self.columns = pa.schema(RECORDS.field(name) for name in columns)
         wanted = options.get("payloads", "true").lower() == "true"
         self.payloads = wanted and bool({"payload", "http_status"} & set(columns))
@@ -205,7 +206,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     """Each task attempt writes ``.open`` files of its own; the commit renames the ones that won."""
 
     def __init__(self, options: dict[str, str]) -> None:
-        self.system, self.root = fs.FileSystem.from_uri(options["path"])
+        self.system, self.root = file_system(options["path"])
         self.file_bytes = int(options.get("file_bytes", FILE_BYTES))
         self.level = int(options.get("level", COMPRESSION_LEVEL))
         self.system.create_dir(self.root)
