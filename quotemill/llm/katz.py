@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import (
@@ -44,7 +44,6 @@ from quotemill.llm.cells import (
     pack,
     per_target,
     read_cells,
-    short_lived_shuffles,
     spread,
     staged,
     unpack,
@@ -62,10 +61,10 @@ from quotemill.llm.katz_tables import (
 )
 from quotemill.llm.token_blocks import (
     TOKENS_AT_ONCE,
+    Corpus,
     block_ngrams,
     build_vocabulary,
-    encode_blocks,
-    split_blocks,
+    encoded_corpus,
 )
 from quotemill.session import store
 from quotemill.sources.files import Folder
@@ -73,7 +72,7 @@ from quotemill.sources.files import Folder
 # The least count at which a bigram and a trigram are stored. As Katz suggests, a trigram seen once
 # leaves its whole count to the backoff, which spares the bulk of the table.
 MIN_COUNTS = (1, 2)
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 LANES_PER_SHARD = 8
 PROBES_PER_LANE = 32
 WAVES = 2
@@ -119,15 +118,16 @@ class KatzModel:
         ``min_counts`` has an entry for each order from 2 on. A null or empty text is just an end
         token, and repeated rows count each time. With no documents, every token is unknown.
         """
-        with short_lived_shuffles(docs.sparkSession), ExitStack() as scratch:
-            with staged(split_blocks(docs)) as blocks:
-                vocabulary = build_vocabulary(blocks)
-                vocabulary.write.parquet(f"{path}/vocabulary", compression="zstd")
-                model = cls(docs.sparkSession, path)
-                encoded = scratch.enter_context(staged(encode_blocks(blocks, model.vocabulary)))
-            for min_count in min_counts:
-                model._add_order(encoded, min_count, shard_tokens)
-        return model
+        with cls._fitted(docs, F.lit(True), path, min_counts, shard_tokens) as (model, _):
+            return model
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, learn: Column, path: str
+    ) -> tuple[KatzModel, DataFrame]:
+        """``fit`` on the documents for which ``learn`` holds and ``score`` all, in one reading."""
+        with cls._fitted(docs, learn, path, MIN_COUNTS, SHARD_TOKENS) as (model, corpus):
+            return model, model._score(corpus, WAVES)
 
     def score(self, docs: DataFrame, waves: int = WAVES) -> DataFrame:
         """Per input row: ``doc_id, n_tokens, n_known, base_score, score``.
@@ -137,17 +137,31 @@ class KatzModel:
         Ids may be null or repeated, other columns are ignored, and no rows give no rows. The corpus
         goes through the shuffles in ``waves``, which divides the scratch disk that they need.
         """
-        with short_lived_shuffles(self.spark), ExitStack() as scratch:
-            with staged(split_blocks(docs)) as blocks:
-                tokens = F.aggregate("uses", F.lit(0).cast("long"), lambda a, b: a + b)
-                texts = store(blocks.select("block", "doc_ids", tokens.alias("tokens")), "texts")
-                encoded = scratch.enter_context(staged(encode_blocks(blocks, self.vocabulary)))
-            n_blocks, n_tokens = texts.agg(F.count("*"), F.sum("tokens")).first()
-            # A corpus far larger than the training one is served by several copies of each shard.
-            copies = math.ceil((n_tokens or 1) / waves / max(self.unigrams.tokens, SHARD_TOKENS))
-            parts = (encoded.where(spread("target", waves) == wave) for wave in range(waves))
-            scored = [store(self._score_blocks(part, n_blocks, copies), "scores") for part in parts]
-        both = texts.join(reduce(DataFrame.union, scored), "block")
+        with encoded_corpus(docs, F.lit(False), lambda blocks: self.vocabulary) as corpus:
+            return self._score(corpus, waves)
+
+    @classmethod
+    @contextmanager
+    def _fitted(
+        cls, docs: DataFrame, learn: Column, path: str, min_counts: tuple, shard_tokens: int
+    ) -> Iterator[tuple[KatzModel, Corpus]]:
+        def learn_words(blocks: DataFrame) -> DataFrame:
+            build_vocabulary(blocks).write.parquet(f"{path}/vocabulary", compression="zstd")
+            return docs.sparkSession.read.parquet(f"{path}/vocabulary")
+
+        with encoded_corpus(docs, learn, learn_words) as corpus:
+            model = cls(docs.sparkSession, path)
+            for min_count in min_counts:
+                model._add_order(corpus.cells, min_count, shard_tokens)
+            yield model, corpus
+
+    def _score(self, corpus: Corpus, waves: int) -> DataFrame:
+        n_blocks, n_tokens = corpus.texts.agg(F.count("*"), F.sum("tokens")).first()
+        # A corpus far larger than the training one is served by several copies of each shard.
+        copies = math.ceil((n_tokens or 1) / waves / max(self.unigrams.tokens, SHARD_TOKENS))
+        parts = (corpus.cells.where(spread("target", waves) == wave) for wave in range(waves))
+        scored = [store(self._score_blocks(part, n_blocks, copies), "scores") for part in parts]
+        both = corpus.texts.join(reduce(DataFrame.union, scored), "block")
         rows = both.select(F.inline(F.arrays_zip("doc_ids", "scores")))
         return rows.select(F.col("doc_ids").alias("doc_id"), "scores.*")
 
@@ -159,10 +173,14 @@ class KatzModel:
         shared = broadcast(self.spark, self.unigrams)
 
         def describe(block: int, cells: Iterator[Cell]) -> Iterator[Cell]:
-            unigrams, (ids, lengths) = shared.value, unpack(next(cells).data)
-            counts, firsts = unigrams.counts(ids), bounds_of(lengths)[:-1]
-            base = np.log10((counts + 1) / (unigrams.tokens + unigrams.words + 1))
-            known, base = np.add.reduceat(counts > 0, firsts), np.add.reduceat(base, firsts)
+            unigrams, cell = shared.value, next(cells)
+            lengths = unpack(cell.data)[1]
+            known, base = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
+            for texts, (ids,) in block_ngrams(cell, 1):
+                counts = unigrams.counts(ids)
+                logs = np.log10((counts + 1) / (unigrams.tokens + unigrams.words + 1))
+                known += np.bincount(texts[counts > 0], minlength=len(lengths))
+                base += np.bincount(texts, logs, len(lengths))
             yield Cell(block, TABLE, block, pack(lengths, known, base))
 
         def add_up(batches: Batches) -> Batches:
@@ -271,7 +289,7 @@ def _plan_layer(encoded: DataFrame, order: int, shards: int, lane_tokens: int) -
 
     def probe(batches: Batches) -> Batches:
         for block in read_cells(batches):
-            for _, grams in block_ngrams(block, order, every):
+            for _, grams in block_ngrams(block, order, to_learn=True, every=every):
                 yield pa.record_batch(list(grams[:-1].astype(np.int64)), names)
 
     probed = encoded.mapInArrow(probe, ", ".join(f"{name} long" for name in names))
@@ -288,14 +306,14 @@ def _count(encoded: DataFrame, order: int, layer: Layer, min_count: int) -> Data
     shared = broadcast(encoded.sparkSession, layer)
 
     def count_block(block: int, cells: Iterator[Cell]) -> Iterator[Cell]:
-        for texts, grams in block_ngrams(next(cells), order):
+        for texts, grams in block_ngrams(next(cells), order, to_learn=True):
             grams, counts = sum_by_ngram(grams, np.ones(len(texts), np.uint32))
             counts = counts.astype(np.uint32)
             yield from deal(shared.value.shard_of(grams), NGRAMS, block, *grams, counts)
 
     def count_shard(shard: int, cells: Iterator[Cell]) -> Iterator[Cell]:
         grams = np.hstack([unpack(cell.data) for cell in cells])
-        grams, counts = sum_by_ngram(grams[:-1], grams[-1].astype(np.int64))
+        grams, counts = sum_by_ngram(grams[:-1], grams[-1])
         firsts, stored = np.flatnonzero(run_starts(*grams[:-1])), counts >= min_count
         contexts, sizes = grams[:-1, firsts], np.add.reduceat(stored, firsts)
         used = (sizes > 0) | (shared.value.frequent.contexts(contexts) >= 0)

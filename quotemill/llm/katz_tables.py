@@ -42,14 +42,13 @@ def tally_counts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndar
     return np.bincount(np.minimum(counts, RELIABLE_ABOVE + 2), times, RELIABLE_ABOVE + 3)[:-1]
 
 
-def sum_by_ngram(grams: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """The distinct n-grams in sorted order, and the sums of the values of each."""
+def sum_by_ngram(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in sorted order, and the sum of the counts of each."""
     order = sort_order(grams[-1])
     for words in grams[-2::-1]:
         order = order[sort_order(words[order])]
-    grams = grams.take(order, axis=1)
-    firsts = np.flatnonzero(run_starts(*grams))
-    return [grams.take(firsts, axis=1), *(np.add.reduceat(v[order], firsts) for v in values)]
+    firsts = np.flatnonzero(run_starts(*grams.take(order, axis=1)))
+    return grams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
 def normalise(totals: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> list[np.ndarray]:

@@ -61,8 +61,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
-    model = KatzModel.fit(docs.where(~held_out), work_folder(spark, "language-model"))
-    return model.score(docs).select(
+    model, scores = KatzModel.fit_and_score(docs, ~held_out, work_folder(spark, "language-model"))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

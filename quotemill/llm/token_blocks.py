@@ -6,88 +6,80 @@ vocabulary. So the commonest word has no more rows than there are blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import bounds_of, list_array
-from quotemill.llm.cells import CELLS, Cell, as_batches, pack, unpack
-from quotemill.llm.frames import Batches, bounded
+from quotemill.llm.cells import (
+    CELLS,
+    Cell,
+    as_batches,
+    deal,
+    gather,
+    pack,
+    per_target,
+    short_lived_shuffles,
+    staged,
+    unpack,
+)
+from quotemill.llm.frames import Batches, bounded, gathered
 from quotemill.llm.words import WHITE_SPACE, split_words
 from quotemill.operators.ranking import with_rank
+from quotemill.session import store
 
 BLOCK_BYTES = 32 << 20
-TOKENS_AT_ONCE = 1 << 20
+SLICE_BYTES = 2 << 20
+TOKENS_AT_ONCE = 1 << 19
 
 # The token after each text. No word is empty.
 END = b""
 START, UNKNOWN, FIRST_ID = range(3)
 
 
-def split_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per block: its ``doc_ids``, distinct ``words`` and their ``uses``, and its tokens' ``codes``.
+class Corpus(NamedTuple):
+    """Per ``block``: its ``doc_ids`` and number of ``tokens``, and the cell of its token ids."""
+
+    texts: DataFrame
+    cells: DataFrame
 
-    The ``block`` numbers depend on the partitioning, so the result must be stored before use.
-    """
 
-    def split(batches: Batches) -> Batches:
-        for block in bounded(batches, block_bytes):
-            named, codes, lengths = [pa.array([END])], [], []
-            for part in bounded([block]):
-                words, first = split_words(part["text"], WHITE_SPACE), sum(map(len, named))
-                codes.append(np.insert(words.codes + first, np.cumsum(words.counts), 0))
-                named.append(words.vocabulary)
-                lengths.append(words.counts + 1)
-            merged = pa.concat_arrays(named).dictionary_encode()
-            codes = np.concatenate([merged.indices.to_numpy()[part] for part in codes])
-            lists = [block["doc_id"], merged.dictionary, np.bincount(codes)]
-            row = [list_array(values, [len(values)]) for values in lists]
-            row.append(pa.array([pack(codes, np.concatenate(lengths))]))
-            yield pa.record_batch(row, ["doc_ids", "words", "uses", "codes"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{id_type}>, words array<binary>, uses array<long>, codes binary"
-    blocks = docs.select("text", "doc_id").mapInArrow(split, schema)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+@contextmanager
+def encoded_corpus(
+    docs: DataFrame, learn: Column, vocabulary_of: Callable[[DataFrame], DataFrame]
+) -> Iterator[Corpus]:
+    """The documents, encoded by the vocabulary that is chosen for their blocks.
+
+    Each step's files are freed as soon as the next is stored, and the cells at the end.
+    """
+    with short_lived_shuffles(docs.sparkSession), ExitStack() as scratch:
+        with staged(_split_blocks(docs, learn)) as blocks:
+            texts = store(blocks.select("block", "doc_ids", "tokens"), "texts")
+            cells = scratch.enter_context(staged(_encode_blocks(blocks, vocabulary_of(blocks))))
+        yield Corpus(texts, cells)
 
 
 def build_vocabulary(blocks: DataFrame) -> DataFrame:
-    """``word, count, id``, with ids from ``FIRST_ID`` by falling count."""
-    uses = blocks.select(F.inline(F.arrays_zip("words", "uses")))
+    """``word, count, id`` of the words to learn, with ids from ``FIRST_ID`` by falling count."""
+    uses = blocks.select(F.inline(F.arrays_zip("words", "uses"))).where("uses > 0")
     counts = uses.groupBy(F.col("words").alias("word")).agg(F.sum("uses").alias("count"))
     ordered = counts.withColumns({"all": F.lit(0), "rarity": -F.col("count")})
     ranked = with_rank(ordered, ["all"], "rarity", ties=["word"])
     return ranked.select("word", "count", (F.col("rank.position") + FIRST_ID).alias("id"))
 
 
-def encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One cell per block, with its tokens' ids and the number of tokens of each text."""
-
-    def encode(batches: Batches) -> Iterator[Cell]:
-        for block, size, data, places, ids in (row for b in batches for row in zip(*b.columns)):
-            id_of = np.full(size.as_py(), UNKNOWN, np.uint32)
-            if places.is_valid:
-                id_of[places.values.to_numpy()] = ids.values.to_numpy()
-            codes, lengths = unpack(data.as_py())
-            yield Cell(block.as_py(), 0, 0, pack(id_of[codes], lengths))
-
-    named = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = named.join(vocabulary, "word").groupBy("block")
-    known = known.agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    return (
-        blocks.select("block", F.size("words").alias("size"), "codes")
-        .join(known, "block", "left")
-        .select("block", "size", "codes", "known.place", "known.id")
-        .mapInArrow(lambda batches: as_batches(encode(batches)), CELLS)
-    )
-
-
-def block_ngrams(block: Cell, order: int, every: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
+def block_ngrams(
+    block: Cell, order: int, to_learn: bool = False, every: int = 1
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In chunks, for each token of a block: its text, and the ``order`` ids that end with it."""
-    ids, lengths = unpack(block.data)
+    ids, lengths, learned = unpack(block.data)
+    if to_learn:
+        ids, lengths = ids[np.repeat(learned, lengths)], lengths[learned]
     starts, texts = bounds_of(lengths), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     for first in range(0, len(ids), TOKENS_AT_ONCE * every):
         places = np.arange(first + every - 1, min(first + TOKENS_AT_ONCE * every, len(ids)), every)
@@ -97,3 +89,60 @@ def block_ngrams(block: Cell, order: int, every: int = 1) -> Iterator[tuple[np.n
             for back in reversed(range(order))
         ]
         yield texts[places], np.array(earlier)
+
+
+def _split_blocks(docs: DataFrame, learn: Column) -> DataFrame:
+    """Per block: its ``doc_ids``, its distinct ``words``, and its ``tokens``' packed ``codes``.
+
+    ``uses`` counts each word in the documents for which ``learn`` holds. The ``block`` numbers
+    depend on the partitioning, so the result must be stored before it is used.
+    """
+
+    def split(block: pa.RecordBatch) -> pa.RecordBatch:
+        named, codes, lengths = [pa.array([END])], [], []
+        for part in bounded([block], SLICE_BYTES):
+            words, first = split_words(part["text"], WHITE_SPACE), sum(map(len, named))
+            codes.append(np.insert(words.codes + first, np.cumsum(words.counts), 0))
+            named.append(words.vocabulary)
+            lengths.append(words.counts + 1)
+        merged = pa.concat_arrays(named).dictionary_encode()
+        codes = np.concatenate([merged.indices.to_numpy()[part] for part in codes])
+        lengths, learned = np.concatenate(lengths), np.asarray(block["learn"])
+        uses = np.zeros(len(merged.dictionary), np.int64)
+        np.add.at(uses, codes[np.repeat(learned, lengths)], 1)
+        lists = {"doc_ids": block["doc_id"], "words": merged.dictionary, "uses": uses}
+        row = {name: list_array(values, [len(values)]) for name, values in lists.items()}
+        packed = pack(codes, lengths, learned)
+        return pa.record_batch(row | {"tokens": [len(codes)], "codes": [packed]})
+
+    def split_all(batches: Batches) -> Batches:
+        yield from map(split, bounded(batches, BLOCK_BYTES))
+        # The worker lives on, and its later steps take their memory from numpy instead.
+        pa.default_memory_pool().release_unused()
+
+    ids = f"doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>"
+    schema = f"{ids}, words array<binary>, uses array<long>, tokens long, codes binary"
+    marked = docs.select("text", "doc_id", learn.eqNullSafe(True).alias("learn"))
+    return marked.mapInArrow(split_all, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _encode_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One cell per block, like its ``codes`` but with the vocabulary's ids."""
+
+    def reply(batches: Batches) -> Iterator[Cell]:
+        for chunk in gathered(batches, TOKENS_AT_ONCE):
+            targets, places, ids = (column.to_numpy() for column in chunk.columns)
+            yield from deal(targets, 1, 0, places, ids.astype(np.uint32))
+
+    def encode(block: int, cells: Iterator[Cell]) -> Iterator[Cell]:
+        codes, *per_text = unpack(next(cells).data)
+        id_of = np.full(codes.max() + 1, UNKNOWN, np.uint32)
+        for places, ids in (unpack(cell.data) for cell in cells):
+            id_of[places] = ids
+        yield Cell(block, 0, 0, pack(id_of[codes], *per_text))
+
+    named = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    known = named.join(vocabulary, "word").select("block", "place", "id")
+    replies = known.mapInArrow(lambda batches: as_batches(reply(batches)), CELLS)
+    own = blocks.select("block", F.lit(0), F.lit(0), "codes")
+    return per_target(gather(replies.union(own), blocks.count()), encode)

@@ -6,6 +6,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm.cells import pack, unpack
 from quotemill.llm.katz import KatzModel
@@ -112,10 +113,15 @@ def test_copies_of_the_shards_serve_a_larger_corpus(spark, tmp_path, monkeypatch
     assert_same_scores(scored, PlainKatz(UNSEEN, (1, 1)), rows)
 
 
-@pytest.mark.parametrize("trained_on", [len(ODD_DOCUMENTS), 0], ids=["them", "nothing"])
-def test_odd_rows(spark, tmp_path, trained_on):
+def test_odd_rows_are_learned_in_part_and_all_scored(spark, tmp_path):
+    docs, learn = odd_documents(spark), F.col("doc_id") != 7
+    _, scored = KatzModel.fit_and_score(docs, learn, str(tmp_path / "model"))
+    learned = [text for doc_id, text in ODD_DOCUMENTS if doc_id not in (7, None)]
+    assert_same_scores(scored, PlainKatz(learned, (1, 2)), ODD_DOCUMENTS)
+
+
+def test_an_empty_table_is_learned_and_scored(spark, tmp_path):
     docs = odd_documents(spark)
-    model = KatzModel.fit(docs.limit(trained_on), str(tmp_path / "model"))
-    plain = PlainKatz([text for _, text in ODD_DOCUMENTS[:trained_on]], (1, 2))
-    assert_same_scores(model.score(docs, waves=1), plain, ODD_DOCUMENTS)
+    model = KatzModel.fit(docs.limit(0), str(tmp_path / "model"))
+    assert_same_scores(model.score(docs, waves=1), PlainKatz([], (1, 2)), ODD_DOCUMENTS)
     assert model.score(docs.limit(0), waves=1).isEmpty()
