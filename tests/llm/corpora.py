@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,17 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return with_clashing_columns(documents(spark, ODD_DOCUMENTS))
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, except that each task that reads them dies once, after passing them on."""
+
+    def die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(die, rows.schema)
+
+
 def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     return re.findall(pattern, (text or "").encode().lower().decode())
 

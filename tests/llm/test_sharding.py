@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.llm.corpora import ODD_DOCUMENTS, documents, odd_documents, records
+from tests.llm.corpora import ODD_DOCUMENTS, documents, lost_once, odd_documents, records
 from tests.support import rows_of
 
 ROWS = [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(1003)]
@@ -20,7 +20,8 @@ def test_every_permutation_is_equally_likely():
 
 
 def test_shards_are_even_gapless_mixed_and_written_in_order(spark, tmp_path):
-    stored = write_shards(documents(spark, ROWS), str(tmp_path / "out"), 5, bucket_bytes=6000)
+    docs = lost_once(documents(spark, ROWS))
+    stored = write_shards(docs, str(tmp_path / "out"), 5, bucket_bytes=6000)
     assert rows_of(stored, "doc_id", "text") == ROWS
     placed = rows_of(stored, "shard", "slot", "doc_id")
     sizes = Counter(shard for shard, _, _ in placed)

@@ -20,7 +20,7 @@ from quotemill.llm.warc_records import (
     gzip_member,
     http_payload,
 )
-from tests.llm.corpora import LONG_TEXT, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, lost_once, with_clashing_columns
 from tests.plan_checks import physical_plan
 from tests.support import failing_when_read, moment, rows_of, table, values_of
 
@@ -98,7 +98,7 @@ def test_pushed_filters_mean_what_they_mean_in_spark_and_bind_one_query_only(spa
     for condition in (
         "NOT target_uri LIKE 'https%' AND content_length >= 1",
         "record_type NOT IN ('request', 'other') AND NOT target_uri <=> 'https://b/'",
-        "date > TIMESTAMP '2027-01-01 00:00Z' AND target_uri LIKE '%/' AND length(payload) = 1",
+        "date > TIMESTAMP '2027-01-01 00:00:00Z' AND target_uri LIKE '%/' AND length(payload) = 1",
     ):
         expected = values_of(everything.where(condition), "record_type")
         assert values_of(read_warc(spark, path, condition), "record_type") == expected
@@ -106,12 +106,12 @@ def test_pushed_filters_mean_what_they_mean_in_spark_and_bind_one_query_only(spa
     assert everything.count() == 3
 
 
-def test_files_roll_over_and_a_failed_job_adds_none(spark, tmp_path):
+def test_files_roll_over_and_neither_a_failed_job_nor_a_lost_task_adds_any(spark, tmp_path):
     rows = spark.range(0, 6, 1, 2).selectExpr("map('N', string(id)) AS headers", "x'00' AS block")
     with pytest.raises(Exception, match="broken on purpose"):
         write_warc(rows.union(failing_when_read(rows, "block")), str(tmp_path))
     assert not list(tmp_path.glob("*.gz"))
-    write_warc(rows, str(tmp_path), file_bytes=100)
+    write_warc(lost_once(rows), str(tmp_path), file_bytes=100)
     assert len(list(tmp_path.glob("*.gz"))) == 4 and read_warc(spark, str(tmp_path)).count() == 6
 
 
