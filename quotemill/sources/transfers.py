@@ -1,7 +1,7 @@
 """Listing, checking and copying files on the executors.
 
 Spark's own listing leaves out empty files and names that start with ``.`` or ``_``, and gathers
-the rest on the driver. These functions see every file. A root is a local path or any URI that
+the rest in one process. These functions see every file. A root is a local path or any URI that
 ``pyarrow.fs`` knows, such as ``hdfs://`` or ``s3://``.
 """
 
@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, root: str, per_walk: int = ENTRIES_PER_WALK)
     """Relative path, size and time of all files under a folder, which may be absent.
 
     A task walks down from a folder until it has seen ``per_walk`` entries. It hands back the
-    folders that it has not opened, without a size, and the next round deals them to all tasks.
+    folders that it has not opened, without a size, and the next pass deals them to all tasks.
     """
     system, top = file_system(root)
 
