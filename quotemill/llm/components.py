@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import Batches
+from quotemill.llm.frames import Batches, gathered, join_summary
 from quotemill.session import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -30,14 +30,7 @@ def connected_components(links: DataFrame, chunk: int = EDGES_PER_CHUNK) -> Data
     tasks = max(1, math.ceil(edges.count() / chunk))
 
     def contract(batches: Batches) -> Batches:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= chunk:
-                yield _as_stars(pa.concat_batches(held))
-                held = []
-        if held:
-            yield _as_stars(pa.concat_batches(held))
+        return map(_as_stars, gathered(batches, chunk))
 
     while True:
         edges = materialize(edges.coalesce(tasks).mapInArrow(contract, "node long, root long"))
@@ -72,12 +65,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of it and its neighbours."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    moved = edges.join(least, "root", "left").select("node", F.coalesce("least", "root"))
-    return moved.toDF("node", "root")
+    moved = join_summary(edges, least, "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").where("root != least").select("root", "least")
+    moved = join_summary(edges, least, "node").where("root != least").select("root", "least")
     return least.union(moved).toDF("node", "root").distinct()

@@ -11,6 +11,7 @@ n + k log k darts, where k separate hash functions would take n k hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,12 +40,15 @@ class WeightedSets(NamedTuple):
         bounds = self.bounds[first : end + 1] - low
         return WeightedSets(self.elements[low:high], self.weights[low:high], bounds)
 
-    def similarity(self, one: int, other: int) -> float:
-        """Exact weighted Jaccard: the sum of the smaller weights over that of the larger."""
-        a, b = self.part(one, one + 1), self.part(other, other + 1)
-        places = np.searchsorted(b.elements[:-1], a.elements)
-        shared = np.minimum(a.weights, b.weights[places])[a.elements == b.elements[places]].sum()
-        return shared / (a.weights.sum() + b.weights.sum() - shared)
+    def similarities(self, chosen: Iterable[int]) -> Iterator[np.ndarray]:
+        """Each chosen set's exact weighted Jaccard with all: smaller weights over larger ones."""
+        distinct, codes = np.unique(self.elements, return_inverse=True)
+        masses = np.add.reduceat(self.weights, self.bounds[:-1])
+        for one in chosen:
+            own, span = np.zeros(len(distinct)), slice(*self.bounds[one : one + 2])
+            own[codes[span]] = self.weights[span]
+            shared = np.add.reduceat(np.minimum(self.weights, own[codes]), self.bounds[:-1])
+            yield shared / (masses + masses[one] - shared)
 
 
 def weighted_shingles(texts: pa.Array, width: int = SHINGLE_WORDS) -> WeightedSets:

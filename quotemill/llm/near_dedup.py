@@ -4,10 +4,10 @@ Exact copies collapse to one node. Nodes that agree on a whole band share a buck
 of a bucket are linked if their exact weighted Jaccard similarity reaches the threshold. Classes
 are the connected components of those links.
 
-A bucket may hold a third of the corpus, so its pairs are never listed. In each round a few pivots
-per bucket are compared with the members of other classes, and then retire. A bucket closes when
-all its members are of one class, and a member leaves when a bound shows that it cannot reach any
-other class. Rounds go on until no bucket is open, so the classes are those that all pairs give.
+A bucket may hold a third of the corpus, so its pairs are never listed. In each round some pivots
+per bucket, at first just one, are compared with its members in bounded tiles, and then retire. A
+bucket closes when all its members are of one class, and a member leaves when a bound shows that it
+cannot reach any other class. Rounds go on until no bucket is open, so no link in one is lost.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import list_array, struct_array
 from quotemill.llm.components import connected_components
 from quotemill.llm.dart_minhash import SHINGLE_WORDS, band_keys, signatures, weighted_shingles
-from quotemill.llm.frames import Batches, annotate, bounded, spare_name, text_digest, text_or_empty
+from quotemill.llm.frames import annotate, join_summary, spare_name, text_digest, text_or_empty
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.session import materialize, store
 
-PIVOT_GROWTH = 8
+SECOND_ROUND_PIVOTS = 512
+PIVOT_GROWTH = 4
+TILE_SIDE_TEXTS = 1000
+TILE_SIDE_BYTES = 4 << 20
 # Sums of weights are rounded, and a similarity of exactly the threshold must count.
 TOLERANCE = 1e-9
 
@@ -69,7 +72,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     classes = placed.groupBy("class").agg(
         F.max(F.struct("doc_id", "digest")).alias("best"), F.sum("copies").alias("class_size")
     )
-    verdicts = placed.join(classes, "class").select("digest", "best", "class_size")
+    verdicts = join_summary(placed, classes, "class").select("digest", "best", "class_size")
     return signed.join(verdicts, "digest").select(
         "doc_id",
         F.col("best.doc_id").alias("class_id"),
@@ -90,22 +93,19 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _link(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """``node, root`` for every node that is not the least of its class."""
-    members = nodes.select("node", "node", F.explode("buckets")).toDF("node", "class", "bucket")
-    members = materialize(_in_open_buckets(members).withColumn("own", F.lit(0.0)))
-    texts = _candidate_texts(docs, nodes, members)
+    banded = nodes.select("node", "node", F.explode("buckets")).toDF("node", "class", "bucket")
+    banded = materialize(_in_open_buckets(banded))
+    texts = _candidate_texts(docs, nodes, banded)
+    members = materialize(banded.join(texts.drop("text"), "node"))
     roots, pivots = nodes.select("node", F.col("node").alias("root")).limit(0), 1
     while members.count():
-        tried = materialize(_pivots(members, pivots))
-        offered = tried.select("bucket", "node", "class").toDF("bucket", "pivot", "pivot_class")
-        pairs = members.join(offered, "bucket").where("class != pivot_class")
-        links = _similar(pairs.select("node", "pivot").distinct(), texts, likeness)
-        roots = connected_components(roots.union(links))
-
-        untried = members.join(tried, ["bucket", "node"], "left_anti").select("bucket", "node")
-        members = materialize(_in_open_buckets(_with_class(untried, roots)))
+        chosen = materialize(_with_pivots(members, pivots))
+        roots = connected_components(roots.union(_compare(_tiles(chosen), texts, likeness)))
+        members = materialize(_with_class(chosen.where("NOT is_pivot")[members.columns], roots))
+        members = materialize(_in_open_buckets(members))
         if members.count():
             members = materialize(_in_open_buckets(_within_reach(members, texts, likeness)))
-        pivots *= PIVOT_GROWTH
+        pivots = max(SECOND_ROUND_PIVOTS, pivots * PIVOT_GROWTH)
     return roots
 
 
@@ -116,48 +116,82 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     mixed = members.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("is_open"))
-    return members.join(mixed.where("is_open"), "bucket", "left_semi")
+    return join_summary(members, mixed.where("is_open").select("bucket"), "bucket", "left_semi")
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``node, text`` of the nodes that share a bucket. Later steps read only these."""
+    """Per node that shares a bucket: its ``text``, its ``load`` on a tile, and its ``lot``."""
     wanted = nodes.join(members, "node", "left_semi")
-    wanted = materialize(wanted.select("node", F.struct("doc_id", "digest").alias("identity")))
+    wanted = wanted.select("node", F.struct("doc_id", "digest").alias("identity"))
     identity = F.struct("doc_id", text_digest().alias("digest")).alias("identity")
     texts = docs.select(identity, text_or_empty().alias("text"))
-    found = texts.join(broadcast_if_small(wanted), "identity").select("node", "text")
-    return store(found.distinct(), "candidates")
+    found = join_summary(texts, wanted, "identity").select("node", "text").distinct()
+    load = F.octet_length("text") / TILE_SIDE_BYTES + 1 / TILE_SIDE_TEXTS
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    return store(found.withColumns({"load": load, "lot": lot}), "candidates")
 
 
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Per bucket, members of its smallest classes, whose retiring closes it soonest."""
-    sizes = members.groupBy("bucket", "class").agg(F.count("*").alias("size"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "own", "node"))
-    ranked = members.join(sizes, ["bucket", "class"]).withColumn("place", place)
-    return ranked.where(F.col("place") <= count)
+def _with_pivots(members: DataFrame, count: int) -> DataFrame:
+    """Draw about ``count`` pivots per bucket by lot, from outside its largest class.
 
+    Buckets with the same first pivot form a ``team``, so texts that meet in many bands meet once.
+    """
+    size_and_lot = F.struct(F.count("*").alias("size"), F.min("lot").alias("lot"), "class")
+    classes = members.groupBy("bucket", "class").agg(size_and_lot.alias("one"))
+    buckets = classes.groupBy("bucket").agg(
+        F.min("one")["lot"].alias("team"),
+        F.max("one")["class"].alias("largest"),
+        (F.sum("one.size") - F.max("one.size")).alias("outsiders"),
+    )
+    drawn = F.col("lot") / 2.0**63 * F.col("outsiders") < count - 1
+    is_pivot = F.expr("lot = team") | (drawn & F.expr("class != largest"))
+    return join_summary(members, buckets, "bucket").withColumn("is_pivot", is_pivot)
 
-def _similar(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs ``node, pivot`` whose exact similarity reaches the threshold."""
 
-    def verify(batches: Batches) -> Batches:
-        for batch in bounded(batches):
-            both = pa.concat_arrays([batch["text"], batch["pivot_text"]]).dictionary_encode()
-            sets = weighted_shingles(both.dictionary, likeness.shingle_words)
-            found = list(map(sets.similarity, *both.indices.to_numpy().reshape(2, -1)))
-            linked = np.array(found) >= likeness.threshold - TOLERANCE
-            yield batch.select(["node", "pivot"]).filter(linked)
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each team over a grid of bounded tiles, in which every pivot meets every member.
 
-    # The pivot's text is joined last, so that its many copies are never shuffled.
-    loaded = pairs.join(texts, "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
-    return loaded.select("text", "pivot_text", "node", "pivot").mapInArrow(verify, pairs.schema)
+    A member is in all tiles of one column, and a pivot also in all tiles of one row.
+    """
+    entrants = members.groupBy("team", "node", "class", "load")
+    entrants = materialize(entrants.agg(F.bool_or("is_pivot").alias("is_pivot")))
+    grids = entrants.groupBy("team").agg(
+        F.ceil(F.sum(F.when(F.col("is_pivot"), F.col("load")))).alias("rows"),
+        F.ceil(F.sum("load")).alias("columns"),
+    )
+    rows, columns = F.col("rows"), F.col("columns")
+    row, column = (F.pmod(F.xxhash64("node"), side) for side in (rows, columns))
+    down = F.sequence(column, rows * columns - 1, columns)
+    across = F.sequence(row * columns, (row + 1) * columns - 1)
+    own_tiles = F.when(F.col("is_pivot"), F.array_union(down, across)).otherwise(down)
+    dealt = join_summary(entrants, grids, "team").withColumn("tile", F.explode(own_tiles))
+    leads = F.col("is_pivot") & (F.expr("tile div columns") == row)
+    return dealt.select("team", "tile", "node", "class", leads.alias("leads"))
+
+
+def _compare(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Just enough links to join the classes in which a tile's pivots have near copies."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        sets = weighted_shingles(tile["text"].combine_chunks(), likeness.shingle_words)
+        before = tile["class"].to_numpy()
+        classes, pivots = before.copy(), np.flatnonzero(tile["leads"].to_numpy())
+        for pivot, similarities in zip(pivots, sets.similarities(pivots)):
+            linked = classes[similarities >= likeness.threshold - TOLERANCE]
+            classes[np.isin(classes, linked)] = classes[pivot]
+            if (classes == classes[0]).all():
+                break
+        return pa.table({"node": before, "root": classes}).filter(before != classes)
+
+    loaded = tiles.join(texts.select("node", "text"), "node")
+    return loaded.groupBy("team", "tile").applyInArrow(link, "node long, root long")
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may yet be linked to another class, with their weight ``own``.
+    """The members that may yet be linked to another class.
 
-    That is the weight of a text's shingles that no other class has. Across classes, a similarity
-    is at most ``(mass - own) / (mass + the other text's own)``.
+    Let ``own`` be the weight of a text's shingles that no other class has. Across classes, a
+    similarity is at most ``(mass - own) / (mass + the other text's own)``.
     """
 
     def shingles(batch: pa.Array) -> list[pa.Array]:
@@ -169,11 +203,11 @@ def _within_reach(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
     added, carried = "shingles array<struct<shingle: long, weight: double>>", ["node", "class"]
     held = annotate(holders, F.col("text"), added, shingles, carried=carried)
     held = materialize(held).select(*carried, F.inline("shingles"))
-    spread = held.groupBy("shingle").agg((F.min("class") == F.max("class")).alias("is_own"))
-    own = F.when(F.col("is_own"), F.col("weight")).otherwise(0.0)
-    weights = held.join(spread, "shingle").groupBy("node").agg(F.sum("weight"), F.sum(own))
-    weighed = materialize(members.join(weights.toDF("node", "mass", "own"), "node"))
+    spread = held.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("is_shared"))
+    marked = join_summary(held, spread.where("is_shared"), "shingle", "left")
+    own = F.when(F.col("is_shared"), 0.0).otherwise(F.col("weight"))
+    weights = marked.groupBy("node").agg(F.sum("weight").alias("mass"), F.sum(own).alias("own"))
+    weighed = materialize(members.join(weights, "node"))
     closest = weighed.groupBy("bucket").agg(F.min("own").alias("least_own"))
-    at_best = F.expr("(mass - own) / (mass + least_own)")
-    hopeful = weighed.join(closest, "bucket").where(at_best >= likeness.threshold - TOLERANCE)
-    return hopeful.select("bucket", "node", "class", "own")
+    hopeful = F.expr("(mass - own) / (mass + least_own)") >= likeness.threshold - TOLERANCE
+    return join_summary(weighed, closest, "bucket").where(hopeful).select(members.columns)
