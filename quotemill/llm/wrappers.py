@@ -11,6 +11,7 @@ every page is shuffled and parsed once, and no host fills a task.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -20,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import text_or_empty
+from quotemill.llm.frames import join_summary, text_or_empty
 from quotemill.llm.html_trees import PROSE, Element, Text, parse_page
-from quotemill.operators.skew import broadcast_if_small
-from quotemill.session import materialize
+from quotemill.session import materialize, task_count
 
 COHORT_PAGES = 128
 COHORT_BYTES = 8 << 20
+TASK_BYTES = 8 << 20
 # Siblings are matched one by one up to these numbers; more are one repeated field.
 ALIKE_SIBLINGS = 8
 ALL_SIBLINGS = 64
@@ -46,9 +47,12 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     host = F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1)).alias("host")
     html = F.make_valid_utf8(text_or_empty("html")).alias("html")
     hosted = pages.select("page_id", "url", html, host)
-    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    large = materialize(hosted.groupBy("host").agg(F.ceil(load).alias("n")).where("n > 1"))
+    size = F.sum(F.octet_length("html"))
+    load = F.greatest(F.count("*") / cohort_pages, size / COHORT_BYTES)
+    hosts = materialize(hosted.groupBy("host").agg(size.alias("size"), F.ceil(load).alias("n")))
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n", F.lit(1)))
+    # Parsing costs far more per byte than the work that shuffles are usually sized for.
+    tasks = math.ceil((hosts.agg(F.sum("size")).first()[0] or 0) / TASK_BYTES)
 
     def extract(members: pa.Table) -> pa.Table:
         members = members.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
@@ -56,8 +60,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         return members.select(["page_id", "url"]).append_column("text", texts)
 
     return (
-        hosted.join(broadcast_if_small(large), "host", "left")
+        join_summary(hosted, hosts.where("n > 1").select("host", "n"), "host", "left")
         .withColumn("cohort", cohort)
+        .repartition(max(tasks, task_count(pages.sparkSession)), "host", "cohort")
         .groupBy("host", "cohort")
         .applyInArrow(extract, hosted.select("page_id", "url", F.col("html").alias("text")).schema)
     )
