@@ -60,6 +60,19 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return columns
 
 
+def unpack_together(cells: Iterable[Cell], rows: int) -> Iterator[list[np.ndarray]]:
+    """The columns of like cells, joined into chunks of about ``rows`` rows."""
+    held, size = [], 0
+    for cell in cells:
+        held.append(unpack(cell.data))
+        size += len(held[-1][0])
+        if size >= rows:
+            yield list(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
 def by_target(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct target, with the places at which it stands, in order."""
     order = sort_order(targets)

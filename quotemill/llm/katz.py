@@ -16,9 +16,9 @@ on their way back. Training uses the same chain to get the lower probabilities b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -27,14 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import (
-    bounds_of,
-    list_array,
-    owners_of,
-    run_starts,
-    sort_order,
-    struct_array,
-)
+from quotemill.llm.arrays import list_array, owners_of, run_starts, sort_order, struct_array
 from quotemill.llm.cells import (
     CELLS,
     Cell,
@@ -47,6 +40,7 @@ from quotemill.llm.cells import (
     spread,
     staged,
     unpack,
+    unpack_together,
 )
 from quotemill.llm.frames import Batches, broadcast
 from quotemill.llm.katz_tables import (
@@ -61,6 +55,7 @@ from quotemill.llm.katz_tables import (
 )
 from quotemill.llm.token_blocks import (
     TOKENS_AT_ONCE,
+    UNKNOWN,
     Corpus,
     block_ngrams,
     build_vocabulary,
@@ -80,8 +75,6 @@ WAVES = 2
 # Kinds of cells, in the order in which a target gets them.
 TABLE, NGRAMS, QUESTIONS, ANSWERS, TALLY, SUMMARY = range(6)
 
-Handler = Callable[[int, Iterator[Cell]], Iterable[Cell]]
-
 
 class Questions(NamedTuple):
     """N-grams whose log probabilities are wanted, summed per item of the source that asks."""
@@ -205,25 +198,18 @@ class KatzModel:
                 fresh = np.zeros(len(items), bool), np.zeros(len(items))
                 yield from _pass_on(shared.value, asked, *fresh, source, copies)
 
-        def look_up(order: int) -> Handler:
-            def handle(shard: int, cells: Iterator[Cell]) -> Iterator[Cell]:
-                *lower, layer = shared.value[:order]
-                table, waiting, cell = None, [], next(cells)
-                while cell is not None:
-                    if cell.kind == TABLE:
-                        table = Trie(Table.unpack(cell.data))
-                    elif cell.kind == QUESTIONS:
-                        waiting.append(unpack(cell.data))
-                    else:
-                        yield cell
-                    cell, held = next(cells, None), sum(len(part[0]) for part in waiting)
-                    if held and (cell is None or held >= TOKENS_AT_ONCE):
-                        sources, items, *grams = map(np.concatenate, zip(*waiting))
-                        asked, waiting = Questions(sources, items, np.array(grams)), []
+        def look_up(order: int, shard: int, cells: Iterator[Cell]) -> Iterator[Cell]:
+            (*lower, layer), table = shared.value[:order], None
+            for kind, run in groupby(cells, lambda cell: cell.kind):
+                if kind == TABLE:
+                    table = Trie(Table.unpack(next(run).data))
+                elif kind == QUESTIONS:
+                    for askers, items, *grams in unpack_together(run, TOKENS_AT_ONCE):
+                        asked = Questions(askers, items, np.array(grams))
                         stored, terms = layer.step(asked.grams, table)
                         yield from _pass_on(lower, asked, stored, terms, shard, copies)
-
-            return handle
+                else:
+                    yield from run
 
         def resolve(cells: DataFrame, order: int) -> DataFrame:
             if order == 1:
@@ -232,7 +218,7 @@ class KatzModel:
             each_copy = F.explode(F.sequence(first, first + copies - 1))
             tables = self._stored(order, TABLE).withColumn("target", each_copy)
             met = gather(tables.union(cells), self.layers[order - 2].shards * copies)
-            return resolve(per_target(met, look_up(order)), order - 1)
+            return resolve(per_target(met, partial(look_up, order)), order - 1)
 
         return resolve(per_target(sources, ask), top)
 
@@ -249,7 +235,8 @@ class KatzModel:
 
         frequent = _merge_lanes(layer.frequent, _collect(self._stored(order, SUMMARY)))
         self.layers.append(layer._replace(frequent=Trie(frequent)))
-        row = {"shards": shards, "arrays": pack(*layer[1:3]), "frequent": frequent.pack()}
+        arrays = pack(layer.discounts, layer.lanes)
+        row = {"shards": shards, "arrays": arrays, "frequent": frequent.pack()}
         described = self.spark.createDataFrame(pa.Table.from_pylist([row]))
         described.write.parquet(f"{self.path}/layers/order={order}")
 
@@ -348,7 +335,10 @@ def _pass_on(
         terms[open_[common]] += logs[common]
         grams, open_ = grams.compress(~common, axis=1), open_[~common]
         sources, items = asked.sources[open_], asked.items[open_]
-        targets = highest.shard_of(grams) * copies + (sources + (sources >> 33)) % copies
+        # No shard has a context with an unknown word, so any of them may be the one to say so.
+        detours = items * (grams[:-1] == UNKNOWN).any(axis=0)
+        shards = (highest.shard_of(grams) + detours) % highest.shards
+        targets = shards * copies + (sources + (sources >> 33)) % copies
         yield from deal(targets, QUESTIONS, origin, sources, items, *grams)
     else:
         terms[open_] += highest.log_probs(grams[-1])

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, odd_documents, records
 from tests.support import table, values_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-SPACES = " \t\n\r\v\f\x1c\x1f\x85\xa0  ​  　﻿"
+SPACES = " \t\n\r\v\f\x1c\x1f\x85\xa0" + "".join(map(chr, [0x1680, 0x200B, 0x2028, 0x3000, 0xFEFF]))
 PIECES = [*SPACES, *"    aeé日²7.!-", "'s", "'LL", "the", "ing", "\U0001f600", "<|endoftext|>"]
 
 
