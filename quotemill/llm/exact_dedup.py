@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import spare_name, text_digest
-from quotemill.session import materialize, store
+from quotemill.session import materialize, store, task_count
 
 COUNTERS = 10_000
 
@@ -77,6 +77,7 @@ def misra_gries(rows: DataFrame, key: str, counters: int) -> DataFrame:
     first_evicted = F.max(F.when(place > counters, counter).otherwise(0)).over(partition)
     summaries = (
         rows.select(key, F.spark_partition_id().alias("part"))
+        .repartitionById(task_count(rows.sparkSession), "part")
         .groupBy("part", key)
         .agg(F.count("*").alias("counter"))
         .withColumn("place", F.row_number().over(partition.orderBy(counter.desc())))
