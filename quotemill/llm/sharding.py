@@ -47,12 +47,12 @@ def shuffle_into_shards(
     not on how the input is partitioned. Copies of a text scatter like any other rows, and so do
     null ids and texts; only rows that repeat both id and text share a bucket, each with a slot of
     its own. With fewer rows than shards, some shards are empty. ``docs`` is read three times and
-    must give the same rows each time. One number per bucket passes through the driver.
+    must give the same rows each time. Only one count per bucket is collected.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    buckets = max(shards, math.ceil((docs.agg(F.sum(size)).first()[0] or 0) / bucket_bytes))
+    buckets = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / bucket_bytes)
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{buckets} buckets are more than a shuffle can have; raise bucket_bytes")
 
