@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.frames import text_or_empty
 from quotemill.llm.warc import read_warc, write_warc
 from quotemill.operators.skew import broadcast_if_small
-from quotemill.session import store
+from quotemill.session import materialize, store
 
 REVISIT_FROM_BYTES = 1000
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -82,11 +82,10 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
     originals = responses.dropDuplicates(["record_id"]).select(
         "record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to")
     )
-    revisits = (
-        read_warc(spark, path, kind == "revisit", payloads=False)
-        .select(page_id, kind, F.col("refers_to").alias("record_id"))
-        .join(originals, "record_id", "left")
-    )
+    revisits = read_warc(spark, path, kind == "revisit", payloads=False)
+    revisits = revisits.select(page_id, kind, F.col("refers_to").alias("record_id"))
+    # With both sides stored or scanned, adaptive execution can split a much revisited response.
+    revisits = revisits.join(materialize(originals), "record_id", "left")
     return responses.unionByName(revisits, allowMissingColumns=True).drop("record_id")
 
 
