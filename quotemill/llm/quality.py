@@ -63,8 +63,9 @@ class QualityModel:
         """Learn from up to ``max_examples`` trusted and as many unlabelled documents.
 
         ``trusted`` has the ``doc_id`` of documents known to be good, and their ``text`` if they are
-        not among ``docs``. Both samples are chosen by a hash of the id. With fewer than two
-        documents in either there is nothing to learn, and every score is 0.5.
+        not among ``docs``. They must resemble the corpus's good documents, formatting included.
+        Both samples are chosen by a hash of the id. With fewer than two documents in either there
+        is nothing to learn, and every score is 0.5.
         """
         source = trusted if "text" in trusted.columns else docs
         good_ids = source.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
