@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import bounds_of
-from quotemill.llm.frames import Batches, extend_partitions, text_or_empty
+from quotemill.llm.frames import Batches, extend_partitions, spare_name
+from quotemill.llm.lots import with_lot
 
 BUCKET_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
@@ -43,22 +44,23 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0.
 
-    The shards' row counts are at most one apart. The places depend on ids, texts and parameters,
-    not on how the input is partitioned. Copies of a text scatter like any other rows, and so do
-    null ids and texts; only rows that repeat both id and text share a bucket, each with a slot of
-    its own. With fewer rows than shards, some shards are empty. ``docs`` is read three times and
+    The shards' row counts are at most one apart. The places depend on the rows and parameters, not
+    on how the input is partitioned. Copies of a text, null ids and texts, and wholly repeated rows
+    scatter like any others, each to a slot of its own. All columns count towards the size of a
+    bucket. With fewer rows than shards, some shards are empty. ``docs`` is read several times and
     must give the same rows each time. Only one count per bucket is collected.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
-    size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
+    size = F.octet_length(F.struct("*").cast("string")).cast("long") + ROW_OVERHEAD_BYTES
     buckets = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / bucket_bytes)
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{buckets} buckets are more than a shuffle can have; raise bucket_bytes")
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    draw = spare_name(docs, "draw")
+    drawn = with_lot(docs, draw, [F.lit(seed), "doc_id"], "text")
     bucket = F.pmod(draw, F.lit(buckets)).cast("int")
-    counted = docs.groupBy(bucket.alias("bucket")).count().toArrow()
+    counted = drawn.groupBy(bucket.alias("bucket")).count().toArrow()
     sizes = np.zeros(buckets, np.int64)
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     bucket_bounds = docs.sparkSession.sparkContext.broadcast(bounds_of(sizes))
@@ -83,8 +85,9 @@ def shuffle_into_shards(
             shard = np.searchsorted(shard_starts, places, "right") - 1
             yield records.take(chosen), [shard.astype(np.int32), places - shard_starts[shard]]
 
-    scattered = docs.repartitionById(buckets, bucket)
-    return extend_partitions(scattered, draw, "shard int, slot long", shuffle_bucket)
+    scattered = drawn.repartitionById(buckets, bucket)
+    placed = extend_partitions(scattered, F.col(draw), "shard int, slot long", shuffle_bucket)
+    return placed.drop(draw)
 
 
 def fisher_yates(items: np.ndarray, random: np.random.Generator) -> np.ndarray:

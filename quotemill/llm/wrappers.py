@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.frames import join_summary, text_or_empty
 from quotemill.llm.html_trees import PROSE, Element, Text, parse_page
+from quotemill.llm.lots import with_lot
 from quotemill.session import materialize, task_count
 
 COHORT_PAGES = 128
@@ -41,8 +42,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Character references are decoded and white space is collapsed. Null or empty HTML, or a page
     of furniture only, gives empty text. Pages without a URL count as one host. Copies of a page
-    count once, and a page that is alone on its host is judged by its own structure. Other columns
-    are ignored; no rows give no rows.
+    count once, and a page that is alone on its host is judged by its own structure. Rows that
+    repeat an id and URL are dealt over cohorts like any others. Other columns are ignored; no rows
+    give no rows.
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1)).alias("host")
     html = F.make_valid_utf8(text_or_empty("html")).alias("html")
@@ -50,7 +52,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     size = F.sum(F.octet_length("html"))
     load = F.greatest(F.count("*") / cohort_pages, size / COHORT_BYTES)
     hosts = materialize(hosted.groupBy("host").agg(size.alias("size"), F.ceil(load).alias("n")))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n", F.lit(1)))
+    drawn = with_lot(hosted, "lot", ["page_id", "url"], "html")
+    cohort = F.pmod("lot", F.coalesce("n", F.lit(1)))
     # Parsing costs far more per byte than the work that shuffles are usually sized for.
     tasks = math.ceil((hosts.agg(F.sum("size")).first()[0] or 0) / TASK_BYTES)
 
@@ -60,7 +63,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         return members.select(["page_id", "url"]).append_column("text", texts)
 
     return (
-        join_summary(hosted, hosts.where("n > 1").select("host", "n"), "host", "left")
+        join_summary(drawn, hosts.where("n > 1").select("host", "n"), "host", "left")
         .withColumn("cohort", cohort)
         .repartition(max(tasks, task_count(pages.sparkSession)), "host", "cohort")
         .groupBy("host", "cohort")

@@ -14,8 +14,9 @@ from tests.support import table
 
 # Names that the operators use for their working and output columns.
 CLASHING = (
-    "_source _0 block bucket chosen class cohort count digest host identity keep_id label loser n"
-    " node overlap part payload place quality score shard token_ids toxicity winner words"
+    "_source _0 before block bucket chosen class cohort count digest draw host identity keep_id"
+    " label lane loser lot n node overlap part payload place quality score serial shard token_ids"
+    " toxicity winner words"
 ).split()
 
 

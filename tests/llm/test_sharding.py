@@ -5,10 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.llm.corpora import ODD_DOCUMENTS, documents, lost_once, odd_documents, records
-from tests.support import rows_of
+from tests.support import rows_of, values_of
 
 ROWS = [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(1003)]
 
@@ -44,6 +45,24 @@ def test_places_depend_on_the_seed_and_not_on_the_layout(spark):
     assert places(1, seed=0) == places(5, seed=0) != places(1, seed=-1)
 
 
+def bucket_sizes(placed) -> list[int]:
+    return values_of(placed.groupBy(F.spark_partition_id()).count(), "count")
+
+
+def test_a_row_that_is_a_third_of_the_table_fills_no_bucket(spark):
+    rows = ROWS + [(7, "text 7")] * 1000 + [(None, None)] * 1000
+    placed = shuffle_into_shards(lost_once(documents(spark, rows)), 3, bucket_bytes=20_000)
+    assert max(bucket_sizes(placed)) < 350
+    found = rows_of(placed, "shard", "slot", "doc_id", "text")
+    assert [row[:2] for row in found] == [(s, slot) for s in range(3) for slot in range(1001)]
+    assert Counter(row[2:] for row in found) == Counter(rows)
+
+
+def test_wide_columns_count_towards_a_bucket(spark):
+    docs = documents(spark, ROWS).selectExpr("*", "map('ids', sequence(1, 500)) AS tokens")
+    assert max(bucket_sizes(shuffle_into_shards(docs, 2, bucket_bytes=400_000))) < 220
+
+
 def test_odd_rows(spark, tmp_path):
     docs = odd_documents(spark)
     placed = records(write_shards(docs, str(tmp_path / "odd"), 24))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.llm.html_trees import parse_page
 from quotemill.llm.wrappers import (
@@ -107,6 +108,15 @@ def test_hosts_are_kept_apart_and_a_large_one_is_dealt_into_cohorts(spark):
     assert found == [(n, url, article) for n, (url, _, article) in enumerate(made)]
 
 
+def test_pages_without_id_and_url_and_repeated_rows_fill_no_task(spark):
+    made = [page(SEMANTIC, n) for n in [*range(200), *[0] * 200]]
+    given = pages(spark, [(None, None, html) for html, _ in made])
+    found = extract_main_text(given, cohort_pages=10).select("text", F.spark_partition_id())
+    texts, tasks = zip(*rows_of(found))
+    assert Counter(texts) == Counter(article for _, article in made)
+    assert max(Counter(tasks).values()) < 150
+
+
 def test_odd_rows(spark):
     expected = [(1, None, "no url"), (None, "::", "no id"), (2, "a.example", LONG_TEXT)]
     expected += [(3, "b.example/x", "twice")] * 2
