@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import bounds_of
-from quotemill.llm.frames import Batches, extend_partitions, spare_name
+from quotemill.llm.frames import Batches, extend_partitions, spare_name, text_or_empty
 from quotemill.llm.lots import with_lot
 
 BUCKET_BYTES = 32 << 20
@@ -52,7 +52,8 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
-    size = F.octet_length(F.struct("*").cast("string")).cast("long") + ROW_OVERHEAD_BYTES
+    other_bytes = F.octet_length(F.struct("*").dropFields("text").cast("string"))
+    size = F.octet_length(text_or_empty()).cast("long") + other_bytes + ROW_OVERHEAD_BYTES
     buckets = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / bucket_bytes)
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{buckets} buckets are more than a shuffle can have; raise bucket_bytes")
