@@ -1,8 +1,9 @@
 """A Spark data source for WARC web archives.
 
-The reader packs files into partitions and parses each record's headers first. Filters on header
-columns are pushed down to it, and the block of a record that fails them is skipped undecoded.
-Paths are local or any URI that ``pyarrow.fs`` knows, such as ``hdfs://`` or ``s3://``.
+The reader packs small files into partitions, cuts huge ones between records, and parses each
+record's headers first. Filters on header columns are pushed down to it, and the block of a record
+that fails them is skipped undecoded. Paths are local or any URI that ``pyarrow.fs`` knows, such as
+``hdfs://`` or ``s3://``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,14 +28,16 @@ from pyspark.sql.types import StructType
 from quotemill.llm.frames import Batches
 from quotemill.llm.warc_records import (
     DamagedArchive,
-    RecordReader,
     format_record,
     gzip_member,
     http_payload,
+    records_between,
 )
 from quotemill.sources.transfers import file_system
 
 PARTITION_BYTES = 128 << 20
+# Twice the size that the standard recommends for a file.
+SPLIT_ABOVE_BYTES = 2 << 30
 FILE_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 1024
@@ -79,6 +83,7 @@ def read_warc(
     where: Column | str = "true",
     payloads: bool = True,
     partition_bytes: int = PARTITION_BYTES,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
 
@@ -88,11 +93,13 @@ def read_warc(
     without archives gives no rows. A damaged file fails the job, with its name.
 
     ``where`` is any condition. Its comparisons on ``PUSHED_COLUMNS`` are tested by the reader.
+    A file of over ``split_above`` bytes is read in ranges of ``partition_bytes``. If a cut falls
+    into a payload that is itself an archive, the job fails; raise ``split_above`` for such a file.
     """
     _register(spark)
     tasks = spark.sparkContext.defaultParallelism
     options = {"payloads": payloads, "partition_bytes": partition_bytes, "min_partitions": tasks}
-    records = spark.read.format("warc").options(**options).load(path).where(where)
+    records = spark.read.load(path, "warc", split_above=split_above, **options).where(where)
     # Spark keeps one reader per load, so a filter pushed by one query would also bind the next
     # query on this DataFrame. Later filters cannot be pushed past a non-deterministic one.
     return records.where(F.spark_partition_id() >= 0)
@@ -130,6 +137,14 @@ class WarcDataSource(source.DataSource):
         return WarcWriter(self.options)
 
 
+class FileRange(NamedTuple):
+    """The records of a file that begin in the ``size`` bytes from ``start``."""
+
+    path: str
+    start: int
+    size: int
+
+
 class WarcReader(source.DataSourceReader):
     """Reads the named columns of the records that pass the pushed filters."""
 
@@ -139,6 +154,7 @@ class WarcReader(source.DataSourceReader):
         wanted = options.get("payloads", "true").lower() == "true"
         self.payloads = wanted and bool({"payload", "http_status"} & set(columns))
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self.split_above = int(options.get("split_above", SPLIT_ABOVE_BYTES))
         self.min_partitions = int(options.get("min_partitions", 1))
         self.filters: list[source.Filter] = []
 
@@ -148,17 +164,17 @@ class WarcReader(source.DataSourceReader):
         return [given for given in filters if not _is_pushed(given)]
 
     def partitions(self) -> list[source.InputPartition]:
-        """Whole files, largest first, with small ones packed together."""
-        files = sorted(self._files(), key=lambda file: (-file.size, file.path))
-        limit = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        """The wanted files or their ranges, largest first, with small ones packed together."""
+        parts = sorted(self._ranges(), key=lambda part: (-part.size, part))
+        limit = min(self.partition_bytes, sum(part.size for part in parts) / self.min_partitions)
         packs, filled = [[]], 0
-        for file in files:
-            if packs[-1] and filled + file.size > limit:
+        for part in parts:
+            if packs[-1] and filled + part.size > limit:
                 packs.append([])
                 filled = 0
-            packs[-1].append(file.path)
-            filled += file.size
-        return [source.InputPartition(paths) for paths in packs]
+            packs[-1].append(part)
+            filled += part.size
+        return [source.InputPartition(pack) for pack in packs]
 
     def read(self, partition: source.InputPartition) -> Batches:
         """The partition's records, in batches of bounded size."""
@@ -178,10 +194,19 @@ class WarcReader(source.DataSourceReader):
         found = self.system.get_file_info(fs.FileSelector(self.root, recursive=True))
         return [f for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _ranges(self) -> Iterator[FileRange]:
+        on_name = [given for given in self.filters if _attribute(given) == ("file",)]
+        for file in self._files():
+            if file.size and all(_holds(given, {"file": file.path}) for given in on_name):
+                step = self.partition_bytes if file.size > self.split_above else file.size
+                for start in range(0, file.size, step):
+                    yield FileRange(file.path, start, min(step, file.size - start))
+
+    def _rows(self, part: FileRange) -> Iterator[dict]:
+        path, start, end = part.path, part.start, part.start + part.size
         with io.BufferedReader(self.system.open_input_file(path), 1 << 18) as file:
             try:
-                records = RecordReader(file)
+                records = records_between(file, start, end)
                 for headers in records:
                     row = _header_row(path, headers)
                     if not all(_holds(given, row) for given in self.filters):
@@ -192,7 +217,7 @@ class WarcReader(source.DataSourceReader):
                         row["payload"] = records.block()
                     yield row
             except DamagedArchive as error:
-                raise DamagedArchive(f"{path}: {error}") from error
+                raise DamagedArchive(f"{path}, bytes {start} to {end}: {error}") from error
 
 
 @dataclass
@@ -261,6 +286,10 @@ def _is_pushed(given: source.Filter) -> bool:
     return known and len(given.attribute) == 1 and given.attribute[0] in PUSHED_COLUMNS
 
 
+def _attribute(given: source.Filter) -> tuple[str, ...]:
+    return _attribute(given.child) if isinstance(given, source.Not) else tuple(given.attribute)
+
+
 def _holds(given: source.Filter, row: dict) -> bool | None:
     """Whether a row passes, in SQL's three-valued logic."""
     if isinstance(given, source.Not):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
@@ -20,6 +22,9 @@ MEMBER_HEAD = "<4s6x6sII"
 MEMBER_HEAD_BYTES = struct.calcsize(MEMBER_HEAD)
 GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
 SKIP_FIELD = b"\x0c\x00sl\x08\x00"
+# What a file has at the start of any record but its first, if compressed and if not.
+MEMBER_MARK = GZIP_WITH_EXTRA[:3]
+PLAIN_MARK = BLANK_LINE + b"WARC/"
 
 
 class DamagedArchive(ValueError):
@@ -74,6 +79,51 @@ def http_payload(block: bytes) -> tuple[int | None, bytes]:
     return int(status) if first.startswith("HTTP/") and status.isdecimal() else None, body
 
 
+def records_between(file: BinaryIO, start: int, end: int) -> RecordReader:
+    """A reader of the records that begin in a range of a file's bytes.
+
+    Adjoining ranges find the same cut. Should that lie in a payload that is itself an archive, the
+    earlier range ends inside a record and fails, so a whole file is never read wrongly. A file
+    that is a single gzip member has no cuts, and belongs to its first range.
+    """
+    file.seek(0)
+    mark = MEMBER_MARK if file.read(len(MEMBER_MARK)) == MEMBER_MARK else PLAIN_MARK
+    size = file.seek(0, io.SEEK_END)
+    first = start and _next_cut(file, mark, start, end, size)
+    stop = _next_cut(file, mark, end, size, size) if first < end else first
+    return RecordReader(_Section(file, first, stop))
+
+
+def _next_cut(file: BinaryIO, mark: bytes, start: int, end: int, size: int) -> int:
+    """The first offset from ``start`` at which a record's headers can be read, or else ``end``."""
+    for offset in range(start, end, READ_STEP):
+        file.seek(offset)
+        chunk = file.read(min(READ_STEP, end - offset) + len(mark) - 1)
+        for found in re.finditer(re.escape(mark), chunk):
+            with suppress(DamagedArchive):
+                if any(RecordReader(_Section(file, offset + found.start(), size))):
+                    return offset + found.start()
+    return end
+
+
+class _Section:
+    """Some of a file's bytes, as a file of their own."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int) -> None:
+        self._file, self._start, self._end = file, start, end
+        file.seek(start)
+
+    def read(self, most: int) -> bytes:
+        return self._file.read(min(most, self._end - self._file.tell()))
+
+    def tell(self) -> int:
+        return self._file.tell() - self._start
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = self._end if whence == io.SEEK_END else self._start
+        return self._file.seek(origin + offset) - self._start
+
+
 class RecordReader:
     """Iterates over the headers of a file's records. A block is skipped unless it is asked for."""
 

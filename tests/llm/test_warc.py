@@ -19,6 +19,7 @@ from quotemill.llm.warc_records import (
     format_record,
     gzip_member,
     http_payload,
+    records_between,
 )
 from tests.llm.corpora import LONG_TEXT, lost_once, with_clashing_columns
 from tests.plan_checks import physical_plan
@@ -55,6 +56,39 @@ def test_a_cut_short_file_is_noticed_even_when_its_blocks_are_skipped(encoding):
         list(RecordReader(io.BytesIO(ENCODINGS[encoding][:-40])))
 
 
+def blocks_by_range(data: bytes, step: int) -> list[list[bytes]]:
+    starts = range(0, len(data), step)
+    readers = (records_between(io.BytesIO(data), n, min(n + step, len(data))) for n in starts)
+    return [[reader.block() for _ in reader] for reader in readers]
+
+
+@pytest.mark.parametrize("step", [1, 7, 100, 10_000])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda whole: gzip_member(whole, 0)])
+def test_every_record_is_in_exactly_one_range(pack, step):
+    blocks = [b"", BLOCKS[1], b"\x1f\x8b\x08" * 3, gzip.compress(b"a page"), BLOCKS[2][:300]] * 2
+    found = blocks_by_range(b"".join(pack(format_record([], block)) for block in blocks), step)
+    assert sum(found, []) == blocks
+    assert step > 7 or max(map(len, found)) == 1
+
+
+def test_one_member_is_read_whole_and_a_cut_in_a_nested_archive_fails():
+    first, *others = blocks_by_range(ENCODINGS["one member"], 20_000)
+    assert first == BLOCKS * 2 and others and not any(others)
+    nested = record("resource", "a", BLOCKS[2] + record("response", "inner") + BLOCKS[2][::-1])
+    with pytest.raises(DamagedArchive):
+        blocks_by_range(nested, 60_000)
+
+
+def test_a_huge_file_is_read_by_several_tasks_and_an_unwanted_one_by_none(spark, tmp_path):
+    blocks = sorted(random.Random(n).randbytes(900) for n in range(40))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(record("resource", "u", b) for b in blocks))
+    (tmp_path / "broken.warc").write_bytes(b"not an archive")
+    wanted = "file NOT LIKE '%broken.warc'"
+    found = read_warc(spark, str(tmp_path), wanted, partition_bytes=10_000, split_above=20_000)
+    assert values_of(found, "payload") == blocks
+    assert found.selectExpr("spark_partition_id()").distinct().count() >= 4
+
+
 def test_members_are_ordinary_gzip_and_headers_cannot_be_forged():
     assert gzip.decompress(ENCODINGS["members with lengths"]) == ENCODINGS["plain"]
     with pytest.raises(ValueError, match="line break"):
