@@ -16,17 +16,16 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from quotemill.llm.arrays import bounds_of, list_array, owners_of, run_starts, struct_array
+from quotemill.llm.arrays import list_array, owners_of, struct_array
 from quotemill.llm.block_max import BlockMaxIndex, SparseRows
 from quotemill.llm.dart_minhash import signatures, weighted_shingles
 from quotemill.llm.fitting import labelled_sample, logistic_regression, sigmoid
-from quotemill.llm.frames import Batches, annotate, bounded, broadcast, spare_name
-from quotemill.llm.words import NOT_ALPHANUMERIC, split_words
+from quotemill.llm.frames import annotate, broadcast, spare_name
+from quotemill.llm.terms import telling_terms, term_counts
 from quotemill.session import materialize
 
 MAX_EXAMPLES = 50_000
@@ -34,10 +33,6 @@ MAX_TERMS = 10_000
 NEIGHBOURS = 9
 TOXIC_FROM = 0.3
 
-STEM_BYTES = (4, 6)
-# The G statistic that chance exceeds once in 10,000 times.
-SIGNIFICANT = 15.1
-MIN_LIFT = 4
 COPY_SIGNATURE = 8
 LEAST_DISTANCE = 0.05
 
@@ -70,7 +65,7 @@ class ToxicityModel:
         Without any toxic example, every text scores 0.
         """
         examples = _without_near_copies(materialize(labelled_sample(docs, labels, max_examples)))
-        terms = _telling_terms(examples, max_terms)
+        terms = telling_terms(examples, max_terms)
 
         def count(texts: pa.Array) -> list[pa.Array]:
             found = term_counts(texts, terms)
@@ -140,22 +135,6 @@ class ToxicityModel:
         return replace(self, slope=slope, intercept=intercept)
 
 
-def term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """How often each text has each term. One more term counts its other words, and one extra."""
-    words, width = split_words(texts, NOT_ALPHANUMERIC), len(terms) + 1
-    owners, other = owners_of(words.counts), np.ones(len(words.codes), bool)
-    cells = [np.arange(len(texts)) * width + len(terms)]
-    for form in _forms(words.vocabulary):
-        numbers = pc.index_in(form, terms).fill_null(-1).to_numpy()[words.codes]
-        found = np.flatnonzero(numbers >= 0)
-        cells.append(owners[found] * width + numbers[found])
-        other[found] = False
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    bounds = bounds_of(np.bincount(cells // width))
-    counts[bounds[1:] - 1] += words.counts - np.bincount(owners[~other], minlength=len(texts))
-    return SparseRows(cells % width, counts, bounds)
-
-
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Term counts as TF-IDF vectors of length 1, with ``1 + ln(count)`` as the term frequency."""
     weights = (1 + np.log(counts.weights)) * idf[counts.terms]
@@ -163,14 +142,6 @@ def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
-def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, then their stems of each length, marked with a star."""
-    yield vocabulary
-    for size in STEM_BYTES:
-        stems = pc.binary_join_element_wise(pc.binary_slice(vocabulary, 0, size), b"*", b"")
-        yield pc.if_else(pc.greater_equal(pc.binary_length(vocabulary), size), stems, None)
-
-
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     def sign(texts: pa.Array) -> list[pa.Array]:
         signed = signatures(weighted_shingles(texts), COPY_SIGNATURE).view(np.int64)
@@ -183,44 +154,3 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     novel = darts.withColumn("place", first).where("place = 1").groupBy("doc_id").count()
     originals = materialize(novel.where(F.col("count") > COPY_SIGNATURE / 2).select("doc_id"))
     return examples.join(F.broadcast(originals), "doc_id", "left_semi")
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose excess in toxic examples is most significant by a G-test, best first.
-
-    If so few examples are given that hardly any excess is significant, the strongest are taken.
-    """
-
-    def holders(batches: Batches) -> Batches:
-        for batch in bounded(batches):
-            words = split_words(batch["text"], NOT_ALPHANUMERIC)
-            owners, labels = owners_of(words.counts), batch["label"].to_numpy()
-            for form in _forms(words.vocabulary):
-                form = form.dictionary_encode("encode")
-                codes = form.indices.to_numpy().astype(np.int64)[words.codes]
-                cells = np.sort(codes * len(batch) + owners)
-                term, holder = np.divmod(cells[run_starts(cells)], len(batch))
-                toxic, clean = np.int64([np.bincount(term, labels[holder] == k) for k in (1, 0)])
-                yield pa.record_batch({"term": form.dictionary, "toxic": toxic, "clean": clean})
-
-    n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == k) for k in (1, 0))).first()
-    schema = "term binary, toxic long, clean long"
-    counts = examples.select("text", "label").mapInArrow(holders, schema)
-    counts = counts.groupBy("term").sum().toDF("term", "toxic", "clean")
-    toxic, clean, n = F.col("toxic"), F.col("clean"), F.lit(n_toxic + n_clean)
-    cells = [toxic, clean, n_toxic - toxic, n_clean - clean, n]
-    margins = [toxic + clean, n - toxic - clean, F.lit(n_toxic), F.lit(n_clean)]
-    joint, apart = (
-        sum(count * F.log(F.greatest(count, F.lit(1))) for count in side)
-        for side in (cells, margins)
-    )
-    best = (
-        counts.where(toxic * n_clean >= MIN_LIFT * clean * n_toxic)
-        .select("term", F.round(2 * (joint - apart), 6).alias("g"))
-        .orderBy(F.desc("g"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
-    strengths = best["g"].to_numpy()
-    least = min(SIGNIFICANT, strengths.max(initial=0) / 2)
-    return best["term"].combine_chunks().filter(strengths >= least)

@@ -8,7 +8,8 @@ import pytest
 
 from quotemill.llm.arrays import bounds_of
 from quotemill.llm.block_max import BlockMaxIndex, SparseRows
-from quotemill.llm.toxicity import STEM_BYTES, ToxicityModel
+from quotemill.llm.terms import STEM_BYTES, telling_terms
+from quotemill.llm.toxicity import ToxicityModel
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     documents,
@@ -100,6 +101,17 @@ def test_scores_are_calibrated_and_near_copies_are_one_witness(spark):
     assert np.mean(scores) == pytest.approx(0.5, abs=0.1)
 
 
+@pytest.mark.parametrize(("common", "rare"), [(80, {"zorp", "zorp*"}), (150, set())])
+def test_dense_use_is_learned_and_so_is_abuse_that_is_rare_but_above_noise(spark, common, rare):
+    abuse = ["grobnik"] * common + ["zorp"] * 4 + ["pig pig pig"] * 8 + ["oneoff"]
+    rows = [(f"{prose(n, 60)} {words}", 1) for n, words in enumerate(abuse)]
+    rows += [(prose(n, 60) + " pig" * (n % 3 == 0), 0) for n in range(200, 600)]
+    examples = table(spark, "text string, label int", rows)
+    learned = {term.decode() for term in telling_terms(examples, 100).to_pylist()}
+    assert learned == {"grobnik", "grob*", "grobni*", "pig"} | rare
+    assert len(telling_terms(examples, 3)) == 3
+
+
 def test_odd_rows_are_scored(spark, model):
     docs = odd_documents(spark)
     kept = model.drop_toxic(docs)
