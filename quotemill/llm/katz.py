@@ -64,9 +64,8 @@ from quotemill.llm.token_blocks import (
 from quotemill.session import store
 from quotemill.sources.files import Folder
 
-# The least count at which a bigram and a trigram are stored. As Katz suggests, a trigram seen once
-# leaves its whole count to the backoff, which spares the bulk of the table.
-MIN_COUNTS = (1, 2)
+# The least count at which a bigram and a trigram are stored: each one seen has its own probability.
+MIN_COUNTS = (1, 1)
 SHARD_TOKENS = 2_000_000
 LANES_PER_SHARD = 8
 PROBES_PER_LANE = 32

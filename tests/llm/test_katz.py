@@ -86,8 +86,9 @@ def test_the_discounts_free_as_much_as_there_are_singletons():
     assert good_turing_discounts(np.array([0, 3, 0, 9, 0, 0, 0])).tolist() == [0] + [0.5] * 5 + [0]
 
 
-def test_the_definition_sums_to_one_in_every_context():
-    plain = PlainKatz(TRAINING, (1, 2))
+@pytest.mark.parametrize("min_counts", [(1, 1), (1, 2)])
+def test_the_definition_sums_to_one_in_every_context(min_counts):
+    plain = PlainKatz(TRAINING, min_counts)
     for context in [(None, None), ("la", "la"), ("w1", "w2"), ("w1", "never"), ("never", "w3")]:
         known = sum(plain.probability(context, word) for word in plain.after[()])
         assert known + plain.unseen_words * plain.probability(context, "?") == pytest.approx(1)
@@ -105,6 +106,15 @@ def test_a_stored_model_scores_as_the_definition_does(spark, tmp_path, min_count
         assert layer.lanes.max() > 1 and layer.frequent.table.counts.max() > 800
 
 
+def test_a_trigram_seen_once_keeps_its_discounted_probability(spark, tmp_path):
+    rows = list(enumerate(["a b c", "d b e", "a b e"], start=1))
+    docs, learn = documents(spark, rows), F.col("doc_id") < 3
+    _, scored = KatzModel.fit_and_score(docs, learn, str(tmp_path / "model"))
+    # Each of the four trigrams keeps half a count; only the first shares its context.
+    assert rows_of(scored)[0][-1] == pytest.approx(math.log10(0.5 / 2 * 0.5**3))
+    assert_same_scores(scored, PlainKatz(["a b c", "d b e"], (1, 1)), rows)
+
+
 def test_copies_of_the_shards_serve_a_larger_corpus(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("quotemill.llm.katz.SHARD_TOKENS", 1)
     model = KatzModel.fit(documents(spark, enumerate(UNSEEN)), str(tmp_path / "m"), (1, 1), 700)
@@ -117,11 +127,11 @@ def test_odd_rows_are_learned_in_part_and_all_scored(spark, tmp_path):
     docs, learn = odd_documents(spark), F.col("doc_id") != 7
     _, scored = KatzModel.fit_and_score(docs, learn, str(tmp_path / "model"))
     learned = [text for doc_id, text in ODD_DOCUMENTS if doc_id not in (7, None)]
-    assert_same_scores(scored, PlainKatz(learned, (1, 2)), ODD_DOCUMENTS)
+    assert_same_scores(scored, PlainKatz(learned, (1, 1)), ODD_DOCUMENTS)
 
 
 def test_an_empty_table_is_learned_and_scored(spark, tmp_path):
     docs = odd_documents(spark)
     model = KatzModel.fit(docs.limit(0), str(tmp_path / "model"))
-    assert_same_scores(model.score(docs, waves=1), PlainKatz([], (1, 2)), ODD_DOCUMENTS)
+    assert_same_scores(model.score(docs, waves=1), PlainKatz([], (1, 1)), ODD_DOCUMENTS)
     assert model.score(docs.limit(0), waves=1).isEmpty()
