@@ -2,8 +2,9 @@
 
 Pages of one host come from a few templates. Their trees are aligned one after another into a
 wrapper, by simple tree matching (Yang, 1991). Text that stays constant at a node of the wrapper is
-template. The content is the part of the wrapper in which most of the varying text lies, which also
-finds the article of a page on which it happens to be shorter than the adverts.
+template. The content is the part of the wrapper in which most of the varying text lies, with the
+varying prose beside it. This also finds the article of a page on which it happens to be shorter
+than the adverts.
 
 A large host is dealt into cohorts of bounded size. Each induces its wrapper from all its pages, so
 every page is shuffled and parsed once, and no host fills a task.
@@ -119,6 +120,11 @@ class Slot:
     linked: int = 0
     weight: float = 0.0
 
+    @property
+    def tag(self) -> str:
+        """The tag of the elements here."""
+        return self.label.partition(".")[0]
+
     def settle(self) -> None:
         """Find the template, and the ``weight``: an element's mean varying text outside links.
 
@@ -138,10 +144,18 @@ class Slot:
             child.settle()
             self.characters += child.characters
             self.linked += child.linked
-            adds_up = child.label.partition(".")[0] in PROSE or not child.children
+            adds_up = child.tag in PROSE or not child.children
             self.weight += child.weight * (child.elements if adds_up else child.pages)
         self.weight /= self.elements
 
+    def is_thread(self) -> bool:
+        """Whether all varying text but headings lies in repeated boxes, as readers' comments do."""
+        if self.elements > self.pages:
+            return self.tag in ("div", "article") and bool(self.children)
+        varying = [c for c in self.children if c.weight and c.tag not in ("h2", "h3", "h4")]
+        only_boxes = bool(varying) and self.template.issuperset(self.texts)
+        return only_boxes and all(child.is_thread() for child in varying)
+
 
 class Wrapper:
     """The union of the trees of some pages."""
@@ -157,14 +171,14 @@ class Wrapper:
 
     def extract(self, page: Element) -> Iterator[str]:
         """The varying text of the content of a page that was added, after its headline."""
-        content = page
-        while inner := self._narrowed(content):
-            content = inner
-        if not any(element.tag == "h1" for element in content.walk()):
-            before = takewhile(lambda element: element is not content, page.walk())
+        parts = list(self._content(page))
+        boxes = [part for part in parts if isinstance(part, Element)]
+        if not any(element.tag == "h1" for box in boxes for element in box.walk()):
+            before = takewhile(lambda element: element is not boxes[0], page.walk())
             headlines = [e for e in before if e.tag == "h1" and self._slots[e].weight]
             yield from self._varying(headlines[-1]) if headlines else ()
-        yield from self._varying(content)
+        for part in parts:
+            yield from self._varying(part) if isinstance(part, Element) else (part.text,)
 
     def _absorb(self, slot: Slot, shape: Shape, matches: dict) -> None:
         slot.pages, slot.elements = slot.pages + 1, slot.elements + len(shape.members)
@@ -178,8 +192,41 @@ class Wrapper:
             self._absorb(match, child, inner)
             place = slot.children.index(match, place) + 1
 
+    def _content(self, outer: Element) -> Iterator[Element | Text]:
+        """The box with most of the content, and the varying prose beside it, in page order."""
+        inner = self._narrowed(outer)
+        if inner is None:
+            yield outer
+            return
+        inside, follows = {element.tag for element in inner.walk()}, False
+        # Where the markup names the content, what lies outside is not part of it.
+        for child in [inner] if inside & {"article", "main"} else outer.children:
+            if child is inner:
+                follows = True
+                yield from self._content(inner)
+            elif isinstance(child, Text):
+                if child not in self._slots[outer].template and child.linked < len(child.text):
+                    yield child
+            elif self._continues(child, outer, follows, "h1" in inside):
+                yield child
+
+    def _continues(self, sibling: Element, outer: Element, follows: bool, headed: bool) -> bool:
+        """Whether a sibling of the main box, which may be ``headed`` by the headline, is article.
+
+        Template, links and the comments that follow are not. Nor is a blurb: a box with one short
+        block, which lies outside a headed box, or follows in a box of its own like a lone comment.
+        """
+        slot = self._slots[sibling]
+        if not slot.weight or self._is_menu(sibling) or (follows and slot.is_thread()):
+            return False
+        if sibling.tag in PROSE or sibling.tag in ("section", "table"):
+            return True
+        apart = headed or (follows and any(child.tag == "div" for child in sibling.elements()))
+        short = slot.weight < (1 - NEARLY_ALL) * self._slots[outer].weight
+        return not (apart and short and len(list(self._varying(sibling))) == 1)
+
     def _narrowed(self, outer: Element) -> Element | None:
-        """The one child that holds the content, if there is such a one."""
+        """The one child that holds most of the content, if there is such a one."""
         below = {child: self._slots[child] for child in outer.elements()}
         repeats = Counter(below.values())
         boxes = [c for c, slot in below.items() if c.tag not in PROSE and repeats[slot] == 1]

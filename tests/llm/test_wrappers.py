@@ -57,6 +57,32 @@ def test_the_wrapper_of_a_host_gives_exactly_its_articles(layout):
     assert main_texts(list(htmls)) == list(articles)
 
 
+@pytest.mark.parametrize("cut", [1, 4, 6, 9])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{title}<section>{first}</section><section>{rest}</section>{others}</main>",
+        "<main><section>{title}{first}</section><section>{rest}</section>{others}</main>",
+        "{title}<div class=intro>{first}</div><div class=body>{rest}</div>{others}",
+        "<div class=intro>{title}{first}</div><section>{rest}</section>{others}",
+        "{title}{first}<div class=body>{rest}</div>",
+    ],
+    ids=range(5),
+)
+def test_an_article_split_over_sibling_boxes_stays_whole(layout, cut):
+    htmls, articles = [], []
+    for n in range(8):
+        title, paragraphs = prose(n, 5), [prose(100 + 10 * n + k, 40) for k in range(10)]
+        first, rest = ("<p>" + "<p>".join(part) for part in (paragraphs[:cut], paragraphs[cut:]))
+        comments = "".join(f"<div class=c><p>{prose(900 + 9 * n + k, 20)}</div>" for k in range(n))
+        others = f"<div class=x>Tell a friend!</div><ul><li><a href=/>{prose(n + 50, 4)}</a></ul>"
+        others += f"<div class=y>{comments}</div>"
+        headline = f"<h1>{title}</h1>"
+        htmls.append(layout.format(title=headline, first=first, rest=rest, others=others))
+        articles.append("\n".join([title, *paragraphs]))
+    assert main_texts(htmls) == articles
+
+
 def test_constant_text_is_template_only_by_the_witness_of_other_pages():
     html, article = page(OPAQUE, 1)
     assert main_texts([html] * 5) == [f"{article}\nTell a friend!"] * 5
