@@ -7,7 +7,8 @@ make this unbiased estimate negative, which a model would exploit, so the non-ne
 Kiryo et al. (2017) is minimised.
 
 The model is additive in language-neutral statistics of a text, each cut into steps. It is fitted
-on bounded samples of those statistics, and scores the corpus without a shuffle.
+on those of the whole corpus and of a bounded sample of the trusted documents, and scores the corpus
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import bounds_of, list_array, owners_of, raw_bytes, run_starts
-from quotemill.llm.fitting import logistic_regression, sample_rows, sigmoid
+from quotemill.llm.cells import staged
+from quotemill.llm.fitting import sample_rows, sigmoid
 from quotemill.llm.frames import annotate
+from quotemill.llm.totals import BitRows, StoredBitRows, exact_quantiles, read_bit_rows
 from quotemill.llm.words import WHITE_SPACE, split_words
 
 MAX_EXAMPLES = 20_000
@@ -60,25 +63,25 @@ class QualityModel:
     def fit(
         cls, docs: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES
     ) -> QualityModel:
-        """Learn from up to ``max_examples`` trusted and as many unlabelled documents.
+        """Learn from up to ``max_examples`` trusted documents and from all of ``docs``.
 
         ``trusted`` has the ``doc_id`` of documents known to be good, and their ``text`` if they are
         not among ``docs``. They must resemble the corpus's good documents, formatting included.
-        Both samples are chosen by a hash of the id. With fewer than two documents in either there
-        is nothing to learn, and every score is 0.5.
+        Their sample is chosen by a hash of the id. With fewer than two documents on either side
+        there is nothing to learn, and every score is 0.5.
         """
         source = trusted if "text" in trusted.columns else docs
         good_ids = source.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
         good = _sample_statistics(source, good_ids, max_examples)
-        mixed = _sample_statistics(docs, docs.select("doc_id"), max_examples)
         shape = len(STEP_QUANTILES), len(STATISTICS)
         model = cls(np.zeros(shape), np.zeros(math.prod(shape) + 1), 0.5)
-        if min(len(good), len(mixed)) < 2:
+        if len(good) < 2:
             return model
-        model = replace(model, steps=np.quantile(mixed, STEP_QUANTILES, axis=0))
-        good, mixed = model._inputs(good), model._inputs(mixed)
-        prior = estimate_prior(good, mixed)
-        return replace(model, weights=minimise_risk(good, mixed, prior), prior=prior)
+        with staged(_measured(docs)) as measured:
+            if measured.count() < 2:
+                return model
+            steps = exact_quantiles(measured.select("statistics"), len(STATISTICS), STEP_QUANTILES)
+            return replace(model, steps=steps)._weighed(good, measured)
 
     def score(self, docs: DataFrame, output: str = "quality") -> DataFrame:
         """Add ``output``, from 0 for surely bad text to 1 for surely good.
@@ -91,6 +94,22 @@ class QualityModel:
 
         return annotate(docs, F.col("text"), f"{output} double", judge, SLICE_BYTES)
 
+    def _weighed(self, trusted: np.ndarray, measured: DataFrame) -> QualityModel:
+        """With the prior and the weights that the statistics of both sides give to the steps."""
+
+        def pack(statistics: pa.Array) -> list[pa.Array]:
+            return [BitRows.of(self._inputs(_as_matrix(statistics))).to_arrow()]
+
+        good, width = self._inputs(trusted), len(self.weights)
+        half = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(2)).alias("half")
+        packed = annotate(measured, F.col("statistics"), "bits binary", pack, SLICE_BYTES, [half])
+        with staged(packed) as inputs:
+            parts = (inputs.where(F.col("half") == number) for number in (0, 1))
+            halves = [read_bit_rows(part.select("bits"), width) for part in parts]
+            prior = estimate_prior(good, halves)
+            weights = minimise_risk(good, read_bit_rows(inputs.select("bits"), width), prior)
+        return replace(self, weights=weights, prior=prior)
+
     def _inputs(self, statistics: np.ndarray) -> np.ndarray:
         """Whether each statistic lies beyond each step, seen from the median; then a constant."""
         outward = np.where(np.array(STEP_QUANTILES) < 0.5, -1, 1)[:, None]
@@ -98,27 +117,26 @@ class QualityModel:
         return np.column_stack([beyond.reshape(len(statistics), -1), np.ones(len(statistics))])
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of good rows among the mixed ones.
+def estimate_prior(good: np.ndarray, halves: list[BitRows | StoredBitRows]) -> float:
+    """The share of good rows among the mixed ones, which come in two ``halves``.
 
     A classifier of trusted against mixed rows scores each half of them, fitted on the other half.
     Above a high enough score all mixed rows are good, so the ratio of the two tails is the prior.
     The cut is the one where that ratio has the lowest upper confidence bound.
     """
-    rows, trusted = np.concatenate([good, mixed]), np.repeat([1.0, 0.0], [len(good), len(mixed)])
-    scores = np.empty(len(rows))
-    for half in (0, 1):
-        weights = logistic_regression(rows[1 - half :: 2], trusted[1 - half :: 2], PRIOR_RIDGE)
-        scores[half::2] = rows[half::2] @ weights
-    cuts = np.unique(scores[: len(good)])
-    sides = np.split(scores, [len(good)])
-    good_tail, mixed_tail = (1 - np.searchsorted(np.sort(side), cuts) / len(side) for side in sides)
-    slack = sum(math.sqrt(math.log(4 / 0.1) / (2 * len(side))) for side in (good, mixed))
+    trusted = [BitRows.of(good[half::2]) for half in (0, 1)]
+    weights = [_tell_apart(trusted[1 - half], halves[1 - half]) for half in (0, 1)]
+    cuts = np.unique(np.concatenate([rows.margins(own) for rows, own in zip(trusted, weights)]))
+    good_tail, mixed_tail = (
+        sum(_tail_counts(rows, own, cuts) for rows, own in zip(side, weights)) / sum(map(len, side))
+        for side in (trusted, halves)
+    )
+    slack = sum(math.sqrt(math.log(4 / 0.1) / (2 * n)) for n in (len(good), sum(map(len, halves))))
     best = np.argmin((mixed_tail + slack) / good_tail)
     return float(np.clip(mixed_tail[best] / good_tail[best], 0.01, 0.99))
 
 
-def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
+def minimise_risk(good: np.ndarray, mixed: BitRows | StoredBitRows, prior: float) -> np.ndarray:
     """The weights of least non-negative risk under the sigmoid loss and a ridge, found by Adam.
 
     While the estimated risk on bad rows is negative, the step raises it instead.
@@ -126,15 +144,15 @@ def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarr
     weights, momentum, scale = np.zeros((3, good.shape[1]))
     best, least, ridge = weights, math.inf, RISK_RIDGE / min(len(good), len(mixed))
     for step in range(1, DESCENT_STEPS + 1):
-        on_good, on_mixed = sigmoid(good @ weights), sigmoid(mixed @ weights)
+        on_good, (mixed_risk, mixed_slope) = sigmoid(good @ weights), _mean_score(mixed, weights)
         good_risk = prior * (1 - on_good.mean())
-        bad_risk = on_mixed.mean() - prior * on_good.mean()
+        bad_risk = mixed_risk - prior * on_good.mean()
         risk = good_risk + max(bad_risk, 0) + ridge / 2 * weights @ weights
         if risk < least:
             best, least = weights, risk
 
         good_slope = -prior * (on_good * (1 - on_good)) @ good / len(good)
-        bad_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) + good_slope
+        bad_slope = mixed_slope + good_slope
         slope = -bad_slope if bad_risk < 0 else good_slope + bad_slope + ridge * weights
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         rate = 0.1 * (1 - step / DESCENT_STEPS) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -170,13 +188,81 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.vstack([shares, np.log1p(words.counts), means]).T
 
 
-def _sample_statistics(docs: DataFrame, ids: DataFrame, bound: int) -> np.ndarray:
+def _tell_apart(good: BitRows, mixed: BitRows | StoredBitRows) -> np.ndarray:
+    """The ridge logistic regression of trusted against mixed rows, by Newton's method on sums."""
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = _log_loss(good, 1, weights) + _log_loss(mixed, 0, weights)
+        (loss,), slope, curvature = np.split(sums, [1, 1 + good.width])
+        return (
+            loss + PRIOR_RIDGE / 2 * weights @ weights,
+            slope + PRIOR_RIDGE * weights,
+            curvature.reshape(good.width, -1) + PRIOR_RIDGE * np.eye(good.width),
+        )
+
+    weights = np.zeros(good.width)
+    loss, slope, curvature = objective(weights)
+    for _ in range(50):
+        step = np.linalg.solve(curvature, slope)
+        # A gain below the rounding error of a long sum cannot be told from a loss.
+        least_gain = max(1e-6, 1e-12 * loss)
+        while slope @ step >= least_gain and (tried := objective(weights - step))[0] > loss:
+            step /= 2
+        if slope @ step < least_gain:
+            break
+        weights, (loss, slope, curvature) = weights - step, tried
+    return weights
+
+
+def _log_loss(rows: BitRows | StoredBitRows, target: int, weights: np.ndarray) -> np.ndarray:
+    """The summed log loss of rows with one target, then its slope, then its flat curvature."""
+
+    def term(part: BitRows) -> np.ndarray:
+        margins = part.margins(weights)
+        predicted = sigmoid(margins)
+        scaled = part.matrix() * np.sqrt(predicted * (1 - predicted))[:, None]
+        loss = (np.logaddexp(0, margins) - target * margins).sum()
+        return np.r_[loss, part.weighted_sum(predicted - target), (scaled.T @ scaled).ravel()]
+
+    return rows.total(term, 1 + len(weights) + len(weights) ** 2)
+
+
+def _tail_counts(
+    rows: BitRows | StoredBitRows, weights: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
+    """How many rows have a margin of at least each of the sorted ``cuts``."""
+
+    def term(part: BitRows) -> np.ndarray:
+        reached = np.searchsorted(cuts, part.margins(weights), "right")
+        return np.bincount(reached, minlength=len(cuts) + 1)
+
+    return len(rows) - rows.total(term, len(cuts) + 1).cumsum()[:-1]
+
+
+def _mean_score(rows: BitRows | StoredBitRows, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean score of the rows, and its slope."""
+
+    def term(part: BitRows) -> np.ndarray:
+        scores = sigmoid(part.margins(weights))
+        return np.append(scores.sum(), part.weighted_sum(scores * (1 - scores)))
+
+    means = rows.total(term, 1 + len(weights)) / len(rows)
+    return means[0], means[1:]
+
+
+def _measured(docs: DataFrame) -> DataFrame:
     def measure(texts: pa.Array) -> list[pa.Array]:
         return [list_array(text_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))]
 
-    ids = F.broadcast(sample_rows(ids, bound).toDF("chosen"))
-    chosen = docs.select("doc_id", "text").join(ids, F.expr("doc_id <=> chosen"), "left_semi")
     added = "statistics array<double>"
-    measured = annotate(chosen, F.col("text"), added, measure, SLICE_BYTES, ["doc_id"])
-    statistics = sample_rows(measured, bound).toArrow()["statistics"]
+    return annotate(docs, F.col("text"), added, measure, SLICE_BYTES, ["doc_id"])
+
+
+def _as_matrix(statistics: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(statistics).to_numpy().reshape(-1, len(STATISTICS))
+
+
+def _sample_statistics(docs: DataFrame, ids: DataFrame, bound: int) -> np.ndarray:
+    ids = F.broadcast(sample_rows(ids, bound).toDF("chosen"))
+    chosen = docs.select("doc_id", "text").join(ids, F.expr("doc_id <=> chosen"), "left_semi")
+    return _as_matrix(sample_rows(_measured(chosen), bound).toArrow()["statistics"])

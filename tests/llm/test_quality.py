@@ -6,8 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotemill.llm.fitting import sigmoid
-from quotemill.llm.quality import STATISTICS, QualityModel, minimise_risk, text_statistics
+from quotemill.llm.fitting import logistic_regression, sigmoid
+from quotemill.llm.quality import (
+    PRIOR_RIDGE,
+    STATISTICS,
+    STEP_QUANTILES,
+    QualityModel,
+    _tell_apart,
+    estimate_prior,
+    minimise_risk,
+    text_statistics,
+)
+from quotemill.llm.totals import BitRows, StoredBitRows, read_bit_rows
+from quotemill.session import store
 from tests.llm.corpora import ODD_DOCUMENTS, documents, odd_documents, prose, records
 from tests.support import values_of
 
@@ -37,9 +48,40 @@ def test_the_prior_and_the_junk_are_found_without_one_bad_label(spark, source):
     assert np.mean([(row["quality"] > 0.5) == (row["doc_id"] % 10 >= 3) for row in scored]) > 0.97
 
 
+def test_every_unlabelled_document_enters_the_fit_whatever_the_bound(spark):
+    texts = [text_of(n) for n in range(600)]
+    docs = documents(spark, enumerate(texts))
+    trusted = docs.where("doc_id < 100 AND doc_id % 10 >= 3").select("doc_id")
+    bounded = QualityModel.fit(docs.repartition(3), trusted, max_examples=70)
+    quantiles = np.quantile(text_statistics(pa.array(texts)), STEP_QUANTILES, axis=0)
+    assert bounded.steps == pytest.approx(quantiles, rel=1e-12)
+    whole = QualityModel.fit(docs, trusted)
+    assert bounded.prior == whole.prior and np.array_equal(bounded.weights, whole.weights)
+
+
+def test_sums_over_slices_of_bits_give_the_plain_regression(monkeypatch):
+    monkeypatch.setattr("quotemill.llm.totals.ROWS_AT_ONCE", 64)
+    rows = np.random.default_rng(0).integers(0, 2, (300, 11)).astype(float)
+    expected = logistic_regression(rows, np.repeat([1.0, 0.0], [100, 200]), PRIOR_RIDGE)
+    assert _tell_apart(BitRows.of(rows[:100]), BitRows.of(rows[100:])) == pytest.approx(expected)
+
+
+def test_rows_too_many_to_fetch_give_the_same_fit_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr("quotemill.llm.totals.FETCHED_ROWS", 10)
+    monkeypatch.setattr("quotemill.llm.quality.DESCENT_STEPS", 5)
+    good, mixed = np.random.default_rng(0).integers(0, 2, (2, 400, 11)).astype(float)
+    good[:, 0] = 0
+    held = BitRows.of(mixed)
+    table = spark.createDataFrame(pa.table({"bits": held.to_arrow()})).repartition(2)
+    stored = read_bit_rows(store(table, "bits"), held.width)
+    assert isinstance(stored, StoredBitRows)
+    assert 0.3 < estimate_prior(good, [stored, held]) == estimate_prior(good, [held, held]) < 0.7
+    assert minimise_risk(good, stored, 0.5) == pytest.approx(minimise_risk(good, held, 0.5))
+
+
 def test_a_model_that_could_memorise_keeps_the_risk_of_bad_rows_from_going_negative():
     good, mixed = np.split(np.eye(60), 2)
-    weights = minimise_risk(good, mixed, prior=0.5)
+    weights = minimise_risk(good, BitRows.of(mixed), prior=0.5)
     assert sigmoid(mixed @ weights).mean() - 0.5 * sigmoid(good @ weights).mean() > -0.1
 
 
