@@ -39,10 +39,10 @@ class Cell(NamedTuple):
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays one byte plane at a time, as the high bytes of small numbers are alike."""
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    layout = json.dumps([(column.dtype.str, len(column)) for column in columns])
-    parts = [stream.compress(f"{layout}\n".encode())]
-    for column in columns:
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
+    layout = [(column.dtype.str, len(column), _used_bytes(column)) for column in columns]
+    parts = [stream.compress(f"{json.dumps(layout)}\n".encode())]
+    for column, (_, _, used) in zip(columns, layout):
+        for plane in _planes(np.ascontiguousarray(column), used):
             parts.append(stream.compress(plane.tobytes()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
@@ -52,14 +52,23 @@ def unpack(data: bytes) -> list[np.ndarray]:
     """The inverse of ``pack``."""
     plain = zstandard.ZstdDecompressor().decompressobj().decompress(data)
     done, columns = plain.index(b"\n") + 1, []
-    for kind, size in json.loads(plain[:done]):
-        columns.append(np.empty(size, kind))
-        for plane in columns[-1].view(np.uint8).reshape(-1, columns[-1].itemsize).T:
+    for kind, size, *used in json.loads(plain[:done]):
+        columns.append(np.zeros(size, kind))
+        for plane in _planes(columns[-1], *used):
             plane[:] = np.frombuffer(plain, np.uint8, size, done)
             done += size
     return columns
 
 
+def _planes(column: np.ndarray, used: int | None = None) -> np.ndarray:
+    return column.view(np.uint8).reshape(-1, column.itemsize).T[:used]
+
+
+def _used_bytes(column: np.ndarray) -> int:
+    """The bytes of a value, less the last ones that are zero in the whole column."""
+    return (int(column.view(f"<u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+
+
 def unpack_together(cells: Iterable[Cell], rows: int) -> Iterator[list[np.ndarray]]:
     """The columns of like cells, joined into chunks of about ``rows`` rows."""
     held, size = [], 0

@@ -11,6 +11,7 @@ No table is broadcast. Each order is stored in shards by context, and the recurs
 shuffles: a token goes to the shard of its n-gram, which either answers with the probability, or
 answers with the weight and sends the token on to the next lower order. Answers are summed per text
 on their way back. Training uses the same chain to get the lower probabilities behind the weights.
+Both go through the highest order's shards in waves, and free a wave's shuffles before the next.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ from quotemill.llm.cells import (
     pack,
     per_target,
     read_cells,
-    spread,
     staged,
     unpack,
     unpack_together,
@@ -69,7 +69,7 @@ MIN_COUNTS = (1, 1)
 SHARD_TOKENS = 2_000_000
 LANES_PER_SHARD = 8
 PROBES_PER_LANE = 32
-WAVES = 2
+WAVES = 3
 
 # Kinds of cells, in the order in which a target gets them.
 TABLE, NGRAMS, QUESTIONS, ANSWERS, TALLY, SUMMARY = range(6)
@@ -83,6 +83,20 @@ class Questions(NamedTuple):
     grams: np.ndarray
 
 
+class Wave(NamedTuple):
+    """The shards that leave the remainder ``number`` when dealt round ``of`` waves."""
+
+    number: int
+    of: int
+
+    def holds(self, shards: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether each shard belongs to this wave."""
+        return shards % self.of == self.number
+
+
+ALL_SHARDS = Wave(0, 1)
+
+
 class KatzModel:
     """The model stored under ``path``: a ``vocabulary``, and sharded ``ngrams`` per order."""
 
@@ -127,7 +141,7 @@ class KatzModel:
         ``score`` is the log10 probability of the text, and always finite. ``base_score`` is that
         under unigram counts with one added, as a yardstick. Null and empty texts have one token.
         Ids may be null or repeated, other columns are ignored, and no rows give no rows. The corpus
-        goes through the shuffles in ``waves``, which divides the scratch disk that they need.
+        and the highest order's table are shuffled in ``waves``, which divides their scratch disk.
         """
         with encoded_corpus(docs, F.lit(False), lambda blocks: self.vocabulary) as corpus:
             return self._score(corpus, waves)
@@ -150,10 +164,13 @@ class KatzModel:
     def _score(self, corpus: Corpus, waves: int) -> DataFrame:
         n_blocks, n_tokens = corpus.texts.agg(F.count("*"), F.sum("tokens")).first()
         # A corpus far larger than the training one is served by several copies of each shard.
-        copies = math.ceil((n_tokens or 1) / waves / max(self.unigrams.tokens, SHARD_TOKENS))
-        parts = (corpus.cells.where(spread("target", waves) == wave) for wave in range(waves))
-        scored = [store(self._score_blocks(part, n_blocks, copies), "scores") for part in parts]
-        both = corpus.texts.join(reduce(DataFrame.union, scored), "block")
+        copies = max(1, (n_tokens or 0) // max(self.unigrams.tokens, SHARD_TOKENS))
+        terms = [
+            store(self._score_wave(corpus.cells, n_blocks, copies, wave), "terms")
+            for wave in _waves(waves, self.layers[-1].shards if self.layers else 1)
+        ]
+        scored = self._score_blocks(corpus.cells, reduce(DataFrame.union, terms), n_blocks)
+        both = corpus.texts.join(store(scored, "scores"), "block")
         rows = both.select(F.inline(F.arrays_zip("doc_ids", "scores")))
         return rows.select(F.col("doc_ids").alias("doc_id"), "scores.*")
 
@@ -161,7 +178,19 @@ class KatzModel:
         cells = self.spark.read.schema(CELLS).parquet(f"{self.path}/ngrams/order={order}")
         return cells.where(F.col("kind") == kind)
 
-    def _score_blocks(self, encoded: DataFrame, tasks: int, copies: int) -> DataFrame:
+    def _score_wave(self, encoded: DataFrame, tasks: int, copies: int, wave: Wave) -> DataFrame:
+        """One cell per block: its texts' sums over the n-grams whose shard is in the wave."""
+
+        def add_up(block: int, cells: Iterator[Cell]) -> Iterator[Cell]:
+            totals = np.zeros(0)
+            for gaps, sums in (unpack(cell.data) for cell in cells):
+                earlier, totals = totals, np.bincount(np.cumsum(gaps), sums, len(totals))
+                totals = totals + np.pad(earlier, (0, len(totals) - len(earlier)))
+            yield _answer(block, wave.number, totals)
+
+        return per_target(gather(self._answers(encoded, block_ngrams, copies, wave), tasks), add_up)
+
+    def _score_blocks(self, encoded: DataFrame, answers: DataFrame, tasks: int) -> DataFrame:
         shared = broadcast(self.spark, self.unigrams)
 
         def describe(block: int, cells: Iterator[Cell]) -> Iterator[Cell]:
@@ -182,17 +211,21 @@ class KatzModel:
                 rows = struct_array(n_tokens=lengths, n_known=known, base_score=base, score=scores)
                 yield pa.record_batch({"block": [block], "scores": list_array(rows, [len(rows)])})
 
-        answers = self._answers(encoded, block_ngrams, copies)
         met = gather(per_target(encoded, describe).union(answers), tasks)
         fields = "n_tokens: long, n_known: long, base_score: double, score: double"
         return met.mapInArrow(add_up, f"block long, scores array<struct<{fields}>>")
 
-    def _answers(self, sources: DataFrame, ngrams: Callable, copies: int = 1) -> DataFrame:
+    def _answers(
+        self, sources: DataFrame, ngrams: Callable, copies: int = 1, wave: Wave = ALL_SHARDS
+    ) -> DataFrame:
         """Cells to each source that add up to the log10 probabilities of its items' ``ngrams``."""
         shared, top = broadcast(self.spark, (self.unigrams, *self.layers)), len(self.layers) + 1
 
         def ask(source: int, cells: Iterator[Cell]) -> Iterator[Cell]:
             for items, grams in ngrams(next(cells), top):
+                if wave != ALL_SHARDS:
+                    due = np.flatnonzero(wave.holds(shared.value[-1].shard_of(grams)))
+                    items, grams = items[due], grams.take(due, axis=1)
                 asked = Questions(np.full(len(items), source), items, grams)
                 fresh = np.zeros(len(items), bool), np.zeros(len(items))
                 yield from _pass_on(shared.value, asked, *fresh, source, copies)
@@ -215,7 +248,8 @@ class KatzModel:
                 return cells
             first = F.col("target") * copies
             each_copy = F.explode(F.sequence(first, first + copies - 1))
-            tables = self._stored(order, TABLE).withColumn("target", each_copy)
+            due = (wave if order == top else ALL_SHARDS).holds(F.col("target"))
+            tables = self._stored(order, TABLE).where(due).withColumn("target", each_copy)
             met = gather(tables.union(cells), self.layers[order - 2].shards * copies)
             return resolve(per_target(met, partial(look_up, order)), order - 1)
 
@@ -229,8 +263,12 @@ class KatzModel:
             tallies = [tally for (tally,) in _collect(counted.where(F.col("kind") == TALLY))]
             tally = sum(tallies, tally_counts(np.zeros(0, int)))
             layer = layer._replace(discounts=good_turing_discounts(tally))
-            weighed = self._weigh(counted.where(F.col("kind") == TABLE), layer, lane_tokens // 4)
-            weighed.write.parquet(f"{self.path}/ngrams/order={order}", compression="none")
+            # Bigrams are weighed without a shuffle, and need no waves.
+            for wave in _waves(WAVES if self.layers else 1, shards):
+                tables = counted.where((F.col("kind") == TABLE) & wave.holds(F.col("target")))
+                writer = self._weigh(tables, layer, lane_tokens // 4).write
+                writer = writer.mode("append" if wave.number else "error")
+                writer.parquet(f"{self.path}/ngrams/order={order}", compression="none")
 
         frequent = _merge_lanes(layer.frequent, _collect(self._stored(order, SUMMARY)))
         self.layers.append(layer._replace(frequent=Trie(frequent)))
@@ -268,6 +306,11 @@ class KatzModel:
         return per_target(counted, weigh)
 
 
+def _waves(wanted: int, shards: int) -> list[Wave]:
+    count = min(wanted, shards)
+    return [Wave(number, count) for number in range(count)]
+
+
 def _plan_layer(encoded: DataFrame, order: int, shards: int, lane_tokens: int) -> Layer:
     """Probe evenly spaced tokens for contexts that need lanes. Only the layout depends on this."""
     every = max(1, lane_tokens // PROBES_PER_LANE)
@@ -342,9 +385,12 @@ def _pass_on(
     else:
         terms[open_] += highest.log_probs(grams[-1])
     for source, places in by_target(asked.sources):
-        sums = np.bincount(asked.items[places], terms[places])
-        items = np.flatnonzero(sums)
-        yield Cell(source, ANSWERS, origin, pack(np.diff(items, prepend=0), sums[items]))
+        yield _answer(source, origin, np.bincount(asked.items[places], terms[places]))
+
+
+def _answer(source: int, origin: int, sums: np.ndarray) -> Cell:
+    items = np.flatnonzero(sums)
+    return Cell(source, ANSWERS, origin, pack(np.diff(items, prepend=0), sums[items]))
 
 
 def _summed(answers: Iterator[Cell], items: int) -> np.ndarray:

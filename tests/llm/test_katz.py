@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.cells import pack, unpack
+from quotemill.llm import katz
+from quotemill.llm.cells import gather, pack, unpack
 from quotemill.llm.katz import KatzModel
 from quotemill.llm.katz_tables import good_turing_discounts, tally_counts
 from tests.llm.corpora import ODD_DOCUMENTS, documents, odd_documents, prose, words_of
@@ -135,3 +136,22 @@ def test_an_empty_table_is_learned_and_scored(spark, tmp_path):
     model = KatzModel.fit(docs.limit(0), str(tmp_path / "model"))
     assert_same_scores(model.score(docs, waves=1), PlainKatz([], (1, 1)), ODD_DOCUMENTS)
     assert model.score(docs.limit(0), waves=1).isEmpty()
+
+
+def test_no_shuffle_holds_the_whole_trigram_table(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def recorded(cells, tasks):
+        tables = cells.where(F.col("kind") == katz.TABLE).collect()
+        # A trigram table has five columns of its own and two of context words.
+        if shards := [cell.origin for cell in tables if len(unpack(cell.data)) == 7]:
+            shuffled.append(shards)
+        return gather(cells, tasks)
+
+    monkeypatch.setattr(katz, "gather", recorded)
+    monkeypatch.setattr(katz, "SHARD_TOKENS", 2500)
+    rows = list(enumerate(TRAINING + UNSEEN, start=1))
+    docs, learn = documents(spark, rows), F.col("doc_id") <= len(TRAINING)
+    _, scored = KatzModel.fit_and_score(docs, learn, str(tmp_path / "model"))
+    assert shuffled == [[0], [1], [2]] * 2
+    assert_same_scores(scored, PlainKatz(TRAINING, (1, 1)), rows)
