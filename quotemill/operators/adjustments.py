@@ -19,22 +19,21 @@ def _with_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
     bars = prices.where(F.col("close") > 0).withColumn("is_bar", F.lit(True))
     events = actions.select(*BAR_KEY, "action_type", "value", F.lit(False).alias("is_bar"))
     # An action sorts just before the bar of its own day: it sees only earlier closes, and
-    # going backwards it reaches only earlier bars.
-    ticker = Window.partitionBy("ticker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards = ticker.orderBy("date", "is_bar")
-    backwards = ticker.orderBy(F.desc("date"), F.desc("is_bar"))
+    # going backwards it reaches only earlier bars. Both sweeps share one sort.
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("date"), F.desc("is_bar"))
+    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kind, value, previous = F.col("action_type"), F.col("value"), F.col("previous_close")
     multipliers = {
         "dividend_factor": F.when((kind == "dividend") & (value < previous), 1 - value / previous),
         "split_factor": F.when(kind == "split", value),
     }
     factors = {
-        name: F.coalesce(F.product(multiplier).over(backwards), F.lit(1.0))
+        name: F.coalesce(F.product(multiplier).over(from_here_on), F.lit(1.0))
         for name, multiplier in multipliers.items()
     }
     return (
         union_all([bars, events])
-        .withColumn("previous_close", F.last("close", ignorenulls=True).over(forwards))
+        .withColumn("previous_close", F.expr("lead(close) IGNORE NULLS").over(backwards))
         .withColumns(factors)
         .where("is_bar")
         .withColumn("derived_adj_close", F.col("close") * F.col("dividend_factor"))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from quotemill.operators.adjustments import adj_close_check
 from quotemill.operators.membership import standing_membership
 from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
@@ -14,11 +15,12 @@ from quotemill.plans.silver import SilverPrices
 from quotemill.sources.tables import StoredTable, Warehouse
 from tests.plan_checks import physical_plan
 from tests.planted_market import planted_prices
-from tests.support import assert_same_table, bar, bars
+from tests.support import assert_same_table, bar, bars, rows_of, table
 
 DAYS = ["2023-05-05", "2024-01-02", "2024-01-03"]
 OLD = [bar(ticker, on) for ticker in ("A", "B", None) for on in DAYS]
 NEW = [bar("A", on, "p2", 11.0) for on in DAYS[1:]]
+ACTIONS = "ticker string, date date, action_type string, value double"
 
 
 def shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -73,3 +75,11 @@ def test_the_first_refresh_shuffles_no_features(spark, warehouse, written):
     Gold(warehouse).refresh(prices, standing_membership(prices), prices[["date"]], "a")
     shuffled = set().union(*shuffled_columns(written[0]))
     assert "momentum" in shuffled and "volatility" not in shuffled
+
+
+def test_adjustments_sort_each_timeline_once(spark):
+    prices = bars(spark, bar("A", DAYS[0], close=8.0), bar("A", DAYS[2], close=100.0))
+    actions = [("A", on, "dividend", 4.0) for on in DAYS] + [("A", DAYS[2], "split", 2.0)]
+    checked = adj_close_check(prices, table(spark, ACTIONS, actions))
+    assert physical_plan(checked).count("Sort [") == 1
+    assert rows_of(checked, "date", "derived_adj_close", "gap") == [(DAYS[0], 2.0, 3.0)]
