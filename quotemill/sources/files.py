@@ -8,6 +8,17 @@ from pyspark.sql.types import StructType
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "365000d"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def list_in_batches(spark: SparkSession) -> None:
+    """Have the session list many folders with one task per core, not with one per folder.
+
+    Listing a small folder costs far less than starting a task, and a stream lists all of its
+    folders several times for each load.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, min(int(spark.conf.get(LISTING_TASKS)), cores))
 
 
 def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:

@@ -12,6 +12,7 @@ from quotemill.operators.membership import standing_membership
 from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices
+from quotemill.sources.landing import PRICES, LandingZone
 from quotemill.sources.tables import StoredTable, Warehouse
 from tests.plan_checks import physical_plan
 from tests.planted_market import planted_prices
@@ -83,3 +84,19 @@ def test_adjustments_sort_each_timeline_once(spark):
     checked = adj_close_check(prices, table(spark, ACTIONS, actions))
     assert physical_plan(checked).count("Sort [") == 1
     assert rows_of(checked, "date", "derived_adj_close", "gap") == [(DAYS[0], 2.0, 3.0)]
+
+
+def test_many_pulls_are_listed_by_few_tasks(spark, tmp_path):
+    context, zone = spark.sparkContext, LandingZone(spark.newSession(), tmp_path)
+    for number in range(40 + context.defaultParallelism):
+        (tmp_path / f"raw/prices/provider=feed/pull_id=p{number}").mkdir(parents=True)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        zone.read(PRICES)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    (job,) = status.getJobIdsForGroup("listing")
+    (stage,) = status.getJobInfo(job).stageIds
+    assert status.getStageInfo(stage).numTasks == context.defaultParallelism
