@@ -100,3 +100,13 @@ def test_many_pulls_are_listed_by_few_tasks(spark, tmp_path):
     (job,) = status.getJobIdsForGroup("listing")
     (stage,) = status.getJobInfo(job).stageIds
     assert status.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_a_first_merge_goes_from_raw_bars_to_the_table_in_one_shuffle(spark, warehouse, written):
+    silver, raw = SilverPrices(warehouse), bars(spark, *OLD, *NEW)
+    assert silver.merge(raw.limit(0)).isEmpty() and not written
+    assert rows_of(silver.merge(raw, 7), "outcome") == [("inserted",)] * len(OLD)
+    assert "ExistingRDD" not in physical_plan(written[0])
+    assert len(shuffled_columns(written[0])) == 1
+    assert_same_table(silver.read(), current_prices(raw))
+    assert set(rows_of(silver.read(audit=True), "inserted_by", "written_by")) == {(7, 7)}
