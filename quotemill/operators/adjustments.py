@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
 from quotemill.schemas import BAR_KEY, union_all
+from quotemill.session import task_count
 
 ADJ_CLOSE_TOLERANCE = 0.001
 
@@ -33,6 +34,8 @@ def _with_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
     }
     return (
         union_all([bars, events])
+        # Timelines compress so well that partitions sized by their bytes hold millions of rows.
+        .repartition(task_count(prices.sparkSession), "ticker")
         .withColumn("previous_close", F.expr("lead(close) IGNORE NULLS").over(backwards))
         .withColumns(factors)
         .where("is_bar")

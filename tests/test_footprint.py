@@ -7,11 +7,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from quotemill.operators.adjustments import adj_close_check
+from quotemill.operators.adjustments import adj_close_check, adjustment_factors
 from quotemill.operators.membership import standing_membership
 from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices
+from quotemill.session import task_count
 from quotemill.sources.landing import PRICES, LandingZone
 from quotemill.sources.tables import StoredTable, Warehouse
 from tests.plan_checks import physical_plan
@@ -110,3 +111,8 @@ def test_a_first_merge_goes_from_raw_bars_to_the_table_in_one_shuffle(spark, war
     assert len(shuffled_columns(written[0])) == 1
     assert_same_table(silver.read(), current_prices(raw))
     assert set(rows_of(silver.read(audit=True), "inserted_by", "written_by")) == {(7, 7)}
+
+
+def test_timelines_are_not_folded_into_few_tasks(spark):
+    factors = adjustment_factors(bars(spark, *OLD), table(spark, ACTIONS, []))
+    assert factors.rdd.getNumPartitions() == task_count(spark)
