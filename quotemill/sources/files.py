@@ -39,6 +39,10 @@ class Folder:
         """Whether the folder is there."""
         return self._system.exists(self._hadoop_path(self.path))
 
+    def holds(self, name: str) -> bool:
+        """Whether there is anything at that path below the folder."""
+        return self._system.exists(self._hadoop_path(f"{self.path}/{name}"))
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._system.mkdirs(self._hadoop_path(self.path))

@@ -224,10 +224,9 @@ class LandingZone:
 
     def land(self, dataset: Dataset, rows: DataFrame) -> None:
         """Write rows that name their own provider and pull. All of those pulls must be new."""
-        if Folder(self.spark, self.path(dataset)).exists():
+        if (folder := Folder(self.spark, self.path(dataset))).exists():
             for pull in rows.select(PULL_KEY).distinct().toLocalIterator():
-                folders = map(_folder_name, PULL_KEY, pull)
-                if Folder(self.spark, "/".join([self.path(dataset), *folders])).exists():
+                if folder.holds("/".join(map(_folder_name, PULL_KEY, pull))):
                     raise _already_landed(dataset, *pull)
         self.top_up(dataset, rows)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices
 from quotemill.session import task_count
-from quotemill.sources.landing import PRICES, LandingZone
+from quotemill.sources.files import Folder
+from quotemill.sources.landing import PRICES, LandingZone, PullExistsError
 from quotemill.sources.tables import StoredTable, Warehouse
 from tests.plan_checks import physical_plan
 from tests.planted_market import planted_prices
@@ -116,3 +118,12 @@ def test_a_first_merge_goes_from_raw_bars_to_the_table_in_one_shuffle(spark, war
 def test_timelines_are_not_folded_into_few_tasks(spark):
     factors = adjustment_factors(bars(spark, *OLD), table(spark, ACTIONS, []))
     assert factors.rdd.getNumPartitions() == task_count(spark)
+
+
+def test_a_delivery_opens_the_file_system_once_for_all_its_pulls(spark, zone, monkeypatch):
+    zone.land(PRICES, bars(spark, *OLD))
+    monkeypatch.setattr("quotemill.sources.landing.Folder", opened := Mock(wraps=Folder))
+    zone.land(PRICES, bars(spark, *(bar("A", DAYS[0], f"q{number}") for number in range(5))))
+    assert opened.call_count == 1
+    with pytest.raises(PullExistsError, match="q3"):
+        zone.land(PRICES, bars(spark, *NEW, bar("B", DAYS[0], "q3")))
