@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import schemas
 from quotemill.operators.versions import latest_pull
 from quotemill.sources import landing
-from quotemill.sources.files import file_stream
+from quotemill.sources.files import bound_scans, file_stream
 from quotemill.sources.landing import Dataset
 
 TABLES = {
@@ -42,6 +42,7 @@ class ExportFolder:
     """Reads exported tables. Wherever raw data is only read, it can replace a landing zone."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        bound_scans(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -9,6 +9,21 @@ from pyspark.sql.types import StructType
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "365000d"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SCAN_BYTES = 32 << 20
+FILES_PER_SCAN = 32
+
+
+def bound_scans(spark: SparkSession) -> None:
+    """Have the session read at most ``SCAN_BYTES`` of files in a task. A lower setting stays.
+
+    Versions are thinned by a sort inside each input task, where bars take some fifteen times their
+    size in Parquet. Small files are packed as densely as Spark does by default.
+    """
+    settings = spark._jsparkSession.sessionState().conf()
+    if settings.filesMaxPartitionBytes() > SCAN_BYTES:
+        per_file = min(settings.filesOpenCostInBytes(), SCAN_BYTES // FILES_PER_SCAN)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", SCAN_BYTES)
+        spark.conf.set("spark.sql.files.openCostInBytes", per_file)
 
 
 def list_in_batches(spark: SparkSession) -> None:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.adjustments import adj_close_check, adjustment_factors
 from quotemill.operators.membership import standing_membership
@@ -14,6 +15,7 @@ from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices
 from quotemill.session import task_count
+from quotemill.sources.exports import ExportFolder
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import PRICES, LandingZone, PullExistsError
 from quotemill.sources.tables import StoredTable, Warehouse
@@ -127,3 +129,19 @@ def test_a_delivery_opens_the_file_system_once_for_all_its_pulls(spark, zone, mo
     assert opened.call_count == 1
     with pytest.raises(PullExistsError, match="q3"):
         zone.land(PRICES, bars(spark, *NEW, bar("B", DAYS[0], "q3")))
+
+
+def session_with_large_file(spark: SparkSession, folder: Path) -> SparkSession:
+    """A new session that splits files by size alone, and 120 MB for it in the folder."""
+    folder.mkdir(parents=True)
+    # Made up for the test: a sparse file of zeros, which is planned for but never read.
+    with (folder / "part.parquet").open("wb") as file:
+        file.truncate(120 << 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
+def test_exported_bars_are_read_in_bounded_pieces(spark, tmp_path):
+    session = session_with_large_file(spark, tmp_path / "raw_prices.parquet")
+    assert ExportFolder(session, tmp_path).read(PRICES).rdd.getNumPartitions() == 4
