@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, bound_scans
 from quotemill.sources.landing import COMPRESSION
 
 logger = logging.getLogger(__name__)
@@ -99,6 +99,7 @@ class Warehouse:
     """The derived tables under ``root``, one folder per layer and table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        bound_scans(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
 

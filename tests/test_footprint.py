@@ -145,3 +145,9 @@ def session_with_large_file(spark: SparkSession, folder: Path) -> SparkSession:
 def test_exported_bars_are_read_in_bounded_pieces(spark, tmp_path):
     session = session_with_large_file(spark, tmp_path / "raw_prices.parquet")
     assert ExportFolder(session, tmp_path).read(PRICES).rdd.getNumPartitions() == 4
+
+
+def test_stored_bars_are_read_in_bounded_pieces(spark, tmp_path):
+    session = session_with_large_file(spark, version := tmp_path / "silver/prices/v000000001")
+    (version / "_FINISHED_WHOLE").touch()
+    assert SilverPrices(Warehouse(session, tmp_path)).read().rdd.getNumPartitions() == 4
