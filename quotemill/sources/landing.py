@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.schemas import PULL_KEY
-from quotemill.sources.files import Folder, file_stream, list_in_batches
+from quotemill.sources.files import Folder, bound_scans, file_stream, list_in_batches
 from quotemill.sources.transfers import list_files
 
 logger = logging.getLogger(__name__)
@@ -134,6 +134,7 @@ class LandingZone:
     """
 
     def __init__(self, spark: SparkSession, root: str, batch_bytes: int = 2**40) -> None:
+        bound_scans(spark)
         list_in_batches(spark)
         self.spark = spark
         self.raw = f"{str(root).rstrip('/')}/raw"

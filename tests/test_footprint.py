@@ -151,3 +151,8 @@ def test_stored_bars_are_read_in_bounded_pieces(spark, tmp_path):
     session = session_with_large_file(spark, version := tmp_path / "silver/prices/v000000001")
     (version / "_FINISHED_WHOLE").touch()
     assert SilverPrices(Warehouse(session, tmp_path)).read().rdd.getNumPartitions() == 4
+
+
+def test_landed_bars_are_read_in_bounded_pieces(spark, tmp_path):
+    session = session_with_large_file(spark, tmp_path / "raw/prices/provider=feed/pull_id=p1")
+    assert LandingZone(session, tmp_path).read(PRICES).rdd.getNumPartitions() == 4
