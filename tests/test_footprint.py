@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.adjustments import adj_close_check, adjustment_factors
+from quotemill.operators.calendar import align_calendar
 from quotemill.operators.membership import standing_membership
 from quotemill.operators.versions import current_prices
 from quotemill.plans.gold import Gold
 from quotemill.plans.silver import SilverPrices
-from quotemill.session import task_count
+from quotemill.plans.study import Study
+from quotemill.session import store, task_count
 from quotemill.sources.exports import ExportFolder
 from quotemill.sources.files import Folder
 from quotemill.sources.landing import PRICES, LandingZone, PullExistsError
@@ -156,3 +158,14 @@ def test_stored_bars_are_read_in_bounded_pieces(spark, tmp_path):
 def test_landed_bars_are_read_in_bounded_pieces(spark, tmp_path):
     session = session_with_large_file(spark, tmp_path / "raw/prices/provider=feed/pull_id=p1")
     assert LandingZone(session, tmp_path).read(PRICES).rdd.getNumPartitions() == 4
+
+
+def test_gold_is_built_from_one_shuffle_of_the_bars_and_none_of_features(spark, warehouse, written):
+    prices, gold = store(planted_prices(spark), "prices"), Gold(warehouse)
+    sessions = prices.select("date").distinct()
+    study = Study(align_calendar(prices, sessions), standing_membership(prices), sessions)
+    gold.build_features(study)
+    shuffles = shuffled_columns(written[0])
+    assert sum("adj_close" in columns for columns in shuffles) == 1
+    assert not any("volatility" in columns for columns in shuffles)
+    assert_same_table(gold.labelled_deciles(), study.deciles())
